@@ -1,13 +1,26 @@
-"""The jobs' results stated in plain SQL, written for clarity rather than scale. The tests run them in DuckDB."""
+"""The jobs' results stated in plain SQL, written for clarity rather than scale. The tests run them in DuckDB.
 
-from collections.abc import Callable
-from importlib.resources import files
+Each `.sql` file in the package defines the relation that it is named after. It can read the source tables and any
+other such relation; those in `definitions` are the terms that several jobs share.
+"""
 
+import re
+from functools import cache
+from pathlib import Path
 
-def plain_sql(job: Callable) -> str | None:
-    """One self-contained statement over the source tables that gives the job's result; None if there is none."""
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    definitions = (files(__package__) / "shared_definitions.sql").read_text(encoding="utf-8")
-    return f"{definitions}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+
+@cache
+def relations() -> dict[str, str]:
+    """The text of every `.sql` file, by the name of its relation."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parents[1].rglob("*.sql")}
+
+
+def plain_sql(name: str) -> str:
+    """One self-contained statement over the source tables that gives the named relation."""
+    definitions = ",\n".join(f"{needed} AS (\n{relations()[needed]})" for needed in _in_dependency_order(name))
+    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _in_dependency_order(name: str) -> list[str]:
+    read = [other for other in re.findall(r"\b(?:FROM|JOIN) (\w+)", relations()[name]) if other in relations()]
+    return list(dict.fromkeys([*(needed for other in read for needed in _in_dependency_order(other)), name]))
