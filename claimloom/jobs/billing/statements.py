@@ -9,7 +9,7 @@ from claimloom.functions.money import money_total, or_zero
 from claimloom.functions.periods import month_start, months_from
 from claimloom.functions.text import fold
 from claimloom.model import Model, load_model
-from claimloom.operators.joins import join_lookup
+from claimloom.operators.joins import join_lookup, join_skewed
 from claimloom.operators.parties import with_party_names
 from claimloom.sources.tables import read_table
 from claimloom.vocabulary import MONEY_TOTAL, PERIOD, REPORTED_NAME, ROLES, UMR
@@ -78,7 +78,7 @@ def unattributed_billing(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.array_contains("parties", _party(F.col("party_role"), F.col("billed_name"))), "other_name")
     )
     return (
-        join_lookup(billed, _parties_of_contracts(model), ["bdx_key"], "left")
+        join_skewed(billed, _parties_of_contracts(model), ["bdx_key"], "left")
         .select("*", F.inline(F.array(*per_role)))
         .groupBy("party_role", "billed_name", reason.alias("reason"))
         .agg(F.sum("transactions").alias("transactions"), money_total("amount").alias("amount"))

@@ -4,7 +4,9 @@ WITH matches AS (
     WHERE bdx_status AND fcp_status IS NOT NULL AND umr_rc_cc_sn IN (
         SELECT bdx_key
         FROM keyed_claims
-        WHERE umr_risk_section IN (SELECT section_key FROM all_links WHERE party_role = 'TPA' AND principal = 'quorvane')
+        WHERE umr_risk_section IN (
+            SELECT section_key FROM all_links WHERE party_role = 'TPA' AND principal = 'quorvane'
+        )
         GROUP BY bdx_key
         HAVING bool_or(is_reserved) AND bool_or(is_open)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.model import load_model
 from claimloom.operators.access import grants
-from claimloom.operators.claims import status_flags, status_rollup
+from claimloom.operators.claims import latest_reports, status_columns, status_flags, status_rollup
 from claimloom.operators.joins import join_lookup
 from claimloom.plans.browse import status_digits
 from claimloom.sources.tables import read_table
@@ -38,3 +38,16 @@ def principal_contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("party_role", "principal", "bdx_status", "reserve_status", "claim_status")
         .agg(F.sum("contracts").alias("total_records"))
     )
+
+
+def stale_contract_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find contract keys that the browser shows as open or reserved only because of rows that have been superseded.
+
+    The browser looks at every period, so these never turn up among the settled contracts although they may be closed.
+    """
+    claims = read_table(spark, data_dir, "claims")
+    latest = latest_reports(claims, *status_columns())
+    ever = status_rollup(status_flags(claims)).withColumnsRenamed({"reserved": "ever_reserved", "open": "ever_open"})
+    now = status_rollup(latest).withColumnsRenamed({"reserved": "now_reserved", "open": "now_open"})
+    has_settled = (F.col("ever_reserved") != F.col("now_reserved")) | (F.col("ever_open") != F.col("now_open"))
+    return ever.join(now, "contract_key").where(has_settled)

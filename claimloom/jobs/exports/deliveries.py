@@ -43,4 +43,5 @@ def refresh_export_files(
     earlier_run = f"before-{delivered_on}"
     if target.resume(earlier_run) is None:
         run_export(model.with_claims(model.claims.where(~arrived_since(delivered_on))), BY_UMR, target, earlier_run)
-    return refresh_export(model, BY_UMR, target, home.subfolder("resent"), f"since-{delivered_on}")
+    # This export's files hold a handful of rows each, so they are sent again in bundles.
+    return refresh_export(model, BY_UMR, target, home.subfolder("resent"), f"since-{delivered_on}", bundled=True)

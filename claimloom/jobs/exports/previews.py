@@ -8,15 +8,21 @@ from pyspark.sql.types import DecimalType
 
 from claimloom.functions.keys import CONTRACT_CODES, KEY_CODES, composite_key, contract_key, normalize_code
 from claimloom.model import load_model
-from claimloom.modes import STANDARD_MODES, ExportMode, PartyNames, period_folder
+from claimloom.modes import STANDARD_MODES
 from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.billing import BILLING_SUMS, billing_totals, reporting_anchor
-from claimloom.operators.files import FILE_LABELS, number_files, with_export_key, with_label_names
+from claimloom.operators.files import (
+    FILE_LABELS,
+    export_paths,
+    file_stem,
+    number_names,
+    with_export_key,
+    with_label_names,
+)
 from claimloom.operators.joins import join_lookup
 from claimloom.sources.catalogue import CATALOGUE
-from claimloom.sources.scratch import stage
 from claimloom.sources.tables import read_table
-from claimloom.vocabulary import PERIOD, REPORTED_NAME, STORED_CONTRACT_KEY, UMR
+from claimloom.vocabulary import PERIOD, REPORTED_NAME, ROLES, STORED_CONTRACT_KEY, UMR
 
 MODES = Batch.of(*STANDARD_MODES)
 
@@ -45,13 +51,18 @@ def file_manifest_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the numbered files that each standard mode would make, with the claims rows in each."""
     model = load_model(spark, data_dir)
     filings = model.claims.where(F.isnotnull(PERIOD)).groupBy(*FILING_COLUMNS, PERIOD).count()
-    files = (
-        MODES.fan_out(with_label_names(filings.withColumn("period_folder", period_folder()), model, MODES))
-        .select(REQUEST_ID, "period_folder", F.inline(MODES.choose(_distinct_files)), "count")
+    per_mode = _once_per_file(MODES.fan_out(with_label_names(filings, model, MODES)))
+    # A name has an entry for each of its few folders or, if it is null, for each period.
+    names = (
+        export_paths(with_export_key(per_mode, MODES), MODES)
         .groupBy(REQUEST_ID, *FILE_LABELS)
         .agg(F.sum("count").alias("claim_rows"))
+        .repartitionByRange(REQUEST_ID, "file_name")
+        .groupBy(REQUEST_ID, "file_name")
+        .agg(F.collect_list(F.struct("period_folder", "group_folder", "claim_rows")).alias("entries"))
     )
-    return number_files(stage(files), MODES).select(*_mode_columns(), *FILE_LABELS, "file_number", "claim_rows")
+    files = number_names(names, MODES).select("*", F.inline("entries"))
+    return files.select(*_mode_columns(), *FILE_LABELS, "file_number", "claim_rows")
 
 
 def numeric_column_totals(spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(CATALOGUE)) -> DataFrame:
@@ -82,18 +93,15 @@ def unexportable_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*claims.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
-def _distinct_files(mode: ExportMode) -> Column:
-    """The files of a row that has arrays of party names. Names such as 'A_B' and 'A-B' share a file, and count once."""
+def _once_per_file(rows: DataFrame) -> DataFrame:
+    """Where only a party's name tells files apart, merge a row's names that share a file, so that it counts once."""
+    by_name_alone = MODES.where(lambda mode: mode.key.subject in ROLES and not mode.folder).owns_row()
 
-    def file(names: PartyNames) -> Column:
-        file_name = mode.file_name(mode.export_key(names), names)
-        return F.struct(mode.group_folder(names).alias("group_folder"), file_name.alias("file_name"))
+    def merged(names: Column) -> Column:
+        stems = F.array_distinct(F.transform(names, file_stem))
+        return F.when(by_name_alone & (F.size(names) > 1), stems).otherwise(names)
 
-    if not mode.roles:
-        return F.array(file({}))
-    (role,) = mode.roles
-    names = F.coalesce(role.lower(), F.array(F.lit(None)))
-    return F.array_distinct(F.transform(names, lambda name: file({role: name})))
+    return rows.withColumns({role.lower(): merged(F.col(role.lower())) for role in ROLES})
 
 
 def _mode_columns() -> list[Column]:

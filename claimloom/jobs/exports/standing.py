@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.arguments import Caller, Dates, Selection, SeverityFilter
 from claimloom.model import load_model
-from claimloom.modes import ExportMode
+from claimloom.modes import CONTRACT_MODE, ExportMode
 from claimloom.plans.export import ExportRequest, run_export
+from claimloom.sources.catalogue import EXPORTABLE_COLUMNS
 from claimloom.sources.export_store import StoredExport
 from claimloom.sources.published import output_folder
 from claimloom.vocabulary import ADMIN, BROKER, COVERHOLDER, PERIOD, TPA, UMR, UNDERWRITER
@@ -51,6 +52,12 @@ def export_by_umr(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _run(spark, data_dir, output_dir, "by_umr", BY_UMR)
 
 
+def export_by_contract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export every column that may leave, in one file for each contract key and period, in the TPAs' folders."""
+    request = ExportRequest(Caller(ADMIN), columns=EXPORTABLE_COLUMNS, mode=ExportMode(CONTRACT_MODE, folder=TPA))
+    return _run(spark, data_dir, output_dir, "by_contract", request)
+
+
 def export_by_catastrophe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export a quarter in one file for each catastrophe code and period, copied into each underwriter's folder."""
     return _run(spark, data_dir, output_dir, "by_catastrophe", BY_CATASTROPHE)
@@ -94,6 +101,16 @@ def export_for_underwriter(spark: SparkSession, data_dir: str, output_dir: str |
     return _run(spark, data_dir, output_dir, "for_underwriter", request)
 
 
+def export_following_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export only the claims on which an underwriter follows another's lead, in a folder for each coverholder."""
+    request = ExportRequest(
+        Caller(UNDERWRITER, ["Tavrenne"], uw_option="Follow"),
+        columns=[*IDENTIFYING_COLUMNS, "settlement_currency", "claim_status", "total_incurred"],
+        mode=ExportMode(folder=COVERHOLDER),
+    )
+    return _run(spark, data_dir, output_dir, "following_lines", request)
+
+
 def export_with_enforced_access(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export one TPA's rows for a coverholder, without reaching beyond the coverholder's own sections."""
     request = ExportRequest(

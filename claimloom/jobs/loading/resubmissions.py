@@ -26,7 +26,7 @@ def merge_claim_resubmissions(
     """Merge the rows changed since a day into the deduplicated claims table, started from the earlier rows if new."""
     claims = read_table(spark, data_dir, "claims")
     table = ClaimsTable(output_folder(spark, output_dir).subfolder("deduplicated_claims"))
-    if not table.folder.versions():
+    if table.folder.latest() is None:
         table.merge(claims.where(~arrived_since(since)))
     table.merge(claims.where(arrived_since(since)))
     position = "id", "modified_on", "claim_status", "reserve_indemnity", "total_incurred"

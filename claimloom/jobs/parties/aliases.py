@@ -1,9 +1,12 @@
-"""Proposing aliases for names that the directory doesn't know."""
+"""The aliases that the directory has, and those that it should have."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import tidy
+from claimloom.functions.money import or_zero
+from claimloom.functions.text import fold, tidy
 from claimloom.model import load_model
 from claimloom.operators.joins import join_lookup
 from claimloom.operators.similar_names import similar_names
@@ -13,23 +16,34 @@ from claimloom.vocabulary import REPORTED_NAME
 NAME = ["party_role", "reported_name"]
 
 
+def group_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the aliases that selecting each group stands for, with the sections and reported rows of each.
+
+    An alias with rows but no sections lacks its links, and one with neither can be retired. Underwriters' names aren't
+    reported in claims, so their `reported_rows` is null.
+    """
+    model = load_model(spark, data_dir)
+    role, party = F.col("party_role"), ["party_role", "party_id"]
+    aliases = model.directory.where("parent_is_group").withColumn("reported_name", fold("party_name"))
+    sections = model.party_contracts.groupBy(*party).agg(F.count_distinct("section_key").alias("section_count"))
+    counted = aliases.join(sections, party, "left").join(_reported_names(model.claims, fold), NAME, "left")
+    return counted.select(
+        role,
+        F.col("parent_id").alias("group_id"),
+        F.col("parent_name").alias("group_name"),
+        F.col("party_id").alias("alias_id"),
+        F.col("party_name").alias("alias_name"),
+        or_zero("section_count").alias("section_count"),
+        F.when(role.isin(*REPORTED_NAME), or_zero("claim_rows")).alias("reported_rows"),
+    )
+
+
 def suggest_party_aliases(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """For each reported name that the directory lacks, suggest the known name that is the fewest edits away."""
     model = load_model(spark, data_dir)
     reporters = model.parties.where(F.col("party_role").isin(*REPORTED_NAME))
     known = reporters.withColumn("known_name", _cleaned("party_name")).where(F.col("known_name") != "")
-
-    # Names are counted as reported first, so that each spelling is cleaned once rather than once per row.
-    reported = (
-        model.claims.select(*(F.col(column).alias(role) for role, column in REPORTED_NAME.items()))
-        .unpivot([], list(REPORTED_NAME), "party_role", "spelling")
-        .groupBy("party_role", "spelling")
-        .count()
-        .groupBy("party_role", _cleaned("spelling").alias("reported_name"))
-        .agg(F.sum("count").alias("claim_rows"))
-        .transform(checkpoint)
-        .where(F.col("reported_name") != "")
-    )
+    reported = checkpoint(_reported_names(model.claims, _cleaned)).where(F.col("reported_name") != "")
     unknown = join_lookup(reported, known.select("party_role", "known_name").toDF(*NAME).distinct(), NAME, "left_anti")
     closest = (
         similar_names(unknown, "reported_name", known, "known_name", "party_role", max_distance)
@@ -40,5 +54,17 @@ def suggest_party_aliases(spark: SparkSession, data_dir: str, max_distance: int
     return unknown.join(closest, NAME, "left").select(*NAME, "claim_rows", *suggestion)
 
 
+def _reported_names(claims: DataFrame, normalize: Callable[[str], Column]) -> DataFrame:
+    """The `claim_rows` per role and normalized name. Counting spellings first normalizes each once, not once a row."""
+    return (
+        claims.select(*(F.col(column).alias(role) for role, column in REPORTED_NAME.items()))
+        .unpivot([], list(REPORTED_NAME), "party_role", "spelling")
+        .groupBy("party_role", "spelling")
+        .count()
+        .groupBy("party_role", normalize("spelling").alias("reported_name"))
+        .agg(F.sum("count").alias("claim_rows"))
+    )
+
+
 def _cleaned(name: str) -> Column:
     return F.lower(tidy(name))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.keys import NO_CODE, contract_key, normalize_code, normalized_columns, section_key
+from claimloom.functions.keys import NO_CODE, normalize_code, normalized_columns, section_key
 from claimloom.functions.logic import is_true
 from claimloom.functions.money import money_total, or_zero
-from claimloom.functions.status import is_open, is_reserved
+from claimloom.functions.status import is_open
 from claimloom.model import load_model
 from claimloom.operators.access import granting_links
-from claimloom.operators.claims import latest_reports
+from claimloom.operators.claims import latest_reports, status_columns
 from claimloom.operators.joins import join_lookup
 from claimloom.operators.ranking import top_per_group
 from claimloom.sources.tables import read_table
@@ -24,9 +24,7 @@ def contract_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each contract's position today: its claims, how many are open or reserved, and their amounts."""
     latest = latest_reports(
         read_table(spark, data_dir, "claims"),
-        contract_key().alias("contract_key"),
-        is_open().alias("open"),
-        is_reserved().alias("reserved"),
+        *status_columns(),
         (or_zero("reserve_indemnity") + or_zero("reserve_fees")).alias("outstanding"),
         "total_incurred",
     )

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.keys import contract_key, section_key
+from claimloom.functions.logic import any_of, is_true
+from claimloom.model import load_model
 from claimloom.operators.claims import CLAIM, monthly_reports
 from claimloom.operators.joins import union_all
 from claimloom.sources.tables import read_table
 from claimloom.vocabulary import MONEY_TOTAL, ROLES, STORED_CONTRACT_KEY, STORED_SECTION_KEY
 
+CONTRACT_FLAGS = ("bdx_status", "fcp_status", "billing_status")
 PAID_MEASURES = ("indemnity", "fees")
 
 
@@ -32,6 +35,20 @@ def stored_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return differing.groupBy(*pairs.columns).agg(F.count("*").alias("row_count"))
 
 
+def contract_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find contract keys whose rows disagree on a flag, so that their claims count as both active and inactive."""
+    model = load_model(spark, data_dir)
+    conflicts = {f"{flag}_conflicts": is_true(F.bool_or(flag) != F.bool_and(flag)) for flag in CONTRACT_FLAGS}
+    keys = (
+        model.contracts.where(F.isnotnull("umr_rc_cc_sn"))
+        .groupBy(F.col("umr_rc_cc_sn").alias("contract_key"))
+        .agg(F.count_distinct("id").alias("contract_ids"), *(flag.alias(name) for name, flag in conflicts.items()))
+        .where(any_of(map(F.col, conflicts)))
+    )
+    rows = model.claims.groupBy(F.col(STORED_CONTRACT_KEY).alias("contract_key")).agg(F.count("*").alias("claim_rows"))
+    return keys.join(rows, "contract_key", "left").fillna({"claim_rows": 0})
+
+
 def paid_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find claims whose 'previously paid' amounts aren't what had been paid by the end of the month before."""
     paid = (f"{when}_{measure}" for when in ("previously_paid", "paid_this_month") for measure in PAID_MEASURES)

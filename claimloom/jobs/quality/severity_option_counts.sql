@@ -12,7 +12,8 @@ WITH grouped AS (
     JOIN result_levels USING (id)
     GROUP BY grain, raw_group, normalized_group
 ), settings (critical_option, non_critical_option, kept) AS (
-    VALUES (0, 0, [0]), (0, 1, [0, 1]), (1, 0, [0, 2]), (1, 1, [1, 2]), (1, NULL, [2]), (NULL, 1, [1]), (NULL, NULL, NULL)
+    VALUES (0, 0, [0]), (0, 1, [0, 1]), (1, 0, [0, 2]), (1, 1, [1, 2]),
+        (1, NULL, [2]), (NULL, 1, [1]), (NULL, NULL, NULL)
 )
 SELECT
     grain, critical_option, non_critical_option,

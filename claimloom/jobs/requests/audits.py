@@ -20,7 +20,7 @@ def request_access_overreach(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, data_dir)
     selections = selection_values(read_table(spark, data_dir, "requests"), "request_id", "report", "role", "role_value")
     selected, own = F.col("selected_name"), F.col("own_name")
-    foreign = stage(
+    foreign = (
         selections.where((F.col("report") == EXPORT) & (F.col("parameter_name") == party_parameter("role")))
         .where(~F.col("is_default"))
         .select(
@@ -32,6 +32,10 @@ def request_access_overreach(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((selected != "") & ~selected.eqNullSafe(own))
         .distinct()
     )
+    # Callers can send any name as their own. Those that aren't principals own nothing, and are handled as one.
+    principals = model.directory.select("party_role", fold("parent_name").alias("own_name")).distinct()
+    known = join_lookup(foreign, principals.withColumn("principal", own), ["party_role", "own_name"], "left")
+    asked = stage(known.withColumn("own_name", F.col("principal")).drop("principal"))
 
     # Sections with the same principals are counted as one, and each question is answered once however often it's asked.
     audiences = (
@@ -43,14 +47,14 @@ def request_access_overreach(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("selected_name", F.explode("principals"))
     )
     question = F.array("party_role", selected, own)
-    questions = foreign.select("party_role", selected, own).distinct()
+    questions = asked.select("party_role", selected, own).distinct()
     exposure = (
         join_lookup(audiences, questions, ["party_role", "selected_name"])
         .where(~is_true(F.array_contains("principals", own)))
         .groupBy(question.alias("question"))
         .agg(F.sum("count").alias("exposed_sections"))
     )
-    answered = join_lookup(foreign, exposure, {"question": question}, "left")
+    answered = join_lookup(asked, exposure, {"question": question}, "left")
     return answered.drop("own_name").withColumn("exposed_sections", or_zero("exposed_sections"))
 
 

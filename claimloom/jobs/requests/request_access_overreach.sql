@@ -5,7 +5,9 @@ WITH foreign_names AS (
     JOIN call_selections USING (saved, request_id)
     WHERE NOT saved AND report = 'export' AND target = caller_role AND NOT is_default AND item <> ''
 )
-SELECT request_id, selected_name, asked.party_role, count(theirs.section_key) - count(own.section_key) AS exposed_sections
+SELECT
+    request_id, selected_name, asked.party_role,
+    count(theirs.section_key) - count(own.section_key) AS exposed_sections
 FROM foreign_names AS asked
 LEFT JOIN principal_sections AS theirs ON theirs.party_role = asked.party_role AND theirs.principal = selected_name
 LEFT JOIN principal_sections AS own

@@ -1,58 +1,47 @@
-"""Export modes: how rows are split into folders and files, and which billing belongs to each file."""
+"""Export modes: how an export's rows are split into folders and files."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from claimloom.arguments import one_of, settle
-from claimloom.functions.keys import KEY_CODES, NO_CODE, broker, composite_key, normalize_code
-from claimloom.functions.text import fold
-from claimloom.vocabulary import BROKER, COVERHOLDER, PERIOD, ROLES, TPA, UMR, UNDERWRITER
-
-# The named modes. A file holds a UMR with some of its codes, one code across UMRs, or one party.
-CONTRACT_MODE = "umr-risk_code-lloyds_cat_code-section_no-settlement_currency-year_of_account"
-UMR_MODES = {
-    CONTRACT_MODE: KEY_CODES["bdx_key"],
-    "umr-risk_code-lloyds_cat_code-section_no": KEY_CODES["umr_rc_cc_sn"],
-    "umr-risk_code-lloyds_cat_code": KEY_CODES["umr_rc_cc"],
-    "umr-lloyds_cat_code": KEY_CODES["umr_cc"],
-    "umr-risk_code": KEY_CODES["umr_rc"],
-    "umr": (),
-}
-CODE_MODES = ("section_no", "lloyds_cat_code")
-PARTY_MODES = {"tpa": TPA, "coverholder": COVERHOLDER, "underwriter": UNDERWRITER}
-NAMED_MODES = (*UMR_MODES, *CODE_MODES, *PARTY_MODES)
-
-# Without a named mode, the folder's party names the file as well.
-FOLDERS = ("", COVERHOLDER, UNDERWRITER, BROKER)
-FOLDERS_OF_NAMED_MODES = (*FOLDERS, TPA)
+from claimloom.functions.keys import KEY_CODES
+from claimloom.vocabulary import BROKER, COVERHOLDER, ROLES, TPA, UMR, UNDERWRITER
 
-# What billing calls the claims' code columns.
-BILLING_CODES = {"risk_code": "risk_code", "lloyds_cat_code": "cat_code", "section_no": "section_no"}
 
-PERIOD_FOLDER_PREFIX = "RptDate-"
-# A party with this name gets no folder of its own.
-NO_FOLDER = "None"
+class KeyParts(NamedTuple):
+    """What the rows of one file have in common: a subject, which is the UMR, a party or nothing, and some codes."""
 
-# A row's resolved name in each role that its mode needs.
-PartyNames = Mapping[str, Column]
+    subject: str
+    codes: tuple[str, ...] = ()
 
 
-def period_folder() -> Column:
-    """The top folder of a claims row in every mode, such as 'RptDate-2024-02-29'."""
-    return F.concat(F.lit(PERIOD_FOLDER_PREFIX), F.col(PERIOD).cast("string"))
+CONTRACT_MODE = "umr-risk_code-lloyds_cat_code-section_no-settlement_currency-year_of_account"
 
+# The names by which callers say what makes a file.
+NAMED_MODES = {
+    CONTRACT_MODE: KeyParts(UMR, KEY_CODES["bdx_key"]),
+    "umr-risk_code-lloyds_cat_code-section_no": KeyParts(UMR, KEY_CODES["umr_rc_cc_sn"]),
+    "umr-risk_code-lloyds_cat_code": KeyParts(UMR, KEY_CODES["umr_rc_cc"]),
+    "umr-lloyds_cat_code": KeyParts(UMR, KEY_CODES["umr_cc"]),
+    "umr-risk_code": KeyParts(UMR, KEY_CODES["umr_rc"]),
+    "umr": KeyParts(UMR),
+    "section_no": KeyParts("", ("section_no",)),
+    "lloyds_cat_code": KeyParts("", ("lloyds_cat_code",)),
+    "tpa": KeyParts(TPA),
+    "coverholder": KeyParts(COVERHOLDER),
+    "underwriter": KeyParts(UNDERWRITER),
+}
 
-def _party(role: str, names: PartyNames) -> Column:
-    return broker() if role == BROKER else names[role]
+FOLDERS = ("", COVERHOLDER, UNDERWRITER, BROKER)
+FOLDERS_OF_NAMED_MODES = (*FOLDERS, TPA)
 
 
 @dataclass(frozen=True)
 class ExportMode:
-    """`export_by` says what makes a file and `folder` whose folder it goes into. Both empty: one file per period."""
+    """`export_by` says what makes a file and `folder` whose folder it goes into.
+
+    Without `export_by` the folder's party makes the file too, and with neither there is one file per period.
+    """
 
     export_by: str = ""
     folder: str = ""
@@ -62,35 +51,21 @@ class ExportMode:
         folder = one_of("folder", self.folder, FOLDERS_OF_NAMED_MODES if export_by else FOLDERS)
         settle(self, export_by=export_by, folder=folder)
 
+    @property
+    def key(self) -> KeyParts:
+        """The parts of the export key."""
+        return NAMED_MODES.get(self.export_by, KeyParts(self.folder))
+
+    @property
+    def has_coverholder_prefix(self) -> bool:
+        """Whether file names start with the coverholder."""
+        return self.key.subject == UMR
+
     @property
     def roles(self) -> set[str]:
         """The roles whose resolved names appear in this mode's keys, folders or file names."""
-        prefix_role = COVERHOLDER if self.export_by in UMR_MODES else None
-        return {prefix_role, PARTY_MODES.get(self.export_by), self.folder} & set(ROLES)
-
-    def export_key(self, names: PartyNames) -> Column:
-        """What the claims rows of one file have in common. Billing is totalled for each export key."""
-        if self.export_by in UMR_MODES:
-            return composite_key(UMR, *UMR_MODES[self.export_by])
-        if self.export_by in CODE_MODES:
-            return normalize_code(self.export_by)
-        party = PARTY_MODES.get(self.export_by, self.folder)
-        return _party(party, names) if party else F.lit("")
-
-    def group_folder(self, names: PartyNames) -> Column:
-        """The folder below the period folder; '' for none."""
-        if not self.folder:
-            return F.lit("")
-        party = _party(self.folder, names)
-        return F.when(party != NO_FOLDER, party).otherwise("")
-
-    def file_name(self, export_key: Column, names: PartyNames) -> Column:
-        """The name for a row with a `period_folder`. In UMR modes it starts with the coverholder, or else is null."""
-        if not self.export_by and not self.folder:
-            return F.col("period_folder")
-        prefix = [names[COVERHOLDER], F.lit("-")] if self.export_by in UMR_MODES else []
-        key = F.replace(F.coalesce(export_key, F.lit(NO_CODE)), F.lit("_"), F.lit("-"))
-        return F.concat(*prefix, key, F.lit("-("), "period_folder", F.lit(")"))
+        prefix = COVERHOLDER if self.has_coverholder_prefix else ""
+        return {prefix, self.key.subject, self.folder} & set(ROLES)
 
     @property
     def billing_rule(self) -> str:
@@ -98,28 +73,4 @@ class ExportMode:
         return self.export_by or CONTRACT_MODE
 
 
-class BillingMatch(NamedTuple):
-    """Two values that are equal where a billing row belongs to an export row."""
-
-    exported: Column
-    billed: Column
-
-
-def billing_match(rule: str) -> BillingMatch:
-    """How a rule matches billing to rows that have a UMR, `bdx_key` and `export_key`.
-
-    Each value is null if one of its parts is, and starts with the rule, so that one join can serve several rules.
-    """
-    if rule == CONTRACT_MODE:
-        sides = ["bdx_key"], ["bdx_key"]
-    elif rule in UMR_MODES:
-        sides = ["export_key"], [composite_key("umr", *(BILLING_CODES[code] for code in UMR_MODES[rule]))]
-    elif rule in CODE_MODES:
-        sides = [UMR, "export_key"], ["umr", normalize_code(BILLING_CODES[rule])]
-    else:
-        sides = ["bdx_key", fold("export_key")], ["bdx_key", fold(rule)]
-    tag = F.lit(str(NAMED_MODES.index(rule)))
-    return BillingMatch(*(F.when(F.concat(*parts).isNotNull(), F.array(tag, *parts)) for parts in sides))
-
-
 STANDARD_MODES = (*map(ExportMode, NAMED_MODES), *(ExportMode(folder=folder) for folder in FOLDERS))

@@ -1,18 +1,52 @@
 """What has been billed against each export key."""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.keys import composite_key, normalize_code
 from claimloom.functions.money import money_total
 from claimloom.functions.periods import DEFAULT_ANCHOR_MONTH, month_start
-from claimloom.modes import ExportMode, billing_match
+from claimloom.functions.text import fold
+from claimloom.modes import CONTRACT_MODE, NAMED_MODES, ExportMode
 from claimloom.operators.batch import REQUEST_ID, Batch
-from claimloom.vocabulary import PERIOD
+from claimloom.vocabulary import PERIOD, ROLES, UMR
 
 BILLING_SUMS = ("current_month_sum", "previous_month_sum")
 
+# What billing calls the claims' code columns.
+BILLING_CODES = {"risk_code": "risk_code", "lloyds_cat_code": "cat_code", "section_no": "section_no"}
+
+MATCH_FIELDS = ["rule", "match_key", "match_detail"]
+
+
+class BillingMatch(NamedTuple):
+    """Two structs whose `MATCH_FIELDS` are equal where a billing row belongs to an export row."""
+
+    exported: Column
+    billed: Column
+
+
+def billing_match(rule: str) -> BillingMatch:
+    """How a named mode matches billing to rows that have a UMR, `bdx_key` and `export_key`."""
+
+    def side(key: Column, detail: Column | None = None) -> Column:
+        fields = F.lit(list(NAMED_MODES).index(rule)), key, F.lit("") if detail is None else detail
+        return F.struct(*(field.alias(name) for field, name in zip(fields, MATCH_FIELDS)))
+
+    subject, codes = NAMED_MODES[rule]
+    contract, export_key = F.col("bdx_key"), F.col("export_key")
+    if rule == CONTRACT_MODE:
+        return BillingMatch(side(contract), side(contract))
+    if subject in ROLES:
+        return BillingMatch(side(contract, fold(export_key)), side(contract, fold(subject.lower())))
+    billed_codes = [BILLING_CODES[code] for code in codes]
+    if subject == UMR:
+        return BillingMatch(side(export_key), side(composite_key("umr", *billed_codes)))
+    return BillingMatch(side(F.col(UMR), export_key), side(F.col("umr"), normalize_code(*billed_codes)))
+
 
 def reporting_anchor(claims: DataFrame) -> date:
     """The current month: that of the latest reporting period."""
@@ -35,21 +69,28 @@ def billing_totals(rows: DataFrame, billing: DataFrame, modes: Batch[ExportMode]
     matches = {rule: billing_match(rule) for rule in rules.settings}
     keys = (
         rows.where(F.isnotnull("export_key"))
-        .select(REQUEST_ID, "export_key", rules.choose(lambda rule: matches[rule].exported).alias("match"))
+        .select(REQUEST_ID, "export_key", F.inline(F.array(rules.choose(lambda rule: matches[rule].exported))))
         .distinct()
     )
-    monthly = (
-        billing.where(F.col(PERIOD) <= F.last_day(F.lit(max(anchors.settings))))
-        .withColumn("match", F.explode(F.array(*(match.billed for match in matches.values()))))
-        .groupBy("match", month_start().alias("month_start"))
-        .agg(F.sum("amount").alias("amount"))
-    )
+    monthly = _monthly_billing(billing, [match.billed for match in matches.values()], anchors.settings)
     month, anchor, amount = F.col("month_start"), anchors.choose(F.lit), F.col("amount")
     return (
-        keys.join(monthly, "match", "left")
+        keys.join(monthly, MATCH_FIELDS, "left")
         .groupBy(REQUEST_ID, "export_key")
         .agg(
             money_total(F.when(month == anchor, amount)).alias("current_month_sum"),
             money_total(F.when(month < anchor, amount)).alias("previous_month_sum"),
         )
     )
+
+
+def _monthly_billing(billing: DataFrame, matches: list[Column], anchors: list[date]) -> DataFrame:
+    """The `amount` per match and `month_start`. Months after all anchors are left out, and those before all are one."""
+    month = F.greatest(month_start(), F.add_months(F.lit(min(anchors)), -1))
+    months = billing.where(F.col(PERIOD) <= F.last_day(F.lit(max(anchors)))).withColumn("month_start", month)
+    total = F.sum("amount").alias("amount")
+    if len(matches) > 1:
+        # Every rule gets its own copy of the rows, so they are made few first.
+        months = months.groupBy(*months.drop(PERIOD, "amount").columns).agg(total)
+    matched = months.select(F.inline(F.array(*matches)), "month_start", "amount")
+    return matched.groupBy(*MATCH_FIELDS, "month_start").agg(total)

@@ -54,10 +54,14 @@ def with_contract_status(claims: DataFrame, contracts: DataFrame, status: str) -
     return join_lookup(claims, keys, {"umr_rc_cc_sn": STORED_CONTRACT_KEY}, "left_semi")
 
 
+def status_columns() -> list[Column]:
+    """A claims row's computed `contract_key`, and whether it is `reserved` and `open`."""
+    return [contract_key().alias("contract_key"), is_reserved().alias("reserved"), is_open().alias("open")]
+
+
 def status_flags(claims: DataFrame, *columns: str) -> DataFrame:
-    """The claims rows that have a UMR, as their computed `contract_key`, `reserved`, `open` and the named columns."""
-    flags = is_reserved().alias("reserved"), is_open().alias("open")
-    return claims.where(F.isnotnull(UMR)).select(contract_key().alias("contract_key"), *flags, *columns)
+    """The claims rows that have a UMR, as their `status_columns` and the named ones."""
+    return claims.where(F.isnotnull(UMR)).select(*status_columns(), *columns)
 
 
 def status_rollup(flags: DataFrame, *by: str) -> DataFrame:

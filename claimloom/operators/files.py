@@ -1,18 +1,27 @@
-"""Splitting claims rows into named and numbered files."""
+"""Splitting claims rows into named and numbered files.
 
-from pyspark.sql import DataFrame
+Keys and names are put together from parts that each mode switches on or off, not written out mode by mode. That keeps
+the generated code for a batch of many modes small enough for the JVM to compile.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.keys import CONTRACT_CODES, NO_CODE, broker, normalize_code
 from claimloom.model import Model
-from claimloom.modes import ExportMode, PartyNames, period_folder
+from claimloom.modes import ExportMode
 from claimloom.operators.batch import REQUEST_ID, Batch
-from claimloom.operators.joins import join_lookup
+from claimloom.operators.joins import join_skewed
 from claimloom.operators.parties import with_party_names
 from claimloom.operators.ranking import number_rows
-from claimloom.vocabulary import ROLES
+from claimloom.vocabulary import BROKER, PERIOD, ROLES
 
 FILE_LABELS = ("period_folder", "group_folder", "file_name")
 
+PERIOD_FOLDER_PREFIX = "RptDate-"
+# A party with this name gets no folder of its own.
+NO_FOLDER = "None"
+
 
 def label_roles(modes: Batch[ExportMode]) -> dict[str, Batch[ExportMode]]:
     """The roles whose names some mode's labels show, each with the requests that have such a mode."""
@@ -27,32 +36,66 @@ def with_label_names(rows: DataFrame, model: Model, modes: Batch[ExportMode]) ->
 
 
 def with_export_key(rows: DataFrame, modes: Batch[ExportMode]) -> DataFrame:
-    """After `with_label_names`, repeat a row for each party that its mode files it under, and add its `export_key`."""
+    """After `with_label_names`, repeat a row for each party that its mode files it under, and add its `export_key`.
+
+    The key is the mode's subject and normalized codes, joined by '_'. It is null where the subject is.
+    """
     for role, showing in label_roles(modes).items():
         rows = rows.withColumn(role.lower(), F.explode_outer(F.when(showing.owns_row(), F.col(role.lower()))))
-    return rows.withColumn("export_key", modes.choose(lambda mode: mode.export_key(_name_columns(mode))))
+
+    keys = modes.map(lambda mode: mode.key)
+    separator = _only_for(keys.where(lambda key: key.subject), F.lit("_"))
+    codes = (
+        _only_for(having_code, F.concat(separator, normalize_code(code)))
+        for code in CONTRACT_CODES
+        if (having_code := keys.where(lambda key: code in key.codes))
+    )
+    return rows.withColumn("export_key", F.concat(keys.map(lambda key: key.subject).choose(_value_of), *codes))
 
 
 def export_paths(rows: DataFrame, modes: Batch[ExportMode]) -> DataFrame:
-    """After `with_export_key`, add the `FILE_LABELS`."""
+    """After `with_export_key`, add the `FILE_LABELS`.
+
+    The period folder reads like 'RptDate-2024-02-29' and a file name like 'North-B0001X-PD-(RptDate-2024-02-29)'. A
+    name that should start with the coverholder is null without one. A period's only file is named like its folder.
+    """
+    party = modes.map(lambda mode: mode.folder).choose(_value_of)
+    name_parts = [file_stem("export_key"), F.lit("-("), "period_folder", F.lit(")")]
+    if prefixed := modes.where(lambda mode: mode.has_coverholder_prefix):
+        name_parts.insert(0, _only_for(prefixed, F.concat("coverholder", F.lit("-"))))
+    one_file_per_period = modes.sharing(ExportMode()).owns_row()
     labels = {
-        "group_folder": modes.choose(lambda mode: mode.group_folder(_name_columns(mode))),
-        "file_name": modes.choose(lambda mode: mode.file_name(F.col("export_key"), _name_columns(mode))),
+        "group_folder": F.when(party != NO_FOLDER, party).otherwise(""),
+        "file_name": F.when(one_file_per_period, F.col("period_folder")).otherwise(F.concat(*name_parts)),
     }
-    return rows.withColumn("period_folder", period_folder()).withColumns(labels)
+    period_folder = F.concat(F.lit(PERIOD_FOLDER_PREFIX), F.col(PERIOD).cast("string"))
+    return rows.withColumn("period_folder", period_folder).withColumns(labels)
 
 
-def number_files(rows: DataFrame, requests: Batch) -> DataFrame:
-    """Add `file_number`: the place of the row's file name among its request's distinct names, null first.
+def file_stem(export_key: Column | str) -> Column:
+    """An export key as file names show it. Different keys, such as 'A_B' and 'A-B', can share a file."""
+    return F.replace(F.coalesce(export_key, F.lit(NO_CODE)), F.lit("_"), F.lit("-"))
 
-    Only the names are sorted. The same name gets the same number in every folder.
-    """
+
+def number_names(names: DataFrame, requests: Batch) -> DataFrame:
+    """To one row per request and `file_name`, add `file_number`: the name's place in binary order, null first."""
+    return number_rows(names, requests, ["file_name"], "file_number").rows
+
+
+def number_files(rows: DataFrame, requests: Batch) -> DataFrame:
+    """`number_names` for rows in which names repeat. Only the names are sorted; each has one number in all folders."""
     # Unlike a null, an array that holds one is equal to another.
     name = F.array("file_name")
-    names = rows.select(REQUEST_ID, "file_name").distinct()
-    numbers = number_rows(names, requests, ["file_name"], "file_number").rows.withColumn("file_name", name)
-    return join_lookup(rows, numbers, {REQUEST_ID: REQUEST_ID, "file_name": name})
+    numbers = number_names(rows.select(REQUEST_ID, "file_name").distinct(), requests).withColumn("file_name", name)
+    return join_skewed(rows, numbers, {REQUEST_ID: REQUEST_ID, "file_name": name})
+
+
+def _value_of(subject: str) -> Column:
+    """A row's UMR, broker or name in a role; '' for no subject."""
+    if not subject:
+        return F.lit("")
+    return broker() if subject == BROKER else F.col(subject.lower())
 
 
-def _name_columns(mode: ExportMode) -> PartyNames:
-    return {role: F.col(role.lower()) for role in mode.roles}
+def _only_for(requests: Batch, text: Column) -> Column:
+    return F.when(requests.owns_row(), text).otherwise("")

@@ -26,41 +26,43 @@ def union_or_empty(spark: SparkSession, frames: Iterable[DataFrame], schema: str
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner", copies: int = 1) -> DataFrame:
-    """Join rows in which a key may be hot to a lookup that has only a few rows for each key.
+    """Join many rows to a lookup that has only a few rows for each key, sparing them a shuffle where that is safe.
 
     `on` lists columns that both sides have, or maps each key column of the lookup to its value in `rows`. The result
     has the columns of `rows` and the lookup's other columns. `copies` says how often the lookup may repeat the data
     that it is derived from.
 
     Lookups grow with the data, so the strategy follows their size. One whose inputs fit Spark's broadcast threshold
-    is broadcast. Any other is staged and measured first, because a narrow selection from a huge table often fits too
-    and spares `rows` a shuffle. What is still too large is joined by a shuffle that splits its hot keys.
+    is broadcast. Any other is staged and measured first, because a narrow selection from a huge table often fits too.
+    What is still too large goes to `join_skewed`.
     """
-    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    hidden_names = {name: f"_lookup_{name}" for name in keys}
-    row_keys = [F.col(key) if isinstance(key, str) else key for key in keys.values()]
-    lookup_keys = [F.col(name) for name in hidden_names.values()]
-    lookup = lookup.withColumnsRenamed(hidden_names)
-
     limit = broadcast_limit(rows.sparkSession)
     size = input_bytes(lookup) * copies
     if 0 <= limit < size:
         lookup = stage(lookup)
         size = input_bytes(lookup)
-
-    condition = [row_key == lookup_key for row_key, lookup_key in zip(row_keys, lookup_keys)]
     if size <= limit:
-        lookup = F.broadcast(lookup)
-    else:
-        condition.append(_own_shuffle(row_keys, lookup_keys))
-    return rows.join(lookup, condition, how).drop(*hidden_names.values())
+        return _join(rows, F.broadcast(lookup), on, how, own_shuffle=False)
+    return join_skewed(rows, lookup, on, how)
 
 
-def _own_shuffle(row_keys: list[Column], lookup_keys: list[Column]) -> Column:
-    """A condition that equal keys of one type always meet, and that gives a join shuffles of its own.
+def join_skewed(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
+    """`join_lookup` as a shuffle join in which the rows of a hot key are split over many tasks.
 
-    Adaptive execution splits a hot partition over many tasks only if no other step shares the join's partitioning.
-    An aggregate or another join on the same key, before or after, would share it and silently turn the splitting off.
+    Adaptive execution does the splitting, but only if no other step shares the join's partitioning. An aggregate or
+    another join on the same key, before or after, would share it and silently turn the splitting off. So the join also
+    compares a hash of its keys, under a seed of its own. The keys must have the same types on both sides.
     """
-    seed = F.lit(next(_shuffle_seeds))
-    return F.xxhash64(seed, *row_keys) == F.xxhash64(seed, *lookup_keys)
+    return _join(rows, lookup, on, how, own_shuffle=True)
+
+
+def _join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str, own_shuffle: bool) -> DataFrame:
+    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    hidden_names = {name: f"_lookup_{name}" for name in keys}
+    row_keys = [F.col(key) if isinstance(key, str) else key for key in keys.values()]
+    lookup_keys = [F.col(name) for name in hidden_names.values()]
+    condition = [row_key == lookup_key for row_key, lookup_key in zip(row_keys, lookup_keys)]
+    if own_shuffle:
+        seed = F.lit(next(_shuffle_seeds))
+        condition.append(F.xxhash64(seed, *row_keys) == F.xxhash64(seed, *lookup_keys))
+    return rows.join(lookup.withColumnsRenamed(hidden_names), condition, how).drop(*hidden_names.values())

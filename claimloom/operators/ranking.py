@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.constants import constant_array
 from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.sources.scratch import checkpoint
 
@@ -32,7 +33,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*").select(*rows.columns)
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column], size: int) -> DataFrame:
     """The first `size` rows of each group, with their `position` from 1.
 
     Spark cuts each group to `size` rows per input partition before the shuffle, but only up to a configured size.
@@ -59,7 +60,7 @@ def number_rows(rows: DataFrame, requests: Batch, order: Sequence[Column | str],
 
     partition_starts = _starts(partition_sizes, range(max(partition_sizes, default=0) + 1))
     request_starts = _starts(request_sizes, sorted(requests.by_id))
-    before_partition = F.lit(list(partition_starts.values()))[partition]
+    before_partition = constant_array(partition_starts.values(), "long")[partition]
     place_in_partition = F.col(name) % (1 << ROW_BITS) + 1
     number = before_partition + place_in_partition - Batch(request_starts).choose(F.lit)
     totals = Batch({request_id: request_sizes[request_id] for request_id in requests.by_id})

@@ -53,4 +53,5 @@ def filter_severity(rows: DataFrame, judged: DataFrame, results: DataFrame, rule
         .agg(F.max("level").alias("level"))
     )
     kept = groups.where(rules.choose(lambda rule: F.col("level").isin(list(rule.kept_levels))))
-    return rules.restrict(rows, kept, severity_group=matching_group)
+    # The rows of requests without a filter have no group. Their ids keep them from all landing in one partition.
+    return rules.restrict(rows, kept, severity_group=F.coalesce(matching_group, raw_group(["id"])))

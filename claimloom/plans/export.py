@@ -17,7 +17,7 @@ from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.billing import BILLING_SUMS, billing_totals, reporting_anchors
 from claimloom.operators.claims import claims_in_scope
 from claimloom.operators.files import FILE_LABELS, export_paths, number_files, with_export_key, with_label_names
-from claimloom.operators.joins import join_lookup
+from claimloom.operators.joins import join_lookup, join_skewed
 from claimloom.operators.parties import filter_party_names
 from claimloom.operators.severity import filter_severity
 from claimloom.sources.catalogue import select_export_columns
@@ -134,6 +134,6 @@ def _file_figures(rows: DataFrame, model: Model, requests: Batch[ExportRequest])
     modes = requests.map(lambda request: request.mode)
     totals = billing_totals(rows, model.billing, modes, reporting_anchors(rows, requests))
     files = rows.where(F.isnotnull(PERIOD)).select(REQUEST_ID, "file_name", "export_key").distinct()
-    billed = join_lookup(number_files(files, requests), totals, [REQUEST_ID, "export_key"], "left")
+    billed = join_skewed(number_files(files, requests), totals, [REQUEST_ID, "export_key"], "left")
     sums = (or_zero(name).alias(name) for name in BILLING_SUMS)
     return billed.select(REQUEST_ID, F.array("file_name", "export_key").alias("file"), "file_number", *sums)

@@ -16,7 +16,12 @@ FILE = ("period_folder", "file_name")
 
 
 def refresh_export(
-    model: Model, request: ExportRequest, target: StoredExport, outbox: PublishedFolder, run_id: str
+    model: Model,
+    request: ExportRequest,
+    target: StoredExport,
+    outbox: PublishedFolder,
+    run_id: str,
+    bundled: bool = False,
 ) -> DataFrame:
     """Rebuild a stored export, deliver its `changed_files` under `<outbox>/files` and return their list.
 
@@ -29,12 +34,12 @@ def refresh_export(
         changes = lists.replace(changed_files(target.folder.read(), rebuilt), run_id)
         file = F.array(*FILE)
         resent = join_lookup(rebuilt, changes.select(file.alias("file")), {"file": file}, "left_semi")
-        write_export_files(resent, outbox.subfolder("files"), run_id=run_id)
+        write_export_files(resent, outbox.subfolder("files"), bundled=bundled, run_id=run_id)
 
     if target.resume(run_id) is None:
         with staging_scope():
             target.replace(export_rows(model, request), run_id, before_switch=deliver)
-    return outbox.spark.read.parquet(lists.version_of(run_id))
+    return outbox.spark.read.parquet(lists.latest(run_id))
 
 
 def changed_files(earlier: DataFrame, later: DataFrame) -> DataFrame:

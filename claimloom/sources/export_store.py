@@ -47,7 +47,7 @@ class StoredExport:
 
     def resume(self, run_id: str) -> DataFrame | None:
         """The rows that a run has stored already, if it got that far."""
-        path = self.folder.version_of(run_id)
+        path = self.folder.latest(run_id)
         if path is None:
             return None
         rows = self.spark.read.parquet(path)

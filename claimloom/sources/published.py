@@ -5,7 +5,7 @@ version. So a run that stops halfway leaves the previous output in force, and no
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,20 +30,19 @@ class PublishedFolder:
 
     def versions(self) -> list[str]:
         """The paths of the complete versions, oldest first."""
-        paths = [f"{self.root}/{name[0]}" for name in self._version_names()]
-        return [path for path in paths if SharedPath(self.spark, f"{path}/{COMPLETE_MARKER}").exists()]
+        return list(self._complete(self._version_names()))
+
+    def latest(self, run_id: str | None = None) -> str | None:
+        """The path of the newest complete version, or of the newest by one run, if there is any."""
+        names = (name for name in reversed(self._version_names()) if run_id in (None, name["run_id"]))
+        return next(self._complete(names), None)
 
     def current(self) -> str:
-        """The path of the version in force."""
-        versions = self.versions()
-        if not versions:
+        """The path of the version in force, which must exist."""
+        path = self.latest()
+        if path is None:
             raise FileNotFoundError(f"Nothing has been published in {self.root}")
-        return versions[-1]
-
-    def version_of(self, run_id: str) -> str | None:
-        """The path of the version that a run completed, if it did."""
-        by_run = {VERSION_NAME.fullmatch(path.rpartition("/")[2])["run_id"]: path for path in self.versions()}
-        return by_run.get(run_id)
+        return path
 
     def publish(self, write: Callable[[str], None], run_id: str | None = None) -> str:
         """Have `write` fill a new folder, put that folder in force and return its path."""
@@ -64,6 +63,10 @@ class PublishedFolder:
         """The rows that `replace` stored last."""
         return self.spark.read.parquet(self.current())
 
+    def _complete(self, names: Iterable[re.Match]) -> Iterator[str]:
+        paths = (f"{self.root}/{name[0]}" for name in names)
+        return (path for path in paths if SharedPath(self.spark, f"{path}/{COMPLETE_MARKER}").exists())
+
     def _version_names(self) -> list[re.Match]:
         return list(filter(None, map(VERSION_NAME.fullmatch, SharedPath(self.spark, self.root).children())))
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.sources.jvm import SharedPath
 
+# Plain pages are quicker to write, and their size is closer to what the rows take in memory if they are broadcast.
+STAGING_OPTIONS = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
+
 _staged_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -45,7 +48,7 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staging")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**STAGING_OPTIONS).partitionBy(*partition_by).parquet(folder)
     staged = SharedPath(spark, folder)
     staged.delete_on_exit()
     if (scope := _staged_in_scope.get()) is not None:

@@ -24,7 +24,7 @@ STATUS_ROW = (
 ARRIVALS_ROW = "arrival_date date, broker string, claim_rows bigint, late_rows bigint, max_lag_days int"
 FEED_ROW = (
     f"underwriter string, umr string, claim_reference string, {PERIOD} date, claim_status string, "
-    "total_incurred decimal(18,2)"
+    "total_incurred decimal(18,2), folder string"
 )
 
 # A row is late if it arrives more than this many days after the end of its period.
@@ -86,11 +86,11 @@ def stream_underwriter_feed(spark: SparkSession, data_dir: str, output_dir: str
         periods = batch.agg(F.min(PERIOD), F.max(PERIOD)).first()
         delivered = read_appended(spark, feed, FEED_ROW).where(F.col(PERIOD).between(*periods))
         with staging_scope():
-            fresh = lead_positions(batch, model).subtract(delivered).withColumn("folder", location_name("underwriter"))
+            fresh = lead_positions(batch, model).subtract(delivered)
             fresh.hint("rebalance", "folder").write.mode("append").partitionBy("folder").parquet(feed)
 
     catch_up(home, underwriter_feed=read_stream(spark, data_dir, "claims").writeStream.foreachBatch(deliver))
-    return read_appended(spark, feed, FEED_ROW)
+    return read_appended(spark, feed, FEED_ROW).drop("folder")
 
 
 def lead_positions(claims: DataFrame, model: Model) -> DataFrame:
@@ -100,5 +100,6 @@ def lead_positions(claims: DataFrame, model: Model) -> DataFrame:
     position = "claim_status", "total_incurred"
     reports = claim_reports(claims, STORED_CONTRACT_KEY, STORED_SECTION_KEY, *position)
     active = with_contract_status(reports, model.contracts, "Active")
-    led = join_lookup(active, leads, {"section_key": STORED_SECTION_KEY})
-    return led.select("underwriter", *CLAIM, PERIOD, *position).distinct()
+    recipients = leads.withColumn("folder", location_name("underwriter"))
+    led = join_lookup(active, recipients, {"section_key": STORED_SECTION_KEY})
+    return led.select("underwriter", *CLAIM, PERIOD, *position, "folder").distinct()

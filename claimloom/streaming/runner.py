@@ -11,13 +11,16 @@ from claimloom.sources.tables import table_path, table_schema
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BYTES_PER_BATCH = 256 * 1024**3
+# By default Spark skips a file that is a week older than the newest it has seen, as one that is moved in late can be.
+ANY_AGE = "36500d"
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A source table, under its declared schema, as a stream of its files."""
     # A stream's path must be a folder or a pattern. As a pattern with one choice it may also be a single file.
     pattern = re.sub(r"[^/]+$", r"{\g<0>}", table_path(data_dir, table))
-    return spark.readStream.schema(table_schema(table)).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge=ANY_AGE)
+    return reader.schema(table_schema(table)).parquet(pattern)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -33,8 +33,8 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows, which must have different keys."""
         marked = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if versions := self.folder.versions():
-            marked.write.mode("append").parquet(versions[-1])
+        if version := self.folder.latest():
+            marked.write.mode("append").parquet(version)
         else:
             self.folder.publish(marked.write.parquet)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
@@ -52,4 +52,6 @@ class UpsertTable:
         return stream.writeStream.outputMode("update").foreachBatch(write)
 
     def _newest(self) -> DataFrame:
-        return last_per_key(self._reader.parquet(*self.folder.versions()[-1:]), self.keys, ["batch_id"])
+        version = self.folder.latest()
+        stored = self._reader.parquet(version) if version else self._reader.parquet()
+        return last_per_key(stored, self.keys, ["batch_id"])

@@ -173,7 +173,8 @@ def _call(draw, fault_rate):
 
     role = draw.choice(ROLES)
     group = GROUPS[role]
-    flags = [{"name": name, "value": draw.choice([0, 1, "1"])} for name in ("Critical_Error_Flag", "non_critical_flag ")]
+    flag_names = "Critical_Error_Flag", "non_critical_flag "
+    flags = [{"name": name, "value": draw.choice([0, 1, "1"])} for name in flag_names]
     parameters = json.dumps([_parameter(draw) for _ in range(draw.choice([0, 0, 1, 1, 2, 3]))])
     columns = ["Notes", "TOTAL_INCURRED ", "claim_reference", "Patient_Name", " risk_code", "id", "Claim_Status"]
     return {

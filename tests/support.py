@@ -37,7 +37,7 @@ def write_tables(folder, **tables):
 
 
 def append_rows(folder, table, rows):
-    """Add one more file to a source table."""
+    """Add one more file to a source table, and return its path."""
     assert all(row.keys() <= SCHEMAS[table].keys() for row in rows)
 
     def column(name, data_type):
@@ -46,10 +46,10 @@ def append_rows(folder, table, rows):
             values = [None if value is None else Decimal(str(value)) for value in values]
         return pa.array(values, ARROW_TYPES[data_type])
 
-    path = Path(table_path(folder, table))
-    path.mkdir(parents=True, exist_ok=True)
-    columns = {name: column(name, data_type) for name, data_type in SCHEMAS[table].items()}
-    pq.write_table(pa.table(columns), path / f"{uuid4().hex}.parquet")
+    file = Path(table_path(folder, table)) / f"{uuid4().hex}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({name: column(name, data_type) for name, data_type in SCHEMAS[table].items()}), file)
+    return file
 
 
 def bag(rows):
@@ -88,13 +88,14 @@ def assert_matches_sql(frame, data_dir, relation):
 @contextmanager
 def settings(spark, changed):
     """Change SQL settings for a block."""
+    before = {key: spark.conf.get(key) for key in changed}
     for key, value in changed.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in changed:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def executed_plan(frame):
