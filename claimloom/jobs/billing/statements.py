@@ -45,14 +45,15 @@ def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set claims against billing per contract key and month, to find what is 'unbilled' or 'unreported'."""
     model = load_model(spark, data_dir)
     month = month_start().alias("month_start")
-    reported = model.claims.select(contract_key().alias("bdx_key"), month, F.lit(False).alias("is_billing"))
-    billed = model.billing.select("bdx_key", month, F.lit(True).alias("is_billing"), "amount")
+    claims, billing = model.claims.where(F.isnotnull(UMR)), model.billing.where(F.isnotnull("bdx_key"))
+    reported = claims.select(contract_key().alias("bdx_key"), month, F.lit(False).alias("is_billing"))
+    billed = billing.select("bdx_key", month, F.lit(True).alias("is_billing"), "amount")
     outcome = (
         F.when(F.col("transactions") == 0, "unbilled").when(F.col("claim_rows") == 0, "unreported").otherwise("matched")
     )
     months = (
         reported.unionByName(billed, allowMissingColumns=True)
-        .where(F.isnotnull("bdx_key") & F.isnotnull("month_start"))
+        .where(F.isnotnull("month_start"))
         .groupBy("bdx_key", "month_start")
         .agg(
             F.count_if(~F.col("is_billing")).alias("claim_rows"),

@@ -51,7 +51,7 @@ def file_manifest_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the numbered files that each standard mode would make, with the claims rows in each."""
     model = load_model(spark, data_dir)
     filings = model.claims.where(F.isnotnull(PERIOD)).groupBy(*FILING_COLUMNS, PERIOD).count()
-    per_mode = _once_per_file(MODES.fan_out(with_label_names(filings, model, MODES)))
+    per_mode = _per_mode(with_label_names(filings, model, MODES))
     # A name has an entry for each of its few folders or, if it is null, for each period.
     names = (
         export_paths(with_export_key(per_mode, MODES), MODES)
@@ -89,19 +89,17 @@ def unexportable_claims(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull(PERIOD), "no_period")
     )
     claims = model.claims.select("id", F.col(STORED_CONTRACT_KEY).alias("stored_key"), PERIOD)
-    judged = join_lookup(claims, keys, {"umr_rc_cc_sn": "stored_key"}, "left")
+    judged = join_lookup(claims, keys, {"umr_rc_cc_sn": "stored_key"}, "left", skewed_like=claims)
     return judged.select(*claims.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
-def _once_per_file(rows: DataFrame) -> DataFrame:
-    """Where only a party's name tells files apart, merge a row's names that share a file, so that it counts once."""
+def _per_mode(rows: DataFrame) -> DataFrame:
+    """The rows for each mode. Where only a party's name tells files apart, names that share a file count as one."""
+    stems = {role.lower(): f"{role.lower()}_stems" for role in ROLES}
+    stemmed = rows.withColumns({stems[names]: F.array_distinct(F.transform(names, file_stem)) for names in stems})
     by_name_alone = MODES.where(lambda mode: mode.key.subject in ROLES and not mode.folder).owns_row()
-
-    def merged(names: Column) -> Column:
-        stems = F.array_distinct(F.transform(names, file_stem))
-        return F.when(by_name_alone & (F.size(names) > 1), stems).otherwise(names)
-
-    return rows.withColumns({role.lower(): merged(F.col(role.lower())) for role in ROLES})
+    chosen = {names: F.when(by_name_alone, F.col(stems[names])).otherwise(F.col(names)) for names in stems}
+    return MODES.fan_out(stemmed).withColumns(chosen)
 
 
 def _mode_columns() -> list[Column]:

@@ -30,17 +30,18 @@ def cluster_claims(claims: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("id"))
     )
     nodes = marks.groupBy(*CLAIM).agg(F.min("id").alias("node"))
-    marked_nodes = join_lookup(marks.where(F.isnotnull("loss")), nodes, CLAIM)
+    marked = marks.where(F.isnotnull("loss"))
+    marked_nodes = join_lookup(marked, nodes, CLAIM, skewed_like=marked)
 
     # Tying each claim to just one other with the same mark connects them all, without forming their pairs.
     hubs = marked_nodes.groupBy("loss").agg(F.min("node").alias("neighbour"), F.count("*").alias("claims"))
-    ties = join_lookup(marked_nodes, hubs.where(F.col("claims") > 1), ["loss"])
+    ties = join_lookup(marked_nodes, hubs.where(F.col("claims") > 1), ["loss"], skewed_like=marked)
     components = connected_components(ties.select("node", "neighbour"))
 
     sizes = components.groupBy("component").agg((F.count("*") + 1).alias("cluster_size"))
-    cluster_id = F.coalesce("component", "node").alias("cluster_id")
-    clustered = nodes.join(components, "node", "left").select(*CLAIM, cluster_id)
-    return join_lookup(clustered, sizes, {"component": "cluster_id"}, "left").fillna({"cluster_size": 1})
+    clustered = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sized = join_lookup(clustered, sizes, ["component"], "left", skewed_like=components).fillna({"cluster_size": 1})
+    return sized.select(*CLAIM, F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def _loss_mark(column: str) -> Column:

@@ -10,15 +10,15 @@ from claimloom.model import load_model
 from claimloom.operators.access import granting_links
 from claimloom.operators.calls import EXPORT, party_parameter, selection_values
 from claimloom.operators.joins import join_lookup
+from claimloom.sources.request_log import logged_calls
 from claimloom.sources.scratch import stage
-from claimloom.sources.tables import read_table
 from claimloom.vocabulary import UMR_FIELD
 
 
 def request_access_overreach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exports whose caller selected another party of its own role, and count the sections that this exposes."""
     model = load_model(spark, data_dir)
-    selections = selection_values(read_table(spark, data_dir, "requests"), "request_id", "report", "role", "role_value")
+    selections = selection_values(logged_calls(spark, data_dir), "request_id", "report", "role", "role_value")
     selected, own = F.col("selected_name"), F.col("own_name")
     foreign = (
         selections.where((F.col("report") == EXPORT) & (F.col("parameter_name") == party_parameter("role")))
@@ -62,7 +62,7 @@ def request_dead_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find selected names and UMRs that match nothing, and so empty an export or fail to narrow the filters."""
     model = load_model(spark, data_dir)
     selected = (
-        selection_values(read_table(spark, data_dir, "requests"), "request_id", "requested_at")
+        selection_values(logged_calls(spark, data_dir), "request_id", "requested_at")
         .where(~F.col("is_default"))
         .groupBy("parameter_name", F.lower("item").alias("item"))
         .agg(

@@ -18,12 +18,13 @@ from claimloom.operators.calls import (
     with_parameters,
 )
 from claimloom.sources.published import output_folder
+from claimloom.sources.request_log import logged_calls
 from claimloom.sources.tables import read_table
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Name each call's first bad argument, and store the calls whole, the passing apart from the quarantined."""
-    calls = read_table(spark, data_dir, "requests")
+    calls = logged_calls(spark, data_dir)
     outcome = F.when(F.isnull("bad_argument"), "passed").otherwise("quarantine")
     judged = decode_calls(calls).select(*calls.columns, "bad_argument", outcome.alias("outcome"))
     folder = output_folder(spark, output_dir).subfolder("validated_requests")
@@ -33,10 +34,10 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack each call's JSON parameters into rows, unchanged, telling lists from single values."""
-    calls = with_parameters(read_table(spark, data_dir, "requests"))
-    return calls.select("request_id", F.posexplode("parameters").alias("index", "sent")).select(
+    calls = with_parameters(logged_calls(spark, data_dir))
+    return _elements(calls, "parameters", "sent").select(
         "request_id",
-        (F.col("index") + 1).alias("position"),
+        "position",
         F.col("sent.name").alias("parameter_name"),
         F.col("sent.type").alias("parameter_type"),
         "sent.is_list",
@@ -46,7 +47,7 @@ def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each call's cleaned party and UMR selections, with the caller's own group as an export's default."""
-    return selection_values(read_table(spark, data_dir, "requests"), "request_id")
+    return selection_values(logged_calls(spark, data_dir), "request_id")
 
 
 def request_date_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +68,8 @@ def request_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the claims columns that each export call really gets, in order, and which of them can be totalled."""
     schema = read_table(spark, data_dir, "claims").schema
     is_numeric = F.col("column_name").isin([field.name for field in schema if isinstance(field.dataType, DecimalType)])
-    return (
-        with_columns(_calls_of_kind(spark, data_dir, EXPORT))
-        .select("request_id", F.posexplode("export_columns").alias("index", "column_name"))
-        .select("request_id", (F.col("index") + 1).alias("position"), "column_name", is_numeric.alias("is_numeric"))
-    )
+    calls = with_columns(_calls_of_kind(spark, data_dir, EXPORT))
+    return _elements(calls, "export_columns", "column_name").withColumn("is_numeric", is_numeric)
 
 
 def request_severity_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +87,11 @@ def request_severity_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _calls_of_kind(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return with_kind_and_role(read_table(spark, data_dir, "requests")).where(F.col("report").isin(*kinds))
+    return with_kind_and_role(logged_calls(spark, data_dir)).where(F.col("report").isin(*kinds))
+
+
+def _elements(calls: DataFrame, array: str, name: str) -> DataFrame:
+    """One row per call and element of an array column, with its `position` from 1."""
+    # For a plain explode Spark would first test the array for being empty, and decode it twice more to do so.
+    elements = calls.select("request_id", F.posexplode_outer(array).alias("position", name))
+    return elements.where(F.isnotnull("position")).withColumn("position", F.col("position") + 1)

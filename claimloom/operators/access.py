@@ -82,7 +82,7 @@ def visible_to(rows: DataFrame, section: str, model: Model, callers: Batch[Calle
     restricted = callers.where(lambda caller: caller.is_restricted)
     if not restricted:
         return rows
-    return restricted.restrict(rows, principal_scope(model, restricted, lead_rules), section_key=section)
+    return restricted.restrict(rows, principal_scope(model, restricted, lead_rules), {"section_key": section})
 
 
 def export_scope(contracts: DataFrame, model: Model, selections: Batch[Selection]) -> DataFrame:
@@ -105,7 +105,7 @@ def export_scope(contracts: DataFrame, model: Model, selections: Batch[Selection
         scopes.append(by_party.fan_out(links, in_scope).select(REQUEST_ID, section_key("umr").alias("umr_rc_sn")))
     if by_umr := selecting.where(lambda selection: not selection.parties):
         scopes.append(by_umr.fan_out(model.contracts, has_selected_umr).select(REQUEST_ID, "umr_rc_sn"))
-    return selecting.restrict(contracts, union_all(scopes), umr_rc_sn="umr_rc_sn")
+    return selecting.restrict(contracts, union_all(scopes), {"umr_rc_sn": "umr_rc_sn"})
 
 
 def intersect_scopes(rows: DataFrame, model: Model, selections: Batch[Selection]) -> DataFrame:
@@ -124,7 +124,7 @@ def intersect_scopes(rows: DataFrame, model: Model, selections: Batch[Selection]
     required = Batch(role_counts, complete=selections.complete and len(role_counts) == len(selections))
     sections = links.groupBy(REQUEST_ID, "section_key").agg(F.size(F.collect_set("party_role")).alias("roles"))
     shared = sections.where(F.col("roles") == required.choose(F.lit))
-    return required.restrict(rows, shared, section_key=STORED_SECTION_KEY)
+    return required.restrict(rows, shared, {"section_key": STORED_SECTION_KEY})
 
 
 def on_selected_underwriters(rows: DataFrame, model: Model, selections: Batch[Selection]) -> DataFrame:
@@ -135,4 +135,4 @@ def on_selected_underwriters(rows: DataFrame, model: Model, selections: Batch[Se
     lines = model.links.where(F.col("party_role") == UNDERWRITER)
     aliases = expand_party_aliases(model, selecting, UNDERWRITER)
     written = join_lookup(lines, aliases, {"alias": fold("party_name")}, copies=len(selecting))
-    return selecting.restrict(rows, written, section_key=section_key())
+    return selecting.restrict(rows, written, {"section_key": section_key()}, skewed_like=model.claims)

@@ -56,7 +56,10 @@ class Batch(Generic[Setting]):
 
     def owns_row(self) -> Column:
         """Whether a row belongs to one of these requests."""
-        return F.lit(True) if self.complete else F.col(REQUEST_ID).isin(list(self.by_id))
+        if self.complete or not self:
+            return F.lit(bool(self))
+        # A plan asks this hundreds of times. As text it takes one call to the JVM rather than several for each id.
+        return F.expr(f"{REQUEST_ID} IN ({', '.join(f'{request_id:d}L' for request_id in self.by_id)})")
 
     def choose(self, build: Callable[[Setting], Column]) -> Column:
         """For each row, the expression built from its own request's setting; null for other requests' rows."""
@@ -75,14 +78,17 @@ class Batch(Generic[Setting]):
         copies = rows.where(any_of(accepted.values())).withColumn(REQUEST_ID, F.explode(takers.cast("array<long>")))
         return copies.where(F.isnotnull(REQUEST_ID))
 
-    def restrict(self, rows: DataFrame, allowed: DataFrame, **keys: Column | str) -> DataFrame:
+    def restrict(
+        self, rows: DataFrame, allowed: DataFrame, keys: dict[str, Column | str], skewed_like: DataFrame | None = None
+    ) -> DataFrame:
         """Keep these requests' rows only if `allowed` has their request id and keys. Other requests' rows all stay.
 
-        Each keyword names a column of `allowed` and gives its value in `rows`.
+        `keys` maps columns of `allowed` to their values in `rows`, and `skewed_like` is as in `join_lookup`.
         """
         on = {REQUEST_ID: REQUEST_ID, **keys}
         allowed = allowed.select(*on).distinct()
+        per_request = None if skewed_like is None else self.fan_out(skewed_like)
         if self.complete:
-            return join_lookup(rows, allowed, on, "left_semi", copies=len(self))
-        marked = join_lookup(rows, allowed.withColumn("_allowed", F.lit(True)), on, "left", copies=len(self))
+            return join_lookup(rows, allowed, on, "left_semi", len(self), per_request)
+        marked = join_lookup(rows, allowed.withColumn("_allowed", F.lit(True)), on, "left", len(self), per_request)
         return marked.where(F.col("_allowed") | ~self.owns_row()).drop("_allowed")

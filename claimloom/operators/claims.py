@@ -19,6 +19,9 @@ from claimloom.vocabulary import PERIOD, STORED_CONTRACT_KEY, UMR
 CLAIM = ("umr", "claim_reference")
 REPORT_ORDER = (PERIOD, "modified_on", "id")
 
+# How claims rows find their contracts rows.
+BY_STORED_KEY = {"umr_rc_cc_sn": STORED_CONTRACT_KEY}
+
 
 def arrived_since(day: date) -> Column:
     """Whether a claims row was loaded or edited on or after a day. An undated row has always been there."""
@@ -41,17 +44,21 @@ def within_any_dates(claims: DataFrame, dates: Batch[Dates]) -> DataFrame:
     return claims.where(any_of(map(passes_dates, dates.settings)))
 
 
-def claims_in_scope(claims: DataFrame, contracts: DataFrame, dates: Batch[Dates]) -> DataFrame:
+def claims_in_scope(
+    claims: DataFrame, contracts: DataFrame, dates: Batch[Dates], skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Each request's claims rows: those within its dates whose stored key is that of one of its `contracts` rows."""
     keys = contracts.select(REQUEST_ID, "umr_rc_cc_sn").distinct()
-    rows = join_lookup(within_any_dates(claims, dates), keys, {"umr_rc_cc_sn": STORED_CONTRACT_KEY}, copies=len(dates))
+    rows = join_lookup(within_any_dates(claims, dates), keys, BY_STORED_KEY, "inner", len(dates), skewed_like)
     return rows.where(dates.choose(passes_dates))
 
 
-def with_contract_status(claims: DataFrame, contracts: DataFrame, status: str) -> DataFrame:
+def with_contract_status(
+    claims: DataFrame, contracts: DataFrame, status: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """The claims rows whose stored key has a contracts row that is 'Active', 'Inactive' or, for 'All', either."""
     keys = contracts.where(passes_option("bdx_status", status)).select("umr_rc_cc_sn").distinct()
-    return join_lookup(claims, keys, {"umr_rc_cc_sn": STORED_CONTRACT_KEY}, "left_semi")
+    return join_lookup(claims, keys, BY_STORED_KEY, "left_semi", skewed_like=skewed_like)
 
 
 def status_columns() -> list[Column]:

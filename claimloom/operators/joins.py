@@ -7,11 +7,19 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.constants import constant_array
 from claimloom.sources.jvm import broadcast_limit, input_bytes
 from claimloom.sources.scratch import stage
 
+# Columns that both sides have, or each key column of the lookup with its value in the rows.
 JoinKeys = Sequence[str] | Mapping[str, Column | str]
 
+SAMPLED_SHARE = 0.01
+# A hot key is cut into pieces this much smaller than a partition, since several pieces can land in the same one.
+PIECES_PER_PARTITION = 4
+# Every row is checked against the salted keys, so only the hottest are salted. Adaptive execution splits any others.
+MOST_SALTED_KEYS = 200
+
 _shuffle_seeds = count()
 
 
@@ -25,16 +33,22 @@ def union_or_empty(spark: SparkSession, frames: Iterable[DataFrame], schema: str
     return union_all(list(frames) or [spark.createDataFrame([], schema)])
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner", copies: int = 1) -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: JoinKeys,
+    how: str = "inner",
+    copies: int = 1,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join many rows to a lookup that has only a few rows for each key, sparing them a shuffle where that is safe.
 
-    `on` lists columns that both sides have, or maps each key column of the lookup to its value in `rows`. The result
-    has the columns of `rows` and the lookup's other columns. `copies` says how often the lookup may repeat the data
-    that it is derived from.
+    The result has the columns of `rows` and the lookup's other columns. `copies` says how often the lookup may repeat
+    the data that it is derived from.
 
     Lookups grow with the data, so the strategy follows their size. One whose inputs fit Spark's broadcast threshold
     is broadcast. Any other is staged and measured first, because a narrow selection from a huge table often fits too.
-    What is still too large goes to `join_skewed`.
+    What is still too large goes to `join_skewed`, with `skewed_like`.
     """
     limit = broadcast_limit(rows.sparkSession)
     size = input_bytes(lookup) * copies
@@ -42,27 +56,57 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "in
         lookup = stage(lookup)
         size = input_bytes(lookup)
     if size <= limit:
-        return _join(rows, F.broadcast(lookup), on, how, own_shuffle=False)
-    return join_skewed(rows, lookup, on, how)
+        return _join(rows, F.broadcast(lookup), _key_values(on), how)
+    return join_skewed(rows, lookup, on, how, skewed_like)
+
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """`join_lookup` as a shuffle join that spreads a hot key's rows over many tasks. Keys must have equal types.
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
-    """`join_lookup` as a shuffle join in which the rows of a hot key are split over many tasks.
+    Rows that haven't been aggregated name the table that they come from as `skewed_like`. The keys that are hot in a
+    sample of it are salted: their rows are dealt into pieces, by `id` if they have one, and each piece gets a copy of
+    the key's lookup rows.
 
-    Adaptive execution does the splitting, but only if no other step shares the join's partitioning. An aggregate or
-    another join on the same key, before or after, would share it and silently turn the splitting off. So the join also
-    compares a hash of its keys, under a seed of its own. The keys must have the same types on both sides.
+    Any other skew is left to adaptive execution, which splits a partition only if no other step shares the join's
+    partitioning. An aggregate or join on the same key, before or after, would share it and silently turn that off. So
+    the join also compares a hash of its keys under a seed of its own.
     """
-    return _join(rows, lookup, on, how, own_shuffle=True)
+    keys = _key_values(on)
+    seed = F.lit(next(_shuffle_seeds))
+    key_hash = F.xxhash64(seed, *keys.values())
+    lookup = lookup.withColumn("_hash", F.xxhash64(seed, *keys))
+    keys["_hash"] = key_hash
+
+    if skewed_like is not None and (hot := _pieces_of_hot_keys(skewed_like, key_hash)):
+        pieces_by_hash = F.map_from_arrays(constant_array(hot, "long"), constant_array(hot.values(), "long"))
+
+        def pieces(hashed: Column) -> Column:
+            return F.coalesce(F.try_element_at(pieces_by_hash, hashed), F.lit(1))
+
+        lookup = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces(F.col("_hash")) - 1)))
+        row_identity = ["id"] if "id" in rows.columns else rows.columns
+        keys["_piece"] = F.pmod(F.xxhash64(*row_identity), pieces(key_hash))
+    return _join(rows, lookup, keys, how)
+
+
+def _pieces_of_hot_keys(table: DataFrame, key_hash: Column) -> dict[int, int]:
+    """For the hash of each key that would fill much of a partition by itself, into how many pieces to cut it."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = table.sample(SAMPLED_SHARE, seed=0).select(key_hash.alias("hash"))
+    sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1))
+    sample_size = sizes.pop(None, 0)
+    pieces = {hashed: size * partitions * PIECES_PER_PARTITION // sample_size for hashed, size in sizes.items()}
+    return {hashed: number for hashed, number in pieces.items() if number > 1}
+
+
+def _key_values(on: JoinKeys) -> dict[str, Column]:
+    pairs = on.items() if isinstance(on, Mapping) else zip(on, on)
+    return {name: F.col(value) if isinstance(value, str) else value for name, value in pairs}
 
 
-def _join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str, own_shuffle: bool) -> DataFrame:
-    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+def _join(rows: DataFrame, lookup: DataFrame, keys: dict[str, Column], how: str) -> DataFrame:
     hidden_names = {name: f"_lookup_{name}" for name in keys}
-    row_keys = [F.col(key) if isinstance(key, str) else key for key in keys.values()]
-    lookup_keys = [F.col(name) for name in hidden_names.values()]
-    condition = [row_key == lookup_key for row_key, lookup_key in zip(row_keys, lookup_keys)]
-    if own_shuffle:
-        seed = F.lit(next(_shuffle_seeds))
-        condition.append(F.xxhash64(seed, *row_keys) == F.xxhash64(seed, *lookup_keys))
+    condition = [value == F.col(hidden_names[name]) for name, value in keys.items()]
     return rows.join(lookup.withColumnsRenamed(hidden_names), condition, how).drop(*hidden_names.values())

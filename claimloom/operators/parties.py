@@ -44,7 +44,7 @@ def filter_party_names(rows: DataFrame, model: Model, selections: Batch[Selectio
     selecting = selections.where(lambda selection: role in selection.parties)
     if not selecting:
         return rows
-    return selecting.restrict(rows, expand_party_aliases(model, selecting, role), alias=fold(name))
+    return selecting.restrict(rows, expand_party_aliases(model, selecting, role), {"alias": fold(name)})
 
 
 def party_lookup_key(role: str) -> Column:
@@ -68,16 +68,18 @@ def resolved_names(model: Model, role: str) -> DataFrame:
     return links.groupBy(F.col(key).alias("party_lookup_key")).agg(names.alias("names"))
 
 
-def with_party_names(rows: DataFrame, model: Model, role: str, key: Column | str | None = None) -> DataFrame:
+def with_party_names(rows: DataFrame, model: Model, role: str, key: str | None = None) -> DataFrame:
     """Add the array of a row's resolved names, or null, as column `tpa`, `coverholder` or `underwriter`.
 
-    `key` is for rows that carry their `party_lookup_key` instead of the claims columns it is made from.
+    `key` is for aggregated rows that carry their `party_lookup_key` instead of the claims columns it is made from.
     """
     names = resolved_names(model, role).withColumnRenamed("names", role.lower())
-    return join_lookup(rows, names, {"party_lookup_key": party_lookup_key(role) if key is None else key}, "left")
+    if key is not None:
+        return join_lookup(rows, names, {"party_lookup_key": key}, "left")
+    return join_lookup(rows, names, {"party_lookup_key": party_lookup_key(role)}, "left", skewed_like=model.claims)
 
 
-def repeat_per_party(rows: DataFrame, model: Model, role: str, key: Column | str | None = None) -> DataFrame:
+def repeat_per_party(rows: DataFrame, model: Model, role: str, key: str | None = None) -> DataFrame:
     """`with_party_names`, but one row for each name. A row that has none stays, with a null name."""
     return with_party_names(rows, model, role, key).withColumn(role.lower(), F.explode_outer(role.lower()))
 

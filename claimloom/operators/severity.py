@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.arguments import SeverityFilter
 from claimloom.functions.keys import normalize_code
 from claimloom.functions.severity import severity_level
+from claimloom.model import Model
 from claimloom.operators.batch import REQUEST_ID, Batch
 
 
@@ -39,7 +40,7 @@ def normalized_group(columns: Sequence[str]) -> Column:
     return F.array(*map(normalize_code, columns))
 
 
-def filter_severity(rows: DataFrame, judged: DataFrame, results: DataFrame, rules: Batch[SeverityFilter]) -> DataFrame:
+def filter_severity(rows: DataFrame, judged: DataFrame, model: Model, rules: Batch[SeverityFilter]) -> DataFrame:
     """Keep each request's rows, checked or not, that match a group at a level which the request keeps.
 
     Groups get their level from the `judged` rows alone, and a group with no results is never kept.
@@ -48,10 +49,11 @@ def filter_severity(rows: DataFrame, judged: DataFrame, results: DataFrame, rule
     matching_group = columns.choose(normalized_group)
     groups = (
         judged.where(rules.owns_row())
-        .join(row_levels(results), "id")
+        .join(row_levels(model.integrity_results), "id")
         .groupBy(REQUEST_ID, columns.choose(raw_group), matching_group.alias("severity_group"))
         .agg(F.max("level").alias("level"))
     )
     kept = groups.where(rules.choose(lambda rule: F.col("level").isin(list(rule.kept_levels))))
     # The rows of requests without a filter have no group. Their ids keep them from all landing in one partition.
-    return rules.restrict(rows, kept, severity_group=F.coalesce(matching_group, raw_group(["id"])))
+    group = F.coalesce(matching_group, raw_group(["id"]))
+    return rules.restrict(rows, kept, {"severity_group": group}, skewed_like=model.claims)

@@ -15,7 +15,7 @@ from claimloom.modes import ExportMode
 from claimloom.operators.access import export_scope, on_selected_underwriters, visible_to
 from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.billing import BILLING_SUMS, billing_totals, reporting_anchors
-from claimloom.operators.claims import claims_in_scope
+from claimloom.operators.claims import claims_in_scope, passes_dates
 from claimloom.operators.files import FILE_LABELS, export_paths, number_files, with_export_key, with_label_names
 from claimloom.operators.joins import join_lookup, join_skewed
 from claimloom.operators.parties import filter_party_names
@@ -25,6 +25,10 @@ from claimloom.sources.export_store import StoredExport
 from claimloom.sources.scratch import stage, staging_scope
 from claimloom.vocabulary import COVERHOLDER, PERIOD, REPORTED_NAME, TPA, UMR, UNDERWRITER
 
+# Up to this many columns travel with their rows through every join. For more it is cheaper to file the bare rows
+# first and then fetch their columns by id, in one join.
+MOST_CARRIED_COLUMNS = 30
+
 
 @dataclass(frozen=True)
 class ExportRequest:
@@ -68,7 +72,7 @@ def export_rows(model: Model, request: ExportRequest) -> DataFrame:
 
 
 def export_batch(model: Model, requests: Batch[ExportRequest]) -> dict[int, DataFrame]:
-    """`export_rows` for each request id. All share one pass over claims, or two if any filters by severity."""
+    """`export_rows` for each request id. All are filed in one pass over claims, or two if any has a severity."""
     # File numbers and billing depend on all of an export's rows. Staging lets them read just the columns they need.
     rows = stage(_labelled_rows(model, requests), partition_by=[REQUEST_ID] if len(requests) > 1 else [])
     figures = _file_figures(rows, model, requests)
@@ -77,8 +81,11 @@ def export_batch(model: Model, requests: Batch[ExportRequest]) -> dict[int, Data
 
     def finish(request_id: int, request: ExportRequest) -> DataFrame:
         own = F.col(REQUEST_ID) == request_id
-        dated = rows.where(own & F.isnotnull(PERIOD))
-        filed = join_lookup(dated, figures.where(own).drop(REQUEST_ID), {"file": F.array("file_name", "export_key")})
+        dated, file = rows.where(own & F.isnotnull(PERIOD)), F.array("file_name", "export_key")
+        filed = join_lookup(dated, figures.where(own).drop(REQUEST_ID), {"file": file}, skewed_like=dated)
+        if _is_wide(request):
+            values = model.claims.where(passes_dates(request.dates)).select("id", *request.columns)
+            filed = filed.drop(*request.columns).join(values.hint("merge"), "id")
         return filed.select("file_number", *FILE_LABELS, *request.columns, "bdx_key", *BILLING_SUMS).distinct()
 
     return {request_id: finish(request_id, request) for request_id, request in requests.by_id.items()}
@@ -99,12 +106,13 @@ def export_contracts(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
 def export_claims(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
     """The claims rows that each export takes, once each and with all their columns."""
     selections = requests.map(lambda request: request.selection)
-    rows = claims_in_scope(model.claims, export_contracts(model, requests), requests.map(lambda request: request.dates))
+    dates = requests.map(lambda request: request.dates)
+    rows = claims_in_scope(model.claims, export_contracts(model, requests), dates, skewed_like=model.claims)
     rows = filter_party_names(rows, model, selections, TPA, REPORTED_NAME[TPA])
     if rules := requests.where(lambda request: request.severity).map(lambda request: request.severity):
         # A coverholder receives every row on its sections, but is judged only by those reported in its own name.
         judged = filter_party_names(rows, model, selections, COVERHOLDER, REPORTED_NAME[COVERHOLDER])
-        rows = filter_severity(rows, judged, model.integrity_results, rules)
+        rows = filter_severity(rows, judged, model, rules)
     return on_selected_underwriters(rows, model, selections)
 
 
@@ -117,13 +125,18 @@ def _labelled_rows(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
     selections = filed_by_underwriter.map(lambda request: request.selection)
     rows = filter_party_names(rows, model, selections, UNDERWRITER, "underwriter")
 
-    requested = select_export_columns(name for request in requests.settings for name in request.columns)
-    values = [
-        F.when(requests.where(lambda request: name in request.columns).owns_row(), F.col(name)).alias(name)
-        for name in requested
+    narrow = requests.where(lambda request: not _is_wide(request))
+    carried = [
+        F.when(narrow.where(lambda request: name in request.columns).owns_row(), F.col(name)).alias(name)
+        for name in select_export_columns(name for request in narrow.settings for name in request.columns)
         if name not in (UMR, PERIOD)
     ]
-    return rows.select(REQUEST_ID, UMR, PERIOD, contract_key().alias("bdx_key"), "export_key", *FILE_LABELS, *values)
+    keys = "id", UMR, PERIOD, contract_key().alias("bdx_key"), "export_key"
+    return rows.select(REQUEST_ID, *keys, *FILE_LABELS, *carried)
+
+
+def _is_wide(request: ExportRequest) -> bool:
+    return len(request.columns) > MOST_CARRIED_COLUMNS
 
 
 def _file_figures(rows: DataFrame, model: Model, requests: Batch[ExportRequest]) -> DataFrame:

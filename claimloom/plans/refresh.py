@@ -33,7 +33,8 @@ def refresh_export(
     def deliver(rebuilt: DataFrame) -> None:
         changes = lists.replace(changed_files(target.folder.read(), rebuilt), run_id)
         file = F.array(*FILE)
-        resent = join_lookup(rebuilt, changes.select(file.alias("file")), {"file": file}, "left_semi")
+        changed = changes.select(file.alias("file"))
+        resent = join_lookup(rebuilt, changed, {"file": file}, "left_semi", skewed_like=rebuilt)
         write_export_files(resent, outbox.subfolder("files"), bundled=bundled, run_id=run_id)
 
     if target.resume(run_id) is None:

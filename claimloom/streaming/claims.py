@@ -27,6 +27,9 @@ FEED_ROW = (
     "total_incurred decimal(18,2), folder string"
 )
 
+# What underwriters are told about a claim. A change in either is delivered as a further row.
+POSITION = ("claim_status", "total_incurred")
+
 # A row is late if it arrives more than this many days after the end of its period.
 LATE_AFTER_DAYS = 30
 
@@ -82,24 +85,24 @@ def stream_underwriter_feed(spark: SparkSession, data_dir: str, output_dir: str
     model, home = load_model(spark, data_dir), output_folder(spark, output_dir)
     feed = f"{home.root}/underwriter_feed"
 
-    def deliver(batch: DataFrame, _: int) -> None:
-        periods = batch.agg(F.min(PERIOD), F.max(PERIOD)).first()
+    def deliver(reports: DataFrame, _: int) -> None:
+        periods = reports.agg(F.min(PERIOD), F.max(PERIOD)).first()
         delivered = read_appended(spark, feed, FEED_ROW).where(F.col(PERIOD).between(*periods))
         with staging_scope():
-            fresh = lead_positions(batch, model).subtract(delivered)
+            fresh = _lead_positions(reports, model).subtract(delivered)
             fresh.hint("rebalance", "folder").write.mode("append").partitionBy("folder").parquet(feed)
 
-    catch_up(home, underwriter_feed=read_stream(spark, data_dir, "claims").writeStream.foreachBatch(deliver))
+    # Spark can't prune the columns of a batch once it has handed it over, so they are chosen on the stream.
+    stream = claim_reports(read_stream(spark, data_dir, "claims"), STORED_CONTRACT_KEY, STORED_SECTION_KEY, *POSITION)
+    catch_up(home, underwriter_feed=stream.writeStream.foreachBatch(deliver))
     return read_appended(spark, feed, FEED_ROW).drop("folder")
 
 
-def lead_positions(claims: DataFrame, model: Model) -> DataFrame:
-    """The distinct positions that the rows report on active contracts, once for each `underwriter` who leads them."""
+def _lead_positions(reports: DataFrame, model: Model) -> DataFrame:
+    """The distinct positions that are reported on active contracts, once for each `underwriter` who leads them."""
     lead_links = granting_links(model.links.where((F.col("party_role") == UNDERWRITER) & F.col("is_lead")))
     leads = lead_links.select("section_key", F.col("principal").alias("underwriter")).distinct()
-    position = "claim_status", "total_incurred"
-    reports = claim_reports(claims, STORED_CONTRACT_KEY, STORED_SECTION_KEY, *position)
-    active = with_contract_status(reports, model.contracts, "Active")
     recipients = leads.withColumn("folder", location_name("underwriter"))
-    led = join_lookup(active, recipients, {"section_key": STORED_SECTION_KEY})
-    return led.select("underwriter", *CLAIM, PERIOD, *position, "folder").distinct()
+    active = with_contract_status(reports, model.contracts, "Active", skewed_like=reports)
+    led = join_lookup(active, recipients, {"section_key": STORED_SECTION_KEY}, skewed_like=reports)
+    return led.select("underwriter", *CLAIM, PERIOD, *POSITION, "folder").distinct()

@@ -37,7 +37,7 @@ def stream_bordereau_severity(spark: SparkSession, data_dir: str, output_dir: st
         ledger = read_appended(spark, ledger_path, LEDGER_ROW)
         touched = ledger.where(F.col("batch_id") == batch_id).select(*LISTING).distinct()
         # A batch that is replayed after a stop enters its rows twice; the distinct undoes that.
-        history = join_lookup(ledger, touched, LISTING).distinct()
+        history = join_lookup(ledger, touched, LISTING, skewed_like=ledger).distinct()
         return history.groupBy(*LISTING).agg(
             severity_label(F.max("level")).alias("severity"),
             F.sum("results").alias("result_count"),

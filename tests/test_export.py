@@ -149,6 +149,12 @@ def test_the_whole_catalogue_can_be_exported_except_the_denied_columns(small_mod
     assert (len(rows.columns), len(rows.collect())) == (157, 3)
 
 
+def test_a_wide_and_a_narrow_export_share_a_batch(small_model):
+    wide, narrow = export_batch(small_model, Batch.of(replace(EVERYTHING, columns=CATALOGUE), EVERYTHING)).values()
+    assert bag(wide.select(*narrow.columns)) == bag(narrow)
+    assert values(wide, "reserve_defence_fees") == [None, None, 50]
+
+
 def test_an_export_replaces_its_own_table_and_no_other(spark, small_model, home):
     first, second = StoredExport(home, "first", schema="made_here"), StoredExport(home, "second", schema="made_here")
     run_export(small_model, EVERYTHING, first)

@@ -15,9 +15,10 @@ from claimloom.operators.joins import join_lookup
 from claimloom.operators.ranking import number_rows, top_per_group
 from claimloom.plans.export import export_claims
 from claimloom.sources.scratch import shared_folder
-from tests.support import assert_matches_sql, bag, executed_plan, settings
+from tests.support import assert_matches_sql, bag, executed_plan, settings, values
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Makes a few megabytes behave like terabytes.
 AS_IF_HUGE = {
@@ -37,13 +38,25 @@ def hot_rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, hot_rows, how):
-    with settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "32"}):
+    with settings(spark, {**AS_IF_HUGE, PARTITIONS: "32"}):
         lookup = spark.range(10_000).groupBy((F.col("id") % 5000).alias("key")).count()
         joined = join_lookup(hot_rows, lookup, ["key"], how)
         plan = executed_plan(joined.groupBy("key").max())
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_without_changing_the_result(spark, hot_rows, how):
+    rows = hot_rows.withColumn("key", F.when(F.col("payload") % 4 != 0, F.col("key")))
+    lookup = spark.range(8000).select((F.col("id") % 4000).alias("key"), F.col("id").alias("value"))
+    with settings(spark, {**AS_IF_HUGE, PARTITIONS: "64", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(rows, lookup, ["key"], how, skewed_like=rows)
+        hot = joined.where(F.coalesce("key", F.lit(0)) == 0).groupBy("key", F.spark_partition_id()).count()
+        spread = hot.groupBy("key").agg((F.max("count") / F.sum("count")).alias("largest_share"))
+        assert max(values(spread, "largest_share")) < 0.25
+        assert bag(joined) == bag(rows.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize(("kept_keys", "is_broadcast"), [(10, True), (1_000_000, False)])
 def test_a_lookup_from_a_large_table_is_broadcast_only_if_it_measures_small(spark, hot_rows, kept_keys, is_broadcast):
     with settings(spark, {BROADCAST_LIMIT: "100k"}):
