@@ -1,4 +1,8 @@
-"""The standing exports. Each replaces its own table in the `export` schema and returns the stored rows."""
+"""The standing exports. Each replaces its own table in the `export` schema and returns the stored rows.
+
+A party's export of its own business selects nobody else, so it needs no `enforce_access`. Turning that off also keeps
+an underwriter's following lines, and sections whose link has a stale stored key.
+"""
 
 from datetime import date
 

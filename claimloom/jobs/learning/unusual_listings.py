@@ -59,7 +59,8 @@ def score_listings(listings: DataFrame, threshold: float) -> DataFrame:
     contract = Window.partitionBy("umr")
     history = contract.orderBy("month_start").rowsBetween(-HISTORY, -1)
     has_history = F.count("*").over(history) >= LEAST_HISTORY
-    usual = {f"usual_{name}": F.when(has_history, F.percentile(name, 0.5).over(history)) for name in MEASURES}
+    medians = {name: F.percentile(name, 0.5).over(history) for name in MEASURES}
+    usual = {f"usual_{name}": F.when(has_history, F.round(median, 2)) for name, median in medians.items()}
     compared = checkpoint(listings.withColumns(usual))
 
     def surprise(name: str) -> Column:

@@ -38,6 +38,7 @@ class ClaimsTable:
 
     A merge publishes a version that holds only the months it touched. Each month is read from the newest version that
     has it, so the other months are neither read nor rewritten, and a merge that stops halfway changes nothing.
+    Only one merge may run at a time.
     """
 
     def __init__(self, folder: PublishedFolder):

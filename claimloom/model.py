@@ -6,7 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import join_lookup, union_all
+from claimloom.operators.joins import join_by_size, union_all
 from claimloom.sources.tables import read_table, read_verified_table
 from claimloom.vocabulary import ROLES, STORED_SECTION_KEY
 
@@ -19,7 +19,10 @@ STACKED_SOURCE_SUFFIX = {"parties": "parties", "party_contracts": "links"}
 
 
 class Model:
-    """The six tables that reports read, and two views of them. Each is opened on first use."""
+    """The six tables that reports read, and two views of them. Each is opened on first use.
+
+    A model outlives any one report, so its views never depend on anything staged.
+    """
 
     def __init__(self, read: TableReader):
         self.table = read
@@ -63,14 +66,14 @@ class Model:
             F.col("party_name").alias("parent_name"),
             F.isnull("parent_id").alias("parent_is_group"),
         )
-        named = join_lookup(self.parties, parents, {"party_role": "party_role", "id": "parent_id"}, "left")
+        named = join_by_size(self.parties, parents, {"party_role": "party_role", "id": "parent_id"}, "left")
         return named.withColumnRenamed("id", "party_id")
 
     @cached_property
     def links(self) -> DataFrame:
         """`party_contracts` with each party's directory entry. `party_exists` is true or null."""
         entries = self.directory.withColumn("party_exists", F.lit(True))
-        return join_lookup(self.party_contracts, entries, ["party_role", "party_id"], "left")
+        return join_by_size(self.party_contracts, entries, ["party_role", "party_id"], "left")
 
     def with_claims(self, claims: DataFrame) -> "Model":
         """The same model over other claims rows."""

@@ -46,16 +46,19 @@ def join_lookup(
     The result has the columns of `rows` and the lookup's other columns. `copies` says how often the lookup may repeat
     the data that it is derived from.
 
-    Lookups grow with the data, so the strategy follows their size. One whose inputs fit Spark's broadcast threshold
-    is broadcast. Any other is staged and measured first, because a narrow selection from a huge table often fits too.
-    What is still too large goes to `join_skewed`, with `skewed_like`.
+    Lookups grow with the data, so the strategy follows their size. One whose inputs exceed Spark's broadcast threshold
+    is staged first, so that `join_by_size` sees its true size: a narrow selection from a huge table is often small.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    size = input_bytes(lookup) * copies
-    if 0 <= limit < size:
+    if 0 <= broadcast_limit(rows.sparkSession) < input_bytes(lookup) * copies:
         lookup = stage(lookup)
-        size = input_bytes(lookup)
-    if size <= limit:
+    return join_by_size(rows, lookup, on, how, skewed_like)
+
+
+def join_by_size(
+    rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Broadcast a lookup whose inputs fit Spark's broadcast threshold, and give any other to `join_skewed`."""
+    if input_bytes(lookup) <= broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(lookup), _key_values(on), how)
     return join_skewed(rows, lookup, on, how, skewed_like)
 
@@ -63,7 +66,7 @@ def join_lookup(
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner", skewed_like: DataFrame | None = None
 ) -> DataFrame:
-    """`join_lookup` as a shuffle join that spreads a hot key's rows over many tasks. Keys must have equal types.
+    """A shuffle join to a lookup that spreads a hot key's rows over many tasks. The keys must have equal types.
 
     Rows that haven't been aggregated name the table that they come from as `skewed_like`. The keys that are hot in a
     sample of it are salted: their rows are dealt into pieces, by `id` if they have one, and each piece gets a copy of

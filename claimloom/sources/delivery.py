@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.sources.parallelism import arrange_for_folders
 from claimloom.sources.published import PublishedFolder
 
 # Each level of the layout and the label that it is named after.
@@ -51,10 +52,8 @@ def write_export_files(
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"A delivery is one of {', '.join(FORMAT_OPTIONS)}, not {file_format!r}")
     levels = list(LEVELS)[:1] if bundled else list(LEVELS)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Ranges keep a small file's rows together, while the hash at their end spreads a huge file over many tasks.
     located = (
-        rows.repartitionByRange(tasks, *LEVELS.values(), F.xxhash64(*rows.columns))
+        arrange_for_folders(rows, *LEVELS.values())
         .withColumns({level: location_name(LEVELS[level]) for level in levels})
         .sortWithinPartitions(*levels, *LEVELS.values())
     )

@@ -1,6 +1,7 @@
 """Keeping every core busy."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.sources.jvm import input_bytes
 
@@ -15,3 +16,12 @@ def use_all_cores(table: DataFrame, unique_key: str) -> DataFrame:
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores, unique_key) if input_bytes(table) < cores * SMALLEST_SPLIT_BYTES else table
+
+
+def arrange_for_folders(rows: DataFrame, *labels: str) -> DataFrame:
+    """Partition rows that are to be written to one folder for each combination of labels.
+
+    Ranges keep a small folder's rows together, while the hash at their end spreads a huge folder over many tasks.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, *labels, F.xxhash64(*rows.columns))

@@ -10,6 +10,7 @@ from claimloom.operators.claims import CLAIM, claim_reports, status_flags, with_
 from claimloom.operators.joins import join_lookup
 from claimloom.plans.browse import status_digits
 from claimloom.sources.delivery import location_name
+from claimloom.sources.parallelism import arrange_for_folders
 from claimloom.sources.published import output_folder
 from claimloom.sources.scratch import stage, staging_scope
 from claimloom.sources.tables import read_table
@@ -90,7 +91,7 @@ def stream_underwriter_feed(spark: SparkSession, data_dir: str, output_dir: str
         delivered = read_appended(spark, feed, FEED_ROW).where(F.col(PERIOD).between(*periods))
         with staging_scope():
             fresh = _lead_positions(reports, model).subtract(delivered)
-            fresh.hint("rebalance", "folder").write.mode("append").partitionBy("folder").parquet(feed)
+            arrange_for_folders(fresh, "folder").write.mode("append").partitionBy("folder").parquet(feed)
 
     # Spark can't prune the columns of a batch once it has handed it over, so they are chosen on the stream.
     stream = claim_reports(read_stream(spark, data_dir, "claims"), STORED_CONTRACT_KEY, STORED_SECTION_KEY, *POSITION)

@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom import Caller, Dates, ExportRequest, load_model
+from claimloom import Caller, Dates, ExportRequest, StoredExport, load_model, run_export
+from claimloom.jobs.exports.standing import BY_UMR
 from claimloom.jobs.registry import all_jobs
 from claimloom.operators.batch import Batch
 from claimloom.operators.joins import join_lookup
@@ -88,6 +89,12 @@ def test_results_are_the_same_with_every_lookup_staged(spark, awkward_dir, name)
         assert_matches_sql(all_jobs()[name](spark, awkward_dir), awkward_dir, name)
 
 
+def test_a_model_stays_usable_after_a_report_has_freed_what_it_staged(spark, small_dir, home):
+    model, target = load_model(spark, small_dir), StoredExport(home, "twice")
+    with settings(spark, {BROADCAST_LIMIT: "1"}):
+        assert bag(run_export(model, BY_UMR, target)) == bag(run_export(model, BY_UMR, target))
+
+
 def test_numbers_run_on_across_partitions_and_restart_for_each_request(spark):
     draw = Random(11)
     rows = [(draw.choice([-4, 7, 7, 7, 9]), value) for value in draw.sample(range(100_000), 3000)]
