@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +47,21 @@ CALL_DEFAULTS = {
     },
 }
 
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments and mismatched sources end it with a message instead of a traceback."""
+    """Run one command. Bad arguments and missing or mismatched sources end it with a message, not a traceback."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
         options.command(options)
     except ValueError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(str(error))
 
 
 def export(options: argparse.Namespace) -> None:
@@ -128,5 +135,5 @@ def _request(kind: str, options: argparse.Namespace) -> Request:
 
 
 def _print_rows(rows: DataFrame) -> None:
-    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+    for (line,) in rows.select(F.to_json(F.struct("*"), JSON_OPTIONS)).toLocalIterator():
         print(line)

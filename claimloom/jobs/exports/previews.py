@@ -21,7 +21,7 @@ from claimloom.operators.files import (
 )
 from claimloom.operators.joins import join_lookup
 from claimloom.sources.catalogue import CATALOGUE
-from claimloom.sources.tables import read_table
+from claimloom.sources.tables import read_as_stored, read_table
 from claimloom.vocabulary import PERIOD, REPORTED_NAME, ROLES, STORED_CONTRACT_KEY, UMR
 
 MODES = Batch.of(*STANDARD_MODES)
@@ -67,7 +67,7 @@ def file_manifest_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_column_totals(spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(CATALOGUE)) -> DataFrame:
     """Total each chosen decimal column per contract key and period, as control figures for an export."""
-    claims = read_table(spark, data_dir, "claims")
+    claims = read_as_stored(spark, data_dir, "claims")
     summable = [field.name for field in claims.schema if isinstance(field.dataType, DecimalType)]
     sums = (F.sum(name).alias(f"{name}_current_month_sum") for name in summable if name in columns)
     return claims.groupBy(contract_key().alias("bdx_key"), PERIOD).agg(F.count("*").alias("claim_rows"), *sums)

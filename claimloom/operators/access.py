@@ -109,7 +109,7 @@ def export_scope(contracts: DataFrame, model: Model, selections: Batch[Selection
 
 
 def intersect_scopes(rows: DataFrame, model: Model, selections: Batch[Selection]) -> DataFrame:
-    """Keep each request's claims rows on the sections that *all* its selected roles share.
+    """Keep each request's rows on the stored sections that *all* its selected roles share.
 
     A role whose selection has no links is left out of the intersection instead of emptying it.
     """

@@ -39,17 +39,12 @@ def passes_dates(dates: Dates) -> Column:
     return F.lit(True)
 
 
-def within_any_dates(claims: DataFrame, dates: Batch[Dates]) -> DataFrame:
-    """The claims rows that at least one request's dates let through, as a filter that can reach the scan."""
-    return claims.where(any_of(map(passes_dates, dates.settings)))
-
-
-def claims_in_scope(
-    claims: DataFrame, contracts: DataFrame, dates: Batch[Dates], skewed_like: DataFrame | None = None
-) -> DataFrame:
+def claims_in_scope(claims: DataFrame, contracts: DataFrame, dates: Batch[Dates]) -> DataFrame:
     """Each request's claims rows: those within its dates whose stored key is that of one of its `contracts` rows."""
+    # Unlike each request's own filter, the filter for what any of them wants can reach the scan.
+    wanted = claims.where(any_of(map(passes_dates, dates.settings)))
     keys = contracts.select(REQUEST_ID, "umr_rc_cc_sn").distinct()
-    rows = join_lookup(within_any_dates(claims, dates), keys, BY_STORED_KEY, "inner", len(dates), skewed_like)
+    rows = join_lookup(wanted, keys, BY_STORED_KEY, copies=len(dates), skewed_like=wanted)
     return rows.where(dates.choose(passes_dates))
 
 

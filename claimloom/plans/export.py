@@ -107,7 +107,7 @@ def export_claims(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
     """The claims rows that each export takes, once each and with all their columns."""
     selections = requests.map(lambda request: request.selection)
     dates = requests.map(lambda request: request.dates)
-    rows = claims_in_scope(model.claims, export_contracts(model, requests), dates, skewed_like=model.claims)
+    rows = claims_in_scope(model.claims, export_contracts(model, requests), dates)
     rows = filter_party_names(rows, model, selections, TPA, REPORTED_NAME[TPA])
     if rules := requests.where(lambda request: request.severity).map(lambda request: request.severity):
         # A coverholder receives every row on its sections, but is judged only by those reported in its own name.

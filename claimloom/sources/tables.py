@@ -94,9 +94,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(table_schema(table)).parquet(table_path(data_dir, table))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A source table under the schema that its files really have."""
+    return spark.read.parquet(table_path(data_dir, table))
+
+
 def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """`read_table`, but refusing a source with a mistyped column or a missing one, which would read as all null."""
-    stored = {name.lower(): data_type for name, data_type in spark.read.parquet(table_path(data_dir, table)).dtypes}
+    stored = {name.lower(): data_type for name, data_type in read_as_stored(spark, data_dir, table).dtypes}
     faults = [
         f"{name} should be {data_type} but is {stored.get(name, 'missing')}"
         for name, data_type in SCHEMAS[table].items()

@@ -50,8 +50,8 @@ def stream_contract_status(spark: SparkSession, data_dir: str, output_dir: str |
 
     def changed_contracts(changed_keys: DataFrame, _: int) -> DataFrame:
         # Spark saves a partition's state only once it has been read to its end, which a join doesn't promise.
-        matched = join_lookup(contracts.distinct(), stage(changed_keys), {"contract_key": "umr_rc_cc_sn"})
-        return matched.withColumns(status_digits()).drop("reserved", "open")
+        matched = join_lookup(contracts, stage(changed_keys), {"contract_key": "umr_rc_cc_sn"})
+        return matched.withColumns(status_digits()).drop("reserved", "open").distinct()
 
     catch_up(home, contract_status=table.fed_by(statuses, changed_contracts))
     return table.read()

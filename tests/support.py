@@ -98,7 +98,11 @@ def settings(spark, changed):
             spark.conf.set(key, value)
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(frame):
     """Run a frame and return the physical plan that it ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(frame).split("== Initial Plan ==")[0]

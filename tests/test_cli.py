@@ -49,6 +49,12 @@ def test_a_call_without_a_role_is_refused_and_writes_nothing(call, tmp_path, cap
     assert not list(tmp_path.iterdir())
 
 
+def test_missing_tables_are_reported_without_a_traceback(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["browse", "--user-role", "admin", "--data", str(tmp_path)])
+    assert "contracts.parquet" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -1,10 +1,12 @@
 """Every job whose result can be stated exactly gives the rows of its plain SQL."""
 
+import re
+
 import pytest
 
 from claimloom.jobs.plain_sql import relations
 from claimloom.jobs.registry import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 JOBS = all_jobs()
 EXACT_JOBS = [name for name in JOBS if name in relations()]
@@ -13,16 +15,47 @@ EXACT_JOBS = [name for name in JOBS if name in relations()]
 ROWS_WITHOUT_DATA = {"severity_option_counts": 21, "load_reporting_model": 10}
 
 
+# Python workers, joins of all pairs, and anything but partial totals going to a single task.
+UNSCALABLE_STEP = re.compile(r"EvalPython|CartesianProduct|NestedLoopJoin|Exchange SinglePartition.*\n(?!.*partial_)")
+
+
+@pytest.fixture
+def computed_frames(spark, monkeypatch):
+    """The frames that a job stages, checkpoints or stores on the way to its result."""
+    frames, frame_class = [], type(spark.range(0))
+    write, checkpoint = frame_class.write.fget, frame_class.checkpoint
+
+    def recording(action):
+        def record(frame):
+            frames.append(frame)
+            return action(frame)
+
+        return record
+
+    monkeypatch.setattr(frame_class, "write", property(recording(write)))
+    monkeypatch.setattr(frame_class, "checkpoint", recording(checkpoint))
+    return frames
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_realistic_tables(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, name)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+def test_on_awkward_tables_and_with_plans_that_scale(spark, awkward_dir, computed_frames, name):
+    result = JOBS[name](spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, name)
+    for frame in (*computed_frames, result):
+        assert not UNSCALABLE_STEP.search(physical_plan(frame))
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+def test_the_plan_check_notices_a_global_window_and_a_cross_join(spark):
+    rows = spark.range(10, numPartitions=2)
+    assert UNSCALABLE_STEP.search(physical_plan(rows.selectExpr("rank() OVER (ORDER BY id)")))
+    assert UNSCALABLE_STEP.search(physical_plan(rows.crossJoin(rows)))
