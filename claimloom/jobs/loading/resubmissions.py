@@ -2,18 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.logic import all_of
 from claimloom.operators.claims import arrived_since
-from claimloom.operators.ranking import top_per_group
+from claimloom.operators.joins import join_by_size, join_lookup, union_all
 from claimloom.sources.jvm import SharedPath
+from claimloom.sources.parallelism import use_all_cores
 from claimloom.sources.published import PublishedFolder, output_folder
+from claimloom.sources.scratch import stage, staging_scope
 from claimloom.sources.tables import read_table, table_schema
 from claimloom.vocabulary import PERIOD, UMR
 
 BUSINESS_KEY = (UMR, "claim_reference", PERIOD)
+# Of the rows for one key, the greatest in these columns is the current one.
+RECENCY = ("modified_on", "id")
 
 # The table is stored in one part per month, and one more for the rows with an incomplete key.
 PART = "part"
@@ -45,15 +49,18 @@ class ClaimsTable:
         self.folder = folder
 
     def merge(self, batch: DataFrame) -> None:
-        """Insert the batch's new keys and replace the rows that it supersedes. Merging it again changes nothing."""
-        complete = all_of(map(F.isnotnull, BUSINESS_KEY))
-        part = F.when(complete, F.date_format(PERIOD, "yyyy-MM")).otherwise(QUARANTINE)
-        touched = {name for (name,) in batch.select(part).distinct().collect()}
-        rows = self._read(touched).unionByName(batch)
-        # Quarantined rows compete only with copies of themselves.
-        key = [*BUSINESS_KEY, F.when(~complete, F.col("id"))]
-        winners = top_per_group(rows, key, [F.desc("modified_on"), F.desc("id")], 1).drop("position")
-        self.folder.publish(winners.withColumn(PART, part).write.partitionBy(PART).parquet)
+        """Insert the batch's new keys and replace the rows that it supersedes. Merging it again changes nothing.
+
+        The batch may hold many rows for one key, but like any claims table no id twice.
+        """
+        part = F.when(_has_complete_key(), F.date_format(PERIOD, "yyyy-MM")).otherwise(QUARANTINE)
+        stored = self._read({name for (name,) in batch.select(part).distinct().collect()})
+        with staging_scope():
+            losers = stage(_superseded_rows(stored, batch))
+            kept = join_by_size(stored, losers.where("is_stored"), ["id"], "left_anti")
+            added = join_by_size(batch, losers.where(~F.col("is_stored")), ["id"], "left_anti")
+            rows = use_all_cores(kept.unionByName(added).withColumn(PART, part), PART)
+            self.folder.publish(rows.write.partitionBy(PART).parquet)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -76,3 +83,24 @@ class ClaimsTable:
     def _read(self, parts: set[str]) -> DataFrame:
         paths = (path for part, path in self._parts().items() if part in parts)
         return self.folder.spark.read.schema(table_schema("claims")).parquet(*paths)
+
+
+def _has_complete_key() -> Column:
+    return all_of(map(F.isnotnull, BUSINESS_KEY))
+
+
+def _superseded_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The `id` of each row whose key has a more recent one, and whether it `is_stored`. A tie keeps the stored row.
+
+    Only the keys are compared, and few rows lose. So the wide rows are never sorted by key, and aren't even shuffled
+    as long as the losers are few enough to broadcast.
+    """
+    # Quarantined rows compete only with earlier copies of themselves.
+    key = F.struct(*BUSINESS_KEY, F.when(~_has_complete_key(), F.col("id")).alias("quarantined_id"))
+    ranked = union_all(
+        rows.select(key.alias("key"), F.struct(*RECENCY, F.lit(rows is stored).alias("is_stored")).alias("rank"))
+        for rows in (stored, batch)
+    )
+    per_key = ranked.groupBy("key").agg(F.max("rank").alias("best"), F.count("*").alias("rivals"))
+    contested = join_lookup(ranked, per_key.where(F.col("rivals") > 1), ["key"], skewed_like=ranked)
+    return contested.where(F.col("rank") < F.col("best")).select("rank.id", "rank.is_stored")

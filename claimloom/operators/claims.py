@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.arguments import Dates
 from claimloom.functions.keys import contract_key
-from claimloom.functions.logic import any_of, is_true
+from claimloom.functions.logic import any_of
 from claimloom.functions.periods import month_start
 from claimloom.functions.status import is_open, is_reserved, passes_option
 from claimloom.operators.batch import REQUEST_ID, Batch
@@ -25,7 +25,7 @@ BY_STORED_KEY = {"umr_rc_cc_sn": STORED_CONTRACT_KEY}
 
 def arrived_since(day: date) -> Column:
     """Whether a claims row was loaded or edited on or after a day. An undated row has always been there."""
-    return is_true(F.col("modified_on").cast("date") >= day)
+    return F.isnotnull("modified_on") & (F.col("modified_on").cast("date") >= day)
 
 
 def passes_dates(dates: Dates) -> Column:

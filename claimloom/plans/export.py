@@ -25,9 +25,10 @@ from claimloom.sources.export_store import StoredExport
 from claimloom.sources.scratch import stage, staging_scope
 from claimloom.vocabulary import COVERHOLDER, PERIOD, REPORTED_NAME, TPA, UMR, UNDERWRITER
 
-# Up to this many columns travel with their rows through every join. For more it is cheaper to file the bare rows
+# A few columns travel with their rows through every join. Beyond these numbers it is cheaper to file the bare rows
 # first and then fetch their columns by id, in one join.
-MOST_CARRIED_COLUMNS = 30
+CARRIED_COLUMNS_PER_REQUEST = 30
+CARRIED_COLUMNS_PER_BATCH = 60
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,9 @@ def export_rows(model: Model, request: ExportRequest) -> DataFrame:
 
 def export_batch(model: Model, requests: Batch[ExportRequest]) -> dict[int, DataFrame]:
     """`export_rows` for each request id. All are filed in one pass over claims, or two if any has a severity."""
+    carrying = _requests_carrying_their_columns(requests)
     # File numbers and billing depend on all of an export's rows. Staging lets them read just the columns they need.
-    rows = stage(_labelled_rows(model, requests), partition_by=[REQUEST_ID] if len(requests) > 1 else [])
+    rows = stage(_labelled_rows(model, requests, carrying), partition_by=[REQUEST_ID] if len(requests) > 1 else [])
     figures = _file_figures(rows, model, requests)
     if len(requests) > 1:
         figures = stage(figures)
@@ -83,7 +85,7 @@ def export_batch(model: Model, requests: Batch[ExportRequest]) -> dict[int, Data
         own = F.col(REQUEST_ID) == request_id
         dated, file = rows.where(own & F.isnotnull(PERIOD)), F.array("file_name", "export_key")
         filed = join_lookup(dated, figures.where(own).drop(REQUEST_ID), {"file": file}, skewed_like=dated)
-        if _is_wide(request):
+        if request_id not in carrying.by_id:
             values = model.claims.where(passes_dates(request.dates)).select("id", *request.columns)
             filed = filed.drop(*request.columns).join(values.hint("merge"), "id")
         return filed.select("file_number", *FILE_LABELS, *request.columns, "bdx_key", *BILLING_SUMS).distinct()
@@ -116,7 +118,15 @@ def export_claims(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
     return on_selected_underwriters(rows, model, selections)
 
 
-def _labelled_rows(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
+def _requests_carrying_their_columns(requests: Batch[ExportRequest]) -> Batch[ExportRequest]:
+    carried: set[str] = set()
+    for columns in sorted((set(request.columns) for request in requests.settings), key=len):
+        if len(columns) <= CARRIED_COLUMNS_PER_REQUEST and len(carried | columns) <= CARRIED_COLUMNS_PER_BATCH:
+            carried |= columns
+    return requests.where(lambda request: carried.issuperset(request.columns))
+
+
+def _labelled_rows(model: Model, requests: Batch[ExportRequest], carrying: Batch[ExportRequest]) -> DataFrame:
     """`export_claims` with keys and file labels. A column is null in the rows of requests that didn't ask for it."""
     modes = requests.map(lambda request: request.mode)
     rows = with_label_names(export_claims(model, requests), model, modes)
@@ -125,20 +135,15 @@ def _labelled_rows(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
     selections = filed_by_underwriter.map(lambda request: request.selection)
     rows = filter_party_names(rows, model, selections, UNDERWRITER, "underwriter")
 
-    narrow = requests.where(lambda request: not _is_wide(request))
     carried = [
-        F.when(narrow.where(lambda request: name in request.columns).owns_row(), F.col(name)).alias(name)
-        for name in select_export_columns(name for request in narrow.settings for name in request.columns)
+        F.when(carrying.where(lambda request: name in request.columns).owns_row(), F.col(name)).alias(name)
+        for name in select_export_columns(name for request in carrying.settings for name in request.columns)
         if name not in (UMR, PERIOD)
     ]
     keys = "id", UMR, PERIOD, contract_key().alias("bdx_key"), "export_key"
     return rows.select(REQUEST_ID, *keys, *FILE_LABELS, *carried)
 
 
-def _is_wide(request: ExportRequest) -> bool:
-    return len(request.columns) > MOST_CARRIED_COLUMNS
-
-
 def _file_figures(rows: DataFrame, model: Model, requests: Batch[ExportRequest]) -> DataFrame:
     """The file number and billing sums of each `file`, the pair of a file name and an export key.
 

@@ -9,13 +9,13 @@ from claimloom.sources.jvm import input_bytes
 SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
-def use_all_cores(table: DataFrame, unique_key: str) -> DataFrame:
+def use_all_cores(table: DataFrame, spread_by: str) -> DataFrame:
     """Before costly work on each row, spread a table that is too compact to give every core a split.
 
     A larger table is left as it is, and isn't shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, unique_key) if input_bytes(table) < cores * SMALLEST_SPLIT_BYTES else table
+    return table.repartition(cores, spread_by) if input_bytes(table) < cores * SMALLEST_SPLIT_BYTES else table
 
 
 def arrange_for_folders(rows: DataFrame, *labels: str) -> DataFrame:

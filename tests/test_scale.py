@@ -76,6 +76,7 @@ def test_a_lookup_from_a_large_table_is_broadcast_only_if_it_measures_small(spar
         "file_manifest_by_mode",
         "request_access_overreach",
         "same_loss_clusters",
+        "merge_claim_resubmissions",
     ],
 )
 def test_results_are_the_same_with_nothing_broadcast(spark, awkward_dir, name):
