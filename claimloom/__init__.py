@@ -12,6 +12,7 @@ from claimloom.session import build_session
 from claimloom.sources.delivery import read_export_files, write_export_files
 from claimloom.sources.export_store import StoredExport
 from claimloom.sources.published import output_folder
+from claimloom.sources.scratch import staging_scope
 
 __all__ = [
     "BrowseRequest",
@@ -37,5 +38,6 @@ __all__ = [
     "refresh_export",
     "request_from_call",
     "run_export",
+    "staging_scope",
     "write_export_files",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.logic import all_of
 from claimloom.operators.claims import arrived_since
-from claimloom.operators.joins import join_by_size, join_lookup, union_all
+from claimloom.operators.joins import join_by_size, join_lookup
 from claimloom.sources.jvm import SharedPath
 from claimloom.sources.parallelism import use_all_cores
 from claimloom.sources.published import PublishedFolder, output_folder
@@ -56,9 +56,9 @@ class ClaimsTable:
         part = F.when(_has_complete_key(), F.date_format(PERIOD, "yyyy-MM")).otherwise(QUARANTINE)
         stored = self._read({name for (name,) in batch.select(part).distinct().collect()})
         with staging_scope():
-            losers = stage(_superseded_rows(stored, batch))
-            kept = join_by_size(stored, losers.where("is_stored"), ["id"], "left_anti")
-            added = join_by_size(batch, losers.where(~F.col("is_stored")), ["id"], "left_anti")
+            losers, same_row = stage(_superseded_rows(stored, batch)), {"row": F.struct(*RECENCY)}
+            kept = join_by_size(stored, losers.where("is_stored"), same_row, "left_anti")
+            added = join_by_size(batch, losers.where(~F.col("is_stored")), same_row, "left_anti")
             rows = use_all_cores(kept.unionByName(added).withColumn(PART, part), PART)
             self.folder.publish(rows.write.partitionBy(PART).parquet)
 
@@ -90,17 +90,16 @@ def _has_complete_key() -> Column:
 
 
 def _superseded_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The `id` of each row whose key has a more recent one, and whether it `is_stored`. A tie keeps the stored row.
+    """Each `row`, by its `RECENCY`, whose key has a more recent one, and whether it `is_stored`. Stored rows win ties.
 
     Only the keys are compared, and few rows lose. So the wide rows are never sorted by key, and aren't even shuffled
     as long as the losers are few enough to broadcast.
     """
     # Quarantined rows compete only with earlier copies of themselves.
     key = F.struct(*BUSINESS_KEY, F.when(~_has_complete_key(), F.col("id")).alias("quarantined_id"))
-    ranked = union_all(
-        rows.select(key.alias("key"), F.struct(*RECENCY, F.lit(rows is stored).alias("is_stored")).alias("rank"))
-        for rows in (stored, batch)
-    )
+    rank = F.struct(F.struct(*RECENCY).alias("row"), "is_stored")
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
+    ranked = both.select(key.alias("key"), rank.alias("rank"))
     per_key = ranked.groupBy("key").agg(F.max("rank").alias("best"), F.count("*").alias("rivals"))
     contested = join_lookup(ranked, per_key.where(F.col("rivals") > 1), ["key"], skewed_like=ranked)
-    return contested.where(F.col("rank") < F.col("best")).select("rank.id", "rank.is_stored")
+    return contested.where(F.col("rank") < F.col("best")).select("rank.*")

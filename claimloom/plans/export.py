@@ -52,8 +52,11 @@ class ExportRequest:
         columns = select_export_columns(tuple_of("columns", self.columns, str))
         if not columns:
             raise InvalidArgument("columns", "none of them can be exported")
-        status = one_of("status", self.status, STATUS_OPTIONS)
-        settle(self, columns=columns, status=status, selection=self.selection.with_default(self.caller))
+        settle(self, columns=columns, status=one_of("status", self.status, STATUS_OPTIONS))
+
+    @property
+    def effective_selection(self) -> Selection:
+        return self.selection.with_default(self.caller)
 
 
 def run_export(model: Model, request: ExportRequest, target: StoredExport, run_id: str | None = None) -> DataFrame:
@@ -100,14 +103,14 @@ def export_contracts(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
         model.contracts.where(F.isnotnull("umr_rc_sn") & F.isnotnull("umr_rc_cc_sn")),
         lambda status: passes_option("bdx_status", status),
     )
-    contracts = export_scope(contracts, model, requests.map(lambda request: request.selection))
+    contracts = export_scope(contracts, model, requests.map(lambda request: request.effective_selection))
     callers = requests.where(lambda request: request.enforce_access).map(lambda request: request.caller)
     return visible_to(contracts, "umr_rc_sn", model, callers, lead_rules=True)
 
 
 def export_claims(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
     """The claims rows that each export takes, once each and with all their columns."""
-    selections = requests.map(lambda request: request.selection)
+    selections = requests.map(lambda request: request.effective_selection)
     dates = requests.map(lambda request: request.dates)
     rows = claims_in_scope(model.claims, export_contracts(model, requests), dates)
     rows = filter_party_names(rows, model, selections, TPA, REPORTED_NAME[TPA])
@@ -132,7 +135,7 @@ def _labelled_rows(model: Model, requests: Batch[ExportRequest], carrying: Batch
     rows = with_label_names(export_claims(model, requests), model, modes)
     rows = export_paths(with_export_key(rows, modes), modes)
     filed_by_underwriter = requests.where(lambda request: UNDERWRITER in request.mode.roles)
-    selections = filed_by_underwriter.map(lambda request: request.selection)
+    selections = filed_by_underwriter.map(lambda request: request.effective_selection)
     rows = filter_party_names(rows, model, selections, UNDERWRITER, "underwriter")
 
     carried = [

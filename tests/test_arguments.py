@@ -1,5 +1,6 @@
 """Bad arguments are refused before anything runs, and calls as sent become the same requests as typed ones."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -108,12 +109,17 @@ def test_an_export_call_as_sent(spark):
         columns=["tpa_name", "total_incurred"],
         mode=ExportMode("umr", "Broker"),
         status="Active",
-        selection=Selection(tpas=["Acme, Inc"], coverholders=["North", "South"]),
+        selection=Selection(coverholders=["North", "South"]),
         dates=Dates(modified_range=[date(2024, 1, 1), date(2024, 2, 1)]),
         severity=SeverityFilter(["risk_code"], non_critical=1),
     )
 
 
+def test_a_request_reused_for_another_caller_defaults_to_that_callers_groups():
+    request = replace(ExportRequest(Caller("TPA", ["First"]), ["notes"]), caller=Caller("TPA", ["Second"]))
+    assert request.effective_selection == Selection(tpas=["Second"])
+
+
 def test_a_facets_call_reads_a_list_of_groups_and_a_range_of_periods(spark):
     periods = '[{"name":"Reporting_Period_End_Date","value":"2024-03-31,2024-01-31"}]'
     request = request_from_call(spark, kind="facets", user_role="TPA", role_value="A, B", parameter_list=periods)

@@ -75,3 +75,11 @@ def test_a_merge_rewrites_only_its_months_and_a_stopped_one_changes_nothing(spar
     table.merge(claims.where("id > 3"))
     assert (values(table.read(), "id"), values(table.quarantined(), "id")) == ([1, 4, 6], [3])
     assert values(home.read(), "id") == [4, 6]
+
+
+def test_superseding_an_edited_rows_old_key_leaves_its_new_key_alone(spark, tmp_path, home):
+    edited = claim_on_x(1, claim_reference="C9", modified_on=datetime(2024, 4, 1))
+    table = ClaimsTable(home)
+    for number, row in enumerate([claim_on_x(1), edited, claim_on_x(2)]):
+        table.merge(read_table(spark, write_tables(tmp_path / str(number), claims=[row]), "claims"))
+    assert bag(table.read().select("claim_reference", "id")) == bag([("C1", 2), ("C9", 1)])
