@@ -58,9 +58,8 @@ class ClaimsTable:
         with staging_scope():
             losers, same_row = stage(_superseded_rows(stored, batch)), {"row": F.struct(*RECENCY)}
             kept = join_by_size(stored, losers.where("is_stored"), same_row, "left_anti")
-            added = join_by_size(batch, losers.where(~F.col("is_stored")), same_row, "left_anti")
-            rows = use_all_cores(kept.unionByName(added).withColumn(PART, part), PART)
-            self.folder.publish(rows.write.partitionBy(PART).parquet)
+            added = join_by_size(use_all_cores(batch, "id"), losers.where(~F.col("is_stored")), same_row, "left_anti")
+            self.folder.publish(kept.unionByName(added).withColumn(PART, part).write.partitionBy(PART).parquet)
 
     def read(self) -> DataFrame:
         """The current rows."""
