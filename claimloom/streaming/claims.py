@@ -14,7 +14,7 @@ from claimloom.sources.parallelism import arrange_for_folders
 from claimloom.sources.published import output_folder
 from claimloom.sources.scratch import stage, staging_scope
 from claimloom.sources.tables import read_table
-from claimloom.streaming.runner import catch_up, read_appended, read_stream
+from claimloom.streaming.runner import catch_up, read_appended, read_stream, within_span_of
 from claimloom.streaming.upsert_table import UpsertTable
 from claimloom.vocabulary import PERIOD, STORED_CONTRACT_KEY, STORED_SECTION_KEY, UNDERWRITER
 
@@ -87,8 +87,7 @@ def stream_underwriter_feed(spark: SparkSession, data_dir: str, output_dir: str
     feed = f"{home.root}/underwriter_feed"
 
     def deliver(reports: DataFrame, _: int) -> None:
-        periods = reports.agg(F.min(PERIOD), F.max(PERIOD)).first()
-        delivered = read_appended(spark, feed, FEED_ROW).where(F.col(PERIOD).between(*periods))
+        delivered = read_appended(spark, feed, FEED_ROW).where(within_span_of(reports, PERIOD))
         with staging_scope():
             fresh = _lead_positions(reports, model).subtract(delivered)
             arrange_for_folders(fresh, "folder").write.mode("append").partitionBy("folder").parquet(feed)

@@ -8,7 +8,7 @@ from claimloom.functions.severity import severity_label, severity_level
 from claimloom.operators.joins import join_lookup
 from claimloom.sources.published import output_folder
 from claimloom.sources.tables import read_table
-from claimloom.streaming.runner import catch_up, read_appended, read_stream
+from claimloom.streaming.runner import catch_up, read_appended, read_stream, within_span_of
 from claimloom.streaming.upsert_table import UpsertTable
 from claimloom.vocabulary import PERIOD, UMR
 
@@ -30,19 +30,22 @@ def stream_bordereau_severity(spark: SparkSession, data_dir: str, output_dir: st
     listed_rows = claims.select("id", F.col(UMR).alias("umr"), month_start().alias("month_start"))
 
     def changed_listings(results: DataFrame, batch_id: int) -> DataFrame:
-        per_row = results.groupBy(F.col("data_row_id").alias("id"))
-        entries = per_row.agg(F.count("*").alias("results"), F.max(severity_level()).alias("level"))
-        listed_rows.join(entries, "id").write.mode("append").parquet(f"{ledger_path}/batch_id={batch_id}")
+        entries = results.groupBy("id").agg(F.count("*").alias("results"), F.max(severity_level()).alias("level"))
+        listed_entries = listed_rows.where(within_span_of(results, "id")).join(entries, "id")
+        listed_entries.write.mode("append").parquet(f"{ledger_path}/batch_id={batch_id}")
 
         ledger = read_appended(spark, ledger_path, LEDGER_ROW)
-        touched = ledger.where(F.col("batch_id") == batch_id).select(*LISTING).distinct()
+        entered = ledger.where(F.col("batch_id") == batch_id)
+        same_months = ledger.where(within_span_of(entered, "month_start"))
+        touched = entered.select(*LISTING).distinct()
         # A batch that is replayed after a stop enters its rows twice; the distinct undoes that.
-        history = join_lookup(ledger, touched, LISTING, skewed_like=ledger).distinct()
+        history = join_lookup(same_months, touched, LISTING, skewed_like=same_months).distinct()
         return history.groupBy(*LISTING).agg(
             severity_label(F.max("level")).alias("severity"),
             F.sum("results").alias("result_count"),
             F.count_distinct("id").alias("checked_rows"),
         )
 
-    catch_up(home, bordereau_severity=table.fed_by(read_stream(spark, data_dir, "integrity_results"), changed_listings))
+    stream = read_stream(spark, data_dir, "integrity_results").withColumnRenamed("data_row_id", "id")
+    catch_up(home, bordereau_severity=table.fed_by(stream, changed_listings))
     return table.read()

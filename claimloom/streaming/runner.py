@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.sources.jvm import SharedPath
@@ -30,6 +31,11 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.parquet(path).select(*nothing.columns) if SharedPath(spark, path).exists() else nothing
 
 
+def within_span_of(batch: DataFrame, column: str) -> Column:
+    """Whether a column lies within the batch's own values. As a filter it lets a scan skip most of a long history."""
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+
+
 def catch_up(home: PublishedFolder, **writers: DataStreamWriter) -> None:
     """Run streams side by side over everything that has arrived, each from the checkpoint named after it."""
     queries = []
