@@ -1,7 +1,7 @@
 """Splitting claims rows into named and numbered files.
 
 Keys and names are put together from parts that each mode switches on or off, not written out mode by mode. That keeps
-the generated code for a batch of many modes small enough for the JVM to compile.
+the plan, and the code generated from it, small for a batch of many modes.
 """
 
 from pyspark.sql import Column, DataFrame
