@@ -35,7 +35,9 @@ class StoredExport:
 
         The table keeps its old rows until the new ones are written and `before_switch` has been through them.
         """
-        reader = self.spark.read.schema(rows.schema)
+        catalog, reader = self.spark.catalog, self.spark.read.schema(rows.schema)
+        if catalog.tableExists(self.table) and catalog.getTable(self.table).tableType != "EXTERNAL":
+            raise ValueError(f"{self.table} isn't a stored export, and replacing it could destroy its data")
 
         def write(path: str) -> None:
             rows.write.parquet(path)

@@ -180,6 +180,13 @@ def test_a_stopped_export_leaves_the_table_as_it_was(spark, home):
     assert spark.table(target.table).count() == 5
 
 
+def test_a_table_that_someone_else_made_is_not_replaced(spark, home):
+    spark.range(2).write.saveAsTable("default.export_taken")
+    with pytest.raises(ValueError, match="isn't a stored export"):
+        StoredExport(home, "taken", schema="default").replace(spark.range(5))
+    assert spark.table("default.export_taken").count() == 2
+
+
 @pytest.mark.parametrize("export_id", ["", "a b", "../other", "x; drop table y", None])
 def test_an_unsafe_export_id_is_refused(home, export_id):
     with pytest.raises(ValueError, match="export id"):
