@@ -1,11 +1,19 @@
 """Constants that are too long to send to Spark one value at a time."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def constant_array(items: Iterable[str | int], element_type: str = "string") -> Column:
     """One or more names or numbers, none with a comma, as an array that Spark builds once when it plans the query."""
     return F.split(F.lit(",".join(map(str, items))), ",").cast(f"array<{element_type}>")
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], **column_types: str) -> DataFrame:
+    """Rows of plain values as a frame that, unlike one from `createDataFrame`, needs no Python on the executors."""
+    values = F.from_json(F.lit(json.dumps(list(rows), separators=(",", ":"), default=str)), "array<array<string>>")
+    columns = (F.col("values")[place].cast(kind).alias(name) for place, (name, kind) in enumerate(column_types.items()))
+    return spark.range(0, 1, 1, 1).select(F.explode(values).alias("values")).select(*columns)

@@ -8,7 +8,7 @@ neighbour, so a hub's neighbours are never gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import join_lookup
+from claimloom.operators.joins import join_skewed
 from claimloom.sources.scratch import stage
 
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     downward = stage(downward.where(F.col("high") != F.col("low")).distinct())
     while not _forms_stars(downward):
-        downward = stage(_small_star(_large_star(downward), skewed_like=downward))
+        downward = stage(_small_star(_large_star(downward)))
     return downward.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -31,13 +31,13 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    joined = join_lookup(edges, _smallest_neighbours(edges), {"node": "low"}, "left", skewed_like=edges)
+    joined = join_skewed(edges, _smallest_neighbours(edges), {"node": "low"}, "left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, skewed_like: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    joined = join_lookup(edges, _smallest_neighbours(edges), {"node": "high"}, skewed_like=skewed_like)
+    joined = join_skewed(edges, _smallest_neighbours(edges), {"node": "high"})
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 

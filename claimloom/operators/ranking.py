@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.constants import constant_array
 from claimloom.operators.batch import REQUEST_ID, Batch
-from claimloom.sources.scratch import checkpoint
+from claimloom.operators.joins import join_lookup
+from claimloom.sources.scratch import checkpoint, stage
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits and holds the partition above them.
 ROW_BITS = 33
@@ -36,13 +37,34 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int) -> DataFrame:
     """The first `size` rows of each group, with their `position` from 1.
 
-    Spark cuts each group to `size` rows per input partition before the shuffle, but only up to a configured size.
+    Up to a configured size, Spark cuts each group to `size` rows per input partition before the shuffle. Beyond it a
+    window would sort a whole group in one task, so the rows are numbered by a distributed sort instead.
     """
-    largest = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if size > largest:
-        raise ValueError(f"Raise spark.sql.optimizer.windowGroupLimitThreshold to list {size} rows per group")
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= size)
+    if size <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    else:
+        numbered = number_in_groups(rows, group, order, "position")
+    return numbered.where(F.col("position") <= size).withColumn("position", F.col("position").cast("int"))
+
+
+def number_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each group from 1, however many groups there are and however large. Null is a group too.
+
+    The rows are sorted over many partitions and staged. A row's place in the whole is its place in its partition plus
+    the rows before that partition, so only one count per partition is collected. Tied rows are ordered by the
+    partition that they come from, which lets the sort split even a heap of equal rows.
+    """
+    ordered = rows.withColumn(name, F.spark_partition_id()).orderBy(*group, *order, name)
+    ordered = stage(ordered.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, ROW_BITS).cast("int")
+    sizes = Counter(dict(ordered.groupBy(partition).count().collect()))
+    starts = constant_array(_starts(sizes, range(max(sizes, default=0) + 1)).values(), "long")
+    numbered = ordered.withColumn(name, starts[partition] + F.col(name) % (1 << ROW_BITS) + 1)
+    if not group:
+        return numbered
+    firsts = numbered.groupBy(F.struct(*group).alias("_group")).agg(F.min(name).alias("_first"))
+    numbered = join_lookup(numbered, firsts, {"_group": F.struct(*group)})
+    return numbered.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
 def number_rows(rows: DataFrame, requests: Batch, order: Sequence[Column | str], name: str) -> Numbered:

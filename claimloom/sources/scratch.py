@@ -12,6 +12,7 @@ from claimloom.sources.jvm import SharedPath
 
 # Plain pages are quicker to write, and their size is closer to what the rows take in memory if they are broadcast.
 STAGING_OPTIONS = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staged_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -46,14 +47,20 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This costs more than `checkpoint`, but readers can prune its columns and partitions and the planner knows its true
     size. The table lasts until the enclosing `staging_scope` ends or, without one, until the application does.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "staging")
-    rows.write.options(**STAGING_OPTIONS).partitionBy(*partition_by).parquet(folder)
-    staged = SharedPath(spark, folder)
-    staged.delete_on_exit()
+    table, folder = _write_staged(rows, partition_by)
     if (scope := _staged_in_scope.get()) is not None:
-        scope.append(staged)
-    return spark.read.schema(rows.schema).parquet(folder)
+        scope.append(folder)
+    return table
+
+
+@contextmanager
+def briefly_staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for one large table that is freed when the block ends. Tables staged inside the block stay."""
+    table, folder = _write_staged(rows)
+    try:
+        yield table
+    finally:
+        folder.delete()
 
 
 @contextmanager
@@ -67,3 +74,18 @@ def staging_scope() -> Iterator[None]:
         _staged_in_scope.reset(token)
         for folder in staged:
             folder.delete()
+
+
+def _write_staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, SharedPath]:
+    """Once the table is written its shuffle files are of no use, so they are freed without waiting for a collection."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "staging")
+    previous = spark.conf.get(FREE_SHUFFLE_FILES)
+    spark.conf.set(FREE_SHUFFLE_FILES, True)
+    try:
+        rows.write.options(**STAGING_OPTIONS).partitionBy(*partition_by).parquet(folder)
+    finally:
+        spark.conf.set(FREE_SHUFFLE_FILES, previous)
+    staged = SharedPath(spark, folder)
+    staged.delete_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder), staged
