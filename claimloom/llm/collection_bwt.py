@@ -18,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-PAGE_ENTRIES = 1 << 17
+PAGE_ENTRIES = 1 << 18
 # An entry holds the symbol before its suffix in its lowest byte, and above that the suffix's common prefix with the
-# previous one. A sort key holds the symbol in its highest byte, above the entry's place in the page.
-SYMBOL_BITS, PLACE_BITS = 8, 24
+# previous one.
+SYMBOL_BITS = 8
 SYMBOLS = 1 << SYMBOL_BITS
 
 
@@ -70,11 +70,12 @@ def build_bwt(data: np.ndarray, offsets: np.ndarray, longest_prefix: int, work_f
             symbols = data[offsets[new.strings] + column - 1]
             size += len(symbols)
             scan = _Scan(symbols)
-            with files.open_input_stream(f"column-{column + 1}") as old, files.open_output_stream(f"column-{column}") as out:
+            previous = f"column-{column + 1}"
+            with files.open_input_stream(previous) as old, files.open_output_stream(f"column-{column}") as out:
                 for page, inserted, places in _merged_pages(old, entry_type, size, new, symbols):
                     out.write(page)
                     scan.add_page(page, inserted, places)
-            files.delete_file(f"column-{column + 1}")
+            files.delete_file(previous)
             pending = scan.next_insertions(new.strings, longest_prefix)
         with files.open_input_stream("column-0") as final:
             entries = np.frombuffer(final.read(), entry_type)
@@ -102,11 +103,11 @@ def _with_empty_suffixes(pending: _Insertions, joining: np.ndarray) -> _Insertio
 
 def _merged_pages(
     old: pa.NativeFile, entry_type: np.dtype, size: int, new: _Insertions, symbols: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each page of the next file, with the numbers of the insertions in it and their places there."""
+) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+    """Each page of the next file, with the insertions that fall into it and their places there."""
     for low in range(0, size, PAGE_ENTRIES):
         page = np.empty(min(PAGE_ENTRIES, size - low), entry_type)
-        inserted = np.arange(*np.searchsorted(new.places, [low, low + len(page)]))
+        inserted = slice(*np.searchsorted(new.places, [low, low + len(page)]))
         places = new.places[inserted] - low
         is_old = np.ones(len(page), bool)
         is_old[places] = False
@@ -114,11 +115,36 @@ def _merged_pages(
 
         followed = slice(*np.searchsorted(new.places, [low - 1, low + len(page) - 1]))
         followers = new.places[followed] + 1 - low
-        page[followers] = new.below[followed] << SYMBOL_BITS | page[followers] % SYMBOLS
+        page[followers] = new.below[followed] << SYMBOL_BITS | page[followers] & (SYMBOLS - 1)
         page[places] = new.above[inserted] << SYMBOL_BITS | symbols[inserted]
         yield page, inserted, places
 
 
+class _Runs(NamedTuple):
+    """A page's runs of equal symbols, numbered by symbol and then by place. `first_of` has each symbol's first run."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+    entries_before: np.ndarray
+    first_of: np.ndarray
+    edges: np.ndarray
+    number_at_edge: np.ndarray
+
+    @classmethod
+    def of(cls, symbols: np.ndarray) -> "_Runs":
+        edges = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1], [True]]))
+        heads = symbols[edges[:-1]]
+        order = np.argsort(heads, kind="stable")
+        numbers = np.empty_like(order)
+        numbers[order] = np.arange(len(order))
+        starts, stops = edges[order], edges[1:][order]
+        first_of = np.cumulative_sum(np.bincount(heads, minlength=SYMBOLS), include_initial=True)
+        return cls(starts, stops, np.cumulative_sum(stops - starts, include_initial=True), first_of, edges, numbers)
+
+    def around(self, places: np.ndarray) -> np.ndarray:
+        return self.number_at_edge[np.searchsorted(self.edges, places, "right") - 1]
+
+
 class _Scan:
     """What one pass learns about each inserted symbol.
 
@@ -133,38 +159,41 @@ class _Scan:
         # For each symbol, the least common prefix since it last occurred, and the insertion that was; or else -1.
         self.least_since, self.last_inserted = np.full((2, SYMBOLS), -1)
 
-    def add_page(self, page: np.ndarray, inserted: np.ndarray, places: np.ndarray) -> None:
-        keys = page.astype(np.uint32) << PLACE_BITS | np.arange(len(page), dtype=np.uint32)
-        own_keys = keys[places]
-        keys.sort()
-        bounds = np.append(np.searchsorted(keys, np.arange(SYMBOLS, dtype=np.uint32) << PLACE_BITS), len(keys))
+    def add_page(self, page: np.ndarray, inserted: slice, places: np.ndarray) -> None:
+        """Equal symbols cluster in the transform, so only their runs are sorted, and most neighbours are adjacent."""
+        runs = _Runs.of(page.astype(np.uint8))
         padded = np.append(page, np.full(2, np.iinfo(page.dtype).max, page.dtype))
 
-        def after(occurrences: np.ndarray) -> np.ndarray:
-            return keys[occurrences].astype(np.int64) % (1 << PLACE_BITS) + 1
-
         def least_between(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
             return np.minimum.reduceat(padded, np.column_stack([starts, stops]).ravel())[::2] >> SYMBOL_BITS
 
-        def least_before(occurrences: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-            is_first = occurrences == bounds[symbols]
-            least = least_between(np.where(is_first, 0, after(occurrences - 1)), after(occurrences))
-            return np.where(is_first, np.minimum(least, self.least_since[symbols]), least)
-
-        symbols, occurrences = self.symbols[inserted].astype(np.int64), np.searchsorted(keys, own_keys)
-        self.ranks[inserted] = self.counts[symbols] + occurrences - bounds[symbols]
-        self.least_above[inserted] = least_before(occurrences, symbols)
-        recurs = occurrences + 1 < bounds[symbols + 1]
-        self.least_below[inserted[recurs]] = least_before(occurrences[recurs] + 1, symbols[recurs])
-
-        present = np.flatnonzero(np.diff(bounds))
+        def least_before(run: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+            is_first = run == runs.first_of[symbol]
+            least = least_between(np.where(is_first, 0, runs.stops[run - 1]), runs.starts[run] + 1)
+            return np.where(is_first, np.minimum(least, self.least_since[symbol]), least)
+
+        symbols, own = self.symbols[inserted].astype(np.int64), runs.around(places)
+        symbols_before = runs.entries_before[runs.first_of]
+        into_run = places - runs.starts[own]
+        self.ranks[inserted] = (self.counts - symbols_before[:-1])[symbols] + runs.entries_before[own] + into_run
+
+        above, below = self.least_above[inserted], self.least_below[inserted]
+        above[:], below[:] = padded[places] >> SYMBOL_BITS, padded[places + 1] >> SYMBOL_BITS
+        opening, closing = np.flatnonzero(into_run == 0), np.flatnonzero(places + 1 == runs.stops[own])
+        recurs = own[closing] + 1 < runs.first_of[symbols[closing] + 1]
+        recurring, last = closing[recurs], closing[~recurs]
+        above[opening] = least_before(own[opening], symbols[opening])
+        below[recurring], below[last] = least_before(own[recurring] + 1, symbols[recurring]), -1
+
+        present = np.flatnonzero(np.diff(runs.first_of))
         awaited = present[self.last_inserted[present] >= 0]
-        self.least_below[self.last_inserted[awaited]] = least_before(bounds[awaited], awaited)
+        self.least_below[self.last_inserted[awaited]] = least_before(runs.first_of[awaited], awaited)
         self.last_inserted[present] = -1
-        self.last_inserted[symbols[~recurs]] = inserted[~recurs]
+        self.last_inserted[symbols[last]] = inserted.start + last
         self.least_since = np.minimum(self.least_since, page.min() >> SYMBOL_BITS)
-        self.least_since[present] = least_between(after(bounds[present + 1] - 1), np.full(len(present), len(page) + 1))
-        self.counts += np.diff(bounds)
+        last_stops = runs.stops[runs.first_of[present + 1] - 1]
+        self.least_since[present] = least_between(last_stops, np.full(len(present), len(page) + 1))
+        self.counts += np.diff(symbols_before)
 
     def next_insertions(self, strings: np.ndarray, longest_prefix: int) -> _Insertions:
         """The suffixes one symbol longer, placed among the suffixes that aren't empty."""

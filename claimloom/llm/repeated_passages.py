@@ -5,10 +5,12 @@ corpus would fit no task, so the work is divided without losing a match:
 
 1. Texts are cut into short overlapping segments, such that equal windows always have the same anchor (`minimizers`).
    A segment whose anchor occurs nowhere else can't hold a repeat, and its bytes are never moved.
-2. The others are dealt out by anchor. Equal segments travel once, with their count, so copies make no hot spot.
-3. Each block of segments is indexed column by column (`collection_bwt`), and the repeats are read from the index.
+2. Equal segments are counted and stand for one another, so copies make no hot spot. If an anchor has only that one
+   segment, twice or more, it lies inside a copied passage, and there is nothing to sort it against.
+3. All other segments are dealt out by anchor. Each block of them is indexed column by column (`collection_bwt`), and
+   the repeats are read from the index. This finds where every passage begins and ends.
 4. An anchor with too many different segments for a block, such as a very common line, has them cut again with whole
-   windows as anchors. These can't crowd, since equal windows travel once.
+   windows as anchors. These can't crowd, since equal windows are counted.
 
 Segments count as equal if two 64-bit hashes agree.
 """
@@ -26,7 +28,7 @@ from claimloom.llm.collection_bwt import build_bwt
 from claimloom.llm.expressions import between_spans, bind, merge_spans, utf8_bytes
 from claimloom.llm.frames import ROW, one_per_key, unwrap, wrap
 from claimloom.llm.minimizers import Segments, cut_segments
-from claimloom.operators.joins import join_by_size, join_lookup, join_skewed
+from claimloom.operators.joins import join_by_size, join_lookup, join_skewed, union_all
 from claimloom.sources.jvm import SharedPath
 from claimloom.sources.scratch import briefly_staged, new_folder, stage
 
@@ -73,21 +75,26 @@ class _RepeatSearch:
     def repeated_spans(self, strings: DataFrame) -> DataFrame:
         """For named strings with their `data` and `copies`, spans that together cover the repeated windows."""
         shared = _shared_segments(strings, self.window, self.anchor_bytes)
-        segments = stage(_distinct_segments(shared, strings, self.window))
-        sizes = segments.groupBy("major").count()
-        crowded = stage(sizes.where(F.col("count") > self.segments_per_block).select("major"))
-
-        ordinary = join_by_size(segments, crowded, ["major"], "left_anti")
-        found = _search_blocks(ordinary, self.window, self.segments_per_block, self.work_folder)
-        if not crowded.isEmpty():
-            crowd = join_by_size(segments, crowded, ["major"], "left_semi")
-            windows = replace(self, anchor_bytes=self.window).repeated_spans(crowd)
-            found = found.unionByName(windows.groupBy(*NAME).agg(F.min("start").alias("start"), F.max("end").alias("end")))
-
-        found = found.toDF("anchor", "content", "first_byte", "last_end")
+        occurrence = F.min(F.struct(*NAME, "start", "windows")).alias("occurrence")
+        distinct = shared.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), occurrence)
+        distinct = stage(distinct.select("anchor", "content", "copies", "occurrence.*"))
+        contested = stage(distinct.groupBy("anchor").agg(F.count("*").alias("rivals")).where(F.col("rivals") > 1))
+
+        copied = join_by_size(distinct, contested, ["anchor"], "left_anti")
+        segments = stage(_with_bytes(join_by_size(distinct, contested, ["anchor"]), strings, self.window))
+        is_crowded = F.col("rivals") > self.segments_per_block
+        found = [
+            copied.select("anchor", "content", F.lit(0), F.col("windows") + self.window - 1),
+            _search_blocks(segments.where(~is_crowded), self.window, self.segments_per_block, self.work_folder),
+        ]
+        if not contested.where(is_crowded).isEmpty():
+            windows = replace(self, anchor_bytes=self.window).repeated_spans(segments.where(is_crowded))
+            found.append(windows.groupBy(*NAME).agg(F.min("start"), F.max("end")))
+
+        repeated = union_all(part.toDF("anchor", "content", "first_byte", "last_end") for part in found)
         last_start = F.col("start") + (F.col("repeats") - 1) * F.col("windows")
         spans = {"start": F.col("start") + F.col("first_byte"), "end": last_start + F.col("last_end")}
-        return join_skewed(shared, found, ["anchor", "content"]).withColumns(spans).select(*NAME, *spans)
+        return join_skewed(shared, repeated, ["anchor", "content"]).withColumns(spans).select(*NAME, *spans)
 
 
 def _shared_segments(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -110,12 +117,10 @@ def _shared_segments(strings: DataFrame, window: int, anchor_bytes: int) -> Data
         return stage(join_lookup(segments, anchors.select("anchor"), ["anchor"], "left_semi"))
 
 
-def _distinct_segments(shared: DataFrame, strings: DataFrame, window: int) -> DataFrame:
-    """Each different segment as a named string, with its bytes taken from one of its occurrences."""
-    occurrence = F.min(F.struct(*NAME, "start", "windows")).alias("occurrence")
-    distinct = shared.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), occurrence)
-    wanted = F.collect_list(F.struct("anchor", "content", "copies", "start", "windows")).alias("wanted")
-    orders = distinct.select("*", "occurrence.*").groupBy(*NAME).agg(wanted)
+def _with_bytes(distinct: DataFrame, strings: DataFrame, window: int) -> DataFrame:
+    """Each different segment as a named string, with its bytes taken from the one occurrence that it points to."""
+    wanted = F.collect_list(F.struct("anchor", "content", "copies", "rivals", "start", "windows")).alias("wanted")
+    orders = distinct.groupBy(*NAME).agg(wanted)
 
     def cut(data: Column) -> Column:
         def with_bytes(segment: Column) -> Column:
@@ -124,7 +129,7 @@ def _distinct_segments(shared: DataFrame, strings: DataFrame, window: int) -> Da
         return F.transform("wanted", with_bytes)
 
     segments = one_per_key(strings, NAME).join(orders, NAME).select(F.inline(bind(F.col("data"), cut)))
-    return segments.select("anchor", "content", "data", "copies").toDF(*NAME, "data", "copies")
+    return segments.withColumnsRenamed({"anchor": "major", "content": "minor"}).drop("start", "windows")
 
 
 def _search_blocks(segments: DataFrame, window: int, segments_per_block: int, work_folder: str) -> DataFrame:
