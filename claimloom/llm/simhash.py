@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.constants import constant_table
+from claimloom.functions.constants import constant_array, constant_table
 from claimloom.llm.batches import per_row, slices_by_size
 from claimloom.llm.expressions import utf8_bytes
 from claimloom.llm.frames import ROW, one_per_key, unwrap, wrap
@@ -92,20 +92,20 @@ def link_fingerprints(prints: DataFrame, radius: int, largest_bucket: int) -> Da
     if radius < 0 or largest_bucket < 2**radius:
         raise ValueError("The radius can't be negative, and a bucket must have room for 2 ** radius fingerprints")
     bucket = ["mask", "key"]
-    members, masks, small_buckets = prints.select("fingerprint", F.lit(0).cast("long").alias("mask")), {0}, []
-    while masks:
-        refinements = {(mask, _signed(mask | more)) for mask in masks for more in _splitting_masks(~mask, radius)}
-        tables = constant_table(prints.sparkSession, sorted(refinements), mask="long", finer="long")
-        key = F.col("fingerprint").bitwiseAND(F.col("finer")).alias("key")
-        members = members.join(F.broadcast(tables), "mask").select("fingerprint", F.col("finer").alias("mask"), key)
-        if small_buckets:
-            members = stage(members.distinct())
-
+    first_masks = constant_array(map(_signed, _splitting_masks(~0, radius)), "long")
+    members, small_buckets = prints.select("fingerprint", F.explode(first_masks).alias("mask")), []
+    while True:
+        members = members.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = stage(members.groupBy(*bucket).count().where(F.col("count") > largest_bucket).select(*bucket))
         small = join_by_size(members, crowded, bucket, "left_anti")
         small_buckets.append(small.groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members")))
-        members = join_by_size(members, crowded, bucket, "left_semi")
-        masks = {mask for (mask,) in crowded.select("mask").distinct().collect()}
+        masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
+        if not masks:
+            break
+        finer = sorted({(mask, _signed(mask | more)) for mask in masks for more in _splitting_masks(~mask, radius)})
+        tables = F.broadcast(constant_table(prints.sparkSession, finer, mask="long", finer="long"))
+        crowd = join_by_size(members, crowded, bucket, "left_semi").join(tables, "mask")
+        members = stage(crowd.select("fingerprint", F.col("finer").alias("mask")).distinct())
     shared = union_all(small_buckets).where(F.size("members") > 1).select("members")
     return shared.mapInArrow(partial(_spanning_edges, radius=radius), "node long, neighbour long")
 
