@@ -70,6 +70,7 @@ FEATURES = {
     "leading_plus": ("value", r"\A\+"),
     "leading_zero": ("value", r"\A\(?0"),
     "at_signs": ("value", r"@"),
+    "bracketed_ats": ("value", r"(?i)[\[({](?:at|@)[\])}]"),
     "spelled_dots": ("value", r"(?i)\bdot\b"),
     "common_domain": ("value", r"(?i)\b(?:com|org|net|edu|gov|info|io|de|fr|es|uk)\z"),
     "like_a_date": ("value", r"\A(?:(?:19|20)[0-9]{2}[ ./-]|[0-3][0-9][./-][0-3][0-9][./-](?:19|20)?[0-9]{2}(?![./-]?[0-9]))"),

@@ -1,7 +1,7 @@
 """Made-up training sentences for the personal-data detector, for those who have no annotated text of their own.
 
 Each sentence sets a random value of some shape into some context. In both, # stands for a digit, ~ for a digit other
-than zero, ? for a letter and ^ for a hexadecimal digit. The same shape is often personal in one context and harmless
+than zero, ? for a letter or two and ^ for a hexadecimal digit. The same shape is often personal in one context and harmless
 in another, which is what the trees have to learn.
 """
 
@@ -31,6 +31,7 @@ HIDDEN_EMAILS = [
     "????.?????@?????.com", "???? [at] ????? [dot] org", "?????(at)??????.de", "??? at ?????? dot com", "?????? @ ????.net",
     "????.???[at]?????[dot]fr", "?????## AT ???? DOT edu", "???{at}????.??", "?????@?????[.]com", "???? (at) ????? (dot) es",
 ]
+BARE_EMAILS = ["??? at ????.com", "????? at ?????.org", "??????? at ??????.net", "???? at ???.de"]
 ADDRESSES = [
     "2###:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^", "2###:^^^:^^::^^^^:^", "fe80::^^^^:^^^:^^^^:^^^^", "2###:^^^::#",
     "1##[.]~#[.]~[.]~#", "~#.1##.~#[.]1##", "1## dot ~# dot ~ dot ~#", "1##.~#.#.1##", "~#.~#.1##.~",
@@ -53,7 +54,7 @@ VERSIONS = ["~.#.~##.9##", "~#.#.3##.#", "3##.###.###.###"]
 # The kind of personal data, if it is any, with its shapes and with what may stand before and after it.
 SCENES = [
     ("email", HIDDEN_EMAILS, PLAIN + MAIL, FREE),
-    ("email", ["????.???? at ?????.com", "????? at ??????.org"], MAIL, FREE),
+    ("email", BARE_EMAILS, MAIL, FREE),
     ("ip", ADDRESSES, PLAIN + NETWORK, FREE),
     ("card", CARDS, PLAIN + CARD, FREE),
     ("card", LONG_NUMBERS, CARD, FREE),
@@ -64,7 +65,7 @@ SCENES = [
     (None, CARDS + BARE_PHONES, PLAIN, BOUND + UNIT),
     (None, LONG_NUMBERS + BARE_PHONES + AMOUNTS, PLAIN, FREE + UNIT),
     (None, DATES_AND_TIMES + CODE, PLAIN + PHONE + NETWORK, FREE),
-    (None, PLACES, PLAIN, FREE),
+    (None, PLACES + BARE_EMAILS, PLAIN, FREE),
     (None, VERSIONS, PLAIN + RELEASE, FREE + BOUND),
 ]
 
@@ -93,6 +94,8 @@ def _filled(shape: Column, salt: int) -> Column:
     def fill(character: Column, place: Column) -> Column:
         alphabet = F.try_element_at(alphabets, character)
         drawn = F.pmod(F.hash("id", F.lit(salt), place), F.length(alphabet))
-        return F.coalesce(F.substring(alphabet, drawn + 1, F.lit(1)), character)
+        # Words of varying length keep the trees from telling the shapes apart by their lengths.
+        length = F.when(character == "?", 1 + F.pmod(F.hash("id", place), 2)).otherwise(1)
+        return F.coalesce(F.substring(alphabet, drawn + 1, length), character)
 
     return F.array_join(F.transform(F.split(shape, ""), fill), "")
