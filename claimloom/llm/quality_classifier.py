@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import per_row
@@ -93,8 +93,7 @@ class QualityModel:
     weights: np.ndarray | None = None
     calibration: Calibration | None = None
 
-    def probability(self, text: str) -> float:
-        statistics = document_statistics(text)
+    def probability(self, statistics: list[float] | None) -> float:
         if statistics is None:
             return 0.0
         if self.features is None:
@@ -102,29 +101,33 @@ class QualityModel:
         return float(self.calibration(self.features(np.array([statistics])) @ self.weights)[0])
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`: from the whole `text` alone, the probability that the document is good.
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """Add the `statistics` of each whole `text`; null if it has no words.
+
+    Reading the texts is most of the work. To fit and score the same documents, stage this result and use it for both.
+    """
+    return docs.withColumn("statistics", per_row(document_statistics, "array<double>")(whole_text("text")))
+
+
+def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
+    """After `with_statistics`, add `score`: the probability that the document is good.
 
     A null text, or one without words, scores 0. A model that had no examples gives any other 0.5. Equal texts get
     equal scores, and every row gives one row. Other columns pass through, except that `score` is replaced.
     """
-    return docs.withColumn("score", quality_score("text", model))
+    return measured.withColumn("score", per_row(model.probability, "double")("statistics"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least_score: float) -> DataFrame:
-    """The rows that `score_quality` gives at least `least_score`, with their columns unchanged."""
-    return docs.where(quality_score("text", model) >= least_score)
-
-
-def quality_score(text: Column | str, model: QualityModel) -> Column:
-    """The score of `score_quality` as an expression."""
-    return per_row(model.probability, "double")(whole_text(text))
+    """The rows whose `text` would get at least `least_score` from `score_quality`, with their columns unchanged."""
+    score = per_row(lambda text: model.probability(document_statistics(text)), "double")
+    return docs.where(score(whole_text("text")) >= least_score)
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, features: int = 256, ridge: float = 0.1, folds: int = 4, seed: int = 0
+    measured: DataFrame, labels: DataFrame, features: int = 256, ridge: float = 0.1, folds: int = 4, seed: int = 0
 ) -> QualityModel:
-    """Learn from all `docs` (`doc_id`, `text`) that have `labels` (`doc_id`, `quality` of 0 or 1).
+    """Learn from all documents `with_statistics` that have `labels` (`doc_id`, `quality` of 0 or 1).
 
     The normal equations are kept apart for each of several `folds`. The calibration can then use, for every example,
     the score of a model that has seen neither it nor any copy of it.
@@ -133,8 +136,7 @@ def fit_quality_model(
     repeated document counts as often as it occurs. Other columns are ignored.
     """
     verdicts = labels.groupBy("doc_id").agg(F.avg((F.col("quality") > 0).cast("double")).alias("label")).dropna()
-    statistics = per_row(document_statistics, "array<double>")(whole_text("text"))
-    measured = docs.select("doc_id", statistics.alias("statistics")).dropna()
+    measured = measured.select("doc_id", "statistics").dropna()
     fold = F.pmod(F.xxhash64("statistics"), folds).alias("fold")
     with staging_scope():
         examples = stage(join_skewed(measured, verdicts, ["doc_id"]).select("statistics", "label", fold))

@@ -18,7 +18,7 @@ from claimloom.llm.neighbours import nearest_by_inner_product
 from claimloom.llm.pii import Detector, find_personal_data, fit_detector
 from claimloom.llm.pii_candidates import KINDS
 from claimloom.llm.pii_examples import made_up_examples
-from claimloom.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
+from claimloom.llm.quality_classifier import QualityModel, fit_quality_model, score_quality, with_statistics
 from claimloom.llm.quality_rules import judge_quality
 from claimloom.llm.repeated_passages import remove_repeated_passages
 from claimloom.llm.sharding import assign_shards
@@ -75,8 +75,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being good, by a model that hasn't seen the labels of the held-out ones."""
-    docs = _documents(spark, sf_dir)
-    scored = score_quality(docs, quality_model(docs, sf_dir))
+    measured = stage(with_statistics(_documents(spark, sf_dir)).select("doc_id", "statistics"))
+    scored = score_quality(measured, quality_model(measured, sf_dir))
     predicted = (F.col("score") >= LEAST_QUALITY_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
@@ -127,9 +127,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
 
 
-def quality_model(docs: DataFrame, sf_dir: str) -> QualityModel:
-    """A classifier fitted to these documents and the folder's labels, without those of the held-out ids."""
-    return fit_quality_model(docs, read_table(docs.sparkSession, sf_dir, "labels").where(~_is_held_out()))
+def quality_model(measured: DataFrame, sf_dir: str) -> QualityModel:
+    """A classifier fitted to documents' statistics and the folder's labels, without those of the held-out ids."""
+    return fit_quality_model(measured, read_table(measured.sparkSession, sf_dir, "labels").where(~_is_held_out()))
 
 
 def standard_detector(spark: SparkSession) -> Detector:

@@ -10,14 +10,14 @@ from claimloom.llm import queries
 from claimloom.llm.frames import read_table
 from claimloom.llm.mixing import cycling_weights, mix_sources
 from claimloom.llm.pii import redact
-from claimloom.llm.quality_classifier import keep_good
+from claimloom.llm.quality_classifier import keep_good, with_statistics
 from claimloom.llm.simhash import drop_near_duplicates
 from claimloom.sources.scratch import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the folder's labels, rejects. So go those without words."""
-    return keep_good(docs, queries.quality_model(docs, sf_dir), queries.LEAST_QUALITY_SCORE)
+    return keep_good(docs, queries.quality_model(with_statistics(docs), sf_dir), queries.LEAST_QUALITY_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
