@@ -141,12 +141,10 @@ class CollisionIndex:
 
     def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The best ids found and their scores. The radius grows until `k` verified vectors lie within it."""
-        length = math.hypot(*query)
-        centres = self.directions[:, :-1] @ (query / length) + self.shifts
-        unverified = self.ids != own_id
+        length, centres, unverified = math.hypot(*query), self.project(query), self.ids != own_id
         ids, scores, radius = self.ids[:0], np.empty(0), self._first_radius(k)
         while True:
-            fresh = np.flatnonzero(unverified if radius >= LARGEST_RADIUS else unverified & self._frequent(centres, radius))
+            fresh = np.flatnonzero(unverified & (radius >= LARGEST_RADIUS or self.frequent(centres, radius)))
             unverified[fresh] = False
             # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they stand.
             exact = (self.vectors[fresh] * query).sum(axis=1)
@@ -156,7 +154,11 @@ class CollisionIndex:
                 return ids, scores
             radius = min(needed, radius * self.settings.growth)
 
-    def _frequent(self, centres: np.ndarray, radius: float) -> np.ndarray:
+    def project(self, query: np.ndarray) -> np.ndarray:
+        """The centres of a query's windows."""
+        return self.directions[:, :-1] @ (query / math.hypot(*query)) + self.shifts
+
+    def frequent(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """Which vectors lie in enough of the windows for this radius."""
         reach = self.settings.window * radius
         array_starts = len(self.ids) * np.arange(len(centres))

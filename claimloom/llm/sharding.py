@@ -45,7 +45,7 @@ def assign_shards(
         raise ValueError("Sharding needs at least one shard, at least one virtual node and no negative slack")
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positions, owners = zip(*_ring(spark, shards, virtual_nodes))
+    positions, owners = zip(*ring_nodes(spark, shards, virtual_nodes))
 
     even_part = F.shiftright("position", 64 - (partitions * STRETCHES_PER_PARTITION).bit_length())
     located = (
@@ -78,7 +78,7 @@ def ring_position(key: Column) -> Column:
     return F.xxhash64(key.cast("string"))
 
 
-def _ring(spark: SparkSession, shards: int, virtual_nodes: int) -> list[Row]:
+def ring_nodes(spark: SparkSession, shards: int, virtual_nodes: int) -> list[Row]:
     """The position and shard of every node, clockwise. A shard's nodes don't depend on how many shards there are."""
     shard, replica = F.floor(F.col("id") / virtual_nodes), F.col("id") % virtual_nodes
     position = ring_position(F.format_string("shard %d node %d", shard, replica))

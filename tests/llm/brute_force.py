@@ -23,8 +23,8 @@ def text_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def library_encoder(ranks):
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def library_encoder(ranks, pattern=SPLIT_PATTERN):
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def fingerprint(text, shingle_words=3):
