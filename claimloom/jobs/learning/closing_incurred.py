@@ -23,8 +23,6 @@ CATEGORIES = ("risk_code", "cause_of_loss", "litigation_status", "severity_of_lo
 # Categories are hashed, so unseen ones need no special care. This few features let Spark fit in one pass.
 HASHED_FEATURES = 512
 REGULARIZATION = 0.05
-# Growth beyond a factor of e^2, up or down, counts as that much, so that a few freak claims don't steer the fit.
-GROWTH_LIMIT = 2.0
 
 
 def predict_closing_incurred(spark: SparkSession, data_dir: str, since: date = date(2024, 7, 1)) -> DataFrame:
@@ -32,25 +30,31 @@ def predict_closing_incurred(spark: SparkSession, data_dir: str, since: date = d
     return predict_final_cost(read_table(spark, data_dir, "claims"), since)
 
 
-def predict_final_cost(claims: DataFrame, since: date) -> DataFrame:
+def predict_final_cost(claims: DataFrame, since: date, huber_error: float = 0.3, refits: int = 3) -> DataFrame:
     """Each claim first reported, unsettled, from `since` on, with `predicted_incurred` and any real `closing_incurred`.
 
-    A ridge regression learns by what factor first estimates grew, using only what was known before `since`.
+    A ridge regression learns by what factor first estimates grew, using only what was known before `since`. Its loss is
+    Huber's: an error of the log factor beyond `huber_error` counts in proportion rather than squared. So a few freak
+    claims don't steer the fit, while a kind of claim that always soars is learned in full. That loss is approached by
+    reweighting the examples `refits` times.
     """
     histories = checkpoint(_claim_histories(claims, since))
     new = histories.where(F.col(PERIOD) >= since)
     growth = _log_amount("settled_earlier_at") - F.col("log_estimate")
-    limited_growth = F.greatest(F.least(growth, F.lit(GROWTH_LIMIT)), F.lit(-GROWTH_LIMIT))
-    label = F.when(F.col("lacks_estimate"), growth).otherwise(limited_growth)
-    examples = histories.where(F.isnotnull("settled_earlier_at")).withColumn("label", label)
+    examples = histories.where(F.isnotnull("settled_earlier_at")).withColumn("label", growth)
 
     least, most = examples.agg(F.min("label"), F.max("label")).first()
     if least == most:
         predicted = new.withColumn("prediction", F.lit(least or 0.0))
     else:
         hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=HASHED_FEATURES)
-        regression = LinearRegression(regParam=REGULARIZATION, solver="normal")
-        predicted = regression.fit(hasher.transform(examples)).transform(hasher.transform(new))
+        examples = hasher.transform(examples)
+        regression = LinearRegression(regParam=REGULARIZATION, solver="normal", weightCol="weight")
+        weight = huber_error / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(huber_error))
+        fitted = regression.fit(examples.withColumn("weight", F.lit(1.0)))
+        for _ in range(refits):
+            fitted = regression.fit(fitted.transform(examples).withColumn("weight", weight).drop("prediction"))
+        predicted = fitted.transform(hasher.transform(new))
     amount = F.greatest(F.expm1(F.col("log_estimate") + F.col("prediction")), F.lit(0.0))
     return predicted.select(*CLAIM, "closing_incurred", amount.alias("predicted_incurred"))
 

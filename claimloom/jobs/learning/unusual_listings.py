@@ -1,84 +1,136 @@
-"""Monthly listings that break their contract's own pattern, and should be looked at before they are exported."""
+"""Monthly listings that break their contract's pattern, and should be looked at before they are exported.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+A listing is judged only by what is known in its own month, so later months never change a verdict.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimloom.functions.logic import is_true
+from claimloom.functions.keys import normalize_code
 from claimloom.functions.money import money_total, or_zero
 from claimloom.functions.periods import month_start
 from claimloom.model import load_model
-from claimloom.sources.scratch import checkpoint
+from claimloom.operators.claims import REPORT_ORDER
+from claimloom.operators.joins import join_lookup
+from claimloom.operators.ranking import last_per_key
+from claimloom.sources.scratch import stage
 from claimloom.vocabulary import UMR
 
+LISTING = ("umr", "month_start")
 MEASURES = ("claim_rows", "paid", "reserves", "billed")
 
-# A listing is compared with the median of up to six before it, and isn't judged with fewer than three.
-HISTORY, LEAST_HISTORY = 6, 3
-# A contract's own volatility is blended with the portfolio's as if that were this many more listings.
-PORTFOLIO_WEIGHT = 6
+# A contract's own volatility is blended with its peers' as if that were this many more listings.
+PEER_WEIGHT = 6
 # Even for a contract that never varies, a change of about a tenth is taken as normal.
 LEAST_VOLATILITY = 0.1
 
 
-def unusual_bordereaux(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
-    """Score each listing against its contract's usual rows, payments, reserves and billing, and flag the outliers."""
+def unusual_bordereaux(spark: SparkSession, data_dir: str, threshold: float = 3.5, history: int = 6) -> DataFrame:
+    """Score each listing against its contract's usual rows, payments, reserves and billing, and flag the outliers.
+
+    The usual figure is the median of the contract's last `history` listings. A longer look-back is steadier, and a
+    shorter one follows a growing contract more closely.
+    """
     model = load_model(spark, data_dir)
-    return score_listings(listing_figures(model.claims, model.billing), threshold)
+    return score_listings(listing_figures(model.claims, model.billing), threshold, history)
 
 
 def listing_figures(claims: DataFrame, billing: DataFrame) -> DataFrame:
-    """The `MEASURES` of each `umr` and `month_start` that has claims rows."""
+    """The `MEASURES` of each `umr`, `month_start` and `currency` that has claims rows.
+
+    A claim counts once a month, by its last report. Rows without a reference count once for each set of amounts.
+    """
     month = month_start().alias("month_start")
-    reported = claims.select(
+    reports = claims.select(
         F.col(UMR).alias("umr"),
         month,
-        F.lit(1).alias("claim_rows"),
+        normalize_code("settlement_currency").alias("currency"),
+        "claim_reference",
+        *REPORT_ORDER,
         (or_zero("paid_this_month_indemnity") + or_zero("paid_this_month_fees")).alias("paid"),
         (or_zero("reserve_indemnity") + or_zero("reserve_fees")).alias("reserves"),
-    )
+    ).withColumn("amounts", F.when(F.isnull("claim_reference"), F.struct("currency", "paid", "reserves")))
+    reported = last_per_key(reports, [*LISTING, "claim_reference", "amounts"], REPORT_ORDER)
+
+    # The currency is the last part but one of a contract key.
+    billed_currency = normalize_code(F.try_element_at(F.split("bdx_key", "_"), F.lit(-2))).alias("currency")
+    billed = billing.select("umr", month, billed_currency, F.col("amount").alias("billed"))
     return (
-        reported.unionByName(billing.select("umr", month, F.col("amount").alias("billed")), allowMissingColumns=True)
-        .where(F.isnotnull("umr") & F.isnotnull("month_start"))
-        .groupBy("umr", "month_start")
+        reported.withColumn("claim_rows", F.lit(1))
+        .unionByName(billed, allowMissingColumns=True)
+        .dropna(subset=list(LISTING))
+        .groupBy(*LISTING, "currency")
         .agg(F.count("claim_rows").alias("claim_rows"), *(money_total(name).alias(name) for name in MEASURES[1:]))
         .where(F.col("claim_rows") > 0)
     )
 
 
-def score_listings(listings: DataFrame, threshold: float) -> DataFrame:
-    """Add `usual_<measure>`, `score`, `needs_review` and the `unusual_measures` to `listing_figures`.
+def score_listings(figures: DataFrame, threshold: float, history: int) -> DataFrame:
+    """For each listing its `score`, `needs_review` and `unusual_measures`, and the figure that surprises most.
 
-    A measure's surprise is its distance from the usual value on a scale that is logarithmic for large amounts and
-    linear below the portfolio's typical amount, so a small contract's trifles don't stand out. The score is the largest
-    surprise in units of the volatility of the contract's *other* listings, so an outlier can't excuse itself.
+    That is given as `currency`, `measure`, `value` and `usual_value`, and `compared_with` says whether the usual value
+    is that of the contract's 'history' or, for its first listing in a currency, of its 'peers': the other first listings
+    so far. The score is the largest surprise in units of the volatility that the contract and its peers have shown.
+    A listing with neither history nor peers scores 0.
     """
-    listings = checkpoint(listings)
-    typical = listings.agg(*(F.percentile_approx(F.nullif(F.abs(name), F.lit(0)), 0.5) for name in MEASURES)).first()
-    units = {name: float(amount or 1) for name, amount in zip(MEASURES, typical)}
-
-    contract = Window.partitionBy("umr")
-    history = contract.orderBy("month_start").rowsBetween(-HISTORY, -1)
-    has_history = F.count("*").over(history) >= LEAST_HISTORY
-    medians = {name: F.percentile(name, 0.5).over(history) for name in MEASURES}
-    usual = {f"usual_{name}": F.when(has_history, F.round(median, 2)) for name, median in medians.items()}
-    compared = checkpoint(listings.withColumns(usual))
-
-    def surprise(name: str) -> Column:
-        return F.asinh(F.col(name) / units[name]) - F.asinh(F.col(f"usual_{name}") / units[name])
-
-    portfolio_variance = compared.agg(*(or_zero(F.avg(surprise(name) ** 2)).alias(name) for name in MEASURES)).first()
-
-    def score(name: str) -> Column:
-        squared = surprise(name) ** 2
-        others = F.sum(squared).over(contract) - squared + PORTFOLIO_WEIGHT * portfolio_variance[name]
-        variance = others / (F.count(squared).over(contract) - 1 + PORTFOLIO_WEIGHT)
-        return F.round(F.abs(surprise(name)) / F.sqrt(F.greatest(variance, F.lit(LEAST_VOLATILITY**2))), 3)
-
-    scores = F.col("scores")
-    unusual = F.concat_ws(",", *(F.when(scores[index] > threshold, name) for index, name in enumerate(MEASURES)))
-    verdict = {
-        "score": F.array_max(scores),
-        "needs_review": is_true(F.array_max(scores) > threshold),
-        "unusual_measures": unusual,
-    }
-    return compared.withColumn("scores", F.array(*map(score, MEASURES))).withColumns(verdict).drop("scores")
+    surprises = stage(_surprises(stage(figures), history))
+    squared, has_history = F.col("surprise") ** 2, F.col("compared_with") == "history"
+    peer_variance = _mean_of_others(surprises, ["measure", "compared_with"], squared, "peer_variance")
+
+    earlier, own = _own_listings().rowsBetween(Window.unboundedPreceding, -1), F.when(has_history, squared)
+    variance = (or_zero(F.sum(own).over(earlier)) + PEER_WEIGHT * or_zero("peer_variance")) / (
+        F.count(own).over(earlier) + PEER_WEIGHT
+    )
+    score = F.round(F.abs("surprise") / F.sqrt(F.greatest(variance, F.lit(LEAST_VOLATILITY**2))), 3)
+
+    figure = F.struct("score", "currency", "measure", "value", "usual_value", "compared_with")
+    unusual = (F.max(F.when((F.col("measure") == name) & (F.col("score") > threshold), name)) for name in MEASURES)
+    return (
+        peer_variance.withColumn("score", score)
+        .groupBy(*LISTING)
+        .agg(F.max(figure).alias("figure"), F.concat_ws(",", *unusual).alias("unusual_measures"))
+        .select(*LISTING, "figure.*", "unusual_measures")
+        .withColumn("needs_review", F.col("score") > threshold)
+    )
+
+
+def _surprises(figures: DataFrame, history: int) -> DataFrame:
+    """One row for each figure, with its distance from the usual value.
+
+    The scale is logarithmic for large amounts and linear below the currency's typical amount, so that a small
+    contract's trifles don't stand out and currencies can be compared.
+    """
+    as_numbers = [F.col(name).cast("double") for name in MEASURES]
+    values = figures.unpivot([*LISTING, "currency"], as_numbers, "measure", "value")
+    values = _mean_of_others(values, ["currency", "measure"], F.log(F.abs("value")), "log_unit")
+
+    unit = F.exp(or_zero("log_unit"))
+    own_usual = F.percentile("value", 0.5).over(_own_listings().rowsBetween(-history, -1))
+    levels = stage(values.withColumns({"level": F.asinh(F.col("value") / unit), "own_usual": own_usual}))
+    is_first = F.isnull("own_usual")
+    levels = _mean_of_others(levels, ["measure"], F.when(is_first, F.col("level")), "peer_level")
+
+    usual_level = F.coalesce(F.asinh(F.col("own_usual") / unit), "peer_level", "level")
+    return levels.select(
+        *LISTING,
+        "currency",
+        "measure",
+        "value",
+        F.round(F.sinh(usual_level) * unit, 2).alias("usual_value"),
+        F.when(is_first, "peers").otherwise("history").alias("compared_with"),
+        (F.col("level") - usual_level).alias("surprise"),
+    )
+
+
+def _mean_of_others(rows: DataFrame, alike: list[str], value: Column, name: str) -> DataFrame:
+    """Add the mean value of the other rows that are alike, up to each row's own month. An outlier can't excuse itself."""
+    monthly = rows.groupBy(*alike, "month_start").agg(F.sum(value).alias("total"), F.count(value).alias("counted"))
+    so_far = Window.partitionBy(*alike).orderBy("month_start")
+    running = monthly.withColumns({column: F.sum(column).over(so_far) for column in ("total", "counted")})
+    mean = F.try_divide(F.col("total") - or_zero(value), F.col("counted") - value.isNotNull().cast("int"))
+    return join_lookup(rows, running, [*alike, "month_start"]).withColumn(name, mean).drop("total", "counted")
+
+
+def _own_listings() -> WindowSpec:
+    """A contract has one figure a month for each currency and measure, so this window is small."""
+    return Window.partitionBy("umr", "currency", "measure").orderBy("month_start")

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from math import isfinite, log1p
 from random import Random
 from statistics import mean
@@ -19,6 +20,7 @@ from tests.small_book import claim_on_x
 from tests.support import assert_matches_sql, bag, run_sql, values, write_tables
 
 SINCE = date(2024, 7, 1)
+PLANTED = {("B1", 9): "claim_rows", ("B2", 12): "paid", ("B3", 5): "billed", ("B4", 3): "paid", ("B5", 1): "paid"}
 
 
 def test_critical_rows_of_later_periods_get_the_higher_scores(spark, sample_dir):
@@ -74,26 +76,60 @@ def test_costs_are_learned_only_from_earlier_periods(spark, tmp_path):
     assert (new.closing_incurred, new.predicted_incurred) == (Decimal(7420), pytest.approx(2120, rel=0.01))
 
 
-def test_planted_outliers_are_flagged_and_steady_listings_are_not(spark, tmp_path):
+def test_a_kind_of_claim_that_always_soars_is_learned_in_full(spark, tmp_path):
+    def history(claim, opened, cause, growth):
+        first = {"claim_reference": f"C{claim}", "cause_of_loss": cause, PERIOD: date(2024, opened, 28)}
+        last = first | {"total_incurred": 100 * growth, PERIOD: date(2024, opened + 1, 28)}
+        return [claim_on_x(2 * claim, **first, claim_status="open"), claim_on_x(2 * claim + 1, **last)]
+
+    kinds = [(1, "injury", 50)] * 30 + [(1, "theft", 1)] * 30 + [(1, "theft", 10**6), (7, "injury", 1), (7, "theft", 1)]
+    data_dir = write_tables(tmp_path, claims=[row for n, kind in enumerate(kinds) for row in history(n, *kind)])
+    predicted = values(predict_final_cost(load_model(spark, data_dir).claims, SINCE), "predicted_incurred")
+    assert predicted == [pytest.approx(100, rel=0.1), pytest.approx(5000, rel=0.1)]
+
+
+def steady_listings():
+    """Thirty made-up contracts over a year, in which the listings of `PLANTED` go wrong."""
     draw, claims, billing = Random(5), [], []
-    for contract in range(30):
-        for month in range(1, 13):
-            umr, period = f"B{contract}", date(2024, month, 28)
-            row_count = 1 if (contract, month) == (1, 9) else draw.randint(18, 22)
-            paid = 90_000 if (contract, month) == (2, 12) else draw.randint(800, 1200)
-            billed = -4000 if (contract, month) == (3, 5) else draw.randint(450, 550)
-            amounts = {"paid_this_month_indemnity": paid * (contract + 1), "reserve_fees": draw.randint(90, 110)}
-            claims += [{UMR: umr, PERIOD: period, **amounts}] * row_count
-            billing.append({"umr": umr, PERIOD: period, "amount": billed})
-    claims += [{UMR: "B0"}, {PERIOD: date(2024, 1, 31)}, {UMR: "new", PERIOD: date(2024, 1, 31)}]
-    data_dir = write_tables(tmp_path, claims=[{"id": n, **row} for n, row in enumerate(claims)], billing=billing)
-
-    listings = unusual_bordereaux(spark, data_dir).collect()
-    flagged = {(row.umr, row.month_start.month): row.unusual_measures for row in listings if row.needs_review}
-    assert len(listings) == 30 * 12 + 1
-    assert flagged.keys() == {("B1", 9), ("B2", 12), ("B3", 5)}
-    assert ("claim_rows" in flagged["B1", 9], flagged["B2", 12], flagged["B3", 5]) == (True, "paid", "billed")
-    assert all(row.score is None for row in listings if row.month_start.month <= 3)
+    for contract, month in product(range(30), range(1, 13)):
+        umr, period, wrong = f"B{contract}", date(2024, month, 28), PLANTED.get((f"B{contract}", month))
+        paid = 10**9 if wrong == "paid" else draw.randint(900, 1100) * (contract + 1)
+        row = {UMR: umr, PERIOD: period, "paid_this_month_indemnity": paid, "reserve_fees": draw.randint(90, 110)}
+        claims += [row | {"claim_reference": f"C{n}"} for n in range(1 if wrong == "claim_rows" else draw.randint(18, 22))]
+        billing.append({"umr": umr, PERIOD: period, "amount": -4000 if wrong == "billed" else draw.randint(450, 550)})
+    claims += [{UMR: "B0"}, {PERIOD: date(2024, 1, 31)}]
+    return {"claims": [{"id": n, **row} for n, row in enumerate(claims)], "billing": billing}
+
+
+@pytest.fixture(scope="module")
+def scored_listings(spark, tmp_path_factory):
+    return unusual_bordereaux(spark, write_tables(tmp_path_factory.mktemp("listings"), **steady_listings())).collect()
+
+
+def test_every_listing_is_scored_and_the_planted_outliers_are_flagged(scored_listings):
+    flagged = {(row.umr, row.month_start.month): row.unusual_measures for row in scored_listings if row.needs_review}
+    assert len(scored_listings) == 30 * 12 and all(row.score is not None for row in scored_listings)
+    assert all(measure in flagged[listing] for listing, measure in PLANTED.items())
+    # After a wrong first listing, the return to normal is a surprise too.
+    assert flagged.keys() - PLANTED.keys() <= {("B5", 2), ("B5", 3)}
+
+
+def test_later_months_and_resent_rows_change_no_score(spark, tmp_path, scored_listings):
+    tables = {name: [row for row in rows if row.get(PERIOD, SINCE) < SINCE] for name, rows in steady_listings().items()}
+    tables["claims"] += [row | {"id": -1 - row["id"]} for row in tables["claims"][::7]]
+    earlier = unusual_bordereaux(spark, write_tables(tmp_path, **tables))
+    assert bag(earlier) == bag(row for row in scored_listings if row.month_start < SINCE)
+
+
+def test_currencies_are_judged_apart(spark, tmp_path):
+    def paid(month, currency, amount):
+        names = {"settlement_currency": currency, "claim_reference": currency}
+        return {UMR: "B0", PERIOD: date(2024, month, 28), "paid_this_month_indemnity": amount, **names}
+
+    rows = [row for month in range(1, 5) for row in (paid(month, "JPY", 10**8), paid(month, "GBP", 100 ** (1 + month // 4)))]
+    listings = unusual_bordereaux(spark, write_tables(tmp_path, claims=[{"id": n, **row} for n, row in enumerate(rows)]))
+    flagged = listings.where("needs_review").select(F.month("month_start"), "currency", "value", "usual_value")
+    assert bag(flagged) == bag([(4, "GBP", 10_000, 100)])
 
 
 def test_few_realistic_listings_are_flagged(spark, sample_dir):
