@@ -26,39 +26,39 @@ FORMAT_OPTIONS = {
     "parquet": {},
 }
 
-# CSV with line breaks inside values can't be split for reading, so a large file is delivered in parts.
-ROWS_PER_PART = 1_000_000
 READABLE_LENGTH = 120
 
 
-def location_name(label: str) -> Column:
+def location_name(label: str, readable_length: int = READABLE_LENGTH) -> Column:
     """A folder name that is safe on any file system and that no other label shares.
 
     Labels come from the data: they can be null, empty, very long, '..' or differ only in case. So the name is a
-    readable ASCII form of the label with a hash of the exact one. The labels themselves are columns of the files.
+    readable ASCII form of the label's start with a hash of all of it. The labels themselves are columns of the files.
     """
-    readable = F.substring(F.regexp_replace(label, r"[^A-Za-z0-9()-]", "_"), 1, READABLE_LENGTH)
+    readable = F.substring(F.regexp_replace(label, r"[^A-Za-z0-9()-]", "_"), 1, readable_length)
     return F.coalesce(F.concat(readable, F.lit("~"), F.hex(F.xxhash64(label))), F.lit("unnamed"))
 
 
 def write_export_files(
-    rows: DataFrame, folder: PublishedFolder, file_format: str = "csv", bundled: bool = False, run_id: str | None = None
+    rows: DataFrame,
+    folder: PublishedFolder,
+    file_format: str = "csv",
+    run_id: str | None = None,
+    rows_per_part: int = 1_000_000,
+    readable_length: int = READABLE_LENGTH,
 ) -> str:
     """Replace a delivery by the rows of a stored export, and return the new delivery's path.
 
-    Every file gets a location of its own. For exports with very many files of a few rows each, which file systems
-    handle badly, `bundled` puts each period's files one after another in a few large ones.
+    Every file gets a location of its own. CSV with line breaks inside values can't be split for reading, so a large
+    file comes in parts of at most `rows_per_part`. A location shows `readable_length` characters of its label, which
+    with the hash must fit the file system's longest name.
     """
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"A delivery is one of {', '.join(FORMAT_OPTIONS)}, not {file_format!r}")
-    levels = list(LEVELS)[:1] if bundled else list(LEVELS)
-    located = (
-        arrange_for_folders(rows, *LEVELS.values())
-        .withColumns({level: location_name(LEVELS[level]) for level in levels})
-        .sortWithinPartitions(*levels, *LEVELS.values())
-    )
-    writer = located.write.format(file_format).options(**FORMAT_OPTIONS[file_format], maxRecordsPerFile=ROWS_PER_PART)
-    return folder.publish(writer.partitionBy(*levels).save, run_id)
+    locations = {level: location_name(label, readable_length) for level, label in LEVELS.items()}
+    located = arrange_for_folders(rows, *LEVELS.values()).withColumns(locations)
+    writer = located.write.format(file_format).options(**FORMAT_OPTIONS[file_format], maxRecordsPerFile=rows_per_part)
+    return folder.publish(writer.partitionBy(*LEVELS).save, run_id)
 
 
 def read_export_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:

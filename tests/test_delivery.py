@@ -62,8 +62,15 @@ def test_a_huge_file_is_written_by_many_tasks(spark, home):
     assert len(parts) == 8
 
 
+def test_the_size_of_parts_and_the_length_of_names_can_be_chosen(spark, home):
+    labels = {label: F.lit("a long label") for label in ("period_folder", "group_folder", "file_name")}
+    rows = spark.range(5).withColumns(labels).drop("id")
+    parts = part_files(write_export_files(rows, home, rows_per_part=2, readable_length=6))
+    assert len(parts) == 3 and parts[0].parent.name.startswith("file=a_long~")
+
+
 def test_a_new_delivery_replaces_the_earlier_one(spark, hostile_rows, home):
-    write_export_files(hostile_rows, home, bundled=True)
+    write_export_files(hostile_rows, home)
     write_export_files(hostile_rows.where(F.col("file_name") == "a"), home)
     assert values(read_export_files(spark, home.current(), hostile_rows.schema), "file_name") == ["a"]
 
@@ -97,6 +104,9 @@ def test_a_refresh_sends_only_changed_files_and_survives_a_stop(spark, tmp_path,
         )
         resent = read_export_files(spark, home.subfolder("resent/files").current(), spark.table(table).schema)
         assert bag(resent) == bag(spark.table(table).where(F.col("file_number").isin(2, 3)))
+        parts = part_files(home.subfolder("resent/files").current())
+        names = sorted([row["file_name"] for row in csv.DictReader(part.read_text().splitlines())] for part in parts)
+        assert all(len(set(in_part)) == 1 for in_part in names) and len({part.parent for part in parts}) == 2
     assert_matches_sql(spark.table(table), data_dir, "export_by_umr")
 
 
