@@ -8,7 +8,7 @@ from claimloom.functions.severity import KEPT_LEVELS
 from claimloom.functions.text import fold_value
 from claimloom.sources.catalogue import CATALOGUE
 from claimloom.sources.tables import SCHEMAS
-from claimloom.vocabulary import ADMIN, ROLES
+from claimloom.vocabulary import ADMIN, ROLES, STORED_CONTRACT_KEY, STORED_SECTION_KEY
 
 # The `is_lead` value of the links that an underwriter's option selects. Any other option selects all links.
 LINE_OPTIONS = {"lead": True, "follow": False}
@@ -113,12 +113,18 @@ class Dates:
                 raise InvalidArgument(name, "a range is exactly two dates")
         settle(self, **{name: tuple(sorted(days)) for name, days in given.items()})
 
+    @property
+    def deciding(self) -> tuple[str | None, Sequence[date]]:
+        """The name and days of the one filter that applies; no name if there is none."""
+        return next(((name, days) for name, days in vars(self).items() if days is not None), (None, ()))
+
 
 @dataclass(frozen=True)
 class SeverityFilter:
     """Keeps whole groups of claims rows by the worst integrity result in the group.
 
-    The two flags are 0, 1 or not given; `KEPT_LEVELS` says what each setting keeps.
+    `group_by` names catalogue columns or stored keys. The two flags are 0, 1 or not given; `KEPT_LEVELS` says what each
+    setting keeps.
     """
 
     group_by: Sequence[str]
@@ -126,7 +132,8 @@ class SeverityFilter:
     non_critical: int | None = None
 
     def __post_init__(self) -> None:
-        columns = tuple(one_of("group_by", name, CATALOGUE) for name in tuple_of("group_by", self.group_by, str))
+        known = (*CATALOGUE, STORED_SECTION_KEY, STORED_CONTRACT_KEY)
+        columns = tuple(one_of("group_by", name, known) for name in tuple_of("group_by", self.group_by, str))
         if not columns:
             raise InvalidArgument("group_by", "name at least one column")
         if (self.critical, self.non_critical) not in KEPT_LEVELS:

@@ -10,6 +10,9 @@ from claimloom.vocabulary import PERIOD
 # The current month of a report that has no periods: so late that all billing is prior to it.
 DEFAULT_ANCHOR_MONTH = date(2099, 1, 1)
 
+# The column by which a stored model's claims and billing are partitioned: the month of the period.
+STORED_MONTH = "period_month"
+
 
 def month_start(day: Column | str = PERIOD) -> Column:
     """The first day of the month, by default of a row's reporting period."""

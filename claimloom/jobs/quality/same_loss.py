@@ -31,11 +31,11 @@ def cluster_claims(claims: DataFrame) -> DataFrame:
     )
     nodes = marks.groupBy(*CLAIM).agg(F.min("id").alias("node"))
     marked = marks.where(F.isnotnull("loss"))
-    marked_nodes = join_lookup(marked, nodes, CLAIM, skewed_like=marked)
+    marked_nodes = join_lookup(marked, nodes, CLAIM)
 
     # Tying each claim to just one other with the same mark connects them all, without forming their pairs.
     hubs = marked_nodes.groupBy("loss").agg(F.min("node").alias("neighbour"), F.count("*").alias("claims"))
-    ties = join_lookup(marked_nodes, hubs.where(F.col("claims") > 1), ["loss"], skewed_like=marked)
+    ties = join_lookup(marked_nodes, hubs.where(F.col("claims") > 1), ["loss"])
     components = connected_components(ties.select("node", "neighbour"))
 
     sizes = components.groupBy("component").agg((F.count("*") + 1).alias("cluster_size"))

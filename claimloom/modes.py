@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from claimloom.arguments import one_of, settle
 from claimloom.functions.keys import KEY_CODES
+from claimloom.sources.catalogue import EXPORTABLE_COLUMNS
 from claimloom.vocabulary import BROKER, COVERHOLDER, ROLES, TPA, UMR, UNDERWRITER
 
 
@@ -40,6 +41,7 @@ FOLDERS_OF_NAMED_MODES = (*FOLDERS, TPA)
 class ExportMode:
     """`export_by` says what makes a file and `folder` whose folder it goes into.
 
+    With `export_by`, the folder can also be named by any exported column.
     Without `export_by` the folder's party makes the file too, and with neither there is one file per period.
     """
 
@@ -48,7 +50,7 @@ class ExportMode:
 
     def __post_init__(self) -> None:
         export_by = one_of("export_by", self.export_by, ("", *NAMED_MODES))
-        folder = one_of("folder", self.folder, FOLDERS_OF_NAMED_MODES if export_by else FOLDERS)
+        folder = one_of("folder", self.folder, (*FOLDERS_OF_NAMED_MODES, *EXPORTABLE_COLUMNS) if export_by else FOLDERS)
         settle(self, export_by=export_by, folder=folder)
 
     @property

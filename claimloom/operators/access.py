@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from claimloom.arguments import Caller, Selection
 from claimloom.functions.keys import SECTION_CODES, normalize_code, section_key
 from claimloom.functions.logic import is_true
-from claimloom.functions.text import fold, is_one_of
+from claimloom.functions.text import fold, fold_value
 from claimloom.model import Model
 from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.joins import join_lookup, union_all
-from claimloom.operators.parties import expand_party_aliases, under_caller, under_selected_group, under_selected_parent
+from claimloom.operators.parties import expand_party_aliases, of_callers, of_selected_parents
 from claimloom.vocabulary import STORED_SECTION_KEY, TPA, UNDERWRITER
 
 
-def has_selected_umr(selection: Selection) -> Column:
-    """Whether a link or contracts row passes the UMR selection, as all do if there is none."""
-    return F.lit(True) if selection.umrs is None else is_one_of("umr", selection.umrs)
+def on_selected_umrs(rows: DataFrame, selections: Batch[Selection]) -> DataFrame:
+    """Where a request selects UMRs, keep only its links or contracts rows with one of them."""
+    listing = selections.where(lambda selection: selection.umrs is not None)
+    return listing.restrict_to_listed(rows, fold("umr"), _selected_umrs)
 
 
 def lead_backed_links(model: Model) -> DataFrame:
@@ -60,21 +61,22 @@ def access_table(model: Model) -> DataFrame:
     )
 
 
-def passes_lead_rule(caller: Caller) -> Column:
+def passes_lead_rule(role: str, wants_lead: bool | None) -> Column:
     """A TPA gets only sections that have a lead, and an underwriter only the lines that it asks for."""
-    if caller.role == TPA:
+    if role == TPA:
         return F.col("lead_backed")
-    if caller.role == UNDERWRITER and caller.wants_lead is not None:
-        return F.col("is_lead") == caller.wants_lead
+    if role == UNDERWRITER and wants_lead is not None:
+        return F.col("is_lead") == wants_lead
     return F.lit(True)
 
 
 def principal_scope(model: Model, callers: Batch[Caller], lead_rules: bool) -> DataFrame:
     """The links that grant each request's caller its sections."""
     if not lead_rules:
-        return callers.fan_out(model.links, under_caller)
+        return of_callers(model.links, callers)
     links = lead_backed_links(model) if callers.where(lambda caller: caller.role == TPA) else model.links
-    return callers.fan_out(links, lambda caller: under_caller(caller) & passes_lead_rule(caller))
+    rules = callers.map(lambda caller: (caller.role, caller.wants_lead))
+    return of_callers(links, callers).where(rules.choose(lambda rule: passes_lead_rule(*rule)))
 
 
 def visible_to(rows: DataFrame, section: str, model: Model, callers: Batch[Caller], lead_rules: bool) -> DataFrame:
@@ -95,16 +97,17 @@ def export_scope(contracts: DataFrame, model: Model, selections: Batch[Selection
     if not selecting:
         return contracts
 
-    def in_scope(selection: Selection) -> Column:
-        selected = under_selected_group(selection) & has_selected_umr(selection)
-        return selected & F.col("lead_backed") if TPA in selection.parties else selected
-
     scopes = []
     if by_party := selecting.where(lambda selection: selection.parties):
-        links = lead_backed_links(model) if by_party.where(lambda selection: TPA in selection.parties) else model.links
-        scopes.append(by_party.fan_out(links, in_scope).select(REQUEST_ID, section_key("umr").alias("umr_rc_sn")))
+        with_tpa = by_party.where(lambda selection: TPA in selection.parties)
+        links = (lead_backed_links(model) if with_tpa else model.links).where("parent_is_group")
+        selected = on_selected_umrs(of_selected_parents(links, by_party), by_party)
+        if with_tpa:
+            selected = selected.where(F.col("lead_backed") | ~with_tpa.owns_row())
+        scopes.append(selected.select(REQUEST_ID, section_key("umr").alias("umr_rc_sn")))
     if by_umr := selecting.where(lambda selection: not selection.parties):
-        scopes.append(by_umr.fan_out(model.contracts, has_selected_umr).select(REQUEST_ID, "umr_rc_sn"))
+        listed = by_umr.fan_out_listed(model.contracts, fold("umr"), _selected_umrs)
+        scopes.append(listed.select(REQUEST_ID, "umr_rc_sn"))
     return selecting.restrict(contracts, union_all(scopes), {"umr_rc_sn": "umr_rc_sn"})
 
 
@@ -116,14 +119,14 @@ def intersect_scopes(rows: DataFrame, model: Model, selections: Batch[Selection]
     selecting = selections.where(lambda selection: selection.parties)
     if not selecting:
         return rows
-    links = selecting.fan_out(model.links, under_selected_parent)
+    links = of_selected_parents(model.links, selecting)
     linked_roles = links.select(REQUEST_ID, "party_role").distinct().collect()
     if not linked_roles:
         return rows
     role_counts = Counter(request_id for request_id, _ in linked_roles)
     required = Batch(role_counts, complete=selections.complete and len(role_counts) == len(selections))
     sections = links.groupBy(REQUEST_ID, "section_key").agg(F.size(F.collect_set("party_role")).alias("roles"))
-    shared = sections.where(F.col("roles") == required.choose(F.lit))
+    shared = sections.where(F.col("roles") == required.as_column("int"))
     return required.restrict(rows, shared, {"section_key": STORED_SECTION_KEY})
 
 
@@ -135,4 +138,8 @@ def on_selected_underwriters(rows: DataFrame, model: Model, selections: Batch[Se
     lines = model.links.where(F.col("party_role") == UNDERWRITER)
     aliases = expand_party_aliases(model, selecting, UNDERWRITER)
     written = join_lookup(lines, aliases, {"alias": fold("party_name")}, copies=len(selecting))
-    return selecting.restrict(rows, written, {"section_key": section_key()}, skewed_like=model.claims)
+    return selecting.restrict(rows, written, {"section_key": section_key()})
+
+
+def _selected_umrs(selection: Selection) -> set[str]:
+    return set(map(fold_value, selection.umrs))

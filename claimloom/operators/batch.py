@@ -1,12 +1,13 @@
 """Answering several report calls with one plan, so that they share one pass over the large tables."""
 
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.constants import constant_array, constant_table
 from claimloom.functions.logic import any_of
 from claimloom.operators.joins import join_lookup
 
@@ -20,8 +21,9 @@ Other = TypeVar("Other", bound=Hashable)
 class Batch(Generic[Setting]):
     """A setting, or a whole request, for each request id. Rows say whose they are in a `request_id` column.
 
-    Settings become literals in the plan. For a batch of one, the methods reduce to plain filters and semi-joins, so a
-    single call keeps its predicate pushdown and needs no code of its own.
+    Settings with few possible values, such as a mode or a status, become one branch for each value. Open-ended ones,
+    such as names, UMRs and dates, become small tables that are joined, so the plan doesn't grow with the requests. For
+    a batch of one, the methods reduce to plain filters, so a single call keeps its predicate pushdown.
     """
 
     by_id: Mapping[int, Setting]
@@ -68,27 +70,58 @@ class Batch(Generic[Setting]):
         branches = [F.when(self.sharing(setting).owns_row(), build(setting)) for setting in self.settings]
         return F.coalesce(*branches)
 
-    def fan_out(self, rows: DataFrame, accepts: Callable[[Setting], Column] = lambda _: F.lit(True)) -> DataFrame:
-        """Give each request its own copy of the rows that it accepts."""
+    def as_column(self, data_type: str) -> Column:
+        """For each row, its own request's setting, which is a number or a date."""
+        if self.complete and len(self.settings) == 1:
+            return F.lit(self.settings[0]).cast(data_type)
+        values = F.map_from_arrays(constant_array(self.by_id, "long"), constant_array(self.by_id.values(), data_type))
+        return F.try_element_at(values, F.col(REQUEST_ID))
+
+    def as_table(self, spark: SparkSession, entries: Callable[[Setting], Iterable[tuple]], **types: str) -> DataFrame:
+        """A row for each request and entry of its setting. It is no larger than the calls themselves."""
+        rows = ((request_id, *entry) for request_id, setting in self.by_id.items() for entry in entries(setting))
+        return constant_table(spark, rows, **{REQUEST_ID: "long"}, **types)
+
+    def fan_out(self, rows: DataFrame, accepts: Callable[[Setting], Column] | None = None) -> DataFrame:
+        """Give each request its own copy of the rows that it accepts, by default of all."""
+        if accepts is None:
+            return self.map(lambda _: True).fan_out(rows, F.lit)
         accepted = {setting: accepts(setting) for setting in self.settings}
+        wanted = rows.where(any_of(accepted.values()))
         if len(self) == 1:
             (request_id,) = self.by_id
-            return rows.where(any_of(accepted.values())).withColumn(REQUEST_ID, F.lit(request_id).cast("long"))
-        takers = F.array(*(F.when(accepted[setting], request_id) for request_id, setting in self.by_id.items()))
-        copies = rows.where(any_of(accepted.values())).withColumn(REQUEST_ID, F.explode(takers.cast("array<long>")))
-        return copies.where(F.isnotnull(REQUEST_ID))
-
-    def restrict(
-        self, rows: DataFrame, allowed: DataFrame, keys: dict[str, Column | str], skewed_like: DataFrame | None = None
-    ) -> DataFrame:
+            return wanted.withColumn(REQUEST_ID, F.lit(request_id).cast("long"))
+        takers = (
+            F.when(is_accepted, constant_array(self.sharing(setting).by_id, "long")).otherwise(F.array())
+            for setting, is_accepted in accepted.items()
+        )
+        return wanted.withColumn(REQUEST_ID, F.explode(F.concat(*takers)))
+
+    def fan_out_listed(self, rows: DataFrame, key: Column, listed: Callable[[Setting], set[str]]) -> DataFrame:
+        """Give each request its own copy of the rows whose key it lists."""
+        if len(self) == 1:
+            return self.fan_out(rows, lambda setting: key.isin(sorted(listed(setting))))
+        return rows.join(F.broadcast(self._listing(rows.sparkSession, listed)), key == F.col("_listed")).drop("_listed")
+
+    def restrict_to_listed(self, rows: DataFrame, key: Column, listed: Callable[[Setting], set[str]]) -> DataFrame:
+        """Keep these requests' rows only if their request lists their key. Other requests' rows all stay."""
+        if not self:
+            return rows
+        if len(self) == 1:
+            return rows.where(key.isin(sorted(listed(*self.settings))) | ~self.owns_row())
+        return self.restrict(rows, self._listing(rows.sparkSession, listed), {"_listed": key})
+
+    def restrict(self, rows: DataFrame, allowed: DataFrame, keys: dict[str, Column | str]) -> DataFrame:
         """Keep these requests' rows only if `allowed` has their request id and keys. Other requests' rows all stay.
 
-        `keys` maps columns of `allowed` to their values in `rows`, and `skewed_like` is as in `join_lookup`.
+        `keys` maps columns of `allowed` to their values in `rows`.
         """
         on = {REQUEST_ID: REQUEST_ID, **keys}
         allowed = allowed.select(*on).distinct()
-        per_request = None if skewed_like is None else self.fan_out(skewed_like)
         if self.complete:
-            return join_lookup(rows, allowed, on, "left_semi", len(self), per_request)
-        marked = join_lookup(rows, allowed.withColumn("_allowed", F.lit(True)), on, "left", len(self), per_request)
+            return join_lookup(rows, allowed, on, "left_semi", len(self))
+        marked = join_lookup(rows, allowed.withColumn("_allowed", F.lit(True)), on, "left", len(self))
         return marked.where(F.col("_allowed") | ~self.owns_row()).drop("_allowed")
+
+    def _listing(self, spark: SparkSession, listed: Callable[[Setting], set[str]]) -> DataFrame:
+        return self.as_table(spark, lambda setting: zip(sorted(listed(setting))), _listed="string")

@@ -1,5 +1,6 @@
 """What has been billed against each export key."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.keys import composite_key, normalize_code
 from claimloom.functions.money import money_total
-from claimloom.functions.periods import DEFAULT_ANCHOR_MONTH, month_start
+from claimloom.functions.periods import DEFAULT_ANCHOR_MONTH, STORED_MONTH, month_start
 from claimloom.functions.text import fold
 from claimloom.modes import CONTRACT_MODE, NAMED_MODES, ExportMode
 from claimloom.operators.batch import REQUEST_ID, Batch
@@ -60,23 +61,28 @@ def reporting_anchors(rows: DataFrame, requests: Batch) -> Batch[date]:
 
 
 def billing_totals(rows: DataFrame, billing: DataFrame, modes: Batch[ExportMode], anchors: Batch[date]) -> DataFrame:
-    """For each request and non-null `export_key` of the rows, the billing in its anchor month and in all before it.
+    """For each request and non-null `export_key` of the rows, the billing in its anchor month and in all before it."""
+    anchored = rows.withColumn("anchor", anchors.as_column("date"))
+    return billing_totals_by([REQUEST_ID], anchored, billing, modes, anchors.settings)
+
+
+def billing_totals_by(
+    owner: Sequence[str], rows: DataFrame, billing: DataFrame, modes: Batch[ExportMode], anchors: list[date]
+) -> DataFrame:
+    """`billing_totals` for any columns that say whose rows are, each with its `anchor` within the span of `anchors`.
 
     Both sides are reduced before they meet: the rows to their distinct match values, so that no transaction counts
     twice, and billing to monthly sums, so that a hot contract is a few rows. Billing is read once for all modes.
     """
     rules = modes.map(lambda mode: mode.billing_rule)
     matches = {rule: billing_match(rule) for rule in rules.settings}
-    keys = (
-        rows.where(F.isnotnull("export_key"))
-        .select(REQUEST_ID, "export_key", F.inline(F.array(rules.choose(lambda rule: matches[rule].exported))))
-        .distinct()
-    )
-    monthly = _monthly_billing(billing, [match.billed for match in matches.values()], anchors.settings)
-    month, anchor, amount = F.col("month_start"), anchors.choose(F.lit), F.col("amount")
+    own_match = F.inline(F.array(rules.choose(lambda rule: matches[rule].exported)))
+    keys = rows.where(F.isnotnull("export_key")).select(*owner, "anchor", "export_key", own_match).distinct()
+    monthly = _monthly_billing(billing, [match.billed for match in matches.values()], anchors)
+    month, anchor, amount = F.col("month_start"), F.col("anchor"), F.col("amount")
     return (
         keys.join(monthly, MATCH_FIELDS, "left")
-        .groupBy(REQUEST_ID, "export_key")
+        .groupBy(*owner, "export_key")
         .agg(
             money_total(F.when(month == anchor, amount)).alias("current_month_sum"),
             money_total(F.when(month < anchor, amount)).alias("previous_month_sum"),
@@ -86,6 +92,8 @@ def billing_totals(rows: DataFrame, billing: DataFrame, modes: Batch[ExportMode]
 
 def _monthly_billing(billing: DataFrame, matches: list[Column], anchors: list[date]) -> DataFrame:
     """The `amount` per match and `month_start`. Months after all anchors are left out, and those before all are one."""
+    if STORED_MONTH in billing.columns:
+        billing = billing.where(F.col(STORED_MONTH) <= max(anchors)).drop(STORED_MONTH)
     month = F.greatest(month_start(), F.add_months(F.lit(min(anchors)), -1))
     months = billing.where(F.col(PERIOD) <= F.last_day(F.lit(max(anchors)))).withColumn("month_start", month)
     total = F.sum("amount").alias("amount")

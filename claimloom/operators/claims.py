@@ -1,5 +1,7 @@
 """Selecting and summarising claims rows."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.arguments import Dates
 from claimloom.functions.keys import contract_key
 from claimloom.functions.logic import any_of
-from claimloom.functions.periods import month_start
+from claimloom.functions.periods import STORED_MONTH, month_start
 from claimloom.functions.status import is_open, is_reserved, passes_option
 from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.joins import join_lookup
@@ -28,32 +30,37 @@ def arrived_since(day: date) -> Column:
     return F.isnotnull("modified_on") & (F.col("modified_on").cast("date") >= day)
 
 
-def passes_dates(dates: Dates) -> Column:
-    """Whether a claims row passes a date filter."""
-    if dates.modified_range is not None:
-        return F.col("modified_on").cast("date").between(*dates.modified_range)
-    if dates.period_range is not None:
-        return F.col(PERIOD).between(*dates.period_range)
-    if dates.periods is not None:
-        return F.col(PERIOD).isin(list(dates.periods))
-    return F.lit(True)
+def within_any(claims: DataFrame, filters: Sequence[Dates]) -> DataFrame:
+    """The rows within the span of some date filters, which for one filter are exactly those that pass it.
+
+    The conditions reach the scan. Of a table stored by month, only the months that are asked for are opened.
+    """
+    days = defaultdict(set)
+    for kind, own_days in (dates.deciding for dates in filters):
+        days[kind].update(own_days)
+    if None in days:
+        return claims
+
+    def passes(kind: str, day: Column, wanted: set[date]) -> Column:
+        return day.isin(sorted(wanted)) if kind == "periods" else day.between(min(wanted), max(wanted))
+
+    if STORED_MONTH in claims.columns and "modified_range" not in days:
+        months = {kind: {day.replace(day=1) for day in wanted} for kind, wanted in days.items()}
+        claims = claims.where(any_of(passes(kind, F.col(STORED_MONTH), months[kind]) for kind in days))
+    return claims.where(any_of(passes(kind, _filtered_day(kind), days[kind]) for kind in days))
 
 
 def claims_in_scope(claims: DataFrame, contracts: DataFrame, dates: Batch[Dates]) -> DataFrame:
     """Each request's claims rows: those within its dates whose stored key is that of one of its `contracts` rows."""
-    # Unlike each request's own filter, the filter for what any of them wants can reach the scan.
-    wanted = claims.where(any_of(map(passes_dates, dates.settings)))
     keys = contracts.select(REQUEST_ID, "umr_rc_cc_sn").distinct()
-    rows = join_lookup(wanted, keys, BY_STORED_KEY, copies=len(dates), skewed_like=wanted)
-    return rows.where(dates.choose(passes_dates))
+    rows = join_lookup(within_any(claims, dates.settings), keys, BY_STORED_KEY, copies=len(dates))
+    return rows if len(dates.settings) == 1 else _within_own_dates(rows, dates)
 
 
-def with_contract_status(
-    claims: DataFrame, contracts: DataFrame, status: str, skewed_like: DataFrame | None = None
-) -> DataFrame:
+def with_contract_status(claims: DataFrame, contracts: DataFrame, status: str) -> DataFrame:
     """The claims rows whose stored key has a contracts row that is 'Active', 'Inactive' or, for 'All', either."""
     keys = contracts.where(passes_option("bdx_status", status)).select("umr_rc_cc_sn").distinct()
-    return join_lookup(claims, keys, BY_STORED_KEY, "left_semi", skewed_like=skewed_like)
+    return join_lookup(claims, keys, BY_STORED_KEY, "left_semi")
 
 
 def status_columns() -> list[Column]:
@@ -86,3 +93,21 @@ def monthly_reports(claims: DataFrame, *columns: Column | str) -> DataFrame:
 def latest_reports(claims: DataFrame, *columns: Column | str) -> DataFrame:
     """Each claim's present position: the last of its `claim_reports`."""
     return last_per_key(claim_reports(claims, *columns), CLAIM, REPORT_ORDER)
+
+
+def _within_own_dates(rows: DataFrame, dates: Batch[Dates]) -> DataFrame:
+    """Join each request's rows to a table of its ranges, in which a listed period is a range of one day."""
+
+    def ranges(own: Dates) -> list[tuple]:
+        kind, days = own.deciding
+        return [(kind, day, day) for day in days] if kind == "periods" else [(kind, *(days or (None, None)))]
+
+    table = dates.as_table(rows.sparkSession, ranges, _kind="string", _first="date", _last="date")
+    day = F.when(F.col("_kind") == "modified_range", _filtered_day("modified_range")).otherwise(F.col(PERIOD))
+    passes = F.isnull("_kind") | day.between(F.col("_first"), F.col("_last"))
+    own_ranges = F.broadcast(table.withColumnRenamed(REQUEST_ID, "_request"))
+    return rows.join(own_ranges, (F.col(REQUEST_ID) == F.col("_request")) & passes, "left_semi")
+
+
+def _filtered_day(kind: str) -> Column:
+    return F.col("modified_on").cast("date") if kind == "modified_range" else F.col(PERIOD)

@@ -91,10 +91,10 @@ def number_files(rows: DataFrame, requests: Batch) -> DataFrame:
 
 
 def _value_of(subject: str) -> Column:
-    """A row's UMR, broker or name in a role; '' for no subject."""
+    """A row's UMR, broker, name in a role or value in a column; '' for no subject."""
     if not subject:
         return F.lit("")
-    return broker() if subject == BROKER else F.col(subject.lower())
+    return broker() if subject == BROKER else F.col(subject.lower()).cast("string")
 
 
 def _only_for(requests: Batch, text: Column) -> Column:

@@ -68,13 +68,13 @@ def join_skewed(
 ) -> DataFrame:
     """A shuffle join to a lookup that spreads a hot key's rows over many tasks. The keys must have equal types.
 
-    Rows that haven't been aggregated name the table that they come from as `skewed_like`. The keys that are hot in a
-    sample of it are salted: their rows are dealt into pieces, by `id` if they have one, and each piece gets a copy of
-    the key's lookup rows.
+    Adaptive execution splits a hot partition from the sizes that the shuffle measures anyway, but only if no other step
+    shares the join's partitioning. An aggregate or join on the same key, before or after, would share it and silently
+    turn that off. So the join also compares a hash of its keys under a seed of its own.
 
-    Any other skew is left to adaptive execution, which splits a partition only if no other step shares the join's
-    partitioning. An aggregate or join on the same key, before or after, would share it and silently turn that off. So
-    the join also compares a hash of its keys under a seed of its own.
+    Rows that come from a staged table, which is cheap to sample, can name it as `skewed_like`. The keys that are hot in
+    the sample are then salted beforehand: their rows are dealt into pieces, by `id` if they have one, and each piece
+    gets a copy of the key's lookup rows. Source tables are never read again for this.
     """
     keys = _key_values(on)
     seed = F.lit(next(_shuffle_seeds))

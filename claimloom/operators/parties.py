@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.arguments import Caller, Selection
 from claimloom.functions.keys import name_key, section_key
 from claimloom.functions.logic import any_of
-from claimloom.functions.text import fold, is_one_of
+from claimloom.functions.text import fold, fold_value, is_one_of
 from claimloom.model import Model
 from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.joins import join_lookup
@@ -23,20 +23,26 @@ def under_selected_parent(selection: Selection) -> Column:
     )
 
 
-def under_selected_group(selection: Selection) -> Column:
-    """`under_selected_parent`, where that parent must be a group and not itself an alias."""
-    return under_selected_parent(selection) & F.col("parent_is_group")
+def of_selected_parents(parties: DataFrame, selections: Batch[Selection]) -> DataFrame:
+    """Each request's copy of the parties, or links, for which `under_selected_parent` holds."""
 
+    def listed(selection: Selection) -> set[str]:
+        return {f"{role}:{fold_value(name)}" for role, names in selection.parties.items() for name in names}
 
-def under_caller(caller: Caller) -> Column:
-    """Whether a party, or a link's party, is one of the caller's own."""
-    return under_selected_parent(Selection().with_default(caller))
+    roles = sorted({role for selection in selections.settings for role in selection.parties})
+    parent = F.concat("party_role", F.lit(":"), fold("parent_name"))
+    return selections.fan_out_listed(parties.where(F.col("party_role").isin(roles)), parent, listed)
+
+
+def of_callers(parties: DataFrame, callers: Batch[Caller]) -> DataFrame:
+    """Each request's copy of the parties, or links, that are its caller's own."""
+    return of_selected_parents(parties, callers.map(Selection().with_default))
 
 
 def expand_party_aliases(model: Model, selections: Batch[Selection], role: str) -> DataFrame:
     """For each request, the folded `alias` names of the groups that it selects in a role."""
-    aliases = selections.fan_out(model.directory.where(F.col("party_role") == role), under_selected_group)
-    return aliases.select(REQUEST_ID, fold("party_name").alias("alias"))
+    aliases = model.directory.where((F.col("party_role") == role) & F.col("parent_is_group"))
+    return of_selected_parents(aliases, selections).select(REQUEST_ID, fold("party_name").alias("alias"))
 
 
 def filter_party_names(rows: DataFrame, model: Model, selections: Batch[Selection], role: str, name: str) -> DataFrame:
@@ -74,9 +80,7 @@ def with_party_names(rows: DataFrame, model: Model, role: str, key: str | None =
     `key` is for aggregated rows that carry their `party_lookup_key` instead of the claims columns it is made from.
     """
     names = resolved_names(model, role).withColumnRenamed("names", role.lower())
-    if key is not None:
-        return join_lookup(rows, names, {"party_lookup_key": key}, "left")
-    return join_lookup(rows, names, {"party_lookup_key": party_lookup_key(role)}, "left", skewed_like=model.claims)
+    return join_lookup(rows, names, {"party_lookup_key": key or party_lookup_key(role)}, "left")
 
 
 def repeat_per_party(rows: DataFrame, model: Model, role: str, key: str | None = None) -> DataFrame:
@@ -86,5 +90,5 @@ def repeat_per_party(rows: DataFrame, model: Model, role: str, key: str | None =
 
 def representative_alias(model: Model, callers: Batch[Caller]) -> DataFrame:
     """For each of a caller's groups, the smallest `party_name` among its linked aliases."""
-    own_links = callers.fan_out(model.links.where(F.isnotnull("party_name")), under_caller)
+    own_links = of_callers(model.links.where(F.isnotnull("party_name")), callers)
     return own_links.groupBy(REQUEST_ID, "party_role", "parent_name").agg(F.min("party_name").alias("party_name"))

@@ -84,7 +84,7 @@ def number_rows(rows: DataFrame, requests: Batch, order: Sequence[Column | str],
     request_starts = _starts(request_sizes, sorted(requests.by_id))
     before_partition = constant_array(partition_starts.values(), "long")[partition]
     place_in_partition = F.col(name) % (1 << ROW_BITS) + 1
-    number = before_partition + place_in_partition - Batch(request_starts).choose(F.lit)
+    number = before_partition + place_in_partition - Batch(request_starts).as_column("long")
     totals = Batch({request_id: request_sizes[request_id] for request_id in requests.by_id})
     return Numbered(ordered.withColumn(name, number), totals)
 

@@ -30,12 +30,12 @@ def worst_integrity(claims: DataFrame, results: DataFrame, group_by: Sequence[st
     )
 
 
-def raw_group(columns: Sequence[str]) -> Column:
+def raw_group(columns: Sequence[Column | str]) -> Column:
     """The group in which a row is judged. Null, blank and '0' are different values here."""
-    return F.array(*(F.col(name).cast("string") for name in columns))
+    return F.array(*((F.col(value) if isinstance(value, str) else value).cast("string") for value in columns))
 
 
-def normalized_group(columns: Sequence[str]) -> Column:
+def normalized_group(columns: Sequence[Column | str]) -> Column:
     """The groups whose verdict applies to a row. Null, blank and '0' are one value here."""
     return F.array(*map(normalize_code, columns))
 
@@ -45,15 +45,18 @@ def filter_severity(rows: DataFrame, judged: DataFrame, model: Model, rules: Bat
 
     Groups get their level from the `judged` rows alone, and a group with no results is never kept.
     """
-    columns = rules.map(lambda rule: rule.group_by)
-    matching_group = columns.choose(normalized_group)
+    names = dict.fromkeys(name for rule in rules.settings for name in rule.group_by)
+    grouping = {name: rules.where(lambda rule: name in rule.group_by).owns_row() for name in names}
+    # A column that a request doesn't group by is null in all its rows, so one list of columns serves all requests.
+    columns = [F.when(is_grouping, F.col(name)) for name, is_grouping in grouping.items()]
+    matching_group = F.when(rules.owns_row(), normalized_group(columns))
     groups = (
         judged.where(rules.owns_row())
         .join(row_levels(model.integrity_results), "id")
-        .groupBy(REQUEST_ID, columns.choose(raw_group), matching_group.alias("severity_group"))
+        .groupBy(REQUEST_ID, raw_group(columns), matching_group.alias("severity_group"))
         .agg(F.max("level").alias("level"))
     )
-    kept = groups.where(rules.choose(lambda rule: F.col("level").isin(list(rule.kept_levels))))
+    kept = groups.where(rules.map(lambda rule: rule.kept_levels).choose(lambda levels: F.col("level").isin(*levels)))
     # The rows of requests without a filter have no group. Their ids keep them from all landing in one partition.
     group = F.coalesce(matching_group, raw_group(["id"]))
-    return rules.restrict(rows, kept, {"severity_group": group}, skewed_like=model.claims)
+    return rules.restrict(rows, kept, {"severity_group": group})

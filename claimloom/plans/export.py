@@ -15,21 +15,16 @@ from claimloom.modes import ExportMode
 from claimloom.operators.access import export_scope, on_selected_underwriters, visible_to
 from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.billing import BILLING_SUMS, billing_totals, reporting_anchors
-from claimloom.operators.claims import claims_in_scope, passes_dates
+from claimloom.operators.claims import claims_in_scope
 from claimloom.operators.files import FILE_LABELS, export_paths, number_files, with_export_key, with_label_names
 from claimloom.operators.joins import join_lookup, join_skewed
 from claimloom.operators.parties import filter_party_names
 from claimloom.operators.severity import filter_severity
-from claimloom.sources.catalogue import select_export_columns
+from claimloom.sources.catalogue import CATALOGUE, select_export_columns
 from claimloom.sources.export_store import StoredExport
 from claimloom.sources.scratch import stage, staging_scope
 from claimloom.vocabulary import COVERHOLDER, PERIOD, REPORTED_NAME, TPA, UMR, UNDERWRITER
 
-# A few columns travel with their rows through every join. Beyond these numbers it is cheaper to file the bare rows
-# first and then fetch their columns by id, in one join.
-CARRIED_COLUMNS_PER_REQUEST = 30
-CARRIED_COLUMNS_PER_BATCH = 60
-
 
 @dataclass(frozen=True)
 class ExportRequest:
@@ -52,6 +47,8 @@ class ExportRequest:
         columns = select_export_columns(tuple_of("columns", self.columns, str))
         if not columns:
             raise InvalidArgument("columns", "none of them can be exported")
+        if self.mode.folder in CATALOGUE and self.mode.folder not in columns:
+            raise InvalidArgument("folder", f"{self.mode.folder} must be among the exported columns")
         settle(self, columns=columns, status=one_of("status", self.status, STATUS_OPTIONS))
 
     @property
@@ -77,9 +74,8 @@ def export_rows(model: Model, request: ExportRequest) -> DataFrame:
 
 def export_batch(model: Model, requests: Batch[ExportRequest]) -> dict[int, DataFrame]:
     """`export_rows` for each request id. All are filed in one pass over claims, or two if any has a severity."""
-    carrying = _requests_carrying_their_columns(requests)
     # File numbers and billing depend on all of an export's rows. Staging lets them read just the columns they need.
-    rows = stage(_labelled_rows(model, requests, carrying), partition_by=[REQUEST_ID] if len(requests) > 1 else [])
+    rows = stage(_filed_columns(model, requests), partition_by=[REQUEST_ID] if len(requests) > 1 else [])
     figures = _file_figures(rows, model, requests)
     if len(requests) > 1:
         figures = stage(figures)
@@ -88,9 +84,6 @@ def export_batch(model: Model, requests: Batch[ExportRequest]) -> dict[int, Data
         own = F.col(REQUEST_ID) == request_id
         dated, file = rows.where(own & F.isnotnull(PERIOD)), F.array("file_name", "export_key")
         filed = join_lookup(dated, figures.where(own).drop(REQUEST_ID), {"file": file}, skewed_like=dated)
-        if request_id not in carrying.by_id:
-            values = model.claims.where(passes_dates(request.dates)).select("id", *request.columns)
-            filed = filed.drop(*request.columns).join(values.hint("merge"), "id")
         return filed.select("file_number", *FILE_LABELS, *request.columns, "bdx_key", *BILLING_SUMS).distinct()
 
     return {request_id: finish(request_id, request) for request_id, request in requests.by_id.items()}
@@ -121,30 +114,25 @@ def export_claims(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
     return on_selected_underwriters(rows, model, selections)
 
 
-def _requests_carrying_their_columns(requests: Batch[ExportRequest]) -> Batch[ExportRequest]:
-    carried: set[str] = set()
-    for columns in sorted((set(request.columns) for request in requests.settings), key=len):
-        if len(columns) <= CARRIED_COLUMNS_PER_REQUEST and len(carried | columns) <= CARRIED_COLUMNS_PER_BATCH:
-            carried |= columns
-    return requests.where(lambda request: carried.issuperset(request.columns))
-
-
-def _labelled_rows(model: Model, requests: Batch[ExportRequest], carrying: Batch[ExportRequest]) -> DataFrame:
-    """`export_claims` with keys and file labels. A column is null in the rows of requests that didn't ask for it."""
+def labelled_claims(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
+    """`export_claims` with `bdx_key`, `export_key` and the `FILE_LABELS`, once for each file that a row goes into."""
     modes = requests.map(lambda request: request.mode)
     rows = with_label_names(export_claims(model, requests), model, modes)
-    rows = export_paths(with_export_key(rows, modes), modes)
+    rows = export_paths(with_export_key(rows, modes), modes).withColumn("bdx_key", contract_key())
     filed_by_underwriter = requests.where(lambda request: UNDERWRITER in request.mode.roles)
     selections = filed_by_underwriter.map(lambda request: request.effective_selection)
-    rows = filter_party_names(rows, model, selections, UNDERWRITER, "underwriter")
+    return filter_party_names(rows, model, selections, UNDERWRITER, "underwriter")
+
 
-    carried = [
-        F.when(carrying.where(lambda request: name in request.columns).owns_row(), F.col(name)).alias(name)
-        for name in select_export_columns(name for request in carrying.settings for name in request.columns)
+def _filed_columns(model: Model, requests: Batch[ExportRequest]) -> DataFrame:
+    """What is needed of `labelled_claims`. A column is null in the rows of requests that didn't ask for it."""
+    chosen = [
+        F.when(requests.where(lambda request: name in request.columns).owns_row(), F.col(name)).alias(name)
+        for name in select_export_columns(name for request in requests.settings for name in request.columns)
         if name not in (UMR, PERIOD)
     ]
-    keys = "id", UMR, PERIOD, contract_key().alias("bdx_key"), "export_key"
-    return rows.select(REQUEST_ID, *keys, *FILE_LABELS, *carried)
+    keys = REQUEST_ID, "id", UMR, PERIOD, "bdx_key", "export_key"
+    return labelled_claims(model, requests).select(*keys, *FILE_LABELS, *chosen)
 
 
 def _file_figures(rows: DataFrame, model: Model, requests: Batch[ExportRequest]) -> DataFrame:

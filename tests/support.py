@@ -79,23 +79,28 @@ def run_sql(data_dir, statement):
 
 
 def assert_matches_sql(frame, data_dir, relation):
+    """Returns the number of rows, for tests that must not pass on an empty result."""
     columns, rows = run_sql(data_dir, plain_sql(relation))
     found, expected = bag(frame), bag(rows)
     assert frame.columns == columns
     assert found == expected, f"surplus {list(found - expected)[:3]}, missing {list(expected - found)[:3]}"
+    return len(rows)
 
 
 @contextmanager
 def settings(spark, changed):
     """Change SQL settings for a block."""
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     for key, value in changed.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def physical_plan(frame):

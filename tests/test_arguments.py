@@ -17,7 +17,7 @@ from claimloom import (
     SeverityFilter,
     request_from_call,
 )
-from claimloom.operators.calls import decode_calls
+from claimloom.operators.calls import decode_calls, with_parameters
 from claimloom.sources.tables import read_table
 from tests.support import write_tables
 
@@ -45,13 +45,36 @@ BROWSE_CALL = {
     "sort_by": "created_on DESC, umr",
 }
 
+# Made up to break out of an array, or to pass for one.
+NOT_ARRAYS_OF_OBJECTS = [
+    "[] and more",
+    '[{"name":"TPA_Name","value":"X"}],"page":1',
+    '[{"name":"TPA_Name","value":"X"}]}]] junk',
+    '[],[{"name":""}]]',
+    '{"name":"TPA_Name"}',
+    '["{}"]',
+    "[{}, 1]",
+    "[[]]",
+    "[null]",
+    "null",
+    "",
+    "[{'name':'TPA_Name'}]",
+    "[{1:2}]",
+    '[{"value":01}]',
+    '[{"value":NaN}]',
+]
+NOT_ARRAYS_OF_STRINGS = ['["notes"],"x":1', '["notes",1]', '["notes",null]', '["notes",]', '["notes" "x"]', '"notes"']
+
 # Made-up faults, each with the argument that must be blamed.
 FAULTY_CALLS = [
     (EXPORT_CALL | {"kind": None, "user_role": None}, "kind"),
     (EXPORT_CALL | {"user_role": " TPA"}, "user_role"),
     (EXPORT_CALL | {"umr_criteria": "Live"}, "umr_criteria"),
     (EXPORT_CALL | {"umr_criteria": "Live", "kind": "facets"}, None),
-    (EXPORT_CALL | {"parameter_list": "[] and more"}, "parameter_list"),
+    *((EXPORT_CALL | {"parameter_list": text}, "parameter_list") for text in NOT_ARRAYS_OF_OBJECTS),
+    (EXPORT_CALL | {"parameter_list": '[{"name":"TPA_Name","value":"X","value":"Y"}]'}, None),
+    (EXPORT_CALL | {"flag_list": '[],"x":1'}, "flag_list"),
+    *((EXPORT_CALL | {"column_list": text}, "column_list") for text in NOT_ARRAYS_OF_STRINGS),
     (EXPORT_CALL | {"parameter_list": '[{"name":"modified_on","value":"2024-01-01"}]'}, "parameter_list"),
     (EXPORT_CALL | {"parameter_list": '[{"name":"modified_on","value":"2024-01-01,2023-02-29"}]'}, "parameter_list"),
     (EXPORT_CALL | {"flag_list": '[{"name":"Non_Critical_Flag","value":2}]'}, "flag_list"),
@@ -82,6 +105,9 @@ FAULTY_CALLS = [
         ("flags", lambda: SeverityFilter(["risk_code"], critical=2)),
         ("export_by", lambda: ExportMode("broker")),
         ("folder", lambda: ExportMode("", "TPA")),
+        ("folder", lambda: ExportMode("", "notes")),
+        ("folder", lambda: ExportMode("umr", "patient_name")),
+        ("folder", lambda: ExportRequest(ADMIN, ["notes"], ExportMode("umr", "class_of_business"))),
         ("columns", lambda: ExportRequest(ADMIN, ["patient_name", "id"])),
         ("status", lambda: ExportRequest(ADMIN, ["notes"], status="Live")),
         ("status", lambda: FacetRequest(ADMIN, status=None)),
@@ -132,3 +158,18 @@ def test_a_bad_call_as_sent_is_refused(spark, fault):
     with pytest.raises(InvalidArgument) as refusal:
         request_from_call(spark, **BROWSE_CALL | fault)
     assert refusal.value.argument in fault
+
+
+def test_values_keep_the_text_that_they_were_sent_as(spark):
+    sent = {
+        "1.50": (False, ["1.50"]),
+        "[1e3, -0, true, null]": (True, ["1e3", "-0", "true", None]),
+        '[{"b":2.0,"a":["[1"]}]': (True, ['{"b":2.0,"a":["[1"]}']),
+        r'"[\"a\", 1]"': (False, ['["a", 1]']),
+        r'["\u005b", "7,", "\\", ""]': (True, ["[", "7,", "\\", ""]),
+        "[]": (True, []),
+        "null": (False, None),
+    }
+    calls = spark.createDataFrame([(value, f'[{{"name":5,"value":{value}}}]') for value in sent], ["sent", "parameter_list"])
+    read = {call.sent: tuple(call.parameters[0]) for call in with_parameters(calls).collect()}
+    assert read == {value: ("5", None, *expected) for value, expected in sent.items()}

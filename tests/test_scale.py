@@ -1,6 +1,7 @@
 """The properties that let plans hold at sizes which tests can't reach."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from random import Random
 from types import SimpleNamespace
@@ -8,15 +9,32 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom import Caller, Dates, ExportRequest, StoredExport, load_model, run_export
+from claimloom import (
+    BrowseRequest,
+    Caller,
+    Dates,
+    ExportRequest,
+    FacetRequest,
+    Selection,
+    SeverityFilter,
+    StoredExport,
+    browse_contracts,
+    export_rows,
+    filter_facets,
+    load_model,
+    run_export,
+)
 from claimloom.jobs.exports.standing import BY_UMR
 from claimloom.jobs.registry import all_jobs
 from claimloom.operators.batch import Batch
 from claimloom.operators.joins import join_lookup
 from claimloom.operators.ranking import number_rows, top_per_group
-from claimloom.plans.export import export_claims
+from claimloom.plans.browse import visible_status
+from claimloom.plans.export import export_claims, labelled_claims
+from claimloom.sources.catalogue import EXPORTABLE_COLUMNS
 from claimloom.sources.scratch import shared_folder
-from tests.support import assert_matches_sql, bag, executed_plan, settings, values
+from tests.small_book import FEBRUARY, UMR_X
+from tests.support import assert_matches_sql, bag, executed_plan, physical_plan, settings, values
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -123,6 +141,65 @@ def test_an_export_reads_only_its_columns_and_pushes_its_periods_into_the_scan(s
     assert scan.endswith("struct<umr_risk_cat_section:string,reporting_period_end_date:date,notes:string>")
 
 
+IN_FEBRUARY = replace(BY_UMR, dates=Dates(periods=[FEBRUARY]))
+SYNDICATE = Caller("Underwriter", ["Syn A"])
+
+# Each report with the rows that it may read of the small book's three, of which two are February's.
+ROWS_READ = {
+    "export": (lambda model: export_rows(model, IN_FEBRUARY), 2),
+    "wide export": (lambda model: export_rows(model, replace(IN_FEBRUARY, columns=EXPORTABLE_COLUMNS)), 2),
+    "underwriter's export": (lambda model: export_rows(model, replace(IN_FEBRUARY, caller=SYNDICATE)), 2),
+    "judged export": (lambda model: export_rows(model, replace(IN_FEBRUARY, severity=SeverityFilter(["notes"], 0, 1))), 4),
+    "filter values": (lambda model: filter_facets(model, FacetRequest(SYNDICATE, dates=IN_FEBRUARY.dates)), 2),
+    "browser page": (lambda model: browse_contracts(model, BrowseRequest(SYNDICATE)).rows, 3),
+}
+
+
+@pytest.mark.parametrize("name", ROWS_READ)
+def test_claims_are_read_once_within_the_dates_and_once_more_for_a_severity(spark, small_dir, name):
+    model, rows_read = load_model(spark, small_dir), spark.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda _: rows_read.add(1) or True, "boolean")
+    report, expected = ROWS_READ[name]
+    with settings(spark, AS_IF_HUGE):
+        assert report(model.with_claims(model.claims.where(is_counted("modified_on")))).collect()
+    assert rows_read.value == expected
+
+
+def steps_above_claims(frame):
+    """The steps that the claims rows go through, last first. They are on the streamed side of every join."""
+    return physical_plan(frame).partition("FileScan")[0]
+
+
+def test_a_wide_export_of_one_contract_shuffles_no_claims_to_find_its_own(small_model):
+    request = replace(BY_UMR, columns=EXPORTABLE_COLUMNS, selection=Selection(umrs=[UMR_X]))
+    steps = steps_above_claims(labelled_claims(small_model, Batch.of(request)))
+    assert "umr_risk_cat_section" in steps and "Exchange" not in steps
+
+
+def test_a_browser_page_applies_access_before_the_rollup_and_sorts_only_its_own_rows(small_model):
+    steps = steps_above_claims(visible_status(small_model, Batch.of(SYNDICATE)))
+    assert re.search(r"partial_bool_or|partial_max", steps) and steps.rindex("Aggregate") < steps.index("Join")
+    plan = executed_plan(browse_contracts(small_model, BrowseRequest(Caller("admin"), page_size=1)).rows)
+    assert "rangepartitioning" not in plan and re.search("TakeOrdered|WindowGroupLimit.*Partial", plan)
+
+
+def test_the_plan_of_a_batch_of_exports_does_not_grow_with_its_requests(small_model):
+    def column_mentions(count):
+        requests = (
+            replace(
+                BY_UMR,
+                caller=Caller("TPA", [f"handler {n}"]),
+                selection=Selection(umrs=[f"B{n}"]),
+                dates=Dates(period_range=[date(2000 + n, 1, 1), date(2000 + n, 6, 30)]),
+            )
+            for n in range(count)
+        )
+        plan = labelled_claims(small_model, Batch.of(*requests)).select("id", "file_name")
+        return plan._jdf.queryExecution().analyzed().toString().count("#")
+
+    assert column_mentions(60) == column_mentions(3)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
