@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.jobs.loading.reporting_model import open_model
 from claimloom.jobs.registry import all_jobs
-from claimloom.model import load_model
+from claimloom.model import Model, load_model
 from claimloom.operators.calls import BROWSE, EXPORT, FACETS
 from claimloom.plans.browse import browse_contracts
 from claimloom.plans.export import run_export
@@ -19,7 +20,7 @@ from claimloom.plans.requests import Request, request_from_call
 from claimloom.session import build_session
 from claimloom.sources.delivery import FORMAT_OPTIONS, write_export_files
 from claimloom.sources.export_store import StoredExport
-from claimloom.sources.published import output_folder
+from claimloom.sources.published import PublishedFolder, output_folder
 
 # Each report's call arguments with their defaults.
 _CALLER = {"user_role": None, "role_value": None, "umr_criteria": "All"}
@@ -56,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -68,7 +69,7 @@ def export(options: argparse.Namespace) -> None:
     """Build an export, store it under its id and, if asked, deliver it as files."""
     spark = build_session()
     target = StoredExport(output_folder(spark, options.output), options.id)
-    rows = run_export(load_model(spark, options.data, verify=True), _request(EXPORT, options), target)
+    rows = run_export(_model(options), _request(EXPORT, options), target)
     report = {"table": target.table, "path": target.folder.current(), "rows": rows.count()}
     if options.deliver:
         report["delivery"] = write_export_files(rows, target.folder.subfolder("files"), options.deliver)
@@ -76,14 +77,17 @@ def export(options: argparse.Namespace) -> None:
 
 
 def facets(options: argparse.Namespace) -> None:
-    """Print the filter values that remain, as JSON lines."""
-    model = load_model(build_session(), options.data, verify=True)
-    _print_rows(in_display_order(filter_facets(model, _request(FACETS, options))))
+    """Print the filter values that remain as JSON lines, or store them if there are too many to read."""
+    remaining = in_display_order(filter_facets(_model(options), _request(FACETS, options)))
+    if options.output:
+        _store_rows(remaining, output_folder(build_session(), options.output).subfolder("results/facets"))
+    else:
+        _print_rows(remaining)
 
 
 def browse(options: argparse.Namespace) -> None:
     """Print the number of matching contracts and then one page of them, as JSON lines."""
-    page = browse_contracts(load_model(build_session(), options.data, verify=True), _request(BROWSE, options))
+    page = browse_contracts(_model(options), _request(BROWSE, options))
     print(json.dumps({"total_records": page.total_records}))
     _print_rows(page.rows.orderBy("position"))
 
@@ -93,9 +97,7 @@ def run(options: argparse.Namespace) -> None:
     spark, job = build_session(), all_jobs()[options.job]
     home = output_folder(spark, options.output)
     stores = {"output_dir": home.root} if "output_dir" in inspect.signature(job).parameters else {}
-    results = home.subfolder(f"results/{options.job}")
-    rows = results.replace(job(spark, options.data, **stores))
-    print(json.dumps({"path": results.current(), "rows": rows.count()}))
+    _store_rows(job(spark, options.data, **stores), home.subfolder(f"results/{options.job}"))
 
 
 def jobs(_: argparse.Namespace) -> None:
@@ -113,7 +115,11 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].set_defaults(command=command)
 
     for command in (export, facets, browse, run):
-        commands[command].add_argument("--data", required=True, help="the folder that holds the source tables")
+        tables = commands[command].add_mutually_exclusive_group(required=True)
+        tables.add_argument("--data", help="the folder that holds the source tables")
+        if command is not run:
+            tables.add_argument("--model", help="the folder of a stored model, to report from instead")
+    commands[facets].add_argument("--output", help="a folder to store the values in, instead of printing them")
     for command in (export, run):
         commands[command].add_argument("--output", required=True, help="the folder to store results in")
     commands[run].add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from the `jobs` command")
@@ -128,12 +134,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _model(options: argparse.Namespace) -> Model:
+    spark = build_session()
+    if options.model:
+        return open_model(output_folder(spark, options.model))
+    return load_model(spark, options.data, verify=True)
+
+
 def _request(kind: str, options: argparse.Namespace) -> Request:
     call = {name: getattr(options, name) for name in CALL_DEFAULTS[kind]}
     trusted = getattr(options, "trust_selection", False)
     return request_from_call(build_session(), enforce_access=not trusted, kind=kind, **call)
 
 
+def _store_rows(rows: DataFrame, folder: PublishedFolder) -> None:
+    stored = folder.replace(rows)
+    print(json.dumps({"path": folder.current(), "rows": stored.count()}))
+
+
 def _print_rows(rows: DataFrame) -> None:
     for (line,) in rows.select(F.to_json(F.struct("*"), JSON_OPTIONS)).toLocalIterator():
         print(line)

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.money import or_zero
+from claimloom.functions.periods import STORED_MONTH, month_start
 from claimloom.model import MODEL_TABLES, STACKED_SOURCE_SUFFIX, Model, load_model
 from claimloom.operators.joins import union_all
 from claimloom.sources.published import PublishedFolder, output_folder
+from claimloom.sources.tables import table_schema
 from claimloom.vocabulary import PERIOD, ROLES, STORED_CONTRACT_KEY
 
-# Reports filter these tables by period, and Parquet can skip the pages of other periods once they are in order.
-SORTED_BY_PERIOD = ("claims", "billing")
+# Reports filter these tables by period, so they are partitioned by its month.
+STORED_BY_MONTH = ("claims", "billing")
 
 
 def load_reporting_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,16 +30,25 @@ def store_model(model: Model, folder: PublishedFolder) -> None:
 
     def write(path: str) -> None:
         for name, rows in tables.items():
-            ordered = rows.sortWithinPartitions(PERIOD) if name in SORTED_BY_PERIOD else rows
-            ordered.write.parquet(f"{path}/{name}")
+            if name in STORED_BY_MONTH:
+                rows.withColumn(STORED_MONTH, month_start()).write.partitionBy(STORED_MONTH).parquet(f"{path}/{name}")
+            else:
+                rows.write.parquet(f"{path}/{name}")
 
     folder.publish(write)
 
 
 def open_model(folder: PublishedFolder) -> Model:
-    """The model that `store_model` stored last. Reports run on it just as they do on the sources."""
+    """The model that `store_model` stored last. Reports run on it as on the sources, but open only their months."""
     path = folder.current()
-    return Model(lambda table: folder.spark.read.parquet(f"{path}/{table}"))
+
+    def read(table: str) -> DataFrame:
+        reader = folder.spark.read
+        if table in STORED_BY_MONTH:
+            reader = reader.schema(f"{table_schema(table)}, {STORED_MONTH} date")
+        return reader.parquet(f"{path}/{table}")
+
+    return Model(read)
 
 
 def load_report(model: Model) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.logic import all_of
 from claimloom.operators.claims import arrived_since
 from claimloom.operators.joins import join_by_size, join_lookup
-from claimloom.sources.jvm import SharedPath
+from claimloom.sources.monthly_table import MonthlyTable, month_part
 from claimloom.sources.parallelism import use_all_cores
 from claimloom.sources.published import PublishedFolder, output_folder
 from claimloom.sources.scratch import stage, staging_scope
@@ -20,7 +20,6 @@ BUSINESS_KEY = (UMR, "claim_reference", PERIOD)
 RECENCY = ("modified_on", "id")
 
 # The table is stored in one part per month, and one more for the rows with an incomplete key.
-PART = "part"
 QUARANTINE = "quarantine"
 
 
@@ -38,56 +37,52 @@ def merge_claim_resubmissions(
 
 
 class ClaimsTable:
-    """All claims columns, for the latest row of each `BUSINESS_KEY`.
+    """All claims columns, for the latest row of each `BUSINESS_KEY`. It is a `MonthlyTable`.
 
-    A merge publishes a version that holds only the months it touched. Each month is read from the newest version that
-    has it, so the other months are neither read nor rewritten, and a merge that stops halfway changes nothing.
-    Only one merge may run at a time.
+    Reports run on it as `model.with_claims(table.read())`.
     """
 
     def __init__(self, folder: PublishedFolder):
         self.folder = folder
+        part = F.when(has_complete_key(), month_part(PERIOD)).otherwise(QUARANTINE)
+        self.months = MonthlyTable(folder, table_schema("claims"), part)
 
     def merge(self, batch: DataFrame) -> None:
-        """Insert the batch's new keys and replace the rows that it supersedes. Merging it again changes nothing.
+        """Insert the batch's new keys and replace the rows that it supersedes. Only months that change are rewritten.
 
         The batch may hold many rows for one key, but like any claims table no id twice.
         """
-        part = F.when(_has_complete_key(), F.date_format(PERIOD, "yyyy-MM")).otherwise(QUARANTINE)
-        stored = self._read({name for (name,) in batch.select(part).distinct().collect()})
+        months = self.months
         with staging_scope():
-            losers, same_row = stage(_superseded_rows(stored, batch)), {"row": F.struct(*RECENCY)}
-            kept = join_by_size(stored, losers.where("is_stored"), same_row, "left_anti")
-            added = join_by_size(use_all_cores(batch, "id"), losers.where(~F.col("is_stored")), same_row, "left_anti")
-            self.folder.publish(kept.unionByName(added).withColumn(PART, part).write.partitionBy(PART).parquet)
+            losers = stage(_superseded_rows(months.read(months.parts_of(batch)), batch))
+            added = _without(use_all_cores(batch, "id"), losers.where(~F.col("is_stored")))
+            if changed := months.parts_of(added):
+                months.replace_parts(_without(months.read(changed), losers.where("is_stored")).unionByName(added))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._parts().keys() - {QUARANTINE})
+        return self.months.read(self.months.parts().keys() - {QUARANTINE})
 
     def quarantined(self) -> DataFrame:
         """The rows that were set aside because their key holds a null."""
-        return self._read({QUARANTINE})
+        return self.months.read({QUARANTINE})
 
-    def _parts(self) -> dict[str, str]:
-        """The current path of each part."""
-        prefix = f"{PART}="
-        return {
-            child.removeprefix(prefix): f"{version}/{child}"
-            for version in self.folder.versions()
-            for child in SharedPath(self.folder.spark, version).children()
-            if child.startswith(prefix)
-        }
 
-    def _read(self, parts: set[str]) -> DataFrame:
-        paths = (path for part, path in self._parts().items() if part in parts)
-        return self.folder.spark.read.schema(table_schema("claims")).parquet(*paths)
+def current_claims(claims: DataFrame) -> DataFrame:
+    """The rows that a `ClaimsTable` would hold after merging these, without storing one."""
+    keyed = claims.where(has_complete_key())
+    return _without(keyed, stage(_superseded_rows(keyed.limit(0), keyed)))
 
 
-def _has_complete_key() -> Column:
+def has_complete_key() -> Column:
+    """Whether a row says which claim and period it reports."""
     return all_of(map(F.isnotnull, BUSINESS_KEY))
 
 
+def _without(rows: DataFrame, losers: DataFrame) -> DataFrame:
+    return join_by_size(rows, losers, {"row": F.struct(*RECENCY)}, "left_anti")
+
+
 def _superseded_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Each `row`, by its `RECENCY`, whose key has a more recent one, and whether it `is_stored`. Stored rows win ties.
 
@@ -95,10 +90,10 @@ def _superseded_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     as long as the losers are few enough to broadcast.
     """
     # Quarantined rows compete only with earlier copies of themselves.
-    key = F.struct(*BUSINESS_KEY, F.when(~_has_complete_key(), F.col("id")).alias("quarantined_id"))
+    key = F.struct(*BUSINESS_KEY, F.when(~has_complete_key(), F.col("id")).alias("quarantined_id"))
     rank = F.struct(F.struct(*RECENCY).alias("row"), "is_stored")
     both = stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
     ranked = both.select(key.alias("key"), rank.alias("rank"))
     per_key = ranked.groupBy("key").agg(F.max("rank").alias("best"), F.count("*").alias("rivals"))
-    contested = join_lookup(ranked, per_key.where(F.col("rivals") > 1), ["key"], skewed_like=ranked)
+    contested = join_lookup(ranked, per_key.where(F.col("rivals") > 1), ["key"])
     return contested.where(F.col("rank") < F.col("best")).select("rank.*")

@@ -2,28 +2,38 @@
 
 import re
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
 from claimloom.sources.published import PublishedFolder
 
-IDENTIFIER = re.compile(r"\w+", re.ASCII)
+LONGEST_ID = 50
+# Ids like these stand in table names as they are. No other id's name can look like one, as it holds two underscores.
+PLAIN_ID = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
+SCHEMA_NAME = re.compile(r"\w+", re.ASCII)
+DESCRIPTION = "A stored claims export"
 
 
-def checked_identifier(name: str) -> str:
-    """The name as the catalog spells it. Names become part of paths and statements, so only plain ones pass."""
-    if not isinstance(name, str) or not IDENTIFIER.fullmatch(name):
-        raise ValueError(f"An export id or schema name holds only letters, digits and '_', not {name!r}")
-    return name.lower()
+def table_name(export_id: str) -> str:
+    """A name that is safe in paths and statements, and that no other id shares even if the catalog ignores case."""
+    if not isinstance(export_id, str) or not 0 < len(export_id) <= LONGEST_ID:
+        raise ValueError(f"An export id is a text of 1 to {LONGEST_ID} characters, not {export_id!r}")
+    if PLAIN_ID.fullmatch(export_id):
+        return f"export_{export_id}"
+    readable = re.sub(r"[^a-z0-9]", "_", export_id.lower())
+    return f"export_{readable}__{sha256(export_id.encode()).hexdigest()[:32]}"
 
 
 class StoredExport:
-    """The table `<schema>.export_<id>`, whose files lie in the subfolder `export_<id>` of `home`."""
+    """The table `<schema>.export_<id>`: a view of the newest files in the subfolder of `home` with the same name."""
 
     def __init__(self, home: PublishedFolder, export_id: str, schema: str = "export"):
-        name = f"export_{checked_identifier(export_id)}"
+        if not SCHEMA_NAME.fullmatch(schema):
+            raise ValueError(f"A schema name holds only letters, digits and '_', not {schema!r}")
+        name = table_name(export_id)
         self.spark = home.spark
-        self.schema = checked_identifier(schema)
+        self.schema = schema.lower()
         self.table = f"{self.schema}.{name}"
         self.folder = home.subfolder(name)
         self._schema_location = f"{home.root}/_schema"
@@ -36,7 +46,7 @@ class StoredExport:
         The table keeps its old rows until the new ones are written and `before_switch` has been through them.
         """
         catalog, reader = self.spark.catalog, self.spark.read.schema(rows.schema)
-        if catalog.tableExists(self.table) and catalog.getTable(self.table).tableType != "EXTERNAL":
+        if catalog.tableExists(self.table) and catalog.getTable(self.table).description != DESCRIPTION:
             raise ValueError(f"{self.table} isn't a stored export, and replacing it could destroy its data")
 
         def write(path: str) -> None:
@@ -57,12 +67,10 @@ class StoredExport:
         return self._register(path, rows) if path == self.folder.current() else rows
 
     def _register(self, path: str, rows: DataFrame) -> DataFrame:
+        """Point the view at the files. That is one change to the catalog, even if the columns are new."""
         spark = self.spark
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION :path", {"path": self._schema_location})
-        if spark.catalog.tableExists(self.table) and spark.table(self.table).dtypes == rows.dtypes:
-            spark.sql(f"ALTER TABLE {self.table} SET LOCATION :path", {"path": path})
-        else:
-            # The table is external, so dropping it removes no files.
-            spark.sql(f"DROP TABLE IF EXISTS {self.table}")
-            spark.catalog.createTable(self.table, path, "parquet", rows.schema)
+        exists = spark.catalog.tableExists(self.table)
+        view = f"ALTER VIEW {self.table}" if exists else f"CREATE VIEW {self.table} COMMENT '{DESCRIPTION}'"
+        spark.sql(f"{view} AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
         return rows

@@ -1,7 +1,10 @@
 """Outputs that are replaced in one step.
 
 Each run writes a new version beside the old ones and marks it once it is complete; readers take the newest marked
-version. So a run that stops halfway leaves the previous output in force, and nothing is ever overwritten or deleted.
+version. So a run that stops halfway leaves the previous output in force, and nothing is ever overwritten.
+
+A run that publishes again and again, such as a stream, frees its own older versions. What earlier runs left is never
+deleted, since others may still be reading it; `superseded` lists it for a retention policy.
 """
 
 import re
@@ -15,23 +18,34 @@ from claimloom.sources.scratch import new_folder
 
 COMPLETE_MARKER = "_PUBLISHED"
 VERSION_NAME = re.compile(r"v(?P<number>\d{8})-(?P<run_id>[\w-]+)", re.ASCII)
+# The version in force, and the one before it for readers who have opened it already.
+KEPT_VERSIONS = 2
+
+OUTPUT_ROOT_SETTING = "spark.claimloom.outputDir"
 
 
 class PublishedFolder:
     """The versions of one output, in subfolders named after their number and the run that wrote them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, kept_versions: int | None = KEPT_VERSIONS):
         self.spark = spark
         self.root = root
+        self.kept_versions = kept_versions
+        self._own_versions: list[str] = []
 
     def subfolder(self, name: str) -> "PublishedFolder":
         """Another output, kept below this one's root."""
-        return PublishedFolder(self.spark, f"{self.root}/{name}")
+        return PublishedFolder(self.spark, f"{self.root}/{name}", self.kept_versions)
 
     def versions(self) -> list[str]:
         """The paths of the complete versions, oldest first."""
         return list(self._complete(self._version_names()))
 
+    def superseded(self) -> list[str]:
+        """The paths of all versions, complete or abandoned, that are older than the one in force."""
+        paths, current = [f"{self.root}/{name[0]}" for name in self._version_names()], self.latest()
+        return paths[: paths.index(current)] if current else []
+
     def latest(self, run_id: str | None = None) -> str | None:
         """The path of the newest complete version, or of the newest by one run, if there is any."""
         names = (name for name in reversed(self._version_names()) if run_id in (None, name["run_id"]))
@@ -53,6 +67,9 @@ class PublishedFolder:
         path = f"{self.root}/{name}"
         write(path)
         SharedPath(self.spark, f"{path}/{COMPLETE_MARKER}").touch()
+        self._own_versions.append(path)
+        if self.kept_versions and len(self._own_versions) > self.kept_versions:
+            SharedPath(self.spark, self._own_versions.pop(0)).delete()
         return path
 
     def replace(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -72,5 +89,10 @@ class PublishedFolder:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> PublishedFolder:
-    """Where a job writes. Given the same `output_dir` again it replaces or resumes; given none it starts afresh."""
-    return PublishedFolder(spark, str(SharedPath(spark, output_dir or new_folder(spark, "output"))))
+    """Where a job writes: `output_dir`, or else the folder that the setting `spark.claimloom.outputDir` names.
+
+    Given the same folder again, a job replaces or resumes. With neither it starts afresh in a scratch folder, which
+    suits only trial runs.
+    """
+    root = output_dir or spark.conf.get(OUTPUT_ROOT_SETTING, None) or new_folder(spark, "output")
+    return PublishedFolder(spark, str(SharedPath(spark, root)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.keys import broker
+from claimloom.functions.periods import month_start
 from claimloom.model import Model, load_model
 from claimloom.operators.access import granting_links
 from claimloom.operators.claims import CLAIM, claim_reports, status_flags, with_contract_status
@@ -14,7 +15,7 @@ from claimloom.sources.parallelism import arrange_for_folders
 from claimloom.sources.published import output_folder
 from claimloom.sources.scratch import stage, staging_scope
 from claimloom.sources.tables import read_table
-from claimloom.streaming.runner import catch_up, read_appended, read_stream, within_span_of
+from claimloom.streaming.runner import catch_up, read_appended, read_stream
 from claimloom.streaming.upsert_table import UpsertTable
 from claimloom.vocabulary import PERIOD, STORED_CONTRACT_KEY, STORED_SECTION_KEY, UNDERWRITER
 
@@ -25,8 +26,9 @@ STATUS_ROW = (
 ARRIVALS_ROW = "arrival_date date, broker string, claim_rows bigint, late_rows bigint, max_lag_days int"
 FEED_ROW = (
     f"underwriter string, umr string, claim_reference string, {PERIOD} date, claim_status string, "
-    "total_incurred decimal(18,2), folder string"
+    "total_incurred decimal(18,2), folder string, month date"
 )
+FEED_LAYOUT = ("folder", "month")
 
 # What underwriters are told about a claim. A change in either is delivered as a further row.
 POSITION = ("claim_status", "total_incurred")
@@ -81,21 +83,23 @@ def stream_underwriter_feed(spark: SparkSession, data_dir: str, output_dir: str
     """Deliver each new or corrected claim position on an active contract to its lead underwriters' folders, once.
 
     The feed is its own memory: a batch appends only what the feed lacks. That holds back a row that is sent again
-    unchanged, however late, and equally the rows of a batch that is replayed after a stop.
+    unchanged, however late, and equally the rows of a batch that is replayed after a stop. Each underwriter's folder is
+    divided by month, and a batch reads only the months that it reports.
     """
     model, home = load_model(spark, data_dir), output_folder(spark, output_dir)
     feed = f"{home.root}/underwriter_feed"
 
     def deliver(reports: DataFrame, _: int) -> None:
-        delivered = read_appended(spark, feed, FEED_ROW).where(within_span_of(reports, PERIOD))
         with staging_scope():
-            fresh = _lead_positions(reports, model).subtract(delivered)
-            arrange_for_folders(fresh, "folder").write.mode("append").partitionBy("folder").parquet(feed)
+            positions = stage(_lead_positions(reports, model))
+            months = [month for (month,) in positions.select("month").distinct().collect()]
+            fresh = positions.subtract(read_appended(spark, feed, FEED_ROW).where(F.col("month").isin(months)))
+            arrange_for_folders(fresh, *FEED_LAYOUT).write.mode("append").partitionBy(*FEED_LAYOUT).parquet(feed)
 
     # Spark can't prune the columns of a batch once it has handed it over, so they are chosen on the stream.
     stream = claim_reports(read_stream(spark, data_dir, "claims"), STORED_CONTRACT_KEY, STORED_SECTION_KEY, *POSITION)
     catch_up(home, underwriter_feed=stream.writeStream.foreachBatch(deliver))
-    return read_appended(spark, feed, FEED_ROW).drop("folder")
+    return read_appended(spark, feed, FEED_ROW).drop(*FEED_LAYOUT)
 
 
 def _lead_positions(reports: DataFrame, model: Model) -> DataFrame:
@@ -103,6 +107,6 @@ def _lead_positions(reports: DataFrame, model: Model) -> DataFrame:
     lead_links = granting_links(model.links.where((F.col("party_role") == UNDERWRITER) & F.col("is_lead")))
     leads = lead_links.select("section_key", F.col("principal").alias("underwriter")).distinct()
     recipients = leads.withColumn("folder", location_name("underwriter"))
-    active = with_contract_status(reports, model.contracts, "Active", skewed_like=reports)
-    led = join_lookup(active, recipients, {"section_key": STORED_SECTION_KEY}, skewed_like=reports)
-    return led.select("underwriter", *CLAIM, PERIOD, *POSITION, "folder").distinct()
+    active = with_contract_status(reports, model.contracts, "Active")
+    led = join_lookup(active, recipients, {"section_key": STORED_SECTION_KEY})
+    return led.select("underwriter", *CLAIM, PERIOD, *POSITION, "folder", month_start().alias("month")).distinct()

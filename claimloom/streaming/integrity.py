@@ -6,44 +6,46 @@ from pyspark.sql import functions as F
 from claimloom.functions.periods import month_start
 from claimloom.functions.severity import severity_label, severity_level
 from claimloom.operators.joins import join_lookup
+from claimloom.sources.monthly_table import MonthlyTable, month_part
 from claimloom.sources.published import output_folder
+from claimloom.sources.scratch import stage
 from claimloom.sources.tables import read_table
-from claimloom.streaming.runner import catch_up, read_appended, read_stream, within_span_of
+from claimloom.streaming.runner import catch_up, read_stream, within_span_of
 from claimloom.streaming.upsert_table import UpsertTable
 from claimloom.vocabulary import PERIOD, UMR
 
 LISTING = ["umr", "month_start"]
 SEVERITY_ROW = "umr string, month_start date, severity string, result_count bigint, checked_rows bigint"
-LEDGER_ROW = "id bigint, umr string, month_start date, results bigint, level int, batch_id bigint"
+LEDGER_ROW = "id bigint, umr string, month_start date, results bigint, level int"
 
 
 def stream_bordereau_severity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the worst severity of each monthly listing in a table, to show which listings can be released.
 
     Counting a listing's checked rows exactly means remembering every one. They are kept in a ledger with one entry
-    per batch and claims row, from which each batch sums up anew the listings that it touched.
+    per claims row, stored by month. A batch merges its results into the months that they concern, reads no others, and
+    sums up anew the listings that it touched.
     """
     home = output_folder(spark, output_dir)
     table = UpsertTable(home.subfolder("bordereau_severity"), LISTING, SEVERITY_ROW)
-    ledger_path = f"{home.root}/checked_rows"
+    ledger = MonthlyTable(home.subfolder("checked_rows"), LEDGER_ROW, month_part("month_start"))
     claims = read_table(spark, data_dir, "claims").where(F.isnotnull(UMR) & F.isnotnull(PERIOD))
     listed_rows = claims.select("id", F.col(UMR).alias("umr"), month_start().alias("month_start"))
 
     def changed_listings(results: DataFrame, batch_id: int) -> DataFrame:
-        entries = results.groupBy("id").agg(F.count("*").alias("results"), F.max(severity_level()).alias("level"))
-        listed_entries = listed_rows.where(within_span_of(results, "id")).join(entries, "id")
-        listed_entries.write.mode("append").parquet(f"{ledger_path}/batch_id={batch_id}")
-
-        ledger = read_appended(spark, ledger_path, LEDGER_ROW)
-        entered = ledger.where(F.col("batch_id") == batch_id)
-        same_months = ledger.where(within_span_of(entered, "month_start"))
-        touched = entered.select(*LISTING).distinct()
-        # A batch that is replayed after a stop enters its rows twice; the distinct undoes that.
-        history = join_lookup(same_months, touched, LISTING, skewed_like=same_months).distinct()
+        per_row = results.groupBy("id").agg(F.count("*").alias("results"), F.max(severity_level()).alias("level"))
+        entries = stage(listed_rows.where(within_span_of(results, "id")).join(per_row, "id"))
+        months, run_id = ledger.parts_of(entries), f"batch-{batch_id}"
+        # A batch that is replayed after a stop may be in the ledger already.
+        if months and ledger.folder.latest(run_id) is None:
+            merged = ledger.read(months).unionByName(entries).groupBy("id", *LISTING)
+            ledger.replace_parts(merged.agg(F.sum("results").alias("results"), F.max("level").alias("level")), run_id)
+
+        history = join_lookup(ledger.read(months), entries.select(*LISTING).distinct(), LISTING)
         return history.groupBy(*LISTING).agg(
             severity_label(F.max("level")).alias("severity"),
             F.sum("results").alias("result_count"),
-            F.count_distinct("id").alias("checked_rows"),
+            F.count("*").alias("checked_rows"),
         )
 
     stream = read_stream(spark, data_dir, "integrity_results").withColumnRenamed("data_row_id", "id")

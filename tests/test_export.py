@@ -18,16 +18,18 @@ from claimloom import (
     StoredExport,
     export_rows,
     load_model,
+    output_folder,
     run_export,
 )
 from claimloom.modes import CONTRACT_MODE, STANDARD_MODES
 from claimloom.operators.batch import Batch
 from claimloom.plans.export import export_batch, export_claims
 from claimloom.sources.catalogue import CATALOGUE, DENIED_COLUMNS
+from claimloom.sources.published import OUTPUT_ROOT_SETTING
 from claimloom.sources.scratch import stage, staging_scope
 from claimloom.vocabulary import PERIOD, UMR
 from tests.small_book import FEBRUARY, JANUARY, KEY_X, KEY_Y, claim_on_x, small_tables
-from tests.support import Stopped, bag, values, write_tables
+from tests.support import Stopped, bag, settings, values, write_tables
 
 EVERYTHING = ExportRequest(Caller("admin"), ["Claim_Reference"], ExportMode("umr"))
 JAN, FEB = "RptDate-2024-01-31", "RptDate-2024-02-29"
@@ -187,12 +189,38 @@ def test_a_table_that_someone_else_made_is_not_replaced(spark, home):
     assert spark.table("default.export_taken").count() == 2
 
 
-@pytest.mark.parametrize("export_id", ["", "a b", "../other", "x; drop table y", None])
-def test_an_unsafe_export_id_is_refused(home, export_id):
+@pytest.mark.parametrize("export_id", ["", "x" * 51, None])
+def test_an_empty_or_overlong_export_id_is_refused(home, export_id):
     with pytest.raises(ValueError, match="export id"):
         StoredExport(home, export_id)
 
 
+def test_any_other_export_id_gets_a_table_of_its_own(spark, home):
+    # Made up to collide, or to break out of a path or a statement.
+    ids = ["3f2a-77b1", "3f2a_77b1", "aB", "Ab", "2024-02-29", "../other", "x; drop table y", "é" * 50]
+    targets = [StoredExport(home, export_id, schema="free_form") for export_id in ids]
+    for size, target in enumerate(targets):
+        target.replace(spark.range(size))
+    assert [spark.table(target.table).count() for target in targets] == list(range(len(ids)))
+    assert {target.folder.root.rpartition("/")[0] for target in targets} == {home.root}
+
+
+def test_a_run_frees_its_own_old_versions_and_only_lists_those_of_others(spark, home):
+    home.subfolder("out").replace(spark.range(1))
+    folder = home.subfolder("out")
+    (earlier_run,) = folder.versions()
+    for size in range(2, 6):
+        folder.replace(spark.range(size))
+    assert [spark.read.parquet(version).count() for version in folder.versions()] == [1, 4, 5]
+    assert folder.superseded() == [earlier_run, folder.versions()[1]]
+
+
+def test_jobs_write_below_the_configured_root(spark, home):
+    with settings(spark, {OUTPUT_ROOT_SETTING: home.root}):
+        assert output_folder(spark, None).root == home.root
+    assert output_folder(spark, None).root != output_folder(spark, None).root
+
+
 def test_staged_rows_are_freed_when_their_scope_ends(spark):
     kept = stage(spark.range(3))
     with staging_scope():

@@ -1,5 +1,7 @@
 """Loading the model and merging resent claims."""
 
+import re
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,15 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom import export_rows, load_model
+from claimloom import Dates, export_rows, load_model
 from claimloom.jobs.exports.standing import BY_UMR
 from claimloom.jobs.loading.reporting_model import load_reporting_model, open_model
 from claimloom.jobs.loading.resubmissions import ClaimsTable
+from claimloom.operators.batch import Batch
+from claimloom.plans.export import export_claims
 from claimloom.sources.jvm import SharedPath
 from claimloom.sources.tables import SCHEMAS, SchemaMismatch, read_table, table_path
 from claimloom.vocabulary import PERIOD
 from tests.small_book import JANUARY, claim_on_x, small_tables
-from tests.support import Stopped, assert_matches_sql, bag, values, write_tables
+from tests.support import Stopped, assert_matches_sql, bag, physical_plan, values, write_tables
 
 
 @pytest.mark.parametrize(
@@ -41,6 +45,13 @@ def test_a_second_load_replaces_the_model_and_reports_run_on_it(spark, small_dir
     assert_matches_sql(export_rows(open_model(home.subfolder("model")), BY_UMR), awkward_dir, "export_by_umr")
 
 
+def test_an_export_from_the_stored_model_opens_only_its_months(spark, small_dir, home):
+    load_reporting_model(spark, small_dir, home.root)
+    rows = export_claims(open_model(home.subfolder("model")), Batch.of(replace(BY_UMR, dates=Dates(periods=[JANUARY]))))
+    assert re.search(r"PartitionFilters: \[[^]]*period_month#\d+ = 2024-01-01", physical_plan(rows))
+    assert values(rows, "id") == [1]
+
+
 def test_the_claims_table_does_not_depend_on_batching_order_or_repeats(spark, awkward_dir, home):
     claims = load_model(spark, awkward_dir).claims
     at_once, piecemeal = ClaimsTable(home.subfolder("at_once")), ClaimsTable(home.subfolder("piecemeal"))
@@ -75,6 +86,10 @@ def test_a_merge_rewrites_only_its_months_and_a_stopped_one_changes_nothing(spar
     table.merge(claims.where("id > 3"))
     assert (values(table.read(), "id"), values(table.quarantined(), "id")) == ([1, 4, 6], [3])
     assert values(home.read(), "id") == [4, 6]
+    assert [path.rpartition("=")[2] for path in table.months.superseded()] == ["2024-02"]
+
+    table.merge(claims)
+    assert len(home.versions()) == 2
 
 
 def test_superseding_an_edited_rows_old_key_leaves_its_new_key_alone(spark, tmp_path, home):

@@ -12,7 +12,7 @@ from claimloom.streaming.billing import stream_billing_totals
 from claimloom.streaming.claims import stream_underwriter_feed
 from claimloom.vocabulary import PERIOD
 from tests.awkward_book import awkward_tables
-from tests.small_book import UMR_X, claim_on_x, small_tables
+from tests.small_book import FEBRUARY, JANUARY, UMR_X, claim_on_x, small_tables
 from tests.support import append_rows, assert_matches_sql, bag, values, write_tables
 
 STREAMED_TABLES = {
@@ -59,6 +59,27 @@ def test_billing_totals_follow_the_current_month_and_quarantine_incomplete_rows(
     assert values(spark.read.parquet(f"{home.root}/billing_set_aside"), "amount") == [7]
 
 
+@pytest.mark.parametrize("name", ["stream_underwriter_feed", "stream_bordereau_severity"])
+def test_a_batch_with_an_old_and_a_new_month_reads_no_month_between(spark, tmp_path, name):
+    job, output = all_jobs()[name], tmp_path / "output"
+    data_dir = write_tables(tmp_path / "data", **small_tables())
+    job(spark, data_dir, str(output))
+
+    # February's files are corrupted on purpose for a while, so that reading them would fail.
+    february = {file: file.read_bytes() for file in output.rglob(f"*={FEBRUARY:%Y-%m}*/*.parquet")}
+    assert february
+    for file in february:
+        file.write_bytes(b"not Parquet at all")
+    periods = {4: JANUARY, 5: date(2024, 3, 31)}
+    append_rows(data_dir, "claims", [claim_on_x(row, **{PERIOD: period}) for row, period in periods.items()])
+    append_rows(data_dir, "integrity_results", [{"data_row_id": row} for row in periods])
+    job(spark, data_dir, str(output))
+
+    for file, content in february.items():
+        file.write_bytes(content)
+    assert_matches_sql(job(spark, data_dir, str(output)), data_dir, name)
+
+
 def test_each_underwriter_has_a_folder_of_its_own(spark, awkward_dir, home):
     underwriters = set(values(stream_underwriter_feed(spark, awkward_dir, home.root), "underwriter"))
     feed = spark.read.parquet(f"{home.root}/underwriter_feed")
