@@ -15,7 +15,7 @@ from claimloom.plans.export import ExportRequest, run_export
 from claimloom.sources.catalogue import EXPORTABLE_COLUMNS
 from claimloom.sources.export_store import StoredExport
 from claimloom.sources.published import output_folder
-from claimloom.vocabulary import ADMIN, BROKER, COVERHOLDER, PERIOD, TPA, UMR, UNDERWRITER
+from claimloom.vocabulary import ADMIN, BROKER, COVERHOLDER, PERIOD, STORED_CONTRACT_KEY, TPA, UMR, UNDERWRITER
 
 IDENTIFYING_COLUMNS = ("coverholder_name", "tpa_name", UMR, PERIOD, "claim_reference")
 
@@ -176,5 +176,22 @@ def export_errors_by_tpa(spark: SparkSession, data_dir: str, output_dir: str | N
     return _run(spark, data_dir, output_dir, "errors_by_tpa", request)
 
 
+def export_by_class_of_business(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    export_id: str = "3f2a77b1-0c4e-4d19-9b6a-52e8d07c41af",
+) -> DataFrame:
+    """Export the checked contracts without critical errors, by catastrophe, in a folder for each class of business."""
+    loss = ["class_of_business", "cause_of_loss", "lloyds_cat_code"]
+    request = ExportRequest(
+        Caller(ADMIN),
+        columns=[*IDENTIFYING_COLUMNS, *loss, "settlement_currency", "claim_status", "total_incurred"],
+        mode=ExportMode("umr-lloyds_cat_code", folder="class_of_business"),
+        severity=SeverityFilter(group_by=[STORED_CONTRACT_KEY], critical=0, non_critical=1),
+    )
+    return _run(spark, data_dir, output_dir, export_id, request)
+
+
 def _run(spark: SparkSession, data_dir: str, output_dir: str | None, name: str, request: ExportRequest) -> DataFrame:
     return run_export(load_model(spark, data_dir), request, StoredExport(output_folder(spark, output_dir), name))
