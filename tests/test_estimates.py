@@ -12,8 +12,8 @@ from tests.support import run_sql
 
 
 @pytest.fixture(params=["large", "awkward"])
-def data_dir(request, awkward_dir):
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1") if request.param == "large" else awkward_dir
+def data_dir(request, test_data_dir, awkward_dir):
+    return os.path.join(test_data_dir, "sf0.1") if request.param == "large" else awkward_dir
 
 
 def test_distinct_claims(spark, data_dir):

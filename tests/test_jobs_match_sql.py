@@ -39,7 +39,7 @@ def computed_frames(spark, monkeypatch):
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_realistic_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, name)
+    assert assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, name) > 0
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
