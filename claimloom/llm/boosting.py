@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.expressions import bind
 
+FOREST = "array<struct<features array<int>, thresholds array<int>, leaves array<double>>>"
+
 
 class Tree(NamedTuple):
     """A complete binary tree in level order. A row goes right where its feature exceeds the threshold."""
@@ -58,7 +60,7 @@ def margins_of(trees: list[Tree], features: np.ndarray) -> np.ndarray:
 def margin(trees: list[Tree], features: Column) -> Column:
     """The log odds for an array of features. The trees are data in the plan, so its code doesn't grow with them."""
     as_json = json.dumps([tree._asdict() for tree in trees], separators=(",", ":"))
-    forest = F.from_json(F.lit(as_json), "array<struct<features array<int>, thresholds array<int>, leaves array<double>>>")
+    forest = F.from_json(F.lit(as_json), FOREST)
     splits = len(trees[0].features)
     levels = F.sequence(F.lit(1), F.lit(splits.bit_length()))
 

@@ -28,6 +28,6 @@ def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Any one row for each key. Spark drops the others before the shuffle, and a join on the key needs no second one."""
+    """Any one row for each key. Spark drops the others before the shuffle, which a join on the key then shares."""
     occurrence = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
     return rows.withColumn("_occurrence", occurrence).where(F.col("_occurrence") == 1).drop("_occurrence")

@@ -43,8 +43,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = deduce_templates(pages) if templates is None else templates
     fixed = templates.select("host", "pages", F.explode("tokens").alias("token")).where(~is_tag_token(F.col("token")))
-    convincing = F.when(F.col("pages") >= CONVINCING_PAGES, F.col("token"))
-    by_host = fixed.groupBy("host").agg(F.collect_list("token").alias("fixed"), F.collect_list(convincing).alias("sure"))
+    sure = F.collect_list(F.when(F.col("pages") >= CONVINCING_PAGES, F.col("token"))).alias("sure")
+    by_host = fixed.groupBy("host").agg(F.collect_list("token").alias("fixed"), sure)
     joined = join_by_size(wrap(pages), stage(by_host), {"host": _host(F.col(ROW)["url"])}, "left")
     text = per_row(_main_text, "string")(whole_text(F.col(ROW)["html"]), "fixed", "sure")
     return unwrap(joined.withColumn("text", text), "text")
@@ -64,7 +64,7 @@ def deduce_templates(pages: DataFrame, least_share: float = 0.25) -> DataFrame:
 
     by_host = classes.groupBy("host").agg(F.collect_list(F.struct("class_id", "pages", "tokens")).alias("classes"))
     placed = per_row(_placements, "array<struct<class_id long, ordering long, parent_id long, slot int>>")
-    placements = join_by_size(tokenised, stage(by_host), ["host"]).select("host", placed("tokens", "classes").alias("found"))
+    placements = join_by_size(tokenised, stage(by_host), ["host"]).withColumn("found", placed("tokens", "classes"))
     ways = placements.select("host", F.inline("found")).distinct()
     is_valid = (F.count("*") == 1) & (F.count("ordering") == 1)
     nesting = ways.groupBy("host", "class_id").agg(
@@ -101,9 +101,11 @@ def _placements(tokens: list[int], classes: list[dict]) -> list[tuple]:
     sequences: dict[int, list[int]] = {}
     for token in filter(class_of.__contains__, tokens):
         sequences.setdefault(class_of[token], []).append(token)
-    rounds = {name: sequence[: standing[name][1]] for name, sequence in sequences.items()}
-    orders = {name: first for name, first in rounds.items() if sequences[name] == first * (len(sequences[name]) // len(first))}
-    orders = {name: first for name, first in orders.items() if len(set(first)) == len(first)}
+    orders = {}
+    for name, sequence in sequences.items():
+        order = list(dict.fromkeys(sequence))
+        if sequence == order * (len(sequence) // len(order)):
+            orders[name] = order
 
     while True:
         nested, crossing = _nest((class_of[token] for token in tokens if class_of.get(token) in orders), orders)
@@ -161,5 +163,7 @@ def _article(page: Page, slots: list[Block]) -> Element:
         return max(articles, key=lambda element: (element.holds_story, prose[element]))
     root = page.elements[0]
     parents = {element.parent.holder for element in page.elements[1:] if prose[element]}
-    containers = (element for element in reversed(page.elements) if element in parents and element.tag in CONTAINER_TAGS)
-    return next((element for element in containers if prose[element] >= ARTICLE_SHARE * prose[root]), root)
+    for element in reversed(page.elements):
+        if element in parents and element.tag in CONTAINER_TAGS and prose[element] >= ARTICLE_SHARE * prose[root]:
+            return element
+    return root

@@ -25,21 +25,29 @@ _HIDDEN = re.compile(
 
 # HTML elements that break the flow of text, that have no content, and that the next of their like closes.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th "
-    "thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary "
+    "table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
-
-# Elements, and words in class names, ids and roles, that mark furniture: what surrounds an article but isn't part of it.
+CLOSES = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+
+# Elements, and words in class names, ids and roles, that mark furniture: whatever surrounds an article.
 FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header iframe label menu nav noscript object select svg template".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar".split()
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar social "
+    "sponsor sponsored subscribe toolbar".split()
 )
 
 
@@ -124,7 +132,8 @@ class _Reader:
 
         parent = self.current
         named = attributes and tag not in ("html", "body")
-        words = [word.lower() for name in _NAMES.findall(attributes) for word in _NAME_WORD.findall(name)] if named else []
+        names = _NAMES.findall(attributes) if named else []
+        words = [word.lower() for name in names for word in _NAME_WORD.findall(name)]
         marks = FURNITURE_WORDS.intersection(words) | FURNITURE_TAGS.intersection([tag])
         # An article's own header holds its title.
         is_furniture = bool(marks - {"header"} if parent.in_article else marks)

@@ -42,9 +42,9 @@ def plan_mix(
     """
     row = F.col(ROW)
     own_size = F.coalesce(row[size], F.lit(0)).cast("long") if size else word_count(row["text"])
-    sized = wrap(docs).withColumns(
-        {"source": F.struct(row["source"].alias("name")), "size": own_size, "draw": F.xxhash64(F.lit(seed), row["doc_id"])}
-    )
+    # Inside a struct, a null source equals another.
+    source, draw = F.struct(row["source"].alias("name")), F.xxhash64(F.lit(seed), row["doc_id"])
+    sized = wrap(docs).withColumns({"source": source, "size": own_size, "draw": draw})
     lined_up = number_in_groups(sized, ["source"], ["size", "draw"], "place")
     planned = join_by_size(lined_up, _source_targets(lined_up, weights, share, most_copies), ["source"])
 

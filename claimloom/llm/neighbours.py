@@ -58,8 +58,8 @@ def nearest_by_inner_product(
 ) -> DataFrame:
     """Each query's `k` nearest vectors found: `query_id`, `rank` from 1, `vec_id`, and the exact `score`.
 
-    Both frames have `vec_id` and `embedding`. A query never finds its own id, and ties go to the smaller id. Where there
-    are fewer than `k` candidates, all are returned.
+    Both frames have `vec_id` and `embedding`. A query never finds its own id, and ties go to the smaller id. Where
+    there are fewer than `k` candidates, all are returned.
 
     A row takes no part if its id is null, or its vector is null, empty or zero or holds a null or non-finite number.
     Vectors meet only those of the same length. Rows that share an id count as one, with their best score. An empty
@@ -91,7 +91,7 @@ def nearest_by_inner_product(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toDF("id", "vector")
     is_finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
     return rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda number: number != 0)).distinct()
 

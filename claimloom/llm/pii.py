@@ -65,7 +65,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """Add `spans`, ordered by start and then by kind as in `KINDS`.
 
     Each has its `kind`, its `start` and `end` in code points (end exclusive), the same in bytes, and `strict`: whether
-    it is well-formed rather than taken by the trees. Spans can overlap, but the trees add none that lies inside another.
+    it is well-formed rather than taken by the trees. Spans can overlap, but the trees add none inside another.
 
     A null or empty text has no spans, and texts of any length are searched whole. Every row, repeated or not, gives
     one row. Other columns pass through, except that `spans` is replaced.

@@ -29,6 +29,8 @@ class Generator(NamedTuple):
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _AT = r"(?: ?[\[({](?:at|AT|@)[\])}] ?| (?:at|AT|@) |@)"
 _DOT = r"(?: ?[\[({](?:dot|DOT|\.)[\])}] ?| (?:dot|DOT) |\.)"
+_CARD_LAYOUTS = r"[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{5}"
+_DATE_LAYOUTS = r"(?:19|20)[0-9]{2}[ ./-]|[0-3][0-9][./-][0-3][0-9][./-](?:19|20)?[0-9]{2}(?![./-]?[0-9])"
 _COUNTRY = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?"
 
 # The generators, under a pattern that each of their matches contains. A text without it is not searched further.
@@ -41,7 +43,7 @@ GENERATORS = {
         Generator("card", r"[0-9](?:[\x20-]?[0-9])++", strict=True),
         Generator("phone", r"\+[0-9][\x20().0-9-]+[0-9]", strict=True),
         Generator("ip", rf"(?<![0-9])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}"),
-        Generator("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{5})(?![0-9])"),
+        Generator("card", rf"(?<![0-9])(?:{_CARD_LAYOUTS})(?![0-9])"),
         Generator("phone", _COUNTRY + r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])?[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
         Generator("phone", _COUNTRY + r"(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]?[0-9]{2,4}){2,4}(?![0-9]|\.[0-9])"),
     ],
@@ -73,7 +75,7 @@ FEATURES = {
     "bracketed_ats": ("value", r"(?i)[\[({](?:at|@)[\])}]"),
     "spelled_dots": ("value", r"(?i)\bdot\b"),
     "common_domain": ("value", r"(?i)\b(?:com|org|net|edu|gov|info|io|de|fr|es|uk)\z"),
-    "like_a_date": ("value", r"\A(?:(?:19|20)[0-9]{2}[ ./-]|[0-3][0-9][./-][0-3][0-9][./-](?:19|20)?[0-9]{2}(?![./-]?[0-9]))"),
+    "like_a_date": ("value", rf"\A(?:{_DATE_LAYOUTS})"),
     "mail_cue": ("before", _cue("email mail write contact reach reply courriel correo")),
     "network_cue": ("before", _cue("ip ipv6 address host client server login connected")),
     "card_cue": ("before", _cue("card visa mastercard amex credit debit karte kreditkarte carte tarjeta")),
@@ -139,11 +141,12 @@ def _locate(found: Column) -> Column:
         }
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    return F.transform(F.zip_with(ends(F.length), ends(F.octet_length), lambda one, other: F.array(one, other)), describe)
+    both_ends = F.zip_with(ends(F.length), ends(F.octet_length), lambda points, octets: F.array(points, octets))
+    return F.transform(both_ends, describe)
 
 
 def _passes_check(candidate: Column) -> Column:
-    """An address has parts of at most 255, a card 12 to 19 digits that pass Luhn's check, and a phone 9 to 15 digits."""
+    """An address has parts up to 255, a card 12 to 19 digits that pass Luhn's check, and a phone 9 to 15 digits."""
     value, kind = candidate["value"], F.lit(list(KINDS))[candidate["kind"]]
     digits = F.regexp_count(value, F.lit("[0-9]"))
     small_parts = F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))

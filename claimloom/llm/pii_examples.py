@@ -1,8 +1,8 @@
 """Made-up training sentences for the personal-data detector, for those who have no annotated text of their own.
 
 Each sentence sets a random value of some shape into some context. In both, # stands for a digit, ~ for a digit other
-than zero, ? for a letter or two and ^ for a hexadecimal digit. The same shape is often personal in one context and harmless
-in another, which is what the trees have to learn.
+than zero, ? for a letter or two and ^ for a hexadecimal digit. The same shape is often personal in one context
+and harmless in another, which is what the trees have to learn.
 """
 
 import json
@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 PLACEHOLDERS = {"#": string.digits, "~": string.digits[1:], "?": string.ascii_lowercase, "^": "0123456789abcdef"}
 
 # What comes before a value.
-PLAIN = ["", "???? ?? ????? ", "??????, ??? ", "?? ?????. ", "???????.\n", "????? (", "????: ", "??? | ", "### ", '??? "']
-MAIL = ["Email: ", "write to ", "contact ???? via ", "reach me under ", "courriel : ", "correo: ", "Mail an ", "reply to "]
+PLAIN = [
+    "", "???? ?? ????? ", "??????, ??? ", "?? ?????. ", "???????.\n", "????? (", "????: ", "??? | ", "### ",
+    '??? "',
+]
+MAIL = [
+    "Email: ", "write to ", "contact ???? via ", "reach me under ", "courriel : ", "correo: ", "Mail an ",
+    "reply to ",
+]
 NETWORK = ["IP: ", "connected from ", "client address ", "last login from ", "the server ", "host=", "IPv6 "]
 CARD = ["Card: ", "my Visa is ", "credit card number ", "Mastercard ", "Kreditkarte ", "carte n° ", "tarjeta ", "Amex "]
 PHONE = ["Tel. ", "Phone: ", "call me on ", "my mobile number is ", "Fax ", "Telefon: ", "téléphone : ", "teléfono "]
@@ -23,13 +29,17 @@ REFERENCE = ["Order ", "invoice no. ", "ISBN ", "serial number: ", "tracking cod
 RELEASE = ["version ", "build ", "???-", "v"]
 GLUED = ["??? 0.", "?????.???/", "???_", "??-", "^^^^?", "~,"]
 # What comes after it.
-FREE = ["", " ???? ???", ". ????", ", ??? ??", "\n?????", ") ???", "! ????", "; ??", " | ???", " ###.##", " ####", '" ???']
+FREE = [
+    "", " ???? ???", ". ????", ", ??? ??", "\n?????", ") ???", "! ????", "; ??", " | ???", " ###.##", " ####",
+    '" ???',
+]
 BOUND = ["?^^^^", "_???", "/????", "-??#", ".## ???"]
 UNIT = [" EUR", " €", " km", " bytes", " people", " views", " units"]
 
 HIDDEN_EMAILS = [
-    "????.?????@?????.com", "???? [at] ????? [dot] org", "?????(at)??????.de", "??? at ?????? dot com", "?????? @ ????.net",
-    "????.???[at]?????[dot]fr", "?????## AT ???? DOT edu", "???{at}????.??", "?????@?????[.]com", "???? (at) ????? (dot) es",
+    "????.?????@?????.com", "???? [at] ????? [dot] org", "?????(at)??????.de", "??? at ?????? dot com",
+    "?????? @ ????.net", "????.???[at]?????[dot]fr", "?????## AT ???? DOT edu", "???{at}????.??",
+    "?????@?????[.]com", "???? (at) ????? (dot) es",
 ]
 BARE_EMAILS = ["??? at ????.com", "????? at ?????.org", "??????? at ??????.net", "???? at ???.de"]
 ADDRESSES = [
@@ -39,16 +49,24 @@ ADDRESSES = [
 CARDS = ["################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"]
 LONG_NUMBERS = ["~" + "#" * more for more in (12, 13, 14, 16, 17, 18)]
 PHONES = [
-    "(###) ###-####", "~##-###-####", "~##.###.####", "+1 (###) ###-####", "+~# ## #### ####", "+1-###-###-####",
-    "0## #### ####", "0# ## ## ## ##", "0#.##.##.##.##", "0###/#######", "(0###) ######", "0#### ######", "~## ### ####",
+    "(###) ###-####", "~##-###-####", "~##.###.####", "+1 (###) ###-####", "+~# ## #### ####",
+    "+1-###-###-####", "0## #### ####", "0# ## ## ## ##", "0#.##.##.##.##", "0###/#######", "(0###) ######",
+    "0#### ######", "~## ### ####",
 ]
 BARE_PHONES = ["~#########", "0##########", "~##-####", "~## ####", "~########", "~## ### ###", "~## ## ## ##"]
 DATES_AND_TIMES = [
-    "20##-0~-1#", "2#.0~.19##", "0~/2#/20##", "1#-0~-##", "19##-20##", "19## 19## 20##", "20##-1#-0~ 1#", "1#:3#:0#", "0#:##:##:##",
+    "20##-0~-1#", "2#.0~.19##", "0~/2#/20##", "1#-0~-##", "19##-20##", "19## 19## 20##", "20##-1#-0~ 1#",
+    "1#:3#:0#", "0#:##:##:##",
+]
+AMOUNTS = [
+    "~#####", "~######", "~#######", "~# ### ###", "~##.###.###", "~###.##", "~#.######", "~# ~# ~# ~#",
+    "~####-####",
 ]
-AMOUNTS = ["~#####", "~######", "~#######", "~# ### ###", "~##.###.###", "~###.##", "~#.######", "~# ~# ~# ~#", "~####-####"]
 CODE = ["^^:^^:^^:^^:^^:^^", "std::????", "????::add", "::", "?[::~]"]
-PLACES = ["????????? at ??????.com", "???? at ?????.???", "?????? at ~.##", "????? at ????.?????", "????? @ ~#.##", "?? at ??? dot ?????"]
+PLACES = [
+    "????????? at ??????.com", "???? at ?????.???", "?????? at ~.##", "????? at ????.?????", "????? @ ~#.##",
+    "?? at ??? dot ?????",
+]
 VERSIONS = ["~.#.~##.9##", "~#.#.3##.#", "3##.###.###.###"]
 
 # The kind of personal data, if it is any, with its shapes and with what may stand before and after it.

@@ -41,8 +41,8 @@ PASSAGE_BYTES = 200
 
 def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's shard and slot, with counts at most one apart, and the size and checksum of what was placed."""
-    placed = assign_shards(read_table(spark, sf_dir, "documents").select("doc_id", "text"), SHARDS, tie_breakers=["text"])
-    return placed.select(
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return assign_shards(docs, SHARDS, tie_breakers=["text"]).select(
         "doc_id",
         (F.length(utf8_bytes("text")).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.crc32(utf8_bytes("text")).alias("text_crc32"),

@@ -153,7 +153,7 @@ def _invert(matrix: Column, size: int) -> Column:
         def swept(entry: Column, place: Column) -> Column:
             i, j = (place / size).cast("int"), place % size
             eliminated = entry - entries[i * size + k] * entries[k * size + j] / pivot
-            return F.when((i == k) & (j == k), -1 / pivot).when((i == k) | (j == k), entry / pivot).otherwise(eliminated)
+            return F.when((i != k) & (j != k), eliminated).when(i == j, -1 / pivot).otherwise(entry / pivot)
 
         return state(F.transform(entries, swept), before["log_determinant"] + F.log(pivot))
 

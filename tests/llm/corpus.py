@@ -50,7 +50,7 @@ def odd_rows():
         (-7, "x" * 20_000, "en", "web"),
         *[(-8, prose(-8), "en", "web")] * 2,
         (-8, prose(-9), "en", "web"),
-        (-10, "İß ǅ 損害 🌀   é \x00 ﻿", "en", ""),
+        (-10, "İß ǅ 損害 🌀\u00a0\u2028 e\u0301 \x00 \ufeff", "en", ""),
     ]
 
 

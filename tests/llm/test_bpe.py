@@ -16,14 +16,15 @@ from claimloom.llm.pretokenizer import BLANK, LETTER, NUMBER, pretokenizer
 from tests.llm.brute_force import SPLIT_PATTERN, library_encoder
 from tests.llm.corpus import assert_passed_through, documents, odd_rows
 
-TRICKY = st.text(" \n\t\x1c\x85 ''strevmldS1²é́損🌀.!", max_size=24)
+TRICKY = st.text(" \n\t\x1c\x85\u00a0''strevmldS1²é\u0301損🌀.!", max_size=24)
 
 
 @settings(max_examples=600, deadline=None, database=None, derandomize=True)
 @given(st.lists(TRICKY, max_size=4))
 def test_pieces_are_the_matches_of_the_pattern_in_each_text(texts):
     data, offsets = flat_bytes(pa.array(texts, pa.string()))
-    pieces = [data[start:end].tobytes().decode() for start, end in pairwise(pretokenizer().piece_offsets(data, offsets))]
+    bounds = pairwise(pretokenizer().piece_offsets(data, offsets))
+    pieces = [data[start:end].tobytes().decode() for start, end in bounds]
     assert pieces == [piece for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
 
 
@@ -46,14 +47,15 @@ def test_tokens_offsets_and_the_round_trip(spark, ranks, monkeypatch):
     for row in encoded:
         text = row.text or ""
         assert row.token_ids == library.encode_ordinary(text)
-        assert row.token_offsets == list(accumulate(map(len, library.decode_tokens_bytes(row.token_ids)), initial=0))[:-1]
+        lengths = map(len, library.decode_tokens_bytes(row.token_ids))
+        assert row.token_offsets == list(accumulate(lengths, initial=0))[:-1]
         assert row.decoded == text.encode()
     assert_passed_through(encoded[0], "token_ids", "decoded")
 
 
 def test_invalid_bytes_and_unknown_ids(spark, ranks):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert bpe.decode(bpe.encode(broken, ranks), ranks).first().decoded == "a�b".encode()
+    assert bpe.decode(bpe.encode(broken, ranks), ranks).first().decoded == "a\ufffdb".encode()
     lists = spark.createDataFrame([(None,), ([-1, None, ranks[b"a"], 10**6],)], "token_ids array<int>").coalesce(1)
     assert [row.decoded for row in bpe.decode(lists, ranks).collect()] == [b"", b"a"]
 

@@ -66,7 +66,8 @@ def test_template_text_goes_even_where_the_markup_does_not_betray_it(unmarked_pa
 
 def test_copies_and_shared_sentences_stay_but_a_notice_in_every_article_goes(spark):
     def page(n, texts, extra=""):
-        return f"<div class='ad'>Advert {n}</div><article>{''.join(f'<p>{text}</p>' for text in texts)}{extra}</article>"
+        story = "".join(f"<p>{text}</p>" for text in texts)
+        return f"<div class='ad'>Advert {n}</div><article>{story}{extra}</article>"
 
     articles = {
         **{(n, "copies"): paragraphs(2) for n in range(6)},

@@ -3,8 +3,6 @@
 from math import ceil, floor
 from random import Random
 
-import pytest
-
 from claimloom.llm.mixing import cycling_weights, mix_sources, plan_mix
 from tests.llm.brute_force import text_counts
 from tests.llm.corpus import assert_passed_through, documents, odd_rows

@@ -31,7 +31,8 @@ def test_recall_and_scores_over_several_blocks(spark, spread_of_lengths):
     truth = {query: brute_force.nearest(ids, vectors, query, 20) for query in range(0, 3000, 20)}
     assert [row[:2] for row in found] == [(query, rank) for query in truth for rank in range(1, 21)]
     assert np.mean([row.vec_id in truth[row.query_id] for row in found]) > 0.95
-    assert [row.score for row in found] == pytest.approx([vectors[row[0]] @ vectors[row[2]] for row in found], rel=1e-12)
+    exact = [vectors[row.query_id] @ vectors[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, rel=1e-12)
     assert [row.vec_id for row in found[:20]] == truth[0]
 
 
@@ -45,7 +46,7 @@ def test_only_a_small_share_of_the_vectors_collides_often_enough_to_be_verified(
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(0, [1, 0]), (1, [-2, 1]), (2, [3, 5]), (2, [3, 5]), (2, [1, 1]), (3, [3, -5]), (0, [1, 0]), (4, [9, 9, 9])]
+    usable = [(0, [1, 0]), (1, [-2, 1]), (2, [3, 5]), (2, [1, 1]), (3, [3, -5]), (4, [9, 9, 9])] * 2
     unusable = [(None, [9, 9]), (20, None), (40, [0, 0]), (5, [nan, 1]), (6, [inf, 1]), (7, [None, 1]), (60, [])]
     table = embeddings(spark, *zip(*usable, *unusable))
     found = nearest_by_inner_product(table, table.where("vec_id % 20 = 0"), 20)

@@ -54,7 +54,8 @@ def spans_of(spark, detector, texts):
 
 def test_well_formed_spans_equal_those_of_the_plain_patterns(spark, detector):
     draw = Random(6)
-    pieces = [*"0123456789", *"....  -+()@_aé🌀", "255", "256", "a@b.c", "4111 1111 1111 1111", "+1 202 555 0100", "1.2.3.4"]
+    pieces = [*"0123456789", *"....  -+()@_aé🌀", "255", "256"]
+    pieces += ["a@b.c", "4111 1111 1111 1111", "+1 202 555 0100", "1.2.3.4"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(500)]
     texts += ["a@b.c_d@e.f", "1.2.3.999.1.2.3", "0000000000001.2.3.4", "1 " * 20_000, "x@y" + ".z" * 20_000]
     texts += ["é a@b.cd 10.0.0.1 " * 3000]
@@ -92,8 +93,9 @@ def test_odd_rows_have_no_spans_and_an_empty_table_no_rows(spark, detector, no_d
 
 
 def test_nothing_to_learn_from_is_refused(spark):
+    annotated = "text string, spans array<struct<kind string, start int, end int>>"
     with pytest.raises(ValueError, match="no span"):
-        fit_detector(spark.createDataFrame([(None, None)], "text string, spans array<struct<kind string, start int, end int>>"))
+        fit_detector(spark.createDataFrame([(None, None)], annotated))
 
 
 def test_trees_learn_an_interaction_and_spark_applies_them_as_numpy_does(spark):

@@ -15,7 +15,7 @@ from tests.support import bag
 
 def test_counts_equal_those_of_brute_force(spark):
     draw = Random(1)
-    pieces = ["a", "a", "b", "#", "é🌀", " ", " ", " ", "\n", "\r\n", " ", "\x0b", "\x1c"]
+    pieces = ["a", "a", "b", "#", "é🌀", " ", " ", " ", "\n", "\r\n", "\u00a0", "\x0b", "\x1c"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 300))) for _ in range(150)]
     texts += [" ".join(draw.choices("ab", k=words)) for words in range(40)] + [row[1] for row in odd_rows()]
     counted = documents(spark, enumerate(texts)).select("doc_id", text_statistics("text")).collect()
