@@ -36,7 +36,8 @@ def export_to_every_party(spark: SparkSession, data_dir: str, output_dir: str |
     with staging_scope():
         rows = party_exports(load_model(spark, data_dir)).withColumn("folder", location_name("recipient"))
         path = folder.publish(arrange_for_folders(rows, *layout).write.partitionBy(*layout).parquet)
-    files = spark.read.schema(rows.schema).parquet(path).groupBy(*RECIPIENT, "period_folder", "file_name", "file_number")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    files = stored.groupBy(*RECIPIENT, "period_folder", "file_name", "file_number")
     sums = (F.max(name).alias(name) for name in BILLING_SUMS)
     return files.agg(F.count("*").alias("row_count"), F.sum("total_incurred").alias("total_incurred"), *sums)
 
@@ -62,10 +63,12 @@ def _claims_of_recipients(model: Model) -> DataFrame:
     active = model.contracts.where("bdx_status").select("umr_rc_sn", "umr_rc_cc_sn")
     keys = join_lookup(active, sections, ["umr_rc_sn"]).drop("umr_rc_sn").distinct()
     # A recipient's aliases can't outgrow the party directory.
-    aliases = model.directory.where(is_alias).groupBy(role, recipient).agg(F.collect_set(fold("party_name")).alias("aliases"))
+    own_names = F.collect_set(fold("party_name")).alias("aliases")
+    aliases = model.directory.where(is_alias).groupBy(role, recipient).agg(own_names)
 
     dated = with_label_names(model.claims.where(F.isnotnull(PERIOD)), model, MODES)
-    rows = join_lookup(join_lookup(with_party_names(dated, model, UNDERWRITER), keys, BY_STORED_KEY), aliases, RECIPIENT)
+    covered = join_lookup(with_party_names(dated, model, UNDERWRITER), keys, BY_STORED_KEY)
+    rows = join_lookup(covered, aliases, RECIPIENT)
     names = F.when(role == TPA, F.array("tpa_name")).otherwise(F.col("underwriter"))
     return rows.where((role == COVERHOLDER) | F.arrays_overlap(F.transform(names, fold), "aliases"))
 
@@ -77,7 +80,7 @@ def _file_figures(rows: DataFrame, model: Model) -> DataFrame:
     span = [month or DEFAULT_ANCHOR_MONTH for month in anchors.agg(F.min("anchor"), F.max("anchor")).first()]
     totals = billing_totals_by(RECIPIENT, join_lookup(files, anchors, RECIPIENT), model.billing, MODES, span)
 
-    name = F.array(*RECIPIENT, "file_name")
-    numbers = number_in_groups(files.select(*RECIPIENT, "file_name").distinct(), RECIPIENT, ["file_name"], "file_number")
+    name, names = F.array(*RECIPIENT, "file_name"), files.select(*RECIPIENT, "file_name").distinct()
+    numbers = number_in_groups(names, RECIPIENT, ["file_name"], "file_number")
     numbered = join_skewed(files, numbers.select(name.alias("name"), "file_number"), {"name": name})
     return join_skewed(numbered, totals, [*RECIPIENT, "export_key"], "left")

@@ -20,7 +20,9 @@ WITH filed AS (
         ) = 1 THEN coalesce(total_incurred, 0) END AS worth
     FROM filed
 ), judged AS (
-    SELECT *, row_number() OVER (PARTITION BY period, umr, coverholder, exported ORDER BY worth DESC NULLS LAST) AS place
+    SELECT
+        *,
+        row_number() OVER (PARTITION BY period, umr, coverholder, exported ORDER BY worth DESC NULLS LAST) AS place
     FROM valued
 )
 SELECT

@@ -69,9 +69,9 @@ def score_listings(figures: DataFrame, threshold: float, history: int) -> DataFr
     """For each listing its `score`, `needs_review` and `unusual_measures`, and the figure that surprises most.
 
     That is given as `currency`, `measure`, `value` and `usual_value`, and `compared_with` says whether the usual value
-    is that of the contract's 'history' or, for its first listing in a currency, of its 'peers': the other first listings
-    so far. The score is the largest surprise in units of the volatility that the contract and its peers have shown.
-    A listing with neither history nor peers scores 0.
+    is that of the contract's 'history' or, for its first listing in a currency, of its 'peers': the other first
+    listings so far. The score is the largest surprise in units of the volatility that the contract and its peers have
+    shown. A listing with neither history nor peers scores 0.
     """
     surprises = stage(_surprises(stage(figures), history))
     squared, has_history = F.col("surprise") ** 2, F.col("compared_with") == "history"
@@ -123,7 +123,7 @@ def _surprises(figures: DataFrame, history: int) -> DataFrame:
 
 
 def _mean_of_others(rows: DataFrame, alike: list[str], value: Column, name: str) -> DataFrame:
-    """Add the mean value of the other rows that are alike, up to each row's own month. An outlier can't excuse itself."""
+    """Add the mean value of the other rows that are alike, up to each row's month. No outlier excuses itself."""
     monthly = rows.groupBy(*alike, "month_start").agg(F.sum(value).alias("total"), F.count(value).alias("counted"))
     so_far = Window.partitionBy(*alike).orderBy("month_start")
     running = monthly.withColumns({column: F.sum(column).over(so_far) for column in ("total", "counted")})

@@ -11,7 +11,7 @@ from claimloom.model import MODEL_TABLES, STACKED_SOURCE_SUFFIX, Model, load_mod
 from claimloom.operators.joins import union_all
 from claimloom.sources.published import PublishedFolder, output_folder
 from claimloom.sources.tables import table_schema
-from claimloom.vocabulary import PERIOD, ROLES, STORED_CONTRACT_KEY
+from claimloom.vocabulary import ROLES, STORED_CONTRACT_KEY
 
 # Reports filter these tables by period, so they are partitioned by its month.
 STORED_BY_MONTH = ("claims", "billing")

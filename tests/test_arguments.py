@@ -170,6 +170,7 @@ def test_values_keep_the_text_that_they_were_sent_as(spark):
         "[]": (True, []),
         "null": (False, None),
     }
-    calls = spark.createDataFrame([(value, f'[{{"name":5,"value":{value}}}]') for value in sent], ["sent", "parameter_list"])
+    rows = [(value, f'[{{"name":5,"value":{value}}}]') for value in sent]
+    calls = spark.createDataFrame(rows, ["sent", "parameter_list"])
     read = {call.sent: tuple(call.parameters[0]) for call in with_parameters(calls).collect()}
     assert read == {value: ("5", None, *expected) for value, expected in sent.items()}

@@ -322,6 +322,6 @@ def test_a_claim_can_close_in_its_first_month_and_reopen(spark, tmp_path):
 
 
 def test_a_list_of_largest_claims_can_have_any_length(spark, tmp_path):
-    claims = [claim_on_x(n, claim_reference=f"C{n:04}", claim_status="open", total_incurred=-n // 2) for n in range(5003)]
+    claims = [claim_on_x(n, claim_reference=f"{n:04}", claim_status=None, total_incurred=-n // 2) for n in range(5003)]
     largest = largest_open_claims(spark, write_tables(tmp_path, claims=claims), size=5000)
-    assert bag(largest.select("position", "claim_reference")) == bag((n + 1, f"C{n:04}") for n in range(5000))
+    assert bag(largest.select("position", "claim_reference")) == bag((n + 1, f"{n:04}") for n in range(5000))

@@ -95,7 +95,8 @@ def steady_listings():
         umr, period, wrong = f"B{contract}", date(2024, month, 28), PLANTED.get((f"B{contract}", month))
         paid = 10**9 if wrong == "paid" else draw.randint(900, 1100) * (contract + 1)
         row = {UMR: umr, PERIOD: period, "paid_this_month_indemnity": paid, "reserve_fees": draw.randint(90, 110)}
-        claims += [row | {"claim_reference": f"C{n}"} for n in range(1 if wrong == "claim_rows" else draw.randint(18, 22))]
+        row_count = 1 if wrong == "claim_rows" else draw.randint(18, 22)
+        claims += [row | {"claim_reference": f"C{n}"} for n in range(row_count)]
         billing.append({"umr": umr, PERIOD: period, "amount": -4000 if wrong == "billed" else draw.randint(450, 550)})
     claims += [{UMR: "B0"}, {PERIOD: date(2024, 1, 31)}]
     return {"claims": [{"id": n, **row} for n, row in enumerate(claims)], "billing": billing}
@@ -126,8 +127,10 @@ def test_currencies_are_judged_apart(spark, tmp_path):
         names = {"settlement_currency": currency, "claim_reference": currency}
         return {UMR: "B0", PERIOD: date(2024, month, 28), "paid_this_month_indemnity": amount, **names}
 
-    rows = [row for month in range(1, 5) for row in (paid(month, "JPY", 10**8), paid(month, "GBP", 100 ** (1 + month // 4)))]
-    listings = unusual_bordereaux(spark, write_tables(tmp_path, claims=[{"id": n, **row} for n, row in enumerate(rows)]))
+    rows = [paid(month, "JPY", 10**8) for month in range(1, 5)]
+    rows += [paid(month, "GBP", amount) for month, amount in enumerate([100, 100, 100, 10_000], 1)]
+    data_dir = write_tables(tmp_path, claims=[{"id": n, **row} for n, row in enumerate(rows)])
+    listings = unusual_bordereaux(spark, data_dir)
     flagged = listings.where("needs_review").select(F.month("month_start"), "currency", "value", "usual_value")
     assert bag(flagged) == bag([(4, "GBP", 10_000, 100)])
 

@@ -142,6 +142,7 @@ def test_an_export_reads_only_its_columns_and_pushes_its_periods_into_the_scan(s
 
 
 IN_FEBRUARY = replace(BY_UMR, dates=Dates(periods=[FEBRUARY]))
+NOT_CRITICAL = SeverityFilter(["notes"], critical=0, non_critical=1)
 SYNDICATE = Caller("Underwriter", ["Syn A"])
 
 # Each report with the rows that it may read of the small book's three, of which two are February's.
@@ -149,7 +150,7 @@ ROWS_READ = {
     "export": (lambda model: export_rows(model, IN_FEBRUARY), 2),
     "wide export": (lambda model: export_rows(model, replace(IN_FEBRUARY, columns=EXPORTABLE_COLUMNS)), 2),
     "underwriter's export": (lambda model: export_rows(model, replace(IN_FEBRUARY, caller=SYNDICATE)), 2),
-    "judged export": (lambda model: export_rows(model, replace(IN_FEBRUARY, severity=SeverityFilter(["notes"], 0, 1))), 4),
+    "judged export": (lambda model: export_rows(model, replace(IN_FEBRUARY, severity=NOT_CRITICAL)), 4),
     "filter values": (lambda model: filter_facets(model, FacetRequest(SYNDICATE, dates=IN_FEBRUARY.dates)), 2),
     "browser page": (lambda model: browse_contracts(model, BrowseRequest(SYNDICATE)).rows, 3),
 }
