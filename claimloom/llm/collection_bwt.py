@@ -23,6 +23,7 @@ PAGE_ENTRIES = 1 << 18
 # previous one.
 SYMBOL_BITS = 8
 SYMBOLS = 1 << SYMBOL_BITS
+_EVERY_SYMBOL = np.arange(SYMBOLS, dtype=np.uint8)
 
 
 class CollectionBwt(NamedTuple):
@@ -120,29 +121,26 @@ def _merged_pages(
         yield page, inserted, places
 
 
-class _Runs(NamedTuple):
+class _Runs:
     """A page's runs of equal symbols, numbered by symbol and then by place. `first_of` has each symbol's first run."""
 
-    starts: np.ndarray
-    stops: np.ndarray
-    entries_before: np.ndarray
-    first_of: np.ndarray
-    edges: np.ndarray
-    number_at_edge: np.ndarray
-
-    @classmethod
-    def of(cls, symbols: np.ndarray) -> "_Runs":
-        edges = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1], [True]]))
-        heads = symbols[edges[:-1]]
-        order = np.argsort(heads, kind="stable")
-        numbers = np.empty_like(order)
-        numbers[order] = np.arange(len(order))
-        starts, stops = edges[order], edges[1:][order]
-        first_of = np.cumulative_sum(np.bincount(heads, minlength=SYMBOLS), include_initial=True)
-        return cls(starts, stops, np.cumulative_sum(stops - starts, include_initial=True), first_of, edges, numbers)
+    def __init__(self, symbols: np.ndarray):
+        self._edges = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1], [True]]))
+        heads = symbols.take(self._edges[:-1])
+        self._order = np.argsort(heads, kind="stable")
+        self._numbers = np.empty(len(heads), np.int32)
+        self._numbers[self._order] = np.arange(len(heads), dtype=np.int32)
+        self.first_of = np.append(np.searchsorted(heads, _EVERY_SYMBOL, sorter=self._order), len(heads))
+        self.entries_before = np.cumulative_sum(np.diff(self._edges).take(self._order), include_initial=True)
 
     def around(self, places: np.ndarray) -> np.ndarray:
-        return self.number_at_edge[np.searchsorted(self.edges, places, "right") - 1]
+        return self._numbers[np.searchsorted(self._edges, places, "right") - 1].astype(np.int64)
+
+    def starts(self, runs: np.ndarray) -> np.ndarray:
+        return self._edges[self._order[runs]]
+
+    def stops(self, runs: np.ndarray) -> np.ndarray:
+        return self._edges[self._order[runs] + 1]
 
 
 class _Scan:
@@ -161,7 +159,7 @@ class _Scan:
 
     def add_page(self, page: np.ndarray, inserted: slice, places: np.ndarray) -> None:
         """Equal symbols cluster in the transform, so only their runs are sorted, and most neighbours are adjacent."""
-        runs = _Runs.of(page.astype(np.uint8))
+        runs = _Runs(page.astype(np.uint8))
         padded = np.append(page, np.full(2, np.iinfo(page.dtype).max, page.dtype))
 
         def least_between(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -169,17 +167,17 @@ class _Scan:
 
         def least_before(run: np.ndarray, symbol: np.ndarray) -> np.ndarray:
             is_first = run == runs.first_of[symbol]
-            least = least_between(np.where(is_first, 0, runs.stops[run - 1]), runs.starts[run] + 1)
+            least = least_between(np.where(is_first, 0, runs.stops(run - 1)), runs.starts(run) + 1)
             return np.where(is_first, np.minimum(least, self.least_since[symbol]), least)
 
         symbols, own = self.symbols[inserted].astype(np.int64), runs.around(places)
         symbols_before = runs.entries_before[runs.first_of]
-        into_run = places - runs.starts[own]
+        into_run = places - runs.starts(own)
         self.ranks[inserted] = (self.counts - symbols_before[:-1])[symbols] + runs.entries_before[own] + into_run
 
         above, below = self.least_above[inserted], self.least_below[inserted]
         above[:], below[:] = padded[places] >> SYMBOL_BITS, padded[places + 1] >> SYMBOL_BITS
-        opening, closing = np.flatnonzero(into_run == 0), np.flatnonzero(places + 1 == runs.stops[own])
+        opening, closing = np.flatnonzero(into_run == 0), np.flatnonzero(places + 1 == runs.stops(own))
         recurs = own[closing] + 1 < runs.first_of[symbols[closing] + 1]
         recurring, last = closing[recurs], closing[~recurs]
         above[opening] = least_before(own[opening], symbols[opening])
@@ -191,7 +189,7 @@ class _Scan:
         self.last_inserted[present] = -1
         self.last_inserted[symbols[last]] = inserted.start + last
         self.least_since = np.minimum(self.least_since, page.min() >> SYMBOL_BITS)
-        last_stops = runs.stops[runs.first_of[present + 1] - 1]
+        last_stops = runs.stops(runs.first_of[present + 1] - 1)
         self.least_since[present] = least_between(last_stops, np.full(len(present), len(page) + 1))
         self.counts += np.diff(symbols_before)
 

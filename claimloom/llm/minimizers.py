@@ -18,12 +18,14 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 class Segments(NamedTuple):
     """Each segment's text, its first byte there, its number of windows, and hashes of its anchor and of all its bytes.
 
-    In periodic text the same segment follows itself many times. It is listed once, with its `repeats`.
+    `lead` counts its bytes before the anchor. In periodic text the same segment follows itself many times.
+    It is then listed once, with its `repeats`.
     """
 
     text: np.ndarray
     start: np.ndarray
     windows: np.ndarray
+    lead: np.ndarray
     anchor: np.ndarray
     content: np.ndarray
     repeats: np.ndarray
@@ -33,13 +35,13 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor_byte
     """Segments that hold every window of texts laid end to end exactly once. Memory doesn't grow with a text."""
     for low in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
         tile = data[low : low + WINDOWS_AT_ONCE + window - 1]
-        hashes = _sliding(_BYTE_HASHES.take(tile), anchor_bytes, lambda left, right: (left ^ left >> 15) * _MULTIPLIER + right)
+        hashes = _sliding(_BYTE_HASHES.take(tile), anchor_bytes, _mix)
         ranked = hashes.astype(np.int64) << 32 | np.arange(len(hashes))
         anchors = _sliding(ranked, window - anchor_bytes + 1, np.minimum).astype(np.uint32)
 
         edges = offsets[slice(*np.searchsorted(offsets, [low, low + len(tile)]))] - low
-        cuts = np.concatenate([[0, len(anchors)], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, edges, edges - window + 1])
-        cuts = np.unique(cuts.clip(0, len(anchors)))
+        changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+        cuts = np.unique(np.concatenate([[0, len(anchors)], changes, edges, edges - window + 1]).clip(0, len(anchors)))
         texts = np.searchsorted(offsets, low + cuts[:-1], "right") - 1
         inside = low + cuts[:-1] + window <= offsets[texts + 1]
         texts, starts, windows = texts[inside], cuts[:-1][inside], np.diff(cuts)[inside]
@@ -51,6 +53,7 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor_byte
             text=texts[firsts],
             start=low + starts[firsts] - offsets[texts[firsts]],
             windows=windows[firsts],
+            lead=anchor_starts - starts[firsts],
             anchor=_hash_slices(tile, anchor_starts, anchor_starts + anchor_bytes),
             content=contents[firsts],
             repeats=np.diff(firsts, append=len(texts)),
@@ -67,6 +70,10 @@ def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.n
     return values
 
 
+def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left ^ left >> 15) * _MULTIPLIER + right
+
+
 def _hash_slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     slices = map(data.tobytes().__getitem__, map(slice, starts.tolist(), stops.tolist()))
     return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, slices)), np.int64)

@@ -1,7 +1,7 @@
 """Removing every passage that occurs more than once in a corpus, by sorting suffixes.
 
-A window of bytes is repeated if its suffix shares that many bytes with a neighbour in suffix order. One index of a whole
-corpus would fit no task, so the work is divided without losing a match:
+A window of bytes is repeated if its suffix shares that many bytes with a neighbour in suffix order. One index of a
+whole corpus would fit no task, so the work is divided without losing a match:
 
 1. Texts are cut into short overlapping segments, such that equal windows always have the same anchor (`minimizers`).
    A segment whose anchor occurs nowhere else can't hold a repeat, and its bytes are never moved.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.batches import flat_bytes, slices_by_size
 from claimloom.llm.collection_bwt import build_bwt
-from claimloom.llm.expressions import between_spans, bind, merge_spans, utf8_bytes
+from claimloom.llm.expressions import between_spans, bind, utf8_bytes
 from claimloom.llm.frames import ROW, one_per_key, unwrap, wrap
 from claimloom.llm.minimizers import Segments, cut_segments
 from claimloom.operators.joins import join_by_size, join_lookup, join_skewed, union_all
@@ -34,11 +34,12 @@ from claimloom.sources.scratch import briefly_staged, new_folder, stage
 
 # A string is known by these two columns: a document by its id and a hash, a segment by its two hashes.
 NAME = ["major", "minor"]
+HASH_BYTES = 8
 BYTES_AT_ONCE = 1 << 22
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 200, anchor_bytes: int = 64, segments_per_block: int = 8192
+    docs: DataFrame, window: int = 200, anchor_bytes: int = 96, segments_per_block: int = 8192
 ) -> DataFrame:
     """Add `removed_spans`, the maximal runs of removed bytes as (`start`, `end`), and the `kept` bytes.
 
@@ -57,8 +58,10 @@ def remove_repeated_passages(
 
     work_folder = str(SharedPath(spark, new_folder(spark, "suffixes")))
     search = _RepeatSearch(window, min(anchor_bytes, window), segments_per_block, work_folder)
-    spans = search.repeated_spans(strings).groupBy(*NAME).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    marked = join_lookup(named, spans.withColumn("spans", merge_spans(F.col("spans"))), NAME, "left")
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    spans = search.repeated_spans(strings).groupBy(*NAME).agg(F.collect_set(packed).alias("spans"))
+    merged = F.arrow_udf(_merge_packed_spans, "array<struct<start int, end int>>")("spans")
+    marked = join_lookup(named, spans.withColumn("spans", merged), NAME, "left")
 
     marked = marked.withColumn("removed_spans", F.coalesce("spans", F.array()))
     pieces = between_spans(utf8_bytes(text), F.col("removed_spans")).cast("array<string>")
@@ -75,7 +78,7 @@ class _RepeatSearch:
     def repeated_spans(self, strings: DataFrame) -> DataFrame:
         """For named strings with their `data` and `copies`, spans that together cover the repeated windows."""
         shared = _shared_segments(strings, self.window, self.anchor_bytes)
-        occurrence = F.min(F.struct(*NAME, "start", "windows")).alias("occurrence")
+        occurrence = F.min(F.struct(*NAME, "start", "windows", "lead")).alias("occurrence")
         distinct = shared.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), occurrence)
         distinct = stage(distinct.select("anchor", "content", "copies", "occurrence.*"))
         contested = stage(distinct.groupBy("anchor").agg(F.count("*").alias("rivals")).where(F.col("rivals") > 1))
@@ -85,7 +88,7 @@ class _RepeatSearch:
         is_crowded = F.col("rivals") > self.segments_per_block
         found = [
             copied.select("anchor", "content", F.lit(0), F.col("windows") + self.window - 1),
-            _search_blocks(segments.where(~is_crowded), self.window, self.segments_per_block, self.work_folder),
+            self.search_blocks(segments.where(~is_crowded)),
         ]
         if not contested.where(is_crowded).isEmpty():
             windows = replace(self, anchor_bytes=self.window).repeated_spans(segments.where(is_crowded))
@@ -96,6 +99,27 @@ class _RepeatSearch:
         spans = {"start": F.col("start") + F.col("first_byte"), "end": last_start + F.col("last_end")}
         return join_skewed(shared, repeated, ["anchor", "content"]).withColumns(spans).select(*NAME, *spans)
 
+    def search_blocks(self, segments: DataFrame) -> DataFrame:
+        """The repeated bytes of each segment. It is shorter than two windows, so they form one span.
+
+        Indexing costs the square of a string's length. Every window of a segment holds all of its anchor, so the anchor
+        is abbreviated to its hash first, and the windows are that much shorter.
+        """
+        anchor_hash = F.unhex(F.lpad(F.hex("major"), 2 * HASH_BYTES, "0"))
+        abbreviated = F.overlay("data", anchor_hash, F.col("lead") + 1, F.lit(self.anchor_bytes))
+        short_window = self.window - self.anchor_bytes + HASH_BYTES
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _whole_anchors(batches, self.segments_per_block):
+                repeated = _repeated_windows(block["data"], block["copies"].to_numpy(), short_window, self.work_folder)
+                first, last = repeated.argmax(axis=0), len(repeated) - 1 - repeated[::-1].argmax(axis=0)
+                columns = [*block.select(NAME).columns, *np.int32([first, last + self.window])]
+                yield pa.record_batch(columns, [*NAME, "start", "end"]).filter(repeated.any(axis=0))
+
+        partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = segments.select(*NAME, "copies", abbreviated.alias("data")).repartition(partitions, "major")
+        return dealt.sortWithinPartitions("major").mapInArrow(search, "major long, minor long, start int, end int")
+
 
 def _shared_segments(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Where the segments lie whose anchor occurs more than once."""
@@ -106,11 +130,11 @@ def _shared_segments(strings: DataFrame, window: int, anchor_bytes: int) -> Data
                 if tiles := list(cut_segments(*flat_bytes(batch["data"][rows]), window, anchor_bytes)):
                     found = Segments(*map(np.concatenate, zip(*tiles)))
                     owners = batch[rows].select([*NAME, "copies"]).take(found.text)
-                    places = np.array([found.start, found.windows, found.repeats], np.int32)
+                    places = np.array([found.start, found.windows, found.lead, found.repeats], np.int32)
                     yield pa.record_batch([*owners.columns, found.anchor, found.content, *places], list(columns))
 
     columns = dict.fromkeys([*NAME, "copies", "anchor", "content"], "long")
-    columns |= dict.fromkeys(["start", "windows", "repeats"], "int")
+    columns |= dict.fromkeys(["start", "windows", "lead", "repeats"], "int")
     with briefly_staged(strings.mapInArrow(cut, ", ".join(map(" ".join, columns.items())))) as segments:
         segments = segments.withColumn("copies", F.col("copies") * F.col("repeats"))
         anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).where(F.col("uses") > 1)
@@ -119,8 +143,7 @@ def _shared_segments(strings: DataFrame, window: int, anchor_bytes: int) -> Data
 
 def _with_bytes(distinct: DataFrame, strings: DataFrame, window: int) -> DataFrame:
     """Each different segment as a named string, with its bytes taken from the one occurrence that it points to."""
-    wanted = F.collect_list(F.struct("anchor", "content", "copies", "rivals", "start", "windows")).alias("wanted")
-    orders = distinct.groupBy(*NAME).agg(wanted)
+    orders = distinct.groupBy(*NAME).agg(F.collect_list(F.struct(*distinct.drop(*NAME).columns)).alias("wanted"))
 
     def cut(data: Column) -> Column:
         def with_bytes(segment: Column) -> Column:
@@ -132,21 +155,6 @@ def _with_bytes(distinct: DataFrame, strings: DataFrame, window: int) -> DataFra
     return segments.withColumnsRenamed({"anchor": "major", "content": "minor"}).drop("start", "windows")
 
 
-def _search_blocks(segments: DataFrame, window: int, segments_per_block: int, work_folder: str) -> DataFrame:
-    """The repeated bytes of each segment. It is shorter than two windows, so they form one span."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _whole_anchors(batches, segments_per_block):
-            repeated = _repeated_windows(*flat_bytes(block["data"]), block["copies"].to_numpy(), window, work_folder)
-            starts, ends = repeated.argmax(axis=0), len(repeated) - 1 - repeated[::-1].argmax(axis=0) + window
-            spans = pa.record_batch([*block.select(NAME).columns, *np.int32([starts, ends])], [*NAME, "start", "end"])
-            yield spans.filter(repeated.any(axis=0))
-
-    partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = segments.repartition(partitions, "major").sortWithinPartitions("major")
-    return dealt.mapInArrow(search, "major long, minor long, start int, end int")
-
-
 def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Regroup segments sorted by anchor into blocks of `size` and however many more complete the last anchor."""
     rest = None
@@ -160,8 +168,9 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
         yield rest
 
 
-def _repeated_windows(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, window: int, folder: str) -> np.ndarray:
+def _repeated_windows(segments: pa.Array, copies: np.ndarray, window: int, folder: str) -> np.ndarray:
     """For each start and each segment, whether the window there occurs twice or more, counting copies."""
+    data, offsets = flat_bytes(segments)
     index = build_bwt(data, offsets, window, folder)
     # Suffixes that begin with the same window stand together, and a shorter common prefix opens the next interval.
     interval_of = np.cumsum(index.common_prefixes < window, dtype=np.int32)
@@ -170,3 +179,16 @@ def _repeated_windows(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray,
     exists = np.arange(len(intervals))[:, None] < windows
     occurrences = np.bincount(intervals.ravel(), (exists * copies).ravel())
     return exists & (occurrences[intervals] > 1)
+
+
+def _merge_packed_spans(lists: pa.Array) -> pa.Array:
+    """Join the spans of each list that overlap or touch. A span has its start in the upper half of a long."""
+    starts, ends = np.divmod(lists.flatten().to_numpy(), 1 << 32)
+    # With each list moved far beyond the one before, all are merged in one sweep.
+    shifts = np.repeat(np.arange(len(lists)) << 32, lists.value_lengths().to_numpy())
+    starts, ends = np.sort(starts + shifts), np.sort(ends + shifts)
+    is_apart = starts[1:] > ends[:-1]
+    starts, ends = np.append(starts[:1], starts[1:][is_apart]), np.append(ends[:-1][is_apart], ends[-1:])
+    offsets = np.searchsorted(starts >> 32, np.arange(len(lists) + 1)).astype(np.int32)
+    spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+    return pa.ListArray.from_arrays(offsets, spans)
