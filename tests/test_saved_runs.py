@@ -75,5 +75,5 @@ def test_invalid_requests_are_set_aside(spark, data_dir, home, job, folder, reas
 
 
 def test_more_requests_than_fit_one_batch_are_all_answered(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(requests, "BATCH_SIZE", 4)
+    monkeypatch.setattr(requests, "BATCH_SIZES", dict.fromkeys(requests.BATCH_SIZES, 4))
     assert_matches_sql(run_saved_browses(spark, awkward_dir), awkward_dir, "run_saved_browses")
