@@ -26,6 +26,9 @@ from claimloom.sources.scratch import stage, staging_scope
 CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, string.whitespace, ".,;:", "!?", "#*$%&|<>{}[]\\^~=+_@/")
 _CLASS_OF_BYTE = np.array([[chr(byte) in members for byte in range(256)] for members in CHARACTER_CLASSES], float)
 SHORT_WORD = 3
+# Variety is counted per stretch of this many words, and lengths level off beyond it. Otherwise a very long document
+# would look unlike every example just for its length.
+STRETCH_WORDS = 200
 
 # A statistic is never scaled as if it varied less than this, or a rare and harmless trait would outweigh all others.
 LEAST_SPREAD = 0.1
@@ -40,13 +43,13 @@ def document_statistics(text: str) -> list[float] | None:
     if not words:
         return None
     lines = [line for line in text.split("\n") if line.strip()]
-    uses = Counter(words)
+    stretches = [words[start : start + STRETCH_WORDS] for start in range(0, len(words), STRETCH_WORDS)]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     byte_counts = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
     word_counts = (
-        len(uses),
-        max(uses.values()),
-        len(set(zip(words, words[1:]))) + 1,
+        sum(len(set(stretch)) for stretch in stretches),
+        sum(len(set(zip(stretch, stretch[1:]))) + 1 for stretch in stretches),
+        max(Counter(words).values()),
         sum(map(str.__eq__, words, words[1:])),
         np.count_nonzero(lengths <= SHORT_WORD),
         sum(map(str.isalpha, words)),
@@ -57,7 +60,8 @@ def document_statistics(text: str) -> list[float] | None:
         *(_CLASS_OF_BYTE @ byte_counts / byte_counts.sum()),
         1 - len(set(lines)) / len(lines),
     )
-    sizes = (len(words), len(words) / len(lines), lengths.mean(), 1 + lengths.std())
+    levelled = (size / (size + STRETCH_WORDS) for size in (len(words), len(words) / len(lines)))
+    sizes = (*levelled, lengths.mean(), 1 + lengths.std())
     return [*map(math.log, sizes), *map(math.sqrt, shares)]
 
 

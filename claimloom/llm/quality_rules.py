@@ -17,6 +17,8 @@ SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
+# Beyond about this many words the length levels off as a statistic, so that no document is odd for being long.
+LONG_ENOUGH = 200
 
 # For each coordinate of `_statistic_vector`, the spread that is normal even where most documents show none at all.
 RESOLUTIONS = {
@@ -127,7 +129,7 @@ def _statistic_vector() -> Column:
         return F.asin(F.sqrt(F.try_divide(part, whole)))
 
     coordinates = {
-        "length": F.log("n_words"),
+        "length": F.log(F.col("n_words") / (F.col("n_words") + LONG_ENOUGH)),
         "word_length": F.log(F.try_divide("word_chars", "n_words")),
         "symbols": share("n_symbols", "word_chars"),
         "capitals": share("n_capitals", "word_chars"),

@@ -38,7 +38,7 @@ def test_the_estimate_ignores_a_third_of_outliers_in_each_population(spark):
 
 
 def test_junk_is_rejected_unless_it_is_normal_for_its_source(spark):
-    clean = [(n, prose(n, 30 + n), "en", "web" if n < 115 else "rare") for n in range(120)]
+    clean = [(n, prose(n, 30 + n), "en", "web" if n < 195 else "rare") for n in range(200)]
     broken = [(200 + n, junk(n, 30 + n), "en", "web" if n < 38 else "rare") for n in range(40)]
     tables = [(300 + n, " | ".join(prose(n, 30 + n).split()), "en", "tables") for n in range(60)]
     rows = clean + broken + tables + odd_rows()
