@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.ranking import top_per_group
 
+PAGES = 256
 SMALLEST_RADIUS = 0.05
 # Vectors are placed on a unit sphere, where nothing is farther apart than this.
 LARGEST_RADIUS = 2.0
@@ -129,14 +130,13 @@ class CollisionIndex:
         self.directions = np.random.default_rng(settings.seed).standard_normal((settings.projections, lifted.shape[1]))
         projected = self.directions @ lifted.T
         order = np.argsort(projected, axis=1)
-        # Each vector's place in each sorted array. A window is a range of places.
-        self.places = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self.places, order, np.arange(len(ids)), axis=1)
-        # The arrays are moved apart and laid end to end, so that one binary search finds a window's ends in all.
-        reach = np.linalg.norm(self.directions, axis=1).max() + settings.window * LARGEST_RADIUS
-        self.shifts = 2 * reach * np.arange(settings.projections)
-        self.sorted_values = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
-        self._offsets, self._inside = np.empty_like(self.places), np.empty(order.shape, bool)
+        # A sorted array is read in whole pages, so a window is a range of page numbers.
+        page_size = math.ceil(len(ids) / PAGES)
+        self.pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self.pages, order, (np.arange(len(ids)) // page_size).astype(np.uint8), axis=1)
+        self.page_starts = np.take_along_axis(projected, order[:, page_size::page_size], axis=1)
+        self._scratch = np.empty_like(self.pages)
+        self._repeated_ids = len(ids) - len(np.unique(ids))
         self._first_radii: dict[int, float] = {}
 
     def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +147,8 @@ class CollisionIndex:
             fresh = np.flatnonzero(unverified & (radius >= LARGEST_RADIUS or self.frequent(centres, radius)))
             unverified[fresh] = False
             # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they stand.
-            exact = (self.vectors[fresh] * query).sum(axis=1)
-            ids, scores = _best(np.append(ids, self.ids[fresh]), np.append(scores, exact), k)
+            exact = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query)
+            ids, scores = self._best(np.append(ids, self.ids[fresh]), np.append(scores, exact), k)
             needed = self._distance(scores[-1] / length) if len(ids) == k else LARGEST_RADIUS
             if needed <= radius:
                 return ids, scores
@@ -156,17 +156,17 @@ class CollisionIndex:
 
     def project(self, query: np.ndarray) -> np.ndarray:
         """The centres of a query's windows."""
-        return self.directions[:, :-1] @ (query / math.hypot(*query)) + self.shifts
+        return self.directions[:, :-1] @ (query / math.hypot(*query))
 
     def frequent(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """Which vectors lie in enough of the windows for this radius."""
         reach = self.settings.window * radius
-        array_starts = len(self.ids) * np.arange(len(centres))
-        ends = np.searchsorted(self.sorted_values, [centres - reach, centres + reach]) - array_starts
-        first, beyond = ends.astype(self.places.dtype)[:, :, None]
-        # Unsigned places before the window wrap around, so one comparison tests both of its ends.
-        np.less(np.subtract(self.places, first, out=self._offsets), beyond - first, out=self._inside)
-        return self._inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres))) >= self.threshold
+        first = (self.page_starts < (centres - reach)[:, None]).sum(axis=1, dtype=np.uint8, keepdims=True)
+        last = (self.page_starts <= (centres + reach)[:, None]).sum(axis=1, dtype=np.uint8, keepdims=True)
+        # Unsigned page numbers before the window wrap around, so one comparison tests both of its ends.
+        collided = np.subtract(self.pages, first, out=self._scratch)
+        np.less_equal(collided, last - first, out=collided.view(bool))
+        return collided.sum(axis=0, dtype=np.min_scalar_type(len(centres))) >= self.threshold
 
     def _first_radius(self, k: int) -> float:
         """A radius within which most of the pilot vectors have `k` neighbours."""
@@ -180,9 +180,11 @@ class CollisionIndex:
     def _distance(self, score_of_unit_query: float) -> float:
         return min(LARGEST_RADIUS, math.sqrt(max(0.0, 2 - 2 * score_of_unit_query / self.longest)))
 
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` different ids of highest score, with ties to the smaller."""
-    order = np.lexsort((ids, -scores))
-    kept = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-    return ids[kept], scores[kept]
+    def _best(self, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` different ids of highest score, with ties to the smaller."""
+        if len(ids) > (enough := k + self._repeated_ids):
+            contending = scores >= np.partition(scores, -enough)[-enough]
+            ids, scores = ids[contending], scores[contending]
+        order = np.lexsort((ids, -scores))
+        kept = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+        return ids[kept], scores[kept]
