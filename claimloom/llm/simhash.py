@@ -57,12 +57,11 @@ def drop_near_duplicates(
     repeated rows one stays.
     """
     doc_id, text = F.col(ROW)["doc_id"], F.col(ROW)["text"]
-    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
-    rows = wrap(docs).withColumn("identity", identity)
-    prints = stage(rows.select("identity", simhash(text, shingle_words).alias("fingerprint")))
-    leaders = _leaders(prints, F.col("identity"), radius, largest_bucket).where(F.col("first") == F.col("leader"))
-    kept = leaders.select(F.col("leader").alias("identity"))
-    return unwrap(one_per_key(rows, ["identity"]).join(kept, "identity", "left_semi"))
+    identity = {"unnamed": doc_id.isNull(), "id": F.coalesce(doc_id, F.lit(0)), "text_hash": F.xxhash64(text)}
+    rows, key = wrap(docs).withColumns(identity), list(identity)
+    prints = stage(rows.select(*key, simhash(text, shingle_words).alias("fingerprint")))
+    leaders = _leaders(prints, F.struct(*key), radius, largest_bucket).where(F.col("first") == F.col("leader"))
+    return unwrap(one_per_key(rows, key).join(leaders.select("leader.*"), key))
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
