@@ -10,6 +10,7 @@ from claimloom.jobs.exports.merge_losses import export_merge_losses
 from claimloom.jobs.loading.version_history import claim_version_history
 from claimloom.jobs.positions.current import largest_open_claims
 from claimloom.jobs.positions.movements import open_claim_movements
+from claimloom.jobs.quality.consistency import contract_flag_conflicts
 from claimloom.jobs.registry import all_jobs
 from claimloom.vocabulary import PERIOD, ROLES, STORED_CONTRACT_KEY, STORED_SECTION_KEY, UMR, UMR_FIELD
 from tests.small_book import FEBRUARY, JANUARY, KEY_X, KEY_Y, SECTION_X, SECTION_Y, claim_on_x, claim_on_y, small_tables
@@ -321,6 +322,23 @@ def test_a_claim_can_close_in_its_first_month_and_reopen(spark, tmp_path):
     assert bag(movements) == bag([(DEC, 0, 1, 0, 1, 0, 0), (JAN, 0, 0, 0, 0, 0, 0), (FEB, 0, 0, 1, 0, 1, 0)])
 
 
+def test_only_true_against_false_is_a_conflict_of_flags(spark, tmp_path):
+    contracts = [
+        *[{"id": 1, "umr_rc_cc_sn": KEY_X, "bdx_status": True, "fcp_status": True}] * 2,
+        {"id": 2, "umr_rc_cc_sn": KEY_X, "bdx_status": False},
+        {"id": 3, "umr_rc_cc_sn": KEY_Y, "bdx_status": True},
+        {"id": 4, "umr_rc_cc_sn": KEY_Y},
+        {"id": 5, "umr_rc_cc_sn": "unused", "billing_status": True},
+        {"id": 6, "umr_rc_cc_sn": "unused", "billing_status": False},
+        {"id": 7, "bdx_status": True},
+        {"id": 8, "bdx_status": False},
+    ]
+    data_dir = write_tables(tmp_path, contracts=contracts, claims=small_tables()["claims"])
+    conflicts = contract_flag_conflicts(spark, data_dir)
+    assert [data_type for _, data_type in conflicts.dtypes] == "string bigint boolean boolean boolean bigint".split()
+    assert bag(conflicts) == bag([(KEY_X, 2, True, False, False, 2), ("unused", 2, False, False, True, 0)])
+
+
 def test_a_list_of_largest_claims_can_have_any_length(spark, tmp_path):
     claims = [claim_on_x(n, claim_reference=f"{n:04}", claim_status=None, total_incurred=-n // 2) for n in range(5003)]
     largest = largest_open_claims(spark, write_tables(tmp_path, claims=claims), size=5000)
