@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.arguments import Caller, Selection
 from claimloom.functions.keys import name_key, section_key
-from claimloom.functions.logic import any_of
-from claimloom.functions.text import fold, fold_value, is_one_of
+from claimloom.functions.text import fold, fold_value
 from claimloom.model import Model
 from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.joins import join_lookup
@@ -16,22 +15,23 @@ from claimloom.vocabulary import UNDERWRITER
 MISSING_NAME = "Missing"
 
 
-def under_selected_parent(selection: Selection) -> Column:
-    """Whether a party, or a link's party, is a direct child of one that is selected for its role."""
-    return any_of(
-        (F.col("party_role") == role) & is_one_of("parent_name", names) for role, names in selection.parties.items()
-    )
-
-
 def of_selected_parents(parties: DataFrame, selections: Batch[Selection]) -> DataFrame:
-    """Each request's copy of the parties, or links, for which `under_selected_parent` holds."""
+    """Each request's copy of the parties, or links, whose direct parent it selects for their role."""
+    roles = sorted({role for selection in selections.settings for role in selection.parties})
+    return selections.fan_out_listed(parties.where(F.col("party_role").isin(roles)), _parent_key(), _selected_parents)
 
-    def listed(selection: Selection) -> set[str]:
-        return {f"{role}:{fold_value(name)}" for role, names in selection.parties.items() for name in names}
 
-    roles = sorted({role for selection in selections.settings for role in selection.parties})
-    parent = F.concat("party_role", F.lit(":"), fold("parent_name"))
-    return selections.fan_out_listed(parties.where(F.col("party_role").isin(roles)), parent, listed)
+def without_unselected_parents(parties: DataFrame, selections: Batch[Selection]) -> DataFrame:
+    """In each role for which a request has a selection, keep only its parties whose direct parent is selected."""
+    selecting = selections.where(lambda selection: selection.parties)
+    if not selecting:
+        return parties
+    has_selection = selecting.map(lambda selection: tuple(selection.parties)).choose(
+        lambda roles: F.col("party_role").isin(*roles)
+    )
+    # The parties of the other roles get the empty key, which every request lists.
+    key = F.when(has_selection, _parent_key()).otherwise("")
+    return selecting.restrict_to_listed(parties, key, lambda selection: {"", *_selected_parents(selection)})
 
 
 def of_callers(parties: DataFrame, callers: Batch[Caller]) -> DataFrame:
@@ -92,3 +92,11 @@ def representative_alias(model: Model, callers: Batch[Caller]) -> DataFrame:
     """For each of a caller's groups, the smallest `party_name` among its linked aliases."""
     own_links = of_callers(model.links.where(F.isnotnull("party_name")), callers)
     return own_links.groupBy(REQUEST_ID, "party_role", "parent_name").agg(F.min("party_name").alias("party_name"))
+
+
+def _parent_key() -> Column:
+    return F.concat("party_role", F.lit(":"), fold("parent_name"))
+
+
+def _selected_parents(selection: Selection) -> set[str]:
+    return {f"{role}:{fold_value(name)}" for role, names in selection.parties.items() for name in names}

@@ -29,8 +29,9 @@ from claimloom.jobs.registry import all_jobs
 from claimloom.operators.batch import Batch
 from claimloom.operators.joins import join_lookup
 from claimloom.operators.ranking import number_rows, top_per_group
-from claimloom.plans.browse import visible_status
+from claimloom.plans.browse import browse_batch, visible_status
 from claimloom.plans.export import export_claims, labelled_claims
+from claimloom.plans.facets import facet_batch
 from claimloom.sources.catalogue import EXPORTABLE_COLUMNS
 from claimloom.sources.scratch import shared_folder
 from tests.small_book import FEBRUARY, UMR_X
@@ -184,6 +185,11 @@ def test_a_browser_page_applies_access_before_the_rollup_and_sorts_only_its_own_
     assert "rangepartitioning" not in plan and re.search("TakeOrdered|WindowGroupLimit.*Partial", plan)
 
 
+def plan_size(frame):
+    """How often the plan mentions a column."""
+    return frame._jdf.queryExecution().analyzed().toString().count("#")
+
+
 def test_the_plan_of_a_batch_of_exports_does_not_grow_with_its_requests(small_model):
     def column_mentions(count):
         requests = (
@@ -195,12 +201,29 @@ def test_the_plan_of_a_batch_of_exports_does_not_grow_with_its_requests(small_mo
             )
             for n in range(count)
         )
-        plan = labelled_claims(small_model, Batch.of(*requests)).select("id", "file_name")
-        return plan._jdf.queryExecution().analyzed().toString().count("#")
+        return plan_size(labelled_claims(small_model, Batch.of(*requests)).select("id", "file_name"))
 
     assert column_mentions(60) == column_mentions(3)
 
 
+def test_the_plan_of_a_batch_of_searches_does_not_grow_with_its_requests(small_model):
+    def request(n):
+        columns = "umr", "risk_code", "created_on"
+        sort = f"{columns[n % 3]} desc, {columns[(n + 1 + n // 3) % 3]}"
+        return BrowseRequest(Caller("TPA", [f"handler {n}"]), search=f"B{n}%", wildcards=True, sort=sort, page=n + 1)
+
+    few, many = (browse_batch(small_model, Batch.of(*map(request, range(count)))).rows for count in (3, 60))
+    assert plan_size(many) == plan_size(few)
+
+
+def test_the_plan_of_a_batch_of_filter_calls_does_not_grow_with_its_requests(small_model):
+    def request(n):
+        return FacetRequest(Caller("TPA", [f"handler {n}"]), selection=Selection(underwriters=[f"syndicate {n}"]))
+
+    few, many = (facet_batch(small_model, Batch.of(*map(request, range(count)))) for count in (3, 60))
+    assert plan_size(many) == plan_size(few)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
