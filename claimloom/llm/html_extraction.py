@@ -3,7 +3,8 @@
 Tokens that one part of a template writes occur equally often on every page. So tokens with the same vector of
 occurrences over a host's pages form an equivalence class. A frequent class is valid if its tokens always come in the
 same order, and always inside the same slot of an enclosing class. The valid classes, nested, are the template. The text
-left in its slots is the page's own, and the article is where most of that lies.
+left in its slots is the page's own, and the article is where most of that lies. A class that a page writes any number
+of times is a loop. Loops with several fields, such as readers' comments, don't count towards that, however long.
 
 Vectors are compared by a signature that is summed before the shuffle, and each page is checked by itself. No task ever
 holds a host's pages, and they are shuffled only if the templates are too large to broadcast.
@@ -25,6 +26,8 @@ from claimloom.sources.scratch import stage
 # The article is the innermost element with this share of the page's own prose.
 ARTICLE_SHARE = 0.7
 CONTAINER_TAGS = frozenset(["", "article", "body", "center", "div", "form", "main", "section", "td"])
+# An element with one of these headings is a part of the story, even if a loop writes it.
+SECTION_HEADINGS = frozenset(["h1", "h2", "h3"])
 # Fewer pages than this can have a sentence of their articles in common by chance.
 CONVINCING_PAGES = 5
 # Template text in an article is a notice up to this length. If it is longer, and most of the article, pages are copies.
@@ -42,11 +45,17 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     An empty table gives no rows. Other columns pass through, except that `text` is replaced.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    fixed = templates.select("host", "pages", F.explode("tokens").alias("token")).where(~is_tag_token(F.col("token")))
-    sure = F.collect_list(F.when(F.col("pages") >= CONVINCING_PAGES, F.col("token"))).alias("sure")
-    by_host = fixed.groupBy("host").agg(F.collect_list("token").alias("fixed"), sure)
+    tokens = templates.select("host", "pages", "is_loop", F.explode("tokens").alias("token"))
+    is_text = ~is_tag_token(F.col("token"))
+    kinds = {
+        "fixed": is_text,
+        "sure": is_text & (F.col("pages") >= CONVINCING_PAGES),
+        "looped": ~is_text & F.col("is_loop"),
+    }
+    lists = (F.collect_list(F.when(is_of_kind, F.col("token"))).alias(kind) for kind, is_of_kind in kinds.items())
+    by_host = tokens.groupBy("host").agg(*lists)
     joined = join_by_size(wrap(pages), stage(by_host), {"host": _host(F.col(ROW)["url"])}, "left")
-    text = per_row(_main_text, "string")(whole_text(F.col(ROW)["html"]), "fixed", "sure")
+    text = per_row(_main_text, "string")(whole_text(F.col(ROW)["html"]), *kinds)
     return unwrap(joined.withColumn("text", text), "text")
 
 
@@ -55,7 +64,8 @@ def deduce_templates(pages: DataFrame, least_share: float = 0.25) -> DataFrame:
 
     That is in the `slot` after so many tokens of the class `parent_id`; both are null for an outermost class. A class
     must hold some markup, and occur on two different pages and on `least_share` of its host's. That bounds a template
-    by the size of an average page over `least_share`, however many pages the host has.
+    by the size of an average page over `least_share`, however many pages the host has. A class `is_loop` if
+    some of its pages have it more often than others.
     """
     read = per_row(_tokens, "struct<tokens array<long>, counts map<long, int>>")(whole_text("html"))
     tokenised = pages.select(_host(F.col("url")).alias("host"), read.alias("read")).dropna().select("host", "read.*")
@@ -82,10 +92,13 @@ def _frequent_classes(tokenised: DataFrame, least_share: float) -> DataFrame:
     """Group tokens by their vector of occurrences, which is signed by a hash of each page with its count."""
     occurrences = tokenised.select("host", "page", F.explode("counts").alias("token", "uses"))
     signature = F.bit_xor(F.xxhash64("page", "uses")).alias("class_id")
-    tokens = occurrences.groupBy("host", "token").agg(signature, F.count("*").alias("pages")).where(F.col("pages") > 1)
+    is_loop = (F.min("uses") < F.max("uses")).alias("is_loop")
+    tokens = occurrences.groupBy("host", "token").agg(signature, is_loop, F.count("*").alias("pages"))
+    tokens = tokens.where(F.col("pages") > 1)
     hosts = tokenised.groupBy("host").agg(F.count("*").alias("host_pages"))
     frequent = join_by_size(tokens, hosts, ["host"]).where(F.col("pages") >= least_share * F.col("host_pages"))
-    classes = frequent.groupBy("host", "class_id", "pages").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    members = F.sort_array(F.collect_list("token")).alias("tokens")
+    classes = frequent.groupBy("host", "class_id", "pages", "is_loop").agg(members)
     return classes.where(F.exists("tokens", is_tag_token))
 
 
@@ -130,11 +143,11 @@ def _nest(names: Iterable[int], orders: dict[int, list[int]]) -> tuple[set[tuple
     return nested, ()
 
 
-def _main_text(source: str, fixed: list[int] | None, sure: list[int] | None) -> str:
+def _main_text(source: str, fixed: list[int] | None, sure: list[int] | None, looped: list[int] | None) -> str:
     page, fixed, sure = read_page(source), set(fixed or ()), set(sure or ())
     blocks = [block for block in page.blocks if not block.holder.is_furniture]
     slots = [block for block in blocks if block.token not in fixed or block.holder.in_article] or blocks
-    article = _article(page, slots)
+    article = _article(page, _outside_records(page, slots, set(looped or ())))
 
     inside = {article}
     for element in page.elements[1:]:
@@ -152,6 +165,32 @@ def _main_text(source: str, fixed: list[int] | None, sure: list[int] | None) ->
     return "\n".join(block.text for block in (blocks if is_copy else own))
 
 
+def _outside_records(page: Page, slots: list[Block], looped: set[int]) -> list[Block]:
+    """The slots that lie in no record; all, if those hold less prose than an average record and so can't be a story."""
+    records = _records(page, slots, looped)
+    within = set(records)
+    for element in page.elements[1:]:
+        if element.parent.holder in within:
+            within.add(element)
+    outside = [block for block in slots if block.holder not in within]
+    story_prose = sum(block.prose for block in outside if block.holder.tag not in SECTION_HEADINGS)
+    record_prose = sum(block.prose for block in slots if block.holder in within)
+    return outside if story_prose * len(records) >= record_prose else slots
+
+
+def _records(page: Page, slots: list[Block], looped: set[int]) -> list[Element]:
+    """The elements that a loop writes with slots of different kinds, such as a name and a comment, but no heading."""
+    first_field, mixed = {block.holder: block.holder.path for block in slots}, set()
+    headed = {block.holder for block in slots if block.holder.tag in SECTION_HEADINGS}
+    for element in filter(first_field.__contains__, reversed(page.elements[1:])):
+        parent, field = element.parent.holder, first_field[element]
+        if first_field.setdefault(parent, field) != field or element in mixed:
+            mixed.add(parent)
+        if element in headed:
+            headed.add(parent)
+    return [element for element in mixed - headed if element.start_token in looped]
+
+
 def _article(page: Page, slots: list[Block]) -> Element:
     """The `article` element with the most prose in slots or, if none has any, the innermost container of most of it."""
     prose: Counter[Element] = Counter()

@@ -65,6 +65,14 @@ class Element:
     is_furniture: bool = False
     holds_story: bool = False
 
+    @property
+    def start_token(self) -> int:
+        return self.path + 1
+
+    @property
+    def end_token(self) -> int:
+        return self.path + 3
+
 
 @dataclass
 class Block:
@@ -146,14 +154,14 @@ class _Reader:
             self.current.path = _hash(" ".join([tag, *words]), parent.path)
             self.current.holds_story = tag == "main" or (tag == "h1" and in_article)
             self.page.elements.append(self.current)
-            self.page.tokens.append(self.current.path + 1)
+            self.page.tokens.append(self.current.start_token)
 
     def close(self, tag: str) -> None:
         while self.open_tags[tag]:
             closed = self.current
             if closed.holder is closed:
                 self._end_block()
-                self.page.tokens.append(closed.path + 3)
+                self.page.tokens.append(closed.end_token)
             self.open_tags[closed.tag] -= 1
             self.current = closed.parent
             if closed.tag == tag:

@@ -80,6 +80,44 @@ def test_copies_and_shared_sentences_stay_but_a_notice_in_every_article_goes(spa
     assert found == {n: "\n".join(texts) for (n, _), texts in articles.items()}
 
 
+def test_unmarked_comments_go_however_long_but_the_sections_of_a_story_stay(spark):
+    def line(*seed):
+        return " ".join(prose(seed, 20).split())
+
+    def comments(n):
+        return "".join(f"<li><b>Reader {n}.{k}</b><p>{line(n, k, 'comment')}</p></li>" for k in range(2 * n))
+
+    def sections(n):
+        return [(f"Part {n}.{k}", line(n, k)) for k in range(1 + n % 4)]
+
+    rows, expected = [], []
+    for n in range(8):
+        story = "".join(f"<p>{text}</p>" for text in paragraphs(n))
+        parts = "".join(f"<section><h2>{heading}</h2><p>{text}</p></section>" for heading, text in sections(n))
+        rows += [
+            (n, "//blog.example/", f"<body><div><h1>Title {n}</h1>{story}</div><ol>{comments(n)}</ol></body>"),
+            (n, "//guide.example/", f"<body><div><h1>Title {n}</h1>{story}{parts}</div><ol>{comments(n)}</ol></body>"),
+        ]
+        expected += [
+            (n, "\n".join([f"Title {n}", *paragraphs(n)])),
+            (n, "\n".join([f"Title {n}", *paragraphs(n), *(text for part in sections(n) for text in part)])),
+        ]
+    assert bag(extract_main_text(pages(spark, rows)).select("page_id", "text")) == bag(expected)
+
+
+def test_a_story_that_consists_of_records_stays(spark):
+    def turns(n):
+        return [(f"Question {n}.{k}?", answer) for k, answer in enumerate(paragraphs(n) + paragraphs(n + 30))]
+
+    def interview(n):
+        story = "".join(f"<div><b>{question}</b><p>{answer}</p></div>" for question, answer in turns(n))
+        return f"<center><p>Seen {n} times</p></center><section><h1>Title {n}</h1>{story}</section>"
+
+    found = extract_main_text(pages(spark, [(n, "//talks.example/", interview(n)) for n in range(6)]))
+    expected = ((n, "\n".join([f"Title {n}", *(text for turn in turns(n) for text in turn)])) for n in range(6))
+    assert bag(found.select("page_id", "text")) == bag(expected)
+
+
 def test_odd_pages_are_judged_by_their_markup_alone(spark):
     urls = [None, "", "not a url", *(f"https://host{n}.example/" for n in range(len(LONE_PAGES)))]
     rows = extract_main_text(pages(spark, [(None, *row) for row in zip(urls, LONE_PAGES)] * 2)).collect()
