@@ -76,7 +76,8 @@ def _tally(
     tally = copies.groupBy(*pointer).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
     if targets is None:
         return tally.withColumn("is_orphan", F.lit(False))
-    found = targets.toDF(*pointer).withColumn("found", F.lit(True))
+    # Spark takes one column of a wide table for a tiny share of its files, and would broadcast every claims id.
+    found = targets.toDF(*pointer).withColumn("found", F.lit(True)).hint("merge")
     required = F.isnotnull(pointer[-1]) if optional else F.lit(True)
     return tally.join(found, list(pointer), "left").withColumn("is_orphan", required & F.isnull("found"))
 
