@@ -17,24 +17,27 @@ from claimloom.operators.batch import Batch
 from claimloom.operators.billing import BILLING_SUMS, billing_totals_by
 from claimloom.operators.claims import BY_STORED_KEY
 from claimloom.operators.files import FILE_LABELS, export_paths, with_export_key, with_label_names
-from claimloom.operators.joins import join_lookup, join_skewed
+from claimloom.operators.joins import join_distinct, join_lookup, join_skewed
 from claimloom.operators.parties import with_party_names
 from claimloom.operators.ranking import number_in_groups
 from claimloom.sources.delivery import location_name
-from claimloom.sources.parallelism import arrange_for_folders
+from claimloom.sources.parallelism import arrange_for_folders, bounded_tasks
 from claimloom.sources.published import output_folder
 from claimloom.sources.scratch import stage, staging_scope
 from claimloom.vocabulary import COVERHOLDER, PERIOD, TPA, UMR, UNDERWRITER
 
 RECIPIENT = ["party_role", "recipient"]
 MODES = Batch.of(BY_UMR.mode)
+# A claims row goes to several recipients, and its labels double its size.
+TASK_WEIGHT = 8
 
 
 def export_to_every_party(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every TPA's, coverholder's and underwriter's export in a folder of its own, and list their files."""
     folder, layout = output_folder(spark, output_dir).subfolder("party_exports"), ("party_role", "folder")
-    with staging_scope():
-        rows = party_exports(load_model(spark, data_dir)).withColumn("folder", location_name("recipient"))
+    model = load_model(spark, data_dir)
+    with staging_scope(), bounded_tasks(model.claims, TASK_WEIGHT):
+        rows = party_exports(model).withColumn("folder", location_name("recipient"))
         path = folder.publish(arrange_for_folders(rows, *layout).write.partitionBy(*layout).parquet)
     stored = spark.read.schema(rows.schema).parquet(path)
     files = stored.groupBy(*RECIPIENT, "period_folder", "file_name", "file_number")
@@ -46,11 +49,11 @@ def party_exports(model: Model) -> DataFrame:
     """For each `party_role` and `recipient`, a group's folded name, the export by UMR over its own rows alone."""
     labelled = export_paths(with_export_key(_claims_of_recipients(model), MODES), MODES)
     columns = *RECIPIENT, *FILE_LABELS, *BY_UMR.columns, contract_key().alias("bdx_key"), "export_key"
-    rows = stage(labelled.select(*columns).distinct())
-    file = F.array(*RECIPIENT, "file_name", "export_key")
+    rows = stage(labelled.select(*columns))
+    file = F.array(*RECIPIENT, "file_name", UMR)
     sums = (or_zero(name).alias(name) for name in BILLING_SUMS)
-    figures = _file_figures(rows, model).select(file.alias("file"), "file_number", *sums)
-    filed = join_lookup(rows, figures, {"file": file}, skewed_like=rows)
+    figures = _file_figures(rows, model).select(file.alias("file"), "export_key", "file_number", *sums)
+    filed = join_distinct(rows, figures, {"file": file}, "export_key")
     return filed.select(*RECIPIENT, "file_number", *FILE_LABELS, *BY_UMR.columns, "bdx_key", *BILLING_SUMS)
 
 

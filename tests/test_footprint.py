@@ -1,9 +1,52 @@
 """What jobs broadcast, shuffle and give to one task as their tables grow."""
 
+from uuid import uuid4
+
+import pytest
+
+from claimloom.jobs.exports.distribution import export_to_every_party
 from claimloom.jobs.loading.reporting_model import load_report
-from tests.support import physical_plan
+from claimloom.sources import parallelism
+from claimloom.sources.jvm import input_bytes
+from tests.support import Stopped, assert_matches_sql, physical_plan, settings
 
 
 def test_the_load_report_broadcasts_no_claims_ids(small_model):
     joins = [line for line in physical_plan(load_report(small_model)).splitlines() if "Join [data_row_id" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+@pytest.fixture
+def most_tasks(spark, small_dir, small_model, monkeypatch):
+    """Runs a job as if the claims were far too large for the session's one partition, and gives its widest stage."""
+    monkeypatch.setattr(parallelism, "TASK_BYTES", input_bytes(small_model.claims) // 2, raising=False)
+    context, group = spark.sparkContext, uuid4().hex
+    one_partition = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+    def run(job):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        with settings(spark, one_partition):
+            assert assert_matches_sql(job(spark, small_dir), small_dir, job.__name__)
+        tracker = context.statusTracker()
+        stages = (stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds)
+        return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    yield run
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_party_exports_take_more_tasks_as_claims_grow(most_tasks):
+    assert most_tasks(export_to_every_party) >= 8
+
+
+def test_bounding_tasks_leaves_the_session_as_it_was_even_after_a_stop(spark):
+    before = spark.conf.getAll
+    with pytest.raises(Stopped), parallelism.bounded_tasks(spark.range(2**30), 2):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "256"
+        raise Stopped
+    assert spark.conf.getAll == before
+
+
+def test_a_table_of_unknown_size_keeps_the_sessions_partitions(spark):
+    with parallelism.bounded_tasks(spark.sparkContext.emptyRDD().toDF("id long"), 2):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
