@@ -3,12 +3,16 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimloom import export_rows
 from claimloom.jobs.exports.distribution import export_to_every_party
+from claimloom.jobs.exports.standing import BY_UMR
 from claimloom.jobs.loading.reporting_model import load_report
+from claimloom.operators.joins import join_distinct
 from claimloom.sources import parallelism
 from claimloom.sources.jvm import input_bytes
-from tests.support import Stopped, assert_matches_sql, physical_plan, settings
+from tests.support import Stopped, assert_matches_sql, bag, executed_plan, physical_plan, settings
 
 
 def test_the_load_report_broadcasts_no_claims_ids(small_model):
@@ -50,3 +54,28 @@ def test_bounding_tasks_leaves_the_session_as_it_was_even_after_a_stop(spark):
 def test_a_table_of_unknown_size_keeps_the_sessions_partitions(spark):
     with parallelism.bounded_tasks(spark.sparkContext.emptyRDD().toDF("id long"), 2):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def shuffles_of_rows(frame):
+    """The shuffles that the rows of a frame's first table went through, last first."""
+    steps = executed_plan(frame).partition("Scan")[0].partition("Range")[0]
+    return [line for line in steps.splitlines() if "Exchange" in line]
+
+
+def test_exported_rows_get_their_figures_and_are_merged_in_one_shuffle(spark, small_model):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(shuffles_of_rows(export_rows(small_model, BY_UMR))) == 1
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_equal_rows_of_a_hot_key_are_merged_whatever_their_detail(spark, limit):
+    def detail(number):
+        return F.nullif(number % 3, F.lit(0)).alias("detail")
+
+    number = F.col("id")
+    rows = spark.range(30_000).select((number % 2).alias("key"), (number % 500).alias("value"), detail(number))
+    lookup = spark.range(5).select((number % 2).alias("key"), (number == 4).alias("figure"), detail(number))
+    expected = [(value % 2, value, False) for value in range(500)] + [(0, value, True) for value in range(0, 500, 2)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        merged = join_distinct(rows, lookup, ["key"], "detail")
+        assert bag(merged) == bag(expected) and len(shuffles_of_rows(merged)) == 1
