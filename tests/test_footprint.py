@@ -5,10 +5,12 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom import export_rows
+from claimloom import Dates, export_rows
 from claimloom.jobs.exports.distribution import export_to_every_party
-from claimloom.jobs.exports.standing import BY_UMR
+from claimloom.jobs.exports.standing import BY_UMR, export_by_contract
 from claimloom.jobs.loading.reporting_model import load_report
+from claimloom.operators.batch import Batch
+from claimloom.operators.claims import claims_in_scope
 from claimloom.operators.joins import join_distinct
 from claimloom.sources import parallelism
 from claimloom.sources.jvm import input_bytes
@@ -79,3 +81,17 @@ def test_equal_rows_of_a_hot_key_are_merged_whatever_their_detail(spark, limit):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         merged = join_distinct(rows, lookup, ["key"], "detail")
         assert bag(merged) == bag(expected) and len(shuffles_of_rows(merged)) == 1
+
+
+def test_a_scope_too_large_to_broadcast_does_not_shuffle_the_claims_within_it(spark):
+    keys = [(number, f"K{number}" if number % 100 else None) for number in range(3000)]
+    claims = spark.createDataFrame(keys, "id long, umr_risk_cat_section string")
+    contracts = spark.range(50, 4000).selectExpr("0L AS request_id", "concat('K', id) AS umr_rc_cc_sn")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        rows = claims_in_scope(claims, contracts, Batch.of(Dates()))
+        assert not shuffles_of_rows(rows)
+        assert bag(rows) == bag((number, key, 0) for number, key in keys if key and number >= 50)
+
+
+def test_a_wide_export_takes_more_tasks_as_claims_grow(most_tasks):
+    assert most_tasks(export_by_contract) >= 8
