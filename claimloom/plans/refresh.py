@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.model import Model
+from claimloom.operators.batch import Batch
 from claimloom.operators.billing import BILLING_SUMS
 from claimloom.operators.joins import join_lookup
-from claimloom.plans.export import ExportRequest, export_rows
+from claimloom.plans.export import ExportRequest, export_rows, export_weight
 from claimloom.sources.delivery import write_export_files
 from claimloom.sources.export_store import StoredExport
+from claimloom.sources.parallelism import bounded_tasks
 from claimloom.sources.published import PublishedFolder
 from claimloom.sources.scratch import staging_scope
 
@@ -33,7 +35,8 @@ def refresh_export(
         write_export_files(resent, outbox.subfolder("files"), run_id=run_id)
 
     if target.resume(run_id) is None:
-        with staging_scope():
+        # The comparison holds the rows of both exports.
+        with staging_scope(), bounded_tasks(model.claims, 2 * export_weight(Batch.of(request))):
             target.replace(export_rows(model, request), run_id, before_switch=deliver)
     return outbox.spark.read.parquet(lists.latest(run_id))
 

@@ -1,11 +1,17 @@
 """Exports as the files that their recipients get, nested by period folder, group folder and file name."""
 
+import os
+from collections.abc import Iterable
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.sources.jvm import SharedPath
 from claimloom.sources.parallelism import arrange_for_folders
 from claimloom.sources.published import PublishedFolder
 
@@ -28,6 +34,9 @@ FORMAT_OPTIONS = {
 
 READABLE_LENGTH = 120
 
+# How Spark writes the path of a folder that every machine has mounted.
+MOUNTED = "file:"
+
 
 def location_name(label: str, readable_length: int = READABLE_LENGTH) -> Column:
     """A folder name that is safe on any file system and that no other label shares.
@@ -58,7 +67,15 @@ def write_export_files(
     locations = {level: location_name(label, readable_length) for level, label in LEVELS.items()}
     located = arrange_for_folders(rows, *LEVELS.values()).withColumns(locations)
     writer = located.write.format(file_format).options(**FORMAT_OPTIONS[file_format], maxRecordsPerFile=rows_per_part)
-    return folder.publish(writer.partitionBy(*LEVELS).save, run_id)
+
+    def write(path: str) -> None:
+        absolute = str(SharedPath(folder.spark, path))
+        if file_format == "csv" and absolute.startswith(MOUNTED):
+            _write_mounted_csv(located, absolute.removeprefix(MOUNTED), rows_per_part)
+        else:
+            writer.partitionBy(*LEVELS).save(path)
+
+    return folder.publish(write, run_id)
 
 
 def read_export_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:
@@ -66,3 +83,29 @@ def read_export_files(spark: SparkSession, path: str, schema: StructType, file_f
     # The CSV reader takes an empty field and its null marker for null. A marker that never occurs keeps '' apart.
     options = {**FORMAT_OPTIONS[file_format], "nullValue": uuid4().hex, "recursiveFileLookup": True}
     return spark.read.format(file_format).schema(schema).options(**options).load(path)
+
+
+def _write_mounted_csv(located: DataFrame, root: str, rows_per_part: int) -> None:
+    """Have each task put Spark's CSV lines straight into their files.
+
+    On a mounted folder, Hadoop's writer starts a process to set the permissions of every folder, file and checksum,
+    and the driver then moves them one by one. For many small files that takes far longer than the rows do. A part
+    appears only when complete, and a repeated task writes the same lines under the same names.
+    """
+    options, columns = FORMAT_OPTIONS["csv"], located.drop(*LEVELS).columns
+    header = located.sparkSession.range(1).select(F.to_csv(F.struct(*map(F.lit, columns)), options)).first()[0]
+    location = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in LEVELS))
+    lines = located.select(location.alias("location"), F.to_csv(F.struct(*columns), options).alias("line"))
+    further_rows = rows_per_part - 1 if rows_per_part > 0 else None
+
+    def write_parts(rows: Iterable[Row]) -> None:
+        task = TaskContext.get()
+        for place, own_rows in groupby(rows, itemgetter(0)):
+            os.makedirs(f"{root}/{place}", exist_ok=True)
+            texts, unfinished = map(itemgetter(1), own_rows), f"{root}/{place}/.attempt-{task.taskAttemptId()}"
+            for number, first in enumerate(texts):
+                with open(unfinished, "w", encoding="utf-8", newline="") as part:
+                    part.writelines(f"{text}\n" for text in chain([header, first], islice(texts, further_rows)))
+                os.replace(unfinished, f"{root}/{place}/part-{task.partitionId():05d}-c{number:03d}.csv")
+
+    lines.sortWithinPartitions("location", "line").foreachPartition(write_parts)

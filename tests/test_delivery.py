@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimloom import StoredExport, read_export_files, write_export_files
 from claimloom.jobs.exports.deliveries import refresh_export_files
 from claimloom.plans import refresh
+from claimloom.sources import delivery as deliveries
 from tests.small_book import claim_on_x, claim_on_y, small_tables
 from tests.support import Stopped, assert_matches_sql, bag, values, write_tables
 
@@ -55,6 +56,18 @@ def test_each_file_has_a_place_of_its_own_and_any_csv_reader_can_read_it(hostile
     assert sorted(notes) == sorted(["x"] * len(LABELS) + [note or "" for note in NOTES])
 
 
+def test_a_mounted_delivery_holds_the_text_of_sparks_writer_and_no_side_files(hostile_rows, home, monkeypatch):
+    def lines_by_place(delivery):
+        parts = part_files(delivery)
+        return {(part.parts[-4:-1], line) for part in parts for line in part.read_bytes().split(b"\n")}
+
+    rows = hostile_rows.select(F.col("notes").alias("first"), "*", F.col("notes").alias("last"))
+    direct = write_export_files(rows, home)
+    assert all(file.name.startswith("part-") for part in part_files(direct) for file in part.parent.iterdir())
+    monkeypatch.setattr(deliveries, "MOUNTED", "elsewhere:")
+    assert lines_by_place(direct) == lines_by_place(write_export_files(rows, home))
+
+
 def test_a_huge_file_is_written_by_many_tasks(spark, home):
     labels = {label: F.lit("one") for label in ("period_folder", "group_folder", "file_name")}
     parts = part_files(write_export_files(spark.range(20_000).withColumns(labels), home))
