@@ -9,6 +9,7 @@ from claimloom.functions.money import or_zero
 from claimloom.functions.periods import STORED_MONTH, month_start
 from claimloom.model import MODEL_TABLES, STACKED_SOURCE_SUFFIX, Model, load_model
 from claimloom.operators.joins import union_all
+from claimloom.sources.parallelism import WHOLE_ROWS, bounded_tasks
 from claimloom.sources.published import PublishedFolder, output_folder
 from claimloom.sources.tables import table_schema
 from claimloom.vocabulary import ROLES, STORED_CONTRACT_KEY
@@ -35,7 +36,9 @@ def store_model(model: Model, folder: PublishedFolder) -> None:
             else:
                 rows.write.parquet(f"{path}/{name}")
 
-    folder.publish(write)
+    # Each task sorts its rows by month.
+    with bounded_tasks(model.claims, WHOLE_ROWS):
+        folder.publish(write)
 
 
 def open_model(folder: PublishedFolder) -> Model:

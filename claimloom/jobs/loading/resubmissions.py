@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.logic import all_of
 from claimloom.operators.claims import arrived_since
-from claimloom.operators.joins import join_by_size, join_lookup
+from claimloom.operators.joins import join_lookup, without_few
 from claimloom.sources.monthly_table import MonthlyTable, month_part
-from claimloom.sources.parallelism import use_all_cores
+from claimloom.sources.parallelism import WHOLE_ROWS, bounded_tasks, use_all_cores
 from claimloom.sources.published import PublishedFolder, output_folder
 from claimloom.sources.scratch import stage, staging_scope
 from claimloom.sources.tables import read_table, table_schema
@@ -71,7 +71,8 @@ class ClaimsTable:
 def current_claims(claims: DataFrame) -> DataFrame:
     """The rows that a `ClaimsTable` would hold after merging these, without storing one."""
     keyed = claims.where(has_complete_key())
-    return _without(keyed, stage(_superseded_rows(keyed.limit(0), keyed)))
+    with bounded_tasks(claims, WHOLE_ROWS):
+        return _without(keyed, stage(_superseded_rows(keyed.limit(0), keyed)))
 
 
 def has_complete_key() -> Column:
@@ -80,7 +81,7 @@ def has_complete_key() -> Column:
 
 
 def _without(rows: DataFrame, losers: DataFrame) -> DataFrame:
-    return join_by_size(rows, losers, {"row": F.struct(*RECENCY)}, "left_anti")
+    return without_few(rows, losers, {"row": F.struct(*RECENCY)})
 
 
 def _superseded_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom import Dates, export_rows
+from claimloom import Dates, export_rows, load_model
 from claimloom.jobs.exports.distribution import export_to_every_party
 from claimloom.jobs.exports.standing import BY_UMR, export_by_contract
 from claimloom.jobs.loading.reporting_model import load_report
+from claimloom.jobs.loading.resubmissions import current_claims
 from claimloom.operators.batch import Batch
 from claimloom.operators.claims import claims_in_scope
 from claimloom.operators.joins import join_distinct
 from claimloom.sources import parallelism
 from claimloom.sources.jvm import input_bytes
-from tests.support import Stopped, assert_matches_sql, bag, executed_plan, physical_plan, settings
+from tests.small_book import claim_on_x
+from tests.support import Stopped, assert_matches_sql, bag, executed_plan, physical_plan, settings, values, write_tables
 
 
 def test_the_load_report_broadcasts_no_claims_ids(small_model):
@@ -95,3 +97,12 @@ def test_a_scope_too_large_to_broadcast_does_not_shuffle_the_claims_within_it(sp
 
 def test_a_wide_export_takes_more_tasks_as_claims_grow(most_tasks):
     assert most_tasks(export_by_contract) >= 8
+
+
+def test_superseded_rows_too_many_to_broadcast_are_dropped_without_shuffling_the_rest(spark, tmp_path):
+    rows = [claim_on_x(number, claim_reference=f"C{number % 1500}", modified_on=None) for number in range(2000)]
+    claims = load_model(spark, write_tables(tmp_path, claims=rows)).claims
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        current = current_claims(claims).select("id")
+        assert not shuffles_of_rows(current)
+        assert values(current, "id") == list(range(500, 2000))
