@@ -13,6 +13,7 @@ from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.files import number_files
 from claimloom.operators.parties import repeat_per_party, with_party_names
 from claimloom.plans.export import ExportRequest, labelled_claims
+from claimloom.sources.parallelism import bounded_tasks
 from claimloom.sources.scratch import stage
 from claimloom.vocabulary import COVERHOLDER, PERIOD, TPA, UMR, UNDERWRITER
 
@@ -28,6 +29,8 @@ PAYMENT_COLUMNS = (
 )
 ENTRY = (PERIOD, "umr", "coverholder", "settlement_currency", "group_folder", "file_name")
 ROW_COUNTS = ("claim_rows", "staged_rows")
+# A task holds its rows several times over, in a sort and in the aggregates that follow it.
+TASK_WEIGHT = 8
 
 
 def export_merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +46,16 @@ def merge_losses(model: Model, request: ExportRequest) -> DataFrame:
     counts as shown; the others make up `hidden_claims` and `hidden_incurred`.
     """
     requests = Batch.of(request)
+    with bounded_tasks(model.claims, TASK_WEIGHT):
+        numbered = number_files(stage(_entries(model, requests, request)), requests)
+    return numbered.select(*ENTRY, "file_number", *ROW_COUNTS, "exported_rows", "hidden_claims", "hidden_incurred")
+
+
+def _entries(model: Model, requests: Batch[ExportRequest], request: ExportRequest) -> DataFrame:
+    """The manifest before its files are numbered."""
     entry, sums = (REQUEST_ID, *ENTRY), [F.sum(name).alias(name) for name in ROW_COUNTS]
     worth = F.when(F.isnotnull("claim"), F.max_by("incurred", F.struct("modified_on", "id")))
-    entries = (
+    return (
         _taken_rows(model, requests, request)
         .groupBy(*entry, "exported", "claim")
         .agg(F.count_distinct("id").alias("claim_rows"), F.sum("pairs").alias("staged_rows"), worth.alias("worth"))
@@ -59,8 +69,6 @@ def merge_losses(model: Model, request: ExportRequest) -> DataFrame:
             money_total("hidden").alias("hidden_incurred"),
         )
     )
-    numbered = number_files(stage(entries), requests)
-    return numbered.select(*ENTRY, "file_number", *ROW_COUNTS, "exported_rows", "hidden_claims", "hidden_incurred")
 
 
 def _taken_rows(model: Model, requests: Batch[ExportRequest], request: ExportRequest) -> DataFrame:

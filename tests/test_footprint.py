@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom import Dates, export_rows, load_model
 from claimloom.jobs.exports.distribution import export_to_every_party
+from claimloom.jobs.exports.merge_losses import export_merge_losses
 from claimloom.jobs.exports.standing import BY_UMR, export_by_contract
 from claimloom.jobs.loading.reporting_model import load_report
 from claimloom.jobs.loading.resubmissions import current_claims
@@ -106,3 +107,7 @@ def test_superseded_rows_too_many_to_broadcast_are_dropped_without_shuffling_the
         current = current_claims(claims).select("id")
         assert not shuffles_of_rows(current)
         assert values(current, "id") == list(range(500, 2000))
+
+
+def test_merge_losses_take_more_tasks_as_claims_grow(most_tasks):
+    assert most_tasks(export_merge_losses) >= 8
