@@ -53,8 +53,9 @@ class ClaimsTable:
         The batch may hold many rows for one key, but like any claims table no id twice.
         """
         months = self.months
-        with staging_scope():
-            losers = stage(_superseded_rows(months.read(months.parts_of(batch)), batch))
+        stored = months.read(months.parts_of(batch))
+        with staging_scope(), bounded_tasks(stored.select("id").union(batch.select("id")), WHOLE_ROWS):
+            losers = stage(_superseded_rows(stored, batch))
             added = _without(use_all_cores(batch, "id"), losers.where(~F.col("is_stored")))
             if changed := months.parts_of(added):
                 months.replace_parts(_without(months.read(changed), losers.where("is_stored")).unionByName(added))

@@ -10,7 +10,7 @@ from claimloom.jobs.exports.distribution import export_to_every_party
 from claimloom.jobs.exports.merge_losses import export_merge_losses
 from claimloom.jobs.exports.standing import BY_UMR, export_by_contract
 from claimloom.jobs.loading.reporting_model import load_report
-from claimloom.jobs.loading.resubmissions import current_claims
+from claimloom.jobs.loading.resubmissions import current_claims, merge_claim_resubmissions
 from claimloom.operators.batch import Batch
 from claimloom.operators.claims import claims_in_scope
 from claimloom.operators.joins import join_distinct
@@ -111,3 +111,9 @@ def test_superseded_rows_too_many_to_broadcast_are_dropped_without_shuffling_the
 
 def test_merge_losses_take_more_tasks_as_claims_grow(most_tasks):
     assert most_tasks(export_merge_losses) >= 8
+
+
+def test_merging_resent_claims_takes_more_tasks_as_claims_grow(most_tasks, monkeypatch):
+    # Without this, so small a batch would be spread over the cores anyway.
+    monkeypatch.setattr(parallelism, "SMALLEST_SPLIT_BYTES", 0)
+    assert most_tasks(merge_claim_resubmissions) >= 7
