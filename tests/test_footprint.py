@@ -117,3 +117,14 @@ def test_merging_resent_claims_takes_more_tasks_as_claims_grow(most_tasks, monke
     # Without this, so small a batch would be spread over the cores anyway.
     monkeypatch.setattr(parallelism, "SMALLEST_SPLIT_BYTES", 0)
     assert most_tasks(merge_claim_resubmissions) >= 7
+
+
+def test_the_copies_of_a_row_are_not_parted_to_restrict_their_requests(spark):
+    requests = Batch.of("some", "others", "all")
+    rows = requests.fan_out(spark.createDataFrame([("a",), ("b",), (None,)], "key string"))
+    allowed = spark.createDataFrame([(0, "a"), (0, "a"), (1, "a"), (1, "b"), (1, None)], "request_id long, key string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = requests.where(lambda wish: wish != "all").restrict(rows, allowed, {"key": "key"})
+        (shuffle,) = shuffles_of_rows(kept)
+    assert "request_id" not in shuffle
+    assert bag(kept) == bag([("a", 0), ("a", 1), ("b", 1), ("a", 2), ("b", 2), (None, 2)])
