@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from claimloom.functions.keys import CONTRACT_CODES, KEY_CODES, composite_key, contract_key, normalize_code
-from claimloom.model import load_model
+from claimloom.model import Model, load_model
 from claimloom.modes import STANDARD_MODES
 from claimloom.operators.batch import REQUEST_ID, Batch
 from claimloom.operators.billing import BILLING_SUMS, billing_totals, reporting_anchor
@@ -21,6 +21,7 @@ from claimloom.operators.files import (
 )
 from claimloom.operators.joins import join_lookup
 from claimloom.sources.catalogue import CATALOGUE
+from claimloom.sources.parallelism import bounded_tasks
 from claimloom.sources.tables import read_as_stored, read_table
 from claimloom.vocabulary import PERIOD, REPORTED_NAME, ROLES, STORED_CONTRACT_KEY, UMR
 
@@ -50,18 +51,8 @@ def billing_totals_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_manifest_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the numbered files that each standard mode would make, with the claims rows in each."""
     model = load_model(spark, data_dir)
-    filings = model.claims.where(F.isnotnull(PERIOD)).groupBy(*FILING_COLUMNS, PERIOD).count()
-    per_mode = _per_mode(with_label_names(filings, model, MODES))
-    # A name has an entry for each of its few folders or, if it is null, for each period.
-    names = (
-        export_paths(with_export_key(per_mode, MODES), MODES)
-        .groupBy(REQUEST_ID, *FILE_LABELS)
-        .agg(F.sum("count").alias("claim_rows"))
-        .repartitionByRange(REQUEST_ID, "file_name")
-        .groupBy(REQUEST_ID, "file_name")
-        .agg(F.collect_list(F.struct("period_folder", "group_folder", "claim_rows")).alias("entries"))
-    )
-    files = number_names(names, MODES).select("*", F.inline("entries"))
+    with bounded_tasks(model.claims, len(MODES)):
+        files = number_names(_file_names(model), MODES).select("*", F.inline("entries"))
     return files.select(*_mode_columns(), *FILE_LABELS, "file_number", "claim_rows")
 
 
@@ -93,6 +84,21 @@ def unexportable_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*claims.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
+def _file_names(model: Model) -> DataFrame:
+    """Each mode's file names, with their `entries`: the folders that have such a file, and its rows there."""
+    filings = model.claims.where(F.isnotnull(PERIOD)).groupBy(*FILING_COLUMNS, PERIOD).count()
+    per_mode = _per_mode(with_label_names(filings, model, MODES))
+    # A name has an entry for each of its few folders or, if it is null, for each period.
+    return (
+        export_paths(with_export_key(per_mode, MODES), MODES)
+        .groupBy(REQUEST_ID, *FILE_LABELS)
+        .agg(F.sum("count").alias("claim_rows"))
+        .repartitionByRange(REQUEST_ID, "file_name")
+        .groupBy(REQUEST_ID, "file_name")
+        .agg(F.collect_list(F.struct("period_folder", "group_folder", "claim_rows")).alias("entries"))
+    )
+
+
 def _per_mode(rows: DataFrame) -> DataFrame:
     """The rows for each mode. Where only a party's name tells files apart, names that share a file count as one."""
     stems = {role.lower(): f"{role.lower()}_stems" for role in ROLES}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimloom import Dates, export_rows, load_model
 from claimloom.jobs.exports.distribution import export_to_every_party
 from claimloom.jobs.exports.merge_losses import export_merge_losses
+from claimloom.jobs.exports.previews import file_manifest_by_mode
 from claimloom.jobs.exports.standing import BY_UMR, export_by_contract
 from claimloom.jobs.loading.reporting_model import load_report
 from claimloom.jobs.loading.resubmissions import current_claims, merge_claim_resubmissions
@@ -128,3 +129,7 @@ def test_the_copies_of_a_row_are_not_parted_to_restrict_their_requests(spark):
         (shuffle,) = shuffles_of_rows(kept)
     assert "request_id" not in shuffle
     assert bag(kept) == bag([("a", 0), ("a", 1), ("b", 1), ("a", 2), ("b", 2), (None, 2)])
+
+
+def test_the_file_manifest_takes_more_tasks_as_claims_grow(most_tasks):
+    assert most_tasks(file_manifest_by_mode) >= 8
