Copy and label the rows of export_to_every_party late

Symptom: export_to_every_party shuffled about ten times the bytes of its input.
Evidence: On 0.10 GB, claims rows went through three lookup joins (184 MB), their labelled copies through two more shuffles (402 MB), and range sampling ran the last join twice.
Fix: Work out recipients, file numbers and billing once for all rows that share a contract and reported names, copy and merge the rows in one join, and add labels after the last shuffle. Broadcasts still follow measured sizes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2523 -> 1847 s, shuffle 11.21 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.30 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 496 -> 355 MB; at 6 GB of input CPU 12380 -> 7910 s, shuffle 75.75 -> 39.30 GB, spill 0.12 -> 0.00 GB, read 19.25 -> 19.83 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 1067 -> 710 MB; with hot keys, at 1 GB of input CPU 2352 -> 1888 s, shuffle 10.97 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.54 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 429 -> 355 MB.

@@ -3,10 +3,10 @@
 Recipients are rows of a table here rather than requests, so the plan is the same for three parties as for a million.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.keys import contract_key, section_key
+from claimloom.functions.keys import SECTION_CODES, contract_key, section_key
 from claimloom.functions.money import or_zero
 from claimloom.functions.periods import DEFAULT_ANCHOR_MONTH, month_start
 from claimloom.functions.text import fold
@@ -16,7 +16,7 @@ from claimloom.operators.access import lead_backed_links
 from claimloom.operators.batch import Batch
 from claimloom.operators.billing import BILLING_SUMS, billing_totals_by
 from claimloom.operators.claims import BY_STORED_KEY
-from claimloom.operators.files import FILE_LABELS, export_paths, with_export_key, with_label_names
+from claimloom.operators.files import FILE_LABELS, export_paths, file_stem, with_export_key, with_label_names
 from claimloom.operators.joins import join_distinct, join_lookup, join_skewed
 from claimloom.operators.parties import with_party_names
 from claimloom.operators.ranking import number_in_groups
@@ -24,9 +24,11 @@ from claimloom.sources.delivery import location_name
 from claimloom.sources.parallelism import arrange_for_folders, bounded_tasks
 from claimloom.sources.published import output_folder
 from claimloom.sources.scratch import stage, staging_scope
-from claimloom.vocabulary import COVERHOLDER, PERIOD, TPA, UMR, UNDERWRITER
+from claimloom.vocabulary import COVERHOLDER, PERIOD, STORED_CONTRACT_KEY, TPA, UMR, UNDERWRITER
 
 RECIPIENT = ["party_role", "recipient"]
+# With the stored contract key, these exported values decide who gets a claims row, and under which coverholder.
+ROUTE = [UMR, *SECTION_CODES, "bdx_key", "coverholder_name", "tpa_name"]
 MODES = Batch.of(BY_UMR.mode)
 # A claims row goes to several recipients, and its labels double its size.
 TASK_WEIGHT = 8
@@ -38,7 +40,7 @@ def export_to_every_party(spark: SparkSession, data_dir: str, output_dir: str |
     model = load_model(spark, data_dir)
     with staging_scope(), bounded_tasks(model.claims, TASK_WEIGHT):
         rows = party_exports(model).withColumn("folder", location_name("recipient"))
-        path = folder.publish(arrange_for_folders(rows, *layout).write.partitionBy(*layout).parquet)
+        path = folder.publish(rows.write.partitionBy(*layout).parquet)
     stored = spark.read.schema(rows.schema).parquet(path)
     files = stored.groupBy(*RECIPIENT, "period_folder", "file_name", "file_number")
     sums = (F.max(name).alias(name) for name in BILLING_SUMS)
@@ -46,19 +48,33 @@ def export_to_every_party(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def party_exports(model: Model) -> DataFrame:
-    """For each `party_role` and `recipient`, a group's folded name, the export by UMR over its own rows alone."""
-    labelled = export_paths(with_export_key(_claims_of_recipients(model), MODES), MODES)
-    columns = *RECIPIENT, *FILE_LABELS, *BY_UMR.columns, contract_key().alias("bdx_key"), "export_key"
-    rows = stage(labelled.select(*columns))
-    file = F.array(*RECIPIENT, "file_name", UMR)
-    sums = (or_zero(name).alias(name) for name in BILLING_SUMS)
-    figures = _file_figures(rows, model).select(file.alias("file"), "export_key", "file_number", *sums)
-    filed = join_distinct(rows, figures, {"file": file}, "export_key")
-    return filed.select(*RECIPIENT, "file_number", *FILE_LABELS, *BY_UMR.columns, "bdx_key", *BILLING_SUMS)
-
-
-def _claims_of_recipients(model: Model) -> DataFrame:
-    """The dated rows on each recipient's active contracts. A TPA or underwriter must also be named by the row."""
+    """For each `party_role` and `recipient`, a group's folded name, the export by UMR over its own rows alone.
+
+    Recipients, file numbers and billing are worked out for each route, which many rows share. So a row is copied only
+    in its one join, and labelled only after the shuffle that arranges the copies for their recipients' folders.
+    """
+    dated = model.claims.where(F.isnotnull(PERIOD)).withColumn("bdx_key", contract_key())
+    # Unlike a null, a struct that holds one is equal to another.
+    route, others = F.struct(*ROUTE).alias("route"), [name for name in BY_UMR.columns if name not in ROUTE]
+    # Side by side, a route's rows compress far better in a shuffle.
+    rows = stage(dated.sortWithinPartitions(*ROUTE).select(route, STORED_CONTRACT_KEY, *others))
+    routes = rows.select("route.*", STORED_CONTRACT_KEY, PERIOD)
+    routes = routes.groupBy(*ROUTE, STORED_CONTRACT_KEY).agg(F.collect_set(PERIOD).alias("periods"))
+    address = *RECIPIENT, "coverholder", "export_key"
+    routes = stage(with_export_key(_claims_of_recipients(routes, model), MODES).select(*routes.columns, *address))
+
+    figures = _file_figures(routes, model).select(route, STORED_CONTRACT_KEY, *address, "file_number", *BILLING_SUMS)
+    # The file without a name sorts first.
+    number = F.coalesce(F.try_element_at("file_number", F.col(PERIOD)), F.lit(1))
+    filed = join_distinct(rows, figures, ["route"], STORED_CONTRACT_KEY, {"file_number": number})
+    # Ranges are drawn from a first pass over the rows, which would otherwise join and merge them twice.
+    filed = stage(filed.select("*", "route.*").drop("route"))
+    labelled = export_paths(arrange_for_folders(filed, *RECIPIENT, UMR), MODES)
+    return labelled.select(*RECIPIENT, "file_number", *FILE_LABELS, *BY_UMR.columns, "bdx_key", *BILLING_SUMS)
+
+
+def _claims_of_recipients(routes: DataFrame, model: Model) -> DataFrame:
+    """The routes of the claims on each recipient's active contracts. They must also name a TPA or underwriter."""
     role, recipient = F.col("party_role"), fold("parent_name").alias("recipient")
     is_alias = F.col("parent_is_group") & F.isnotnull("parent_name")
     links = lead_backed_links(model).where(is_alias & ((role != TPA) | F.col("lead_backed")))
@@ -69,21 +85,42 @@ def _claims_of_recipients(model: Model) -> DataFrame:
     own_names = F.collect_set(fold("party_name")).alias("aliases")
     aliases = model.directory.where(is_alias).groupBy(role, recipient).agg(own_names)
 
-    dated = with_label_names(model.claims.where(F.isnotnull(PERIOD)), model, MODES)
-    covered = join_lookup(with_party_names(dated, model, UNDERWRITER), keys, BY_STORED_KEY)
+    named = with_label_names(routes, model, MODES)
+    covered = join_lookup(with_party_names(named, model, UNDERWRITER), keys, BY_STORED_KEY)
     rows = join_lookup(covered, aliases, RECIPIENT)
     names = F.when(role == TPA, F.array("tpa_name")).otherwise(F.col("underwriter"))
     return rows.where((role == COVERHOLDER) | F.arrays_overlap(F.transform(names, fold), "aliases"))
 
 
-def _file_figures(rows: DataFrame, model: Model) -> DataFrame:
-    """The number and billing sums of each recipient's files. Its current month is that of its own latest period."""
-    files = stage(rows.groupBy(*RECIPIENT, "file_name", "export_key", UMR).agg(F.max(PERIOD).alias(PERIOD)))
-    anchors = files.groupBy(*RECIPIENT).agg(month_start(F.max(PERIOD)).alias("anchor"))
+def _file_figures(routes: DataFrame, model: Model) -> DataFrame:
+    """Each recipient's routes with their billing sums and, as `file_number`, a map from period to named file's number.
+
+    A recipient's current month is that of its own latest period.
+    """
+    anchors = routes.groupBy(*RECIPIENT).agg(month_start(F.max(F.array_max("periods"))).alias("anchor"))
     span = [month or DEFAULT_ANCHOR_MONTH for month in anchors.agg(F.min("anchor"), F.max("anchor")).first()]
-    totals = billing_totals_by(RECIPIENT, join_lookup(files, anchors, RECIPIENT), model.billing, MODES, span)
+    totals = billing_totals_by(RECIPIENT, join_lookup(routes, anchors, RECIPIENT), model.billing, MODES, span)
+    billed = join_skewed(routes, totals, [*RECIPIENT, "export_key"], "left")
+
+    numbered = join_skewed(billed, _file_numbers(routes), {"series": F.array(*RECIPIENT, _name_start())}, "left")
+    own_numbers = F.map_filter("numbers", lambda period, _: F.array_contains("periods", period))
+    return numbered.withColumns({"file_number": own_numbers, **{name: or_zero(name) for name in BILLING_SUMS}})
+
+
+def _file_numbers(routes: DataFrame) -> DataFrame:
+    """For each `series`, a recipient's files whose names differ only in the period, their `numbers` by period."""
+    # The file without a name takes one number, however many periods it has.
+    dated = routes.withColumn(PERIOD, F.explode_outer(F.when(F.isnotnull("coverholder"), F.col("periods"))))
+    series = dated.groupBy(*RECIPIENT, _name_start().alias("name_start")).agg(
+        F.min(F.struct("coverholder", "export_key")).alias("named_after"), F.collect_set(PERIOD).alias("periods")
+    )
+    files = series.select(*RECIPIENT, "name_start", "named_after.*", F.explode_outer("periods").alias(PERIOD))
+    names = export_paths(files, MODES).select(*RECIPIENT, "name_start", PERIOD, "file_name")
+    numbered = number_in_groups(names, RECIPIENT, ["file_name"], "file_number").where(F.isnotnull(PERIOD))
+    numbers = F.map_from_entries(F.collect_list(F.struct(PERIOD, "file_number"))).alias("numbers")
+    return numbered.groupBy(F.array(*RECIPIENT, "name_start").alias("series")).agg(numbers)
+
 
-    name, names = F.array(*RECIPIENT, "file_name"), files.select(*RECIPIENT, "file_name").distinct()
-    numbers = number_in_groups(names, RECIPIENT, ["file_name"], "file_number")
-    numbered = join_skewed(files, numbers.select(name.alias("name"), "file_number"), {"name": name})
-    return join_skewed(numbered, totals, [*RECIPIENT, "export_key"], "left")
+def _name_start() -> Column:
+    """What stands before the period in a route's file names. Different coverholders and keys can spell the same."""
+    return F.concat("coverholder", F.lit("-"), file_stem("export_key"))

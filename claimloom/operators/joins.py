@@ -80,11 +80,14 @@ def join_skewed(
     return _join(rows, *_spread(rows, lookup, on, skewed_like), how)
 
 
-def join_distinct(rows: DataFrame, lookup: DataFrame, on: JoinKeys, detail: str) -> DataFrame:
+def join_distinct(
+    rows: DataFrame, lookup: DataFrame, on: JoinKeys, detail: str, computed: Mapping[str, Column] | None = None
+) -> DataFrame:
     """`join_lookup` for staged rows, merging those that come out equal within the same shuffle.
 
     Both sides must also agree in the column `detail`, null included, which the result leaves out. The keys must not
-    depend on it, so that rows which differ only there meet in one task.
+    depend on it, so that rows which differ only there meet in one task. The `computed` columns are set before the
+    merge, so a row needn't hold on to a large lookup value of which it wants only a part.
     """
     lookup = _measured(lookup).withColumnRenamed(detail, "_detail")
     if input_bytes(lookup) <= broadcast_limit(rows.sparkSession):
@@ -93,10 +96,12 @@ def join_distinct(rows: DataFrame, lookup: DataFrame, on: JoinKeys, detail: str)
         lookup, keys = _spread(rows.drop(detail), lookup, on, rows)
         joined = _join(rows, lookup.hint("merge"), keys, "inner")
         # Grouping by the keys as well shows Spark that equal rows are together already.
-        places = {f"_place_{name}": value for name, value in keys.items()}
+        own_columns = () if isinstance(on, Mapping) else on
+        places = {f"_place_{name}": value for name, value in keys.items() if name not in own_columns}
     # A plain equality would become one more key of the shuffle.
     agrees = F.array_contains(F.array(F.array("_detail")), F.array(detail))
-    return joined.where(agrees).drop(detail, "_detail").withColumns(places).distinct().drop(*places)
+    matched = joined.where(agrees).drop(detail, "_detail")
+    return matched.withColumns({**places, **(computed or {})}).distinct().drop(*places)
 
 
 def with_most(rows: DataFrame, lookup: DataFrame, on: JoinKeys) -> DataFrame:

@@ -111,3 +111,18 @@ def executed_plan(frame):
     """Run a frame and return the physical plan that it ended up with."""
     frame.collect()
     return physical_plan(frame).split("== Initial Plan ==")[0]
+
+
+def stage_metrics(spark, work):
+    """Call a function, and return Spark's counters for each of the stages that it ran."""
+    context, group = spark.sparkContext, uuid4().hex
+    outer_group = context.getLocalProperty("spark.jobGroup.id")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", outer_group)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
