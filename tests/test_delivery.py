@@ -15,7 +15,7 @@ from claimloom.jobs.exports.deliveries import refresh_export_files
 from claimloom.plans import refresh
 from claimloom.sources import delivery as deliveries
 from tests.small_book import claim_on_x, claim_on_y, small_tables
-from tests.support import Stopped, assert_matches_sql, bag, values, write_tables
+from tests.support import Stopped, assert_matches_sql, bag, stage_metrics, values, write_tables
 
 ROW = "period_folder string, group_folder string, file_name string, notes string, amount decimal(18,2), day date"
 
@@ -123,6 +123,34 @@ def test_a_refresh_sends_only_changed_files_and_survives_a_stop(spark, tmp_path,
     assert_matches_sql(spark.table(table), data_dir, "export_by_umr")
 
 
+def test_file_numbers_and_the_current_month_take_one_pass_over_the_rows_of_each_export(spark, tmp_path):
+    claims = [claim_on_x(number, claim_reference=f"C{number}") for number in range(2000)]
+    late = claim_on_x(2000, claim_reference="late", modified_on=datetime(2025, 2, 1))
+    data_dir = write_tables(tmp_path, **small_tables() | {"claims": [*claims, late]})
+    stages = stage_metrics(spark, lambda: refresh_export_files(spark, data_dir))
+    # Each export is labelled, numbered, billed, stored and compared. The delivery is sampled and written.
+    assert sum(stage.inputRecords() for stage in stages) // len(claims) == 2 * 5 + 2
+
+
+def test_a_refresh_with_repeated_undated_and_unnamed_rows(spark, tmp_path, home):
+    late = {"modified_on": datetime(2025, 2, 1)}
+    tables = small_tables()
+    # At first only an undated row lacks a file name, and it must not take a number.
+    tables["claims"] = [
+        claim_on_x(1),
+        claim_on_x(1),
+        claim_on_x(2, modified_on=None, reporting_period_end_date=None),
+        claim_on_x(3, **late),
+        claim_on_x(4, **late, coverholder_name=None),
+        claim_on_x(5, **late, unique_market_reference_umr=None),
+    ]
+    data_dir, target = write_tables(tmp_path / "data", **tables), StoredExport(home, "by_umr_refreshed")
+    changes = refresh_export_files(spark, data_dir, home.root)
+    assert bag(changes) == bag([("RptDate-2024-02-29", None, "added", 0, 2, 1)])
+    assert values(target.resume("before-2025-02-01"), "file_number") == [1]
+    assert_matches_sql(spark.table(target.table), data_dir, "export_by_umr")
+
+
 def test_a_file_that_is_gone_is_reported_as_removed(spark):
     row = "file_number long, period_folder string, file_name string, current_month_sum int, previous_month_sum int"
     earlier = spark.createDataFrame([(1, "p", None, 0, 0), (2, "p", "kept", 0, 0)], row)
